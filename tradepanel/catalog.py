@@ -1,7 +1,6 @@
-"""Finding the ready-made queries: the functions of (spark, data_dir) in the ``queries`` modules."""
+"""Finding the ready-made queries: the functions of (spark, data_dir) in the query modules."""
 
 import importlib
-import importlib.util
 import inspect
 import pkgutil
 from collections.abc import Callable
@@ -14,13 +13,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def available_queries() -> dict[str, Query]:
-    """Every ready-made query by name, in the order of its package and its place there."""
+    """Every ready-made query by name, in the order of its module and its place there."""
     found = {}
-    for package in pkgutil.iter_modules(tradepanel.__path__, "tradepanel."):
-        name = f"{package.name}.queries"
-        if package.ispkg and importlib.util.find_spec(name):
-            members = vars(importlib.import_module(name))
-            found |= {key: member for key, member in members.items() if _is_query(member, name)}
+    for module in pkgutil.walk_packages(tradepanel.__path__, "tradepanel."):
+        if module.name.endswith("queries"):
+            members = vars(importlib.import_module(module.name)).items()
+            found |= {name: member for name, member in members if _is_query(member, module.name)}
     return found
 
 

@@ -3,47 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.countries import names, reporters, upkeep
-from tradepanel.countries.names import CountryLookup
-from tradepanel.sources.inputs import Inputs
-from tradepanel.tariffs.queries import clean_tariffs
+from tradepanel.tables import Tables
 
 
 def resolve_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of each name in the treaty records, and how it was found."""
-    return names.resolve_names(*_dyads_and_lookup(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return names.resolve_names(tables.dyads, tables.lookup)
 
 
 def unresolved_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that get no code, and how many records mention them."""
-    return upkeep.unresolved_names(*_dyads_and_lookup(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return upkeep.unresolved_names(tables.dyads, tables.lookup)
 
 
 def suggest_country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest known spelling of each unresolved name, within two edits."""
-    return upkeep.suggest_aliases(*_dyads_and_lookup(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return upkeep.suggest_aliases(tables.dyads, tables.lookup)
 
 
 def country_lookup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup entries that would multiply, lose or miscode treaty records."""
-    return upkeep.check_lookup(CountryLookup.load(Inputs(spark, data_dir)))
-
-
-def country_code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric country codes with their lower-case three-letter codes."""
-    return reporters.country_code_dimension(Inputs(spark, data_dir).table("country_codes"))
+    return upkeep.check_lookup(Tables(spark, data_dir).lookup)
 
 
 def reporter_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that reported total exports in 2002 to 2020."""
-    return reporters.reporter_universe(Inputs(spark, data_dir))
+    return reporters.reporter_universe(Tables(spark, data_dir))
 
 
 def reporter_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric reporter codes that disagree with the reporter in their file's name."""
-    codes = Inputs(spark, data_dir).table("country_codes")
-    return reporters.code_mismatches(clean_tariffs(spark, data_dir), codes)
-
-
-def _dyads_and_lookup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CountryLookup]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.table("treaty_dyads"), CountryLookup.load(inputs)
+    tables = Tables(spark, data_dir)
+    return reporters.code_mismatches(tables.cleaned, tables.table("country_codes"))

@@ -11,15 +11,30 @@ from tradepanel.countries.aliases import DEFAULT_ALIASES_SQL
 _PACKAGE = Path(__file__).parent
 _USES = "-- uses:"
 
+# Queries that reach the rows of another definition by a different way.
+_SAME_ROWS = {
+    "treaty_panel_checkpoint": "treaty_panel",
+    "write_partitioned": "treaty_panel",
+    "scan_value_dirs": "treaty_panel",
+    "write_if_absent": "treaty_panel",
+    "stream_tariff_panel": "tariff_panel",
+    "parquet_checkpoint": "tariff_panel",
+    "write_value_dirs": "clean_tariffs",
+    "apply_by_key": "harmonize_hs",
+    "derive_columns": "parsed_tariffs",
+    "map_columns_by_type": "trimmed_tariff_lines",
+}
+
 
 def definition(name: str) -> str:
     """The definition as one statement, with those that it uses as common table expressions."""
+    name = _SAME_ROWS.get(name, name)
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _with_dependencies(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 def definition_names() -> list[str]:
-    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+    return sorted([*_SAME_ROWS, *(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))])
 
 
 def _with_dependencies(name: str) -> list[str]:

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.countries.names import CountryLookup
 from tradepanel.incremental.tariffs import CurrentPanel, RateHistory
 from tradepanel.incremental.treaties import CurrentTreatyPanel
-from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.scratch import scratch_path
-from tradepanel.tariffs.queries import clean_tariffs
+from tradepanel.tables import Tables
 
 BATCH_CUTOFFS = ("2015-01-01",)
 
@@ -27,19 +25,18 @@ def batches(df: DataFrame, time: str, cutoffs: Sequence[str] = BATCH_CUTOFFS) ->
 
 def tariff_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tariff panel in which a newer delivery replaces a whole schedule."""
-    concordance = Inputs(spark, data_dir).table("hs_concordance")
-    panel = CurrentPanel(spark, scratch_path(spark, "current-tariffs"), concordance)
-    for batch in batches(clean_tariffs(spark, data_dir), "received_at"):
+    tables = Tables(spark, data_dir)
+    panel = CurrentPanel(spark, scratch_path(spark, "current-tariffs"), tables.concordance)
+    for batch in batches(tables.cleaned, "received_at"):
         panel.load(batch)
     return panel.read().drop("received_at")
 
 
 def treaty_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored treaty panel with one current row per ordered pair and year."""
-    inputs = Inputs(spark, data_dir)
-    path = scratch_path(spark, "current-treaties")
-    panel = CurrentTreatyPanel(spark, path, CountryLookup.load(inputs))
-    for batch in batches(inputs.table("treaty_dyads"), "recorded_at"):
+    tables = Tables(spark, data_dir)
+    panel = CurrentTreatyPanel(spark, scratch_path(spark, "current-treaties"), tables.lookup)
+    for batch in batches(tables.dyads, "recorded_at"):
         panel.load(batch)
     return panel.read()
 
@@ -47,6 +44,6 @@ def treaty_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every rate, with which earlier results can be reproduced."""
     history = RateHistory(spark, scratch_path(spark, "rate-history"))
-    for batch in batches(clean_tariffs(spark, data_dir), "received_at"):
+    for batch in batches(Tables(spark, data_dir).cleaned, "received_at"):
         history.load(batch)
     return history.read()

@@ -3,34 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.models import formation, gravity, imputation, regimes
-from tradepanel.sources.inputs import Inputs
-from tradepanel.tariffs.panel import tariff_panel
-from tradepanel.tariffs.queries import clean_tariffs, tariff_rates
-from tradepanel.trade.queries import bilateral_trade_panel, gravity_table
-from tradepanel.treaties.queries import treaty_pairs
+from tradepanel.tables import Tables
 
 
 def gravity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How treaties and tariffs relate to product-level imports."""
-    return gravity.gravity_regression(gravity_table(spark, data_dir))
+    return gravity.gravity_regression(Tables(spark, data_dir).gravity)
 
 
 def gravity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much an agreement raises the trade between two countries."""
-    return gravity.gravity_poisson(bilateral_trade_panel(spark, data_dir))
+    return gravity.gravity_poisson(Tables(spark, data_dir).bilateral)
 
 
 def impute_tariff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for missing rates, and for held-out ones that show their accuracy."""
-    concordance = Inputs(spark, data_dir).table("hs_concordance")
-    return imputation.impute_rates(tariff_panel(clean_tariffs(spark, data_dir), concordance))
+    return imputation.impute_rates(Tables(spark, data_dir).tariff_panel)
 
 
 def tariff_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly schedules in five regimes, by how their rates are distributed."""
-    return regimes.regime_clusters(tariff_rates(spark, data_dir))
+    return regimes.regime_clusters(Tables(spark, data_dir).rates)
 
 
 def treaty_formation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a pair without an agreement has one in the next year."""
-    return formation.formation_probabilities(treaty_pairs(spark, data_dir))
+    return formation.formation_probabilities(Tables(spark, data_dir).pairs)

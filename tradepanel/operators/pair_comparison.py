@@ -54,6 +54,8 @@ def compare_pairs(
     task = [*scope, "cell", "slice"]
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     task_pairs = placed.withColumn("slice", every_slice).select(*task, "src", "dst")
+    # Both sides descend from ``placed``, and a cogroup needs their columns to be distinct.
+    task_pairs = task_pairs.toDF(*task_pairs.columns)
     task_entries = (
         entries.join(needed, [*scope, "owner"])
         .withColumn("slice", _deal("item", "slices"))

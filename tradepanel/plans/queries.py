@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepanel.countries.names import CountryLookup
 from tradepanel.plans import conversion
 from tradepanel.plans.full_build import build_all
 from tradepanel.plans.outputs import AUDITS, MANIFEST, TARIFFS, TREATIES, VALIDATED
@@ -22,9 +21,9 @@ from tradepanel.sources.archives import scan_archives
 from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.datasets import publish, read_dataset
 from tradepanel.storage.scratch import scratch_path
+from tradepanel.tables import Tables
 from tradepanel.tariffs.cleaning import union_sources
 from tradepanel.tariffs.quality import rule_failures
-from tradepanel.treaties import panel as treaties
 
 
 def treaty_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +35,8 @@ def treaty_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treaty_panel_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty panel as one unpartitioned table, saved again over itself and reloaded."""
-    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "treaty-table")
-    publish(treaties.treaty_panel(inputs.table("treaty_dyads"), CountryLookup.load(inputs)), path)
+    path = scratch_path(spark, "treaty-table")
+    publish(Tables(spark, data_dir).treaty_panel, path)
     publish(read_dataset(spark, path), path)
     return read_dataset(spark, path)
 

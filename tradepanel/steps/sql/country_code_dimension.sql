@@ -1,0 +1,3 @@
+-- uses: lower_case_country_codes
+SELECT *, (SELECT count(*) FROM trade_flows WHERE reporter_code = country_code) AS n_flows
+FROM lower_case_country_codes

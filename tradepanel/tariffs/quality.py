@@ -7,7 +7,7 @@ from tradepanel.functions.text import text_or_null
 from tradepanel.operators.joins import natural_left_join
 from tradepanel.products.crosswalk import PRODUCT, link_counts
 from tradepanel.schema import FIRST_YEAR, MEASURES, PANEL_REVISION, REVISIONS, STUDY_YEARS
-from tradepanel.tariffs.cleaning import NUMBER_PARSERS, parse_tariffs
+from tradepanel.tariffs.cleaning import NUMBER_PARSERS
 
 # Averages are delivered with two decimals; the last digit allows for floating-point error.
 AVERAGE_TOLERANCE = 0.010001
@@ -49,9 +49,11 @@ def parse_profile(raw: DataFrame) -> DataFrame:
     return parsed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def row_accounting(raw: DataFrame, concordance: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+def row_accounting(
+    parsed: DataFrame, concordance: DataFrame, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Per file and outcome, the input lines and the rows they give before repeats are removed."""
-    lines = natural_left_join(parse_tariffs(raw), link_counts(concordance))
+    lines = natural_left_join(parsed, link_counts(concordance))
     outcome = (
         F.when(F.col("year").isNull(), "no_year")
         .when(F.col("year") < first_year, "early_year")

@@ -6,27 +6,17 @@ from pyspark.sql import functions as F
 from tradepanel.countries.reporters import reporter_universe
 from tradepanel.operators.ordering import first_n_rows, number_rows
 from tradepanel.operators.reshape import duplicate_keys, unnest
-from tradepanel.products.queries import hs_product_families
+from tradepanel.products.families import product_families
 from tradepanel.schema import STUDY_YEARS
-from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.datasets import publish, read_dataset
 from tradepanel.storage.scratch import scratch_path
-from tradepanel.tariffs import (
-    cleaning,
-    comparison,
-    deliveries,
-    panel,
-    quality,
-    series,
-    sketches,
-    summaries,
-)
-from tradepanel.treaties.queries import treaty_pairs
+from tradepanel.tables import Tables
+from tradepanel.tariffs import comparison, deliveries, panel, quality, series, sketches, summaries
 
 
 def clean_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff lines from 2002 on, trimmed and typed, with the reporter from the file name."""
-    return cleaning.clean_tariffs(_lines(spark, data_dir))
+    return Tables(spark, data_dir).cleaned
 
 
 def tariff_point_lookup(
@@ -34,78 +24,81 @@ def tariff_point_lookup(
 ) -> DataFrame:
     """The raw lines of one numeric reporter code and one product, matched exactly as text."""
     wanted = (F.col("reporter_iso_n") == reporter) & (F.col("product_code") == product)
-    return _lines(spark, data_dir).where(wanted)
+    return Tables(spark, data_dir).lines.where(wanted)
 
 
 def first_tariff_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """A preview of the first cleaned lines in reading order."""
     order = ["file_path", "line_no"]
     shown = [*order, "reporter_iso3", "year", "nomen_code", "product_code", "simple_average"]
-    return first_n_rows(clean_tariffs(spark, data_dir).select(shown), order, n)
+    return first_n_rows(Tables(spark, data_dir).cleaned.select(shown), order, n)
 
 
 def first_row_per_tariff_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporter's tariff for a year and product as it was first delivered."""
-    return deliveries.first_delivered(clean_tariffs(spark, data_dir))
+    return deliveries.first_delivered(Tables(spark, data_dir).cleaned)
 
 
 def tariff_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest delivery of each schedule added, removed or changed."""
-    return deliveries.latest_delivery_diff(clean_tariffs(spark, data_dir))
+    return deliveries.latest_delivery_diff(Tables(spark, data_dir).cleaned)
 
 
 def hs_revisions_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product code revisions that occur, and whether the panel supports them."""
-    return quality.revisions_in_use(clean_tariffs(spark, data_dir))
+    return quality.revisions_in_use(Tables(spark, data_dir).cleaned)
 
 
 def tariff_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, the raw values that are missing and those that do not parse."""
-    return quality.parse_profile(_lines(spark, data_dir))
+    return quality.parse_profile(Tables(spark, data_dir).lines)
 
 
 def tariff_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the lines that are dropped, passed, mapped or left unmatched."""
-    inputs = Inputs(spark, data_dir)
-    return quality.row_accounting(inputs.table("tariff_lines"), inputs.table("hs_concordance"))
+    tables = Tables(spark, data_dir)
+    return quality.row_accounting(tables.parsed, tables.concordance)
 
 
 def unmatched_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product codes that get no HS 2012 code."""
-    return quality.unmatched_products(*_cleaned_and_concordance(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return quality.unmatched_products(tables.cleaned, tables.concordance)
 
 
 def tariff_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years for which a trading country has no tariff schedule."""
-    traders = reporter_universe(Inputs(spark, data_dir))
-    return quality.coverage_gaps(_restated(spark, data_dir), traders)
+    tables = Tables(spark, data_dir)
+    return quality.coverage_gaps(tables.restated, reporter_universe(tables))
 
 
 def harmonize_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with the revision and code that each row was delivered under."""
-    return panel.traceable_panel(*_cleaned_and_concordance(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return panel.traceable_panel(tables.cleaned, tables.concordance)
 
 
 def tariff_panel_hs07(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff panel in HS 2007 codes."""
-    return panel.tariff_panel(*_cleaned_and_concordance(spark, data_dir), target="H3")
+    tables = Tables(spark, data_dir)
+    return panel.tariff_panel(tables.cleaned, tables.concordance, target="H3")
 
 
 def sorted_tariff_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's rows, numbered in the order of year, reporter and the remaining columns."""
-    rows = _panel(spark, data_dir)
+    rows = Tables(spark, data_dir).tariff_panel
     return number_rows(rows, rows.columns)
 
 
 def duplicate_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of 2002 to 2020 that merged codes or revised deliveries give several rows."""
-    in_period = _panel(spark, data_dir).where(F.col("year").between(*STUDY_YEARS))
+    in_period = Tables(spark, data_dir).tariff_panel.where(F.col("year").between(*STUDY_YEARS))
     return duplicate_keys(in_period, panel.PANEL_KEY)
 
 
 def tariff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per year, reporter and HS 2012 product."""
-    return panel.tariff_rates(_panel(spark, data_dir))
+    return Tables(spark, data_dir).rates
 
 
 def nest_tariff_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,87 +113,72 @@ def unnest_tariff_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rates by heading, by chapter and over all products."""
-    return summaries.rollup(tariff_rates(spark, data_dir))
+    return summaries.rollup(Tables(spark, data_dir).rates)
 
 
 def reporter_tariff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporter's yearly mean and median rate, duty-free share and share of peaks."""
-    return summaries.reporter_profile(tariff_rates(spark, data_dir))
+    return summaries.reporter_profile(Tables(spark, data_dir).rates)
 
 
 def top_tariff_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporter's ten most protected products in every year."""
-    return summaries.top_peaks(_restated(spark, data_dir))
+    return summaries.top_peaks(Tables(spark, data_dir).restated)
 
 
 def tariff_by_product_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rates per product family, comparable across revisions."""
-    families = hs_product_families(spark, data_dir)
-    return summaries.rates_by_family(clean_tariffs(spark, data_dir), families)
+    tables = Tables(spark, data_dir)
+    return summaries.rates_by_family(tables.cleaned, product_families(tables.concordance))
 
 
 def tariff_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tariff cut and rise from one year to the next."""
-    return series.year_changes(tariff_rates(spark, data_dir))
+    return series.year_changes(Tables(spark, data_dir).rates)
 
 
 def tariff_rates_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates up to 2020, with unreported years filled from the latest earlier one."""
-    return series.fill_missing_years(tariff_rates(spark, data_dir))
+    return series.fill_missing_years(Tables(spark, data_dir).rates)
 
 
 def tariff_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a product's rate stayed the same."""
-    return series.rate_spells(tariff_rates(spark, data_dir))
+    return series.rate_spells(Tables(spark, data_dir).rates)
 
 
 def tariff_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates that lie far from the same product's rates in other years."""
-    return series.rate_outliers(tariff_rates(spark, data_dir))
+    return series.rate_outliers(Tables(spark, data_dir).rates)
 
 
 def approx_tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct reporter and product combinations."""
-    return sketches.approx_coverage(clean_tariffs(spark, data_dir))
+    return sketches.approx_coverage(Tables(spark, data_dir).cleaned)
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each year's rates."""
-    return sketches.approx_quantiles(_panel(spark, data_dir))
+    return sketches.approx_quantiles(Tables(spark, data_dir).tariff_panel)
 
 
 def approx_frequent_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard rates that at least one line in a hundred uses."""
-    return sketches.approx_frequent_rates(clean_tariffs(spark, data_dir))
+    return sketches.approx_frequent_rates(Tables(spark, data_dir).cleaned)
 
 
 def similar_tariff_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of reporters whose schedules of a year are nearly identical."""
-    return comparison.similar_schedules(_restated(spark, data_dir))
+    return comparison.similar_schedules(Tables(spark, data_dir).restated)
 
 
 def partner_tariff_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the external tariffs of treaty partners differ."""
-    return comparison.partner_gaps(tariff_rates(spark, data_dir), treaty_pairs(spark, data_dir))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("tariff_lines")
-
-
-def _cleaned_and_concordance(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return clean_tariffs(spark, data_dir), Inputs(spark, data_dir).table("hs_concordance")
-
-
-def _restated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.restated_rows(*_cleaned_and_concordance(spark, data_dir))
-
-
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.tariff_panel(*_cleaned_and_concordance(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return comparison.partner_gaps(tables.rates, tables.pairs)
 
 
 def _stored_nested_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "nested-schedules")
-    publish(summaries.nested_schedules(tariff_rates(spark, data_dir)), path)
+    publish(summaries.nested_schedules(Tables(spark, data_dir).rates), path)
     return read_dataset(spark, path)

@@ -2,39 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.sources.inputs import Inputs
-from tradepanel.tariffs.queries import tariff_rates
-from tradepanel.trade import flows, policy
-from tradepanel.treaties.queries import treaty_pairs
+from tradepanel.tables import Tables
+from tradepanel.trade import policy
 
 
 def imports_hs12(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-level imports in HS 2012 codes, with total value unchanged."""
-    inputs = Inputs(spark, data_dir)
-    return flows.product_imports(inputs.table("trade_flows"), inputs.table("hs_concordance"))
+    return Tables(spark, data_dir).imports
 
 
 def gravity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-level imports with their treaty status and tariff."""
-    return policy.gravity_table(
-        imports_hs12(spark, data_dir), treaty_pairs(spark, data_dir), tariff_rates(spark, data_dir)
-    )
+    return Tables(spark, data_dir).gravity
 
 
 def trade_weighted_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's tariffs weighted by its imports, and the share that treaties cover."""
-    return policy.trade_weighted_tariffs(gravity_table(spark, data_dir))
+    return policy.trade_weighted_tariffs(Tables(spark, data_dir).gravity)
 
 
 def bilateral_trade_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total trade between two countries, with their treaty status."""
-    return policy.bilateral_panel(_totals(spark, data_dir), treaty_pairs(spark, data_dir))
+    return Tables(spark, data_dir).bilateral
 
 
 def treaty_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trade moves in the five years before and after an agreement starts."""
-    return policy.event_study(_totals(spark, data_dir), treaty_pairs(spark, data_dir))
-
-
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.bilateral_totals(Inputs(spark, data_dir).table("trade_flows"))
+    tables = Tables(spark, data_dir)
+    return policy.event_study(tables.totals, tables.pairs)

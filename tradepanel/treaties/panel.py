@@ -11,8 +11,7 @@ from tradepanel.schema import FIRST_YEAR
 
 SIDES = ("country1", "country2")
 PANEL_COLUMNS = ("year", *SIDES, "rta")
-
-_FLAG = "at_least_one_valid_treaty"
+FLAG = "at_least_one_valid_treaty"
 
 
 def treaty_panel(
@@ -23,7 +22,7 @@ def treaty_panel(
     Records without a year, a flag or a code on either side are dropped. Nothing is mirrored or
     deduplicated. ``keep`` names further input columns to carry along.
     """
-    rows = dyads.select("year", *SIDES, F.col(_FLAG).alias("rta"), *keep)
+    rows = dyads.select("year", *SIDES, F.col(FLAG).alias("rta"), *keep)
     rows = rows.where((F.col("year") >= first_year) & F.col("rta").isNotNull())
     for side in SIDES:
         rows = lookup.resolve(rows, name=side, code=side)
@@ -48,7 +47,7 @@ def row_accounting(
     n_codes = F.when(F.col("alias_code").isNotNull(), F.coalesce("n_entries", F.lit(1))).otherwise(
         F.coalesce("n_coded", F.lit(0))
     )
-    records = dyads.select("year", *SIDES, _FLAG, F.lit(1).alias("n_rows"))
+    records = dyads.select("year", *SIDES, FLAG, F.lit(1).alias("n_rows"))
     for side in SIDES:
         matched = natural_left_join(
             lookup.with_alias_code(records, side, "alias_code"),
@@ -58,7 +57,7 @@ def row_accounting(
     outcome = (
         F.when(F.col("year").isNull(), "no_year")
         .when(F.col("year") < first_year, "early_year")
-        .when(F.col(_FLAG).isNull(), "no_flag")
+        .when(F.col(FLAG).isNull(), "no_flag")
         .when(F.col("n_rows") == 0, "unresolved")
         .otherwise("kept")
     )

@@ -2,62 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.countries.names import CountryLookup
-from tradepanel.sources.inputs import Inputs
+from tradepanel.tables import Tables
 from tradepanel.treaties import communities, network, pairs, panel
 
 
 def treaty_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the treaty records that are kept, multiplied or dropped, and why."""
-    inputs = Inputs(spark, data_dir)
-    return panel.row_accounting(inputs.table("treaty_dyads"), CountryLookup.load(inputs))
+    tables = Tables(spark, data_dir)
+    return panel.row_accounting(tables.dyads, tables.lookup)
 
 
 def treaty_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One treaty status per year and unordered pair of countries."""
-    inputs = Inputs(spark, data_dir)
-    records = panel.dated_panel(inputs.table("treaty_dyads"), CountryLookup.load(inputs))
-    return pairs.treaty_pairs(records)
+    return Tables(spark, data_dir).pairs
 
 
 def treaty_panel_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty panel completed to both directions and every year from 2002 to 2020."""
-    return pairs.balanced_panel(treaty_pairs(spark, data_dir))
+    return pairs.balanced_panel(Tables(spark, data_dir).pairs)
 
 
 def treaty_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each pair's agreements began and ended."""
-    return pairs.agreement_spells(treaty_pairs(spark, data_dir))
+    return pairs.agreement_spells(Tables(spark, data_dir).pairs)
 
 
 def treaty_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's treaty partners per year, with those gained and lost."""
-    return pairs.partner_counts(treaty_pairs(spark, data_dir))
+    return pairs.partner_counts(Tables(spark, data_dir).pairs)
 
 
 def treaty_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a country's partners also have treaties with each other."""
-    return network.triangles(treaty_pairs(spark, data_dir))
+    return network.triangles(Tables(spark, data_dir).pairs)
 
 
 def treaty_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's groups of countries connected through chains of agreements."""
-    return network.blocs(treaty_pairs(spark, data_dir))
+    return network.blocs(Tables(spark, data_dir).pairs)
 
 
 def treaty_hub_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many agreements separate each country from the year's best-connected one."""
-    return network.hub_distance(treaty_pairs(spark, data_dir))
+    return network.hub_distance(Tables(spark, data_dir).pairs)
 
 
 def treaty_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's PageRank in each year's network of agreements."""
-    return network.centrality(treaty_pairs(spark, data_dir))
+    return network.centrality(Tables(spark, data_dir).pairs)
 
 
 def treaty_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's regional group in each year, under a name that lasts over the years."""
-    return communities.track_communities(treaty_pairs(spark, data_dir))
+    return communities.track_communities(Tables(spark, data_dir).pairs)
 
 
 def treaty_community_history(spark: SparkSession, data_dir: str) -> DataFrame:
