@@ -31,7 +31,11 @@ def reporter_from_filename(path: Column) -> Column:
 
     ``MFN_H2_ROM_2002.CSV`` gives ``rom``. Folder names play no part.
     """
-    return F.lower(first_capture(base_name(path), r"(?s)\A.*_([^_]+)_"))
+    # The token nearly always lies between the path's last two underscores, which needs no pattern.
+    tail = F.substring_index(path, "_", -2)
+    is_unusual = (tail == path) | tail.contains("/") | tail.startswith("_")
+    searched = first_capture(base_name(path), r"(?s)\A.*_([^_]+)_")
+    return F.lower(F.when(is_unusual, searched).otherwise(F.substring_index(tail, "_", 1)))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
-from tradepanel.storage.scratch import materialize
 from tradepanel.storage.stored_table import StoredTable, years_of
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
@@ -77,12 +76,10 @@ class RateHistory:
         self.versions = StoredTable(spark, f"{path}/versions", by_year=True)
 
     def load(self, cleaned: DataFrame) -> None:
-        """Record the batch, and derive the versions of the rates that it touches again."""
-        incoming = materialize(rate_observations(delivered_rates(cleaned)), "observations")
-        self.observations.insert_missing(incoming, key=_LINE)
-        known = self.observations.read(years_of(incoming))
-        touched = known.join(incoming.select(*RATE_KEY).distinct(), list(RATE_KEY), "left_semi")
-        self.versions.upsert(rate_versions(touched), key=RATE_KEY)
+        """Record the batch, and derive the versions of the years that it touches again."""
+        delivered = delivered_rates(cleaned)
+        self.observations.insert_missing(rate_observations(delivered), key=_LINE)
+        self.versions.replace(rate_versions(self.observations.read(years_of(cleaned))))
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -21,6 +21,7 @@ def value_periods(observations: DataFrame, series: Sequence[str], at: str, value
         observations.select(
             *series, value, F.col(at).alias("valid_from"), F.to_date(at).alias("_day")
         )
+        .repartition(*series, "_day")
         .withColumn("_before", F.lag(value).over(in_day))
         .where(~F.col(value).eqNullSafe(F.col("_before")))
         .withColumn("valid_to", F.lead("valid_from").over(in_day))

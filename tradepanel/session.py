@@ -7,15 +7,19 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Spark would leave a skewed join whole wherever the next step can reuse its partitioning.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def local_session(
     cores: int | str = "*", memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session sized for one machine. On a cluster, let ``spark-submit`` configure the session."""
     defaults = {
+        **SPLIT_SKEWED_JOINS,
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        # Tariff text compresses about tenfold, so even a file of a few megabytes is worth splitting.
+        # Tariff text compresses tenfold, so even a file of a few megabytes is worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
         # Iterative jobs run the same stages many times and should find their code compiled.
         "spark.sql.codegen.cache.maxEntries": "2000",

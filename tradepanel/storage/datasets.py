@@ -27,6 +27,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings
 from tradepanel.storage.locations import Location
 from tradepanel.storage.scratch import empty_table
 from tradepanel.storage.value_folders import VISIBLE, folder_name, read_value_folders, scan_folders
@@ -113,10 +114,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Rebalancing brings each partition's rows together, and adaptive execution then splits a hot
     partition over several tasks, which a plain repartition by the same keys would not allow.
     """
+    settings = dict(SPLIT_SKEWED_JOINS)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+        # Opening a file costs more than a few rows, so even little data is spread over all cores.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(path)
+    with default_settings(df.sparkSession, settings):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def is_managed(spark: SparkSession, path: str) -> bool:

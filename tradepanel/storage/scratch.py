@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach. One folder holds an application's paths."""
@@ -21,7 +23,8 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     whereas a checkpoint inherits an estimate that compounds with every join of an iteration.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with default_settings(df.sparkSession, SPLIT_SKEWED_JOINS):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -68,7 +68,11 @@ class StoredTable:
         """Add the rows whose key is not stored yet; null equals null. Nothing is written again."""
         if not self.is_empty():
             rows = materialize(rows, "incoming")
-            rows = anti_join(rows, self._rows_near(rows), key)
+            # With a hash in front, sorting for the join rarely has to compare a wide key itself.
+            incoming, stored = (
+                side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, self._rows_near(rows))
+            )
+            rows = anti_join(incoming, stored, ["_hash", *key]).drop("_hash")
         self.append(rows)
 
     def newer_versions(
@@ -99,7 +103,8 @@ class StoredTable:
             return
         changes, count = materialize_counted(changes, "changes")
         if count:
-            self.replace(anti_join(self._rows_near(changes), changes, key).unionByName(changes))
+            unchanged = anti_join(self._rows_near(changes), changes.select(*key).distinct(), key)
+            self.replace(unchanged.unionByName(changes))
 
     def compact(self) -> None:
         """Gather the current rows into one load, after many small ones."""
