@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tradepanel.session import local_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -29,3 +30,16 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, tiny_dir) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, like=tiny_dir)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tradepanel.definitions import definition
 from tradepanel.schema import REVISION_COLUMNS, TARIFF_FIELDS
-from tradepanel.sources.inputs import REQUIRED_COLUMNS
+from tradepanel.sources.inputs import INPUT_TABLES
 
 LINE_SCHEMA = "file_path string, line_no long, received_at timestamp_ntz, " + ", ".join(
     f"{name} string" for name in TARIFF_FIELDS
@@ -52,6 +53,24 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings=(), *, no_broadcast=False, no_coalescing=False):
+    """Change settings for a block, mostly to make small inputs behave like large ones."""
+    settings = dict(settings)
+    if no_broadcast:
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    if no_coalescing:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def files_below(folder) -> dict[str, int]:
     """Every file below a folder with its time of change."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
@@ -61,7 +80,7 @@ def files_below(folder) -> dict[str, int]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the input tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in REQUIRED_COLUMNS:
+        for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

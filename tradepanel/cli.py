@@ -17,7 +17,7 @@ from tradepanel.plans import conversion, full_build, tariff_job, treaty_job
 from tradepanel.plans.outputs import Actions
 from tradepanel.schema import FIRST_YEAR, PANEL_REVISION, REVISIONS, STUDY_YEARS
 from tradepanel.session import local_session
-from tradepanel.sources.inputs import REQUIRED_COLUMNS, Inputs
+from tradepanel.sources.inputs import INPUT_TABLES, Inputs
 from tradepanel.storage.datasets import publish
 from tradepanel.streaming import loading, monitors
 from tradepanel.tariffs.cleaning import clean_tariffs
@@ -139,8 +139,8 @@ def _inputs(args: Namespace) -> Inputs:
 
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in REQUIRED_COLUMNS or not path:
-        raise ArgumentTypeError(f"expected NAME=PATH, with one of: {', '.join(REQUIRED_COLUMNS)}")
+    if name not in INPUT_TABLES or not path:
+        raise ArgumentTypeError(f"expected NAME=PATH, with one of: {', '.join(INPUT_TABLES)}")
     return name, path
 
 

@@ -1,3 +1,4 @@
+-- DuckDB counts edits in bytes, so X, which no folded name has, stands in for longer characters.
 -- uses: unresolved_country_names, folded_country_names
 WITH unresolved AS (
     SELECT country_name, trim(folded_name, ' ') AS spelling
@@ -10,8 +11,10 @@ WITH unresolved AS (
     WHERE country_iso IS NOT NULL
 )
 SELECT country_name, matched_name, country_iso, source,
-       levenshtein(spelling, matched_name)::INTEGER AS distance
-FROM unresolved JOIN known ON levenshtein(spelling, matched_name) <= 2
+       levenshtein(spelling, one_byte_each)::INTEGER AS distance
+FROM unresolved
+JOIN (SELECT *, regexp_replace(matched_name, '[^\x00-\x7F]', 'X', 'g') AS one_byte_each FROM known)
+  ON levenshtein(spelling, one_byte_each) <= 2
 WHERE spelling <> ''
 QUALIFY row_number() OVER (PARTITION BY country_name
                            ORDER BY distance, source, matched_name, country_iso) = 1

@@ -10,7 +10,6 @@ from tradepanel.storage.stored_table import StoredTable, years_of
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
     DELIVERY,
-    RATE_KEY,
     delivered_rates,
     rate_observations,
     rate_versions,

@@ -25,8 +25,8 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The left rows whose key is absent from ``right``.
 
-    Unlike ``NOT IN``, a null on the right removes only the left rows with a null key. Repeats on the
-    right do not change the result, but many of them are better removed first.
+    Unlike ``NOT IN``, a null on the right removes only the left rows with a null key. Repeats on
+    the right do not change the result, but many of them are better removed first.
     """
     return _null_safe_join(left, right.select(*on), on, "left_anti")
 

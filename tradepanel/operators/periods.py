@@ -30,12 +30,13 @@ def value_periods(observations: DataFrame, series: Sequence[str], at: str, value
     # A period inside a day is final and gets a lane of its own; the others share the null lane.
     is_final = F.col("_before").isNotNull() & F.col("valid_to").isNotNull()
     in_lane = Window.partitionBy(*series, "_lane").orderBy("valid_from")
+    continues = F.col("_before").isNull() & F.col(value).eqNullSafe(F.lag(value).over(in_lane))
     stitched = (
         daily.withColumn("_lane", F.when(is_final, F.col("valid_from")))
         .withColumns(
             {
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_lane)),
-                "_starts": ~F.col(value).eqNullSafe(F.lag(value).over(in_lane)),
+                "_starts": ~continues,
             }
         )
         .withColumn("_period", F.count_if("_starts").over(in_lane))

@@ -45,7 +45,8 @@ def restate_products(
     target_code = target_column(target)
     known = rows.where(F.col("nomen_code").isin(*REVISIONS))
     linked = natural_left_join(known, hs_crosswalk(concordance, target))
-    code = F.when(F.col("nomen_code") == target, F.col("product_code")).otherwise(F.col(target_code))
+    is_target = F.col("nomen_code") == target
+    code = F.when(is_target, F.col("product_code")).otherwise(F.col(target_code))
     return linked.withColumn("commodity_code", code).drop(target_code)
 
 

@@ -47,18 +47,14 @@ def parse_csv(
     before they are parsed, so one very large file does not leave its work to one task.
     """
     tags = other_columns(files, ["content"])
+    slots = F.array(*(F.array_position("_header", name) - 1 for name in fields)).cast("array<int>")
     body = F.regexp_replace("content", HEADER, "")
-    block_pattern = rf"\G(?:\n{RECORD}){{1,{block_records}}}+"
+    cut = F.regexp_extract_all(body, F.lit(rf"\G(?:\n{RECORD}){{1,{block_records}}}+"), 0)
     blocks = (
         files.withColumn("_header", header_names(F.col("content")))
-        .select(
-            *tags,
-            F.array(*(F.array_position("_header", name) - 1 for name in fields))
-            .cast("array<int>")
-            .alias("_slots"),
-            F.posexplode(F.regexp_extract_all(body, F.lit(block_pattern), 0)).alias("_no", "_block"),
-        )
-        .hint("rebalance", *tags, "_no")
+        .withColumn("_slots", slots)
+        .select(*tags, "_slots", F.posexplode(cut).alias("_block_no", "_block"))
+        .hint("rebalance", *tags, "_block_no")
     )
     records = F.regexp_extract_all("_block", F.lit(rf"\G{_NEXT_RECORD}"), 1)
     # Splitting inside the generator keeps later filters from splitting each record again.
@@ -110,5 +106,7 @@ def _split(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+    inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,17 +1,23 @@
-"""Where the input tables are, and which columns each of them must have."""
+"""Where the input tables are, and which columns each of them has."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tradepanel.operators.columns import clean_names, require_columns
-from tradepanel.schema import REQUIRED_FIELDS, REVISION_COLUMNS
+from tradepanel.schema import REVISION_COLUMNS, TARIFF_FIELDS
 from tradepanel.sources.raw_files import read_archive_folder, read_csv_folder
 from tradepanel.storage.locations import Location
-from tradepanel.storage.value_folders import scan_folders
-
-REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
-    "tariff_lines": dict.fromkeys(("file_path", *REQUIRED_FIELDS), "string"),
+from tradepanel.storage.scratch import empty_table
+from tradepanel.storage.value_folders import VISIBLE, scan_folders
+
+INPUT_TABLES: dict[str, dict[str, str]] = {
+    "tariff_lines": {
+        "file_path": "string",
+        "line_no": "bigint",
+        "received_at": "timestamp_ntz",
+        **dict.fromkeys(TARIFF_FIELDS, "string"),
+    },
     "tariff_files": {"file_path": "string", "content": "string"},
     "tariff_archives": {"archive_path": "string", "content": "binary"},
     "treaty_dyads": {
@@ -19,6 +25,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
         "country1": "string",
         "country2": "string",
         "at_least_one_valid_treaty": "int",
+        "recorded_at": "timestamp_ntz",
     },
     "trade_flows": {
         "aggregate_level": "int",
@@ -26,6 +33,9 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
         "year": "int",
         "reporter_iso": "string",
         "reporter_code": "bigint",
+        "partner_iso": "string",
+        "commodity_code": "string",
+        "trade_value_usd": "bigint",
     },
     "country_names": {"country_iso": "string", "country_name_english": "string"},
     "country_aliases": {"folded_name": "string", "country_iso": "string"},
@@ -33,12 +43,15 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "hs_concordance": dict.fromkeys(REVISION_COLUMNS.values(), "string"),
 }
 
-# Types of the columns that only some jobs need.
+# The two panels and the audit can be built without these columns.
 OPTIONAL_COLUMNS = {
-    "line_no": "bigint",
-    "received_at": "timestamp_ntz",
-    "recorded_at": "timestamp_ntz",
-    "trade_value_usd": "bigint",
+    "line_no",
+    "received_at",
+    "rate_note",
+    "recorded_at",
+    "partner_iso",
+    "commodity_code",
+    "trade_value_usd",
 }
 
 _CSV = {"header": True, "multiLine": True, "escape": '"', "nullValue": "NA", "enforceSchema": False}
@@ -55,7 +68,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, **paths: str):
-        unknown = sorted(set(paths) - set(REQUIRED_COLUMNS))
+        unknown = sorted(set(paths) - set(INPUT_TABLES))
         if unknown:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
@@ -73,49 +86,40 @@ class Inputs:
         return path
 
     def table(self, name: str, **fixed: object) -> DataFrame:
-        """Open a table and check its columns; further columns pass through.
+        """Open a table, check its columns and give them their types; further ones pass through.
 
         ``fixed`` keeps the rows with these column values. Where they name the table's top
         ``key=value`` folders, the other folders are not even listed.
         """
-        df = self._conform(self._open(name, fixed), name)
+        df, types = clean_names(self._open(name, fixed)), INPUT_TABLES[name]
+        required = [column for column in types if column not in OPTIONAL_COLUMNS]
+        require_columns(df, required, f"{name} at {self.path(name)}")
+        if mistyped := _mistyped(df, types):
+            df = df.withColumns({column: F.col(column).cast(types[column]) for column in mistyped})
         for column, value in fixed.items():
             df = df.where(F.col(column) == value)
         return df
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files are added to its folder.
+        """Follow a Parquet table, or raw files, as files are added to the folder.
 
-        The stream's schema is fixed at its start, to the columns that the table has then.
+        The stream has the table's declared columns, so the folder may still be empty.
         """
         path, reader = self.path(name), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Spark ignores files that look a week older than the newest, as copies of old ones may.
+        reader = reader.option("maxFileAge", "36500d")
         if self._is_raw_files(name):
             return _RAW_FILE_READERS[name](reader, path)
-        reader = reader.schema(self._open(name, {}).schema)
-        reader = reader.format("csv").options(**_CSV) if _is_csv(path) else reader.format("parquet")
-        if not Location(self.spark, path).is_folder():
+        source = Location(self.spark, path)
+        if not source.is_folder() or source.glob(VISIBLE):
+            # A declared column that the files lack would be read as null, so they are checked.
+            self.table(name)
+        if not source.is_folder():
             # A file stream takes a single file only in the form of a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self._conform(reader.load(path), name)
-
-    def _is_raw_files(self, name: str) -> bool:
-        return name in _RAW_FILE_READERS and not self.path(name).endswith(".parquet")
-
-    def _open(self, name: str, fixed: dict) -> DataFrame:
-        path = self.path(name)
-        if self._is_raw_files(name):
-            return _RAW_FILE_READERS[name](self.spark.read, path)
-        if _is_csv(path):
-            return self.spark.read.csv(path, **_CSV)
-        return self._read_parquet(path, _column_types(name), fixed)
-
-    def _conform(self, df: DataFrame, name: str) -> DataFrame:
-        df, types = clean_names(df), _column_types(name)
-        require_columns(df, REQUIRED_COLUMNS[name], f"{name} at {self.path(name)}")
-        casts = {c: F.col(c).cast(types[c]) for c, kind in df.dtypes if types.get(c, kind) != kind}
-        return df.withColumns(casts) if casts else df
+        return reader.schema(_declared_schema(name)).parquet(path)
 
     def _find(self, name: str) -> str | None:
         if name not in self._paths and self._root is not None:
@@ -126,11 +130,26 @@ class Inputs:
                 self._paths[name] = str(found)
         return self._paths.get(name)
 
-    def _read_parquet(self, path: str, types: dict[str, str], fixed: dict) -> DataFrame:
-        root = folder = Location(self.spark, path)
-        keys = _partition_columns(root)
-        if not keys:
-            return self.spark.read.parquet(path)
+    def _is_raw_files(self, name: str) -> bool:
+        return name in _RAW_FILE_READERS and not self.path(name).endswith(".parquet")
+
+    def _open(self, name: str, fixed: dict) -> DataFrame:
+        path = self.path(name)
+        if self._is_raw_files(name):
+            return _RAW_FILE_READERS[name](self.spark.read, path)
+        if path.lower().endswith(".csv"):
+            return self.spark.read.csv(path, **_CSV)
+        root = Location(self.spark, path)
+        if keys := _partition_columns(root):
+            return self._open_partitioned(root, keys, INPUT_TABLES[name], fixed)
+        if (root / "_SUCCESS").exists() and not root.glob(VISIBLE):
+            return empty_table(self.spark, _declared_schema(name))
+        return self.spark.read.parquet(path)
+
+    def _open_partitioned(
+        self, root: Location, keys: list[str], types: dict[str, str], fixed: dict
+    ) -> DataFrame:
+        folder = root
         for key in keys:
             if key not in fixed or not (folder / f"{key}={fixed[key]}").exists():
                 break
@@ -138,28 +157,28 @@ class Inputs:
         reader = self.spark.read.option("basePath", str(root))
         df = scan_folders(self.spark, reader, [str(folder)])
         # Folder names that look like numbers are guessed to be numbers, which would lose zeros.
-        guessed = [c for c, kind in df.dtypes if c in keys and types.get(c, kind) != kind]
+        guessed = set(_mistyped(df, types)) & set(keys)
         if not guessed:
             return df
-        declared = [
+        fields = [
             StructField(f.name, DataType.fromDDL(types[f.name])) if f.name in guessed else f
             for f in df.schema
         ]
-        return scan_folders(self.spark, reader.schema(StructType(declared)), [str(folder)])
+        return scan_folders(self.spark, reader.schema(StructType(fields)), [str(folder)])
 
 
-def _column_types(name: str) -> dict[str, str]:
-    return OPTIONAL_COLUMNS | REQUIRED_COLUMNS[name]
+def _declared_schema(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in INPUT_TABLES[name].items())
 
 
-def _is_csv(path: str) -> bool:
-    return path.lower().endswith(".csv")
+def _mistyped(df: DataFrame, types: dict[str, str]) -> list[str]:
+    return [column for column, kind in df.dtypes if types.get(column, kind) != kind]
 
 
 def _partition_columns(root: Location) -> list[str]:
     """The keys of a dataset's ``key=value`` folders, found by following one branch down."""
     keys = []
-    while root.is_folder() and (children := root.glob("[!_.]*=*")):
+    while root.is_folder() and (children := root.glob(f"{VISIBLE}=*")):
         keys.append(children[0].partition("=")[0])
         root = root / children[0]
     return keys

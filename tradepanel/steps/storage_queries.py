@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.functions.text import base_name
-from tradepanel.sources.inputs import REQUIRED_COLUMNS, Inputs
+from tradepanel.sources.inputs import INPUT_TABLES, Inputs
 from tradepanel.sources.queries import scan_tariff_csv_files
 from tradepanel.storage.datasets import publish, publish_if_absent, read_dataset
 from tradepanel.storage.scratch import scratch_path
@@ -19,8 +19,8 @@ def scan_with_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_dimension(spark: SparkSession, data_dir: str, name: str = "treaty_dyads") -> DataFrame:
-    """The required columns of a named input table, checked and typed."""
-    return Inputs(spark, data_dir).table(name).select(*REQUIRED_COLUMNS[name])
+    """The declared columns of a named input table, checked and typed."""
+    return Inputs(spark, data_dir).table(name).select(*INPUT_TABLES[name])
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def write_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty panel in ``2002/`` folders, opened by naming the folder level."""
-    path = scratch_path(spark, "treaties")
-    publish(Tables(spark, data_dir).treaty_panel, path, ["year"], value_only=True)
-    return read_value_folders(spark, path, "year int")
+    path, panel = scratch_path(spark, "treaties"), Tables(spark, data_dir).treaty_panel
+    publish(panel, path, ["year"], value_only=True)
+    return read_value_folders(spark, path, "year int", file_schema=panel.drop("year").schema)
 
 
 def write_if_absent(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

@@ -49,6 +49,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as stored so far."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Gather the folders of many small batches into one. The job must not be running."""
+
     def start(
         self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
@@ -94,7 +98,6 @@ class RunningAggregate(StreamingJob):
         return self._latest_entries().drop("batch_id")
 
     def compact(self) -> None:
-        """Shorten the log to the latest entry of each key. The job must not be running."""
         self.log.replace(self._latest_entries())
 
     def _latest_entries(self) -> DataFrame:

@@ -34,6 +34,9 @@ class TariffPanelStream(StreamingJob):
     def result(self) -> DataFrame:
         return self.panel.read().drop("first_batch")
 
+    def compact(self) -> None:
+        self.panel.table.compact()
+
 
 class CsvIngestStream(StreamingJob):
     """Loads the cleaned records of each CSV file into ``rows`` once, and notes it in ``ledger``."""
@@ -69,3 +72,7 @@ class CsvIngestStream(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.ledger.read()
+
+    def compact(self) -> None:
+        self.rows.compact()
+        self.ledger.compact()

@@ -51,7 +51,7 @@ def clean_tariffs(raw: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
 
 
 def with_current_reporter(cleaned: DataFrame) -> DataFrame:
-    """Replace ``reporter_iso3`` by ``reporter_iso``, in which legacy codes are brought up to date."""
+    """Replace ``reporter_iso3`` by ``reporter_iso``, with legacy codes brought up to date."""
     current = fix_legacy_iso(F.col("reporter_iso3"))
     return cleaned.withColumn("reporter_iso", current).drop("reporter_iso3")
 

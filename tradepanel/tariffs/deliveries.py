@@ -1,4 +1,4 @@
-"""Comparing the deliveries of a schedule, which may come again years later, unchanged or revised."""
+"""Comparing the deliveries of a schedule, which may come again, unchanged or revised."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

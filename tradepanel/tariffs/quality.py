@@ -78,7 +78,8 @@ def unmatched_products(cleaned: DataFrame, concordance: DataFrame) -> DataFrame:
     """The product codes that get no code in the panel's revision, and the data they affect."""
     sources = [revision for revision in REVISIONS if revision != PANEL_REVISION]
     lines = cleaned.where(F.col("nomen_code").isin(sources))
-    reason = F.when(F.col("n_links").isNull(), "unlisted").when(F.col("n_targets") == 0, "no_target")
+    n_targets = F.col("n_targets")
+    reason = F.when(n_targets.isNull(), "unlisted").when(n_targets == 0, "no_target")
     return (
         natural_left_join(lines, link_counts(concordance))
         .withColumn("reason", reason)
@@ -120,7 +121,7 @@ def rule_failures(checked: DataFrame) -> DataFrame:
 def coverage_gaps(
     panel: DataFrame, traders: DataFrame, years: tuple[int, int] = STUDY_YEARS
 ) -> DataFrame:
-    """The years in which a trading country has no schedule, with the nearest years that have one."""
+    """The years in which a trading country has no schedule, with the nearest that have one."""
     covered = panel.select("reporter_iso", "year").distinct()
     years_covered = covered.groupBy("reporter_iso").agg(F.collect_list("year").alias("covered"))
     year = F.col("year")

@@ -61,5 +61,5 @@ def approx_frequent_rates(cleaned: DataFrame, min_share: float = 0.01) -> DataFr
     return (
         cleaned.agg(top.alias("top"), F.count("simple_average").alias("n_total"))
         .select(F.inline("top").alias("rate", "approx_rows"), "n_total")
-        .where(F.col("approx_rows") >= cutoff * F.col("n_total"))
+        .where(F.col("rate").isNotNull() & (F.col("approx_rows") >= cutoff * F.col("n_total")))
     )

@@ -10,7 +10,8 @@ WITH lines AS (
                 ELSE 'unmatched'
            END AS outcome
     FROM parsed_tariffs t
-    LEFT JOIN (SELECT nomen_code, product_code, count(*) AS n_links FROM hs_crosswalk GROUP BY ALL) x
+    LEFT JOIN (SELECT nomen_code, product_code, count(*) AS n_links
+               FROM hs_crosswalk GROUP BY ALL) x
            ON x.nomen_code = t.nomen_code AND x.product_code IS NOT DISTINCT FROM t.product_code
 )
 SELECT file_path, outcome, count(*) AS n_input_rows,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradepanel.tariffs.panel import PANEL_KEY
 from tradepanel.treaties.pairs import PAIR, entry_years, unordered_pair
 
 
@@ -32,7 +33,7 @@ def gravity_table(imports: DataFrame, pairs: DataFrame, rates: DataFrame) -> Dat
     """
     with_status = with_treaty_status(imports, pairs)
     key = ["year", "importer", "commodity_code"]
-    mfn_rates = rates.select("year", "reporter_iso", "commodity_code", "rate").toDF(*key, "mfn_rate")
+    mfn_rates = rates.select(*PANEL_KEY, "rate").toDF(*key, "mfn_rate")
     return with_status.join(mfn_rates, key, "left").select(*with_status.columns, "mfn_rate")
 
 

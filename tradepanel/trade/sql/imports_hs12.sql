@@ -1,6 +1,9 @@
 -- uses: usable_trade_flows
 WITH targets AS (
-    SELECT hs02, list(DISTINCT hs12) AS codes FROM hs_concordance WHERE hs12 IS NOT NULL GROUP BY hs02
+    SELECT hs02, list(DISTINCT hs12) AS codes
+    FROM hs_concordance
+    WHERE hs12 IS NOT NULL
+    GROUP BY hs02
 ), shares AS (
     SELECT year, reporter_iso AS importer, partner_iso AS exporter,
            unnest(coalesce(codes, [NULL])) AS code,

@@ -1,7 +1,8 @@
 -- uses: treaty_pairs
 WITH spells AS (
     SELECT country_a, country_b, min(year) AS first_year, max(year) AS last_year
-    FROM (SELECT *, year - row_number() OVER (PARTITION BY country_a, country_b ORDER BY year) AS run
+    FROM (SELECT *,
+                 year - row_number() OVER (PARTITION BY country_a, country_b ORDER BY year) AS run
           FROM treaty_pairs WHERE rta = 1)
     GROUP BY country_a, country_b, run
 )
