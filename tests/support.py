@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradepanel.definitions import definition
 from tradepanel.schema import REVISION_COLUMNS, TARIFF_FIELDS
 from tradepanel.sources.inputs import INPUT_TABLES
+from tradepanel.storage.scratch import small_table
 
 LINE_SCHEMA = "file_path string, line_no long, received_at timestamp_ntz, " + ", ".join(
     f"{name} string" for name in TARIFF_FIELDS
@@ -29,9 +29,9 @@ RATE_SCHEMA = "year int, reporter_iso string, commodity_code string, rate double
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which absent columns are null."""
-    struct = StructType.fromDDL(schema)
-    records = [r if isinstance(r, dict) else dict(zip(struct.names, r, strict=True)) for r in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    names = StructType.fromDDL(schema).names
+    tuples = (tuple(map(row.get, names)) if isinstance(row, dict) else row for row in rows)
+    return small_table(spark, schema, tuples)
 
 
 def tariff_lines(spark: SparkSession, *lines: dict) -> DataFrame:

@@ -211,25 +211,28 @@ def test_imputed_rates_beat_the_median_on_held_out_rates(spark, data_dir):
     np.testing.assert_allclose([row.actual_rate for row in tested], actual)
     median = np.median([rates[key] for key in rates.keys() - held_out])
     error = np.abs(actual - [row.predicted_rate for row in tested]).clip(max=50).mean()
-    assert error <= 0.5 * np.abs(actual - median).clip(max=50).mean()
+    assert error <= 0.1 * np.abs(actual - median).clip(max=50).mean()
 
 
-def test_predictions_fall_back_on_ever_wider_groups(spark):
-    known = [
-        *((year, "usa", "010110", 4.0) for year in (2002, 2003, 2004)),
-        (2006, "usa", "010110", 400.0),
-        (2002, "usa", "020110", 9.0),
-        (2002, "chl", "990000", 6.0),
-        (2002, "per", "880000", -1.0),
-    ]
-    expected = [
-        (2005, "usa", "010110", 4.0),
-        (2005, "usa", "020190", 9.0),
-        (2005, "chl", "020110", 6.0),
-        (2005, "new", "020110", 9.0),
-        (2005, "per", "880000", 4.0),
+def test_the_model_learns_on_which_side_of_a_cut_a_year_lies(spark):
+    def rate(year: int, product: int) -> float:
+        return product + (20.0 if year < 2005 else 10.0)
+
+    hidden = {(2004, 1), (2005, 2), (2002, 3), (2007, 4)}
+    rows = [
+        (year, "usa", str(code), None if (year, code) in hidden else rate(year, code))
+        for year, code in product(range(2002, 2008), range(9))
     ]
-    targets = table(spark, RATE_SCHEMA, expected).drop("rate")
-    assert bag(imputation.predict_rates(table(spark, RATE_SCHEMA, known), targets)) == bag(expected)
-    from_nothing = imputation.predict_rates(table(spark, RATE_SCHEMA, []), targets)
+    expected = [(year, "usa", str(code), rate(year, code)) for year, code in hidden]
+    assert bag(imputation.predict_rates(table(spark, RATE_SCHEMA, rows))) == bag(expected)
+
+
+def test_unseen_keys_get_a_typical_rate_that_is_never_negative(spark):
+    known = [(2002, "usa", code, 4.0) for code in "abc"] + [(2002, "chl", "a", 6.0)]
+    unusable = [(2002, "per", "a", -1.0), (2003, "per", "a", math.inf)]
+    expected = [(2002, "chl", "new", 6.0), (2002, "new", "a", 4.0), (2004, "per", "a", 4.0)]
+    unknown = [(*row[:3], None) for row in expected]
+    predicted = imputation.predict_rates(table(spark, RATE_SCHEMA, known + unusable + unknown))
+    assert bag(predicted) == bag(expected)
+    from_nothing = imputation.predict_rates(table(spark, RATE_SCHEMA, unknown))
     assert bag(from_nothing) == bag((*row[:3], 0.0) for row in expected)

@@ -23,7 +23,8 @@ def test_insert_missing_adds_only_new_keys(spark, stored):
 
 def test_upsert_writes_only_changed_years_and_changes_no_file(spark, stored, tmp_path):
     before = files_below(tmp_path)
-    stored.upsert(table(spark, SCHEMA, [(2002, "a", 2), (2002, "a", 3)]), KEY)
+    changes = table(spark, SCHEMA, [(2002, "a", 2), (2002, "a", 3)])
+    stored.upsert(changes, changes.select(KEY).distinct())
     assert bag(stored.read()) == bag([(2002, "a", 2), (2002, "a", 3), *FIRST[1:]])
     assert before.items() <= files_below(tmp_path).items()
     assert stored.superseded_folders() == ["load=000001-append/year=2002"]

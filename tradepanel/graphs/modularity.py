@@ -7,21 +7,23 @@ Lambiotte and Lefebvre, 2008).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradepanel.graphs.components import connected_components
 from tradepanel.graphs.edges import both_directions, relabel
 from tradepanel.storage.scratch import materialize, materialize_counted, materialize_measured
 
 
 def communities(edges: DataFrame, scope: Sequence[str], sweeps_per_level: int = 6) -> DataFrame:
-    """Each linked ``node`` with a ``community`` label that is unique within its graph.
+    """Each linked ``node`` with the least node of its ``community`` and the community's ``size``.
 
-    The result is deterministic. Levels are added until no merger of two communities pays.
+    Levels are added until no merger of two communities pays. The result is deterministic, and
+    every community is connected.
     """
     links = both_directions(edges, scope).withColumn("weight", F.lit(1.0))
     members = links.select(*scope, F.col("src").alias("node")).distinct()
-    members = members.withColumn("community", F.col("node"))
+    members = members.withColumn("label", F.col("node"))
     previous_size = None
     while True:
         units, size = materialize_counted(_singletons(links, scope), "units")
@@ -31,11 +33,22 @@ def communities(edges: DataFrame, scope: Sequence[str], sweeps_per_level: int =
         units, moved = _settle(links, units, scope, sweeps_per_level)
         if not moved:
             break
-        members = relabel(members, "community", units, scope)
+        members = relabel(members, "label", units, scope)
         merged = relabel(relabel(links, "src", units, scope), "dst", units, scope)
         merged = merged.groupBy(*scope, "src", "dst").agg(F.sum("weight").alias("weight"))
         links = materialize(merged, "links")
-    return materialize(members, "communities")
+
+    # A community falls apart when the node that held it together moves on.
+    members = materialize(members, "members")
+    parts = connected_components(members, inside_edges(edges, members, scope), scope)
+    return parts.withColumnRenamed("component", "community")
+
+
+def inside_edges(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The edges whose two nodes have the same ``label``."""
+    ends = edges.withColumns({"_one": F.col("src"), "_other": F.col("dst")})
+    labelled = relabel(relabel(ends, "_one", labels, scope), "_other", labels, scope)
+    return labelled.where(F.col("_one") == F.col("_other")).select(edges.columns)
 
 
 def _singletons(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -50,11 +63,7 @@ def _settle(
 ) -> tuple[DataFrame, bool]:
     """Move nodes until none wants to, or the sweeps run out; also tell whether any wanted to."""
     for sweep in range(sweeps):
-        # Sweeps allow moves to greater and to lesser labels in turn, so two nodes cannot swap.
-        allowed = F.least if sweep % 2 else F.greatest
-        chosen = _best_labels(links, units, scope).withColumns(
-            {"restless": F.col("best") != F.col("label"), "label": allowed("best", "label")}
-        )
+        chosen = _move(_best_labels(links, units, scope), scope, upward=sweep % 2 == 0)
         chosen, totals = materialize_measured(chosen, "units", restless=F.count_if("restless"))
         units = chosen.select(units.columns)
         if not totals["restless"]:
@@ -62,8 +71,24 @@ def _settle(
     return units, True
 
 
+def _move(choices: DataFrame, scope: Sequence[str], upward: bool) -> DataFrame:
+    """Make those of the wanted moves that can safely happen at the same time.
+
+    Labels have a pseudo-random order, and a sweep moves only up or only down it, so two nodes
+    never swap. Nodes that head for the same community queue by their advantage, and each moves
+    only if that still pays once all before it have arrived.
+    """
+    restless = F.col("best") != F.col("label")
+    has_turn = restless & ((F.xxhash64("best") > F.xxhash64("label")) == upward)
+    queue = Window.partitionBy(*scope, "best").orderBy(F.desc("advantage"), "node")
+    ahead = F.sum(F.when(has_turn, F.col("degree"))).over(queue) - F.col("degree")
+    moves = has_turn & (F.col("advantage") > F.col("degree") * ahead)
+    label = F.when(moves, F.col("best")).otherwise(F.col("label"))
+    return choices.withColumns({"restless": restless, "label": label})
+
+
 def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add ``best``, the community in which a node adds most to modularity; its own if tied."""
+    """Add a node's ``best`` community, its own if tied, and the ``advantage`` of moving there."""
     to_others = relabel(links.where(F.col("src") != F.col("dst")), "dst", units, scope)
     staying = units.select(*scope, "node", "label", F.lit(0.0))
     options = (
@@ -77,10 +102,13 @@ def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> Da
     is_own = F.col("option") == F.col("label")
     mass_of_others = F.col("mass") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") * F.col("volume") - F.col("degree") * mass_of_others
-    preference = F.struct(gain.alias("gain"), is_own.alias("is_own"), "option")
+    preference = F.struct(gain, is_own, F.xxhash64("option"), "option")
     return (
         options.join(masses, [*scope, "option"])
         .join(units, [*scope, "node"])
         .groupBy(*units.columns)
-        .agg(F.max(preference)["option"].alias("best"))
+        .agg(
+            F.max(preference)["option"].alias("best"),
+            (F.max(gain) - F.max(F.when(is_own, gain))).alias("advantage"),
+        )
     )

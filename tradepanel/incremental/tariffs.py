@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
+from tradepanel.storage.scratch import materialize
 from tradepanel.storage.stored_table import StoredTable, years_of
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
@@ -55,8 +56,8 @@ class CurrentPanel:
         winners = self.table.newer_versions(with_current_reporter(usable), SCHEDULE, DELIVERY)
         rows = restated_rows(cleaned, self._concordance)
         columns = other_columns(rows, (*PROVENANCE, *PRODUCT))
-        winning = rows.join(winners, [*SCHEDULE, *DELIVERY], "left_semi")
-        self.table.upsert(winning.select(*columns, *DELIVERY).distinct(), key=SCHEDULE)
+        winning = rows.join(winners, winners.columns, "left_semi").select(*columns, *DELIVERY)
+        self.table.upsert(winning.distinct(), winners.select(*SCHEDULE))
 
     def read(self) -> DataFrame:
         """The panel, with the ``received_at`` and ``file_path`` of each row's delivery."""
@@ -75,10 +76,12 @@ class RateHistory:
         self.versions = StoredTable(spark, f"{path}/versions", by_year=True)
 
     def load(self, cleaned: DataFrame) -> None:
-        """Record the batch, and derive the versions of the years that it touches again."""
-        delivered = delivered_rates(cleaned)
-        self.observations.insert_missing(rate_observations(delivered), key=_LINE)
-        self.versions.replace(rate_versions(self.observations.read(years_of(cleaned))))
+        """Record the batch, and merge it into the versions of the schedules that it touches."""
+        self.observations.insert_missing(rate_observations(delivered_rates(cleaned)), key=_LINE)
+        schedules = with_current_reporter(cleaned).select(*SCHEDULE).distinct()
+        touched = materialize(schedules, "schedules")
+        known = self.observations.read(years_of(touched)).join(touched, list(SCHEDULE), "left_semi")
+        self.versions.upsert(rate_versions(known), touched)
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradepanel.models.fixed_effects import fit_least_squares
 from tradepanel.models.poisson import fit_poisson
+from tradepanel.storage.scratch import small_table
 
 
 def gravity_regression(gravity: DataFrame) -> DataFrame:
@@ -22,9 +23,8 @@ def gravity_regression(gravity: DataFrame) -> DataFrame:
     terms = ["rta", "log_tariff"]
     fit = fit_least_squares(observations, "log_imports", terms, ["importer", "exporter", "year"])
     rows = [(term, (fit.coefficients or {}).get(term), fit.n_observations) for term in terms]
-    return gravity.sparkSession.createDataFrame(
-        rows, "term string, coefficient double, n_observations long"
-    )
+    schema = "term string, coefficient double, n_observations long"
+    return small_table(gravity.sparkSession, schema, rows)
 
 
 def gravity_poisson(bilateral: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def gravity_poisson(bilateral: DataFrame) -> DataFrame:
     """
     fit = fit_poisson(bilateral, "trade_value", "rta", ["importer", "exporter"])
     percent = None if fit.coefficient is None else 100 * math.expm1(fit.coefficient)
-    return bilateral.sparkSession.createDataFrame(
-        [("rta", fit.coefficient, percent, fit.n_observations, fit.n_units)],
+    return small_table(
+        bilateral.sparkSession,
         "term string, coefficient double, effect_percent double, n_observations long, n_pairs long",
+        [("rta", fit.coefficient, percent, fit.n_observations, fit.n_units)],
     )

@@ -1,84 +1,117 @@
-"""Predicting missing tariff rates from the nearest known ones.
+"""Learning to predict missing tariff rates.
 
-Tariffs change rarely, so a product's rates in neighbouring years say most. Where a reporter never
-rated the product, ever wider groups of rates stand in. Medians are used throughout, because a few
-delivered rates are a hundred times too large.
+Tariffs change rarely and in steps, so a missing rate nearly always equals one of a few guesses: the
+product's rate in the nearest earlier or later year, or its schedule's typical rate. Averaging them
+would give a rate that no one charges, and would spread the odd rate that is a hundred times too
+large. Instead the model learns which guess to trust in which situation, by making the same guesses
+for every known rate as if that were missing.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.storage.scratch import materialize
+from tradepanel.schema import SCHEDULE
+from tradepanel.storage.scratch import materialize, materialize_measured
 from tradepanel.tariffs.panel import PANEL_KEY
 from tradepanel.tariffs.series import SERIES
 
+# Errors count up to this many percentage points, so that mistyped rates do not steer the model.
+ERROR_CAP = 50
+
+_LONG_GAP_YEARS = 3
+
 
 def impute_rates(panel: DataFrame) -> DataFrame:
     """Predict the panel's ``missing`` rates, and a ``holdout`` of known ones that proves the model.
 
     A sixteenth of the known rates is held out, chosen by a hash of the key, and never learnt from.
     """
-    keys = panel.dropna(subset=list(PANEL_KEY)).groupBy(*PANEL_KEY)
     key_text = F.concat_ws("|", *(F.col(name).cast("string") for name in PANEL_KEY))
-    kind = (
-        F.when(F.col("rate").isNull(), "missing")
-        .when(F.md5(key_text).startswith("0"), "holdout")
-        .otherwise("training")
-    )
-    rates = keys.agg(F.avg("simple_average").alias("rate"))
-    rates = materialize(rates.select(*PANEL_KEY, kind.alias("kind"), "rate"), "rates")
-    is_training = F.col("kind") == "training"
-    targets = rates.where(~is_training).withColumnRenamed("rate", "actual_rate")
-    return predict_rates(rates.where(is_training), targets)
-
-
-def predict_rates(known: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add a non-negative ``predicted_rate`` to the keys in ``targets``, from ``known`` rates."""
-    usable = (F.col("rate") >= 0) & (F.col("rate") < float("inf"))
-    known = known.where(usable).select(*PANEL_KEY, "rate")
-    first_try = materialize(_from_own_series(known, targets), "predictions")
-    is_open = F.col("predicted_rate").isNull()
-    second_try = _from_wider_groups(known, first_try.where(is_open).drop("predicted_rate"))
-    return first_try.where(~is_open).unionByName(second_try)
-
-
-def _from_own_series(known: DataFrame, targets: DataFrame) -> DataFrame:
-    """The middle of the nearest earlier rate, the nearest later rate and the series' median."""
-    series = Window.partitionBy(*SERIES)
-    rows = known.unionByName(targets, allowMissingColumns=True).withColumns(
-        {
-            "earlier": F.last("rate", ignorenulls=True).over(series.orderBy("year")),
-            "later": F.last("rate", ignorenulls=True).over(series.orderBy(F.desc("year"))),
-            "usual": F.median("rate").over(series),
-        }
-    )
-    low, high = F.least("earlier", "later"), F.greatest("earlier", "later")
-    prediction = F.greatest(low, F.least(high, F.col("usual")))
-    return rows.where(F.col("rate").isNull()).select(
-        *targets.columns, prediction.alias("predicted_rate")
+    actual = F.col("actual_rate")
+    kind = F.when(actual.isNull(), "missing").when(F.md5(key_text).startswith("0"), "holdout")
+    rates = (
+        panel.dropna(subset=list(PANEL_KEY))
+        .groupBy(*PANEL_KEY)
+        .agg(F.avg("simple_average").alias("actual_rate"))
+        .select(*PANEL_KEY, kind.alias("kind"), actual)
     )
+    return predict_rates(rates.withColumn("rate", F.when(F.col("kind").isNull(), actual)))
+
 
+def predict_rates(rates: DataFrame) -> DataFrame:
+    """The rows whose ``rate`` is null, with a ``predicted_rate`` learnt from the other rows.
 
-def _from_wider_groups(known: DataFrame, targets: DataFrame) -> DataFrame:
-    """The median of the narrowest group around each target that has a known rate, or else 0."""
-    wanted = targets.select("*", _groups())
-    medians = (
-        known.select("rate", _groups())
-        .join(wanted.select("breadth", "group").distinct(), ["breadth", "group"], "left_semi")
-        .groupBy("breadth", "group")
-        .agg(F.percentile_approx("rate", 0.5, 1000).alias("median"))
+    A prediction is always finite and at least 0, even for an unseen reporter or product.
+    """
+    known = F.when((F.col("rate") >= 0) & (F.col("rate") < float("inf")), F.col("rate"))
+    median = F.percentile_approx("known", 0.5, 1000)
+    rows, overall = materialize_measured(
+        _with_neighbours(rates.withColumn("known", known)), "rates", median=median
+    )
+    schedules = rows.groupBy(*SCHEDULE).agg(
+        F.coalesce(median, F.lit(overall["median"] or 0.0)).alias("typical"),
+        F.signum(_share_equal_to("earlier") - _share_equal_to("later")).alias("leaning"),
+    )
+    guessed = rows.join(materialize(schedules, "schedules"), list(SCHEDULE)).withColumns(
+        {"situation": _situation(), "guesses": _guesses()}
     )
-    narrowest = F.min_by("median", F.when(F.col("median").isNotNull(), F.col("breadth")))
+    best = _best_guesses(guessed.where(F.col("known").isNotNull()))
+    prediction = F.get("guesses", F.coalesce("best", F.lit(0)))
     return (
-        wanted.join(medians, ["breadth", "group"], "left")
-        .groupBy(*targets.columns)
-        .agg(F.coalesce(narrowest, F.lit(0.0)).alias("predicted_rate"))
+        guessed.where(F.col("rate").isNull())
+        .join(best, "situation", "left")
+        .select(*rates.drop("rate").columns, prediction.alias("predicted_rate"))
     )
 
 
-def _groups() -> Column:
-    """A row's groups from narrow to wide, as ``breadth`` and ``group``."""
-    reporter, product = F.col("reporter_iso"), F.col("commodity_code")
-    heading, chapter = (F.concat_ws("|", reporter, product.substr(1, digits)) for digits in (4, 2))
-    groups = F.array(heading, chapter, reporter, product, F.lit("all"))
-    return F.posexplode(groups).alias("breadth", "group")
+def _with_neighbours(rates: DataFrame) -> DataFrame:
+    """Add the nearest known rate on each side of a row, and how many years away it is."""
+    known_year = F.when(F.col("known").isNotNull(), F.col("year"))
+    columns = {}
+    for side, order in (("earlier", F.asc("year")), ("later", F.desc("year"))):
+        window = Window.partitionBy(*SERIES).orderBy(order)
+        others = window.rowsBetween(Window.unboundedPreceding, -1)
+        nearest_year = F.last(known_year, ignorenulls=True).over(others)
+        columns[side] = F.last("known", ignorenulls=True).over(others)
+        columns[f"{side}_gap"] = F.abs(F.col("year") - nearest_year)
+    return rates.withColumns(columns)
+
+
+def _share_equal_to(side: str) -> Column:
+    return F.avg((F.col("known") == F.col(side)).cast("int"))
+
+
+def _situation() -> Column:
+    """How far off the neighbours are, which is higher, and which the schedule mostly repeats.
+
+    Countries change many rates at once, so the last tells on which side of a change the year lies.
+    """
+    gaps = [
+        F.when(F.col(gap) > _LONG_GAP_YEARS, _LONG_GAP_YEARS).otherwise(F.col(gap)).alias(gap)
+        for gap in ("earlier_gap", "later_gap")
+    ]
+    return F.struct(*gaps, F.signum(F.col("earlier") - F.col("later")).alias("trend"), "leaning")
+
+
+def _guesses() -> Column:
+    """The candidate predictions. The first serves in a situation that no known rate was in."""
+    low, high = F.least("earlier", "later"), F.greatest("earlier", "later")
+    return F.array(
+        F.greatest(low, F.least(high, F.col("typical"))),
+        F.coalesce("earlier", "later", "typical"),
+        F.coalesce("later", "earlier", "typical"),
+        F.col("typical"),
+    )
+
+
+def _best_guesses(training: DataFrame) -> DataFrame:
+    """For each ``situation``, the position ``best`` of the guess with the least total error."""
+    error = F.least(F.abs(F.col("guess") - F.col("known")), F.lit(ERROR_CAP))
+    return (
+        training.select("situation", "known", F.posexplode("guesses").alias("position", "guess"))
+        .groupBy("situation", "position")
+        # Whole hundredths add up exactly, so ties do not depend on the order of the rows.
+        .agg(F.sum(F.floor(100 * error)).alias("error"))
+        .groupBy("situation")
+        .agg(F.min(F.struct("error", "position"))["position"].alias("best"))
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.storage.scratch import materialize
+from tradepanel.storage.scratch import materialize, small_table
 
 Order = Sequence[str | Column]
 
@@ -40,7 +40,7 @@ def number_rows(df: DataFrame, order: Order) -> DataFrame:
     """Add a gapless ``position`` from 1 over the whole table.
 
     The table is sorted by range, each range numbers its own rows, and the sizes of the earlier
-    ranges give its offset. Only those sizes, one row per range, pass through a single task.
+    ranges give its offset. Only those sizes are collected, one row per range.
     """
     # Range boundaries come from a sample, so the sort is stored before it is used twice.
     ranges = materialize(
@@ -49,11 +49,14 @@ def number_rows(df: DataFrame, order: Order) -> DataFrame:
         ),
         "sorted",
     )
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("size").over(Window.orderBy("_range"))
-    offsets = sizes.select("_range", (rows_so_far - F.col("last")).alias("_offset"))
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.max("_serial"))
+    offsets, rows_so_far = [], 0
+    for number, size, last_serial in sorted(sizes.collect()):
+        rows_so_far += size
+        offsets.append((number, rows_so_far - last_serial))
+    lookup = small_table(df.sparkSession, "_range int, _offset long", offsets)
     position = F.col("_serial") + F.col("_offset")
-    return ranges.join(offsets, "_range").select(position.alias("position"), *df.columns)
+    return ranges.join(lookup, "_range").select(position.alias("position"), *df.columns)
 
 
 def _sort_keys(order: Order) -> list[Column]:

@@ -15,6 +15,7 @@ from tradepanel.operators.columns import other_columns
 from tradepanel.schema import REQUIRED_FIELDS, TARIFF_FIELDS
 
 BLOCK_RECORDS = 5000
+MAX_FIELDS = 1000
 
 # The CSV format. A quote is special only at the start of a field. All repetition is possessive,
 # so matching takes linear time and constant stack, however long a field or a file is.
@@ -82,7 +83,9 @@ def count_records(content: Column) -> Column:
 def discover_fields(files: DataFrame) -> list[str]:
     """The required tariff fields, followed by every other name that some file's header has."""
     names = files.select(F.explode(header_names(F.col("content"))).alias("name")).distinct()
-    found = {row.name for row in names.collect()}
+    found = {row.name for row in names.take(MAX_FIELDS + 1)}
+    if len(found) > MAX_FIELDS:
+        raise ValueError(f"the headers have over {MAX_FIELDS} names; do some files lack a header?")
     return [*REQUIRED_FIELDS, *sorted(found - {"", *REQUIRED_FIELDS})]
 
 

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings
@@ -41,9 +44,15 @@ def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, metrics["rows"]
 
 
+def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a table whose size the planner knows, and whose scan needs no Python."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, schema, [])
 
 
 def _shared_folder(spark: SparkSession) -> str:

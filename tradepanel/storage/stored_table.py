@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tradepanel.operators.joins import anti_join
 from tradepanel.storage.datasets import write_parquet
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import empty_table, materialize, materialize_counted
+from tradepanel.storage.scratch import empty_table, materialize
 from tradepanel.storage.value_folders import scan_folders
 
 _SCHEMA = "_schema.json"
@@ -80,31 +80,29 @@ class StoredTable:
     ) -> DataFrame:
         """Each key of ``rows`` with its greatest ``version``, if that beats the stored one.
 
-        The version columns compare in the order given.
+        The version columns compare in the order given. The result is a stored table.
         """
 
         def greatest(df: DataFrame, name: str) -> DataFrame:
             return df.groupBy(*key).agg(F.max(F.struct(*version)).alias(name))
 
-        offered = greatest(rows, "offered")
+        offered = materialize(greatest(rows, "offered"), "offered")
         if not self.is_empty():
-            offered = materialize(offered, "versions")
             both = offered.join(greatest(self._rows_near(offered), "stored"), list(key), "left")
-            offered = both.where(F.col("stored").isNull() | (F.col("offered") > F.col("stored")))
+            wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
+            offered = materialize(both.where(wins), "newer")
         return offered.select(*key, "offered.*")
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Put ``changes`` in place of the stored rows that share a key with them.
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that have one of the distinct ``keys``.
 
-        Only the years with a change are written again.
+        Only the years of those keys are written again. ``keys`` is read more than once, so it
+        should be a stored table.
         """
         if self.is_empty():
-            self.append(changes)
-            return
-        changes, count = materialize_counted(changes, "changes")
-        if count:
-            unchanged = anti_join(self._rows_near(changes), changes.select(*key).distinct(), key)
-            self.replace(unchanged.unionByName(changes))
+            self.append(rows)
+        elif not keys.isEmpty():
+            self.replace(anti_join(self._rows_near(keys), keys, keys.columns).unionByName(rows))
 
     def compact(self) -> None:
         """Gather the current rows into one load, after many small ones."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.components import connected_components
-from tradepanel.graphs.edges import both_directions
-from tradepanel.graphs.modularity import communities
+from tradepanel.graphs.edges import degrees
+from tradepanel.graphs.modularity import communities, inside_edges
 from tradepanel.operators.ordering import first_row_per_key
 from tradepanel.operators.yearly import in_previous_year
 from tradepanel.storage.scratch import materialize
@@ -22,22 +22,21 @@ def track_communities(pairs: DataFrame) -> DataFrame:
     ``n_partners_inside`` how firmly a country belongs.
     """
     links = materialize(treaty_links(pairs), "links")
-    members = communities(links, YEAR)
-    groups = members.groupBy("year", "community").agg(
-        F.struct("year", F.min("node").alias("founder")).alias("group"),
-        F.count("*").alias("community_size"),
-    )
-    members = materialize(members.join(groups, ["year", "community"]), "members")
+    group = F.struct("year", F.col("community").alias("founder"))
+    members = materialize(communities(links, YEAR).withColumn("group", group), "members")
+    inside = inside_edges(links, members.withColumnRenamed("community", "label"), YEAR)
+    country = ["year", "node"]
     return (
         members.join(_lineages(members), "group")
-        .join(_partners_inside(links, members), ["year", "node"])
+        .join(degrees(links, YEAR), country)
+        .join(degrees(inside, YEAR).withColumnRenamed("degree", "inside"), country, "left")
         .select(
             "year",
             F.col("node").alias("country_iso"),
             "community_id",
-            "community_size",
-            "n_partners",
-            "n_partners_inside",
+            F.col("size").alias("community_size"),
+            F.col("degree").alias("n_partners"),
+            F.coalesce("inside", F.lit(0)).alias("n_partners_inside"),
             in_previous_year("community_id", ["node"]).alias("previous_community_id"),
         )
     )
@@ -81,14 +80,3 @@ def _lineages(members: DataFrame) -> DataFrame:
     return connected_components(groups, continuations).select(
         F.col("node").alias("group"), origin.alias("community_id")
     )
-
-
-def _partners_inside(links: DataFrame, members: DataFrame) -> DataFrame:
-    sides = both_directions(links, YEAR)
-    for end in ("src", "dst"):
-        labels = members.select("year", "node", "community").toDF("year", end, f"{end}_community")
-        sides = sides.join(labels, ["year", end])
-    return sides.groupBy("year", F.col("src").alias("node")).agg(
-        F.count("*").alias("n_partners"),
-        F.count_if(F.col("src_community") == F.col("dst_community")).alias("n_partners_inside"),
-    )
