@@ -12,29 +12,31 @@ from tradepanel.storage.value_folders import read_value_folders
 
 SCHEMA = "n int, year int, reporter string"
 KEYS = ["year", "reporter"]
+BY_VALUE = datasets.Folders(KEYS, value_only=True)
+BY_KEY = datasets.Folders(KEYS)
 ROWS = [(1, 2002, "usa"), (2, 2002, None), (3, 2003, "007"), (3, 2003, "007")]
 ODD_KEYS = ["NULL", "_x", ".x", "..", "a/b", "a b+c", "%41", "a=b", "é*[?]{:}", "\\"]
 
 
-@pytest.mark.parametrize(("keys", "value_only"), [(KEYS, True), (KEYS, False), ([], False)])
-def test_any_key_survives_publishing(spark, tmp_path, keys, value_only):
+@pytest.mark.parametrize("folders", [BY_VALUE, BY_KEY, datasets.Folders()])
+def test_any_key_survives_publishing(spark, tmp_path, folders):
     df = table(spark, SCHEMA, ROWS + [(4, None, key) for key in ODD_KEYS])
-    datasets.publish(df, tmp_path, keys, value_only=value_only)
+    datasets.publish(df, tmp_path, folders)
     stored = datasets.read_dataset(spark, tmp_path)
     assert stored.dtypes == df.dtypes
     assert bag(stored) == bag(df)
 
 
-@pytest.mark.parametrize(("keys", "value_only"), [(KEYS, True), (KEYS, False), ([], False)])
-def test_an_empty_table_keeps_its_columns(spark, tmp_path, keys, value_only):
+@pytest.mark.parametrize("folders", [BY_VALUE, BY_KEY, datasets.Folders()])
+def test_an_empty_table_keeps_its_columns(spark, tmp_path, folders):
     df = table(spark, SCHEMA, [])
-    datasets.publish(df, tmp_path, keys, value_only=value_only)
+    datasets.publish(df, tmp_path, folders)
     stored = datasets.read_dataset(spark, tmp_path)
     assert stored.dtypes == df.dtypes and stored.isEmpty()
 
 
 def test_value_only_folders_can_be_read_by_other_tools(spark, tmp_path):
-    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, KEYS, value_only=True)
+    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, BY_VALUE)
     folders = {str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("*.parquet")}
     assert folders == {"2002/usa", "2002/NULL", "2003/007"}
     assert ds.dataset(tmp_path).schema.names == ["n"]
@@ -54,15 +56,15 @@ def test_value_only_folders_of_other_tools_are_read_selectively(spark, tmp_path)
     assert bag(chosen) == bag([(2002, "007", 2)])
 
 
-@pytest.mark.parametrize("value_only", [True, False])
-def test_reading_chosen_partitions(spark, tmp_path, value_only):
-    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, KEYS, value_only=value_only)
+@pytest.mark.parametrize("folders", [BY_VALUE, BY_KEY])
+def test_reading_chosen_partitions(spark, tmp_path, folders):
+    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, folders)
     assert bag(datasets.read_dataset(spark, tmp_path, only=[2003, 2004])) == bag(ROWS[2:])
 
 
 def test_a_new_edition_replaces_the_old_one_and_deletes_nothing(spark, tmp_path):
-    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, KEYS, value_only=True)
-    datasets.publish(table(spark, SCHEMA, ROWS[:1]), tmp_path, KEYS, value_only=True)
+    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, BY_VALUE)
+    datasets.publish(table(spark, SCHEMA, ROWS[:1]), tmp_path, BY_VALUE)
     assert bag(datasets.read_dataset(spark, tmp_path)) == bag(ROWS[:1])
     assert ds.dataset(tmp_path).count_rows() == 1
     (replaced,) = (tmp_path / "_replaced").iterdir()
@@ -71,16 +73,16 @@ def test_a_new_edition_replaces_the_old_one_and_deletes_nothing(spark, tmp_path)
 
 def test_a_failed_write_leaves_the_old_edition(spark, tmp_path):
     df = table(spark, SCHEMA, ROWS)
-    datasets.publish(df, tmp_path, KEYS, value_only=True)
+    datasets.publish(df, tmp_path, BY_VALUE)
     failing = df.repartition(2).where(F.assert_true(F.col("n") + F.rand() < 0).isNull())
     with pytest.raises(PySparkException):
-        datasets.publish(failing, tmp_path, KEYS, value_only=True)
+        datasets.publish(failing, tmp_path, BY_VALUE)
     assert bag(datasets.read_dataset(spark, tmp_path)) == bag(ROWS)
 
 
 @pytest.mark.parametrize("moves", range(9))
 def test_a_stop_at_any_move_is_never_taken_for_a_mix(spark, tmp_path, monkeypatch, moves):
-    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, KEYS, value_only=True)
+    datasets.publish(table(spark, SCHEMA, ROWS), tmp_path, BY_VALUE)
     new_rows = [(n + 10, year, reporter) for n, year, reporter in ROWS]
     move_to, permits = Location.move_to, iter(range(moves))
 
@@ -91,9 +93,9 @@ def test_a_stop_at_any_move_is_never_taken_for_a_mix(spark, tmp_path, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Location, "move_to", move_or_stop)
-        datasets.publish(table(spark, SCHEMA, new_rows), tmp_path, KEYS, value_only=True)
+        datasets.publish(table(spark, SCHEMA, new_rows), tmp_path, BY_VALUE)
     action = datasets.publish_if_absent(
-        spark, lambda: table(spark, SCHEMA, new_rows), tmp_path, KEYS, value_only=True
+        spark, lambda: table(spark, SCHEMA, new_rows), tmp_path, BY_VALUE
     )
     expected = (datasets.BUILT, bag(new_rows)) if moves else (datasets.SKIPPED, bag(ROWS))
     assert (action, bag(datasets.read_dataset(spark, tmp_path))) == expected
@@ -101,12 +103,12 @@ def test_a_stop_at_any_move_is_never_taken_for_a_mix(spark, tmp_path, monkeypatc
 
 def test_an_unfinished_dataset_is_not_read_and_a_complete_one_is_not_built(spark, tmp_path):
     df = table(spark, SCHEMA, ROWS)
-    datasets.write_folders(df.limit(1), tmp_path, KEYS)
+    datasets.write_folders(df.limit(1), tmp_path, BY_KEY)
     with pytest.raises(FileNotFoundError):
         datasets.read_dataset(spark, tmp_path)
-    assert datasets.publish_if_absent(spark, lambda: df, tmp_path, KEYS) == datasets.BUILT
+    assert datasets.publish_if_absent(spark, lambda: df, tmp_path, BY_KEY) == datasets.BUILT
     before = files_below(tmp_path)
-    assert datasets.publish_if_absent(spark, pytest.fail, tmp_path, KEYS) == datasets.SKIPPED
+    assert datasets.publish_if_absent(spark, pytest.fail, tmp_path, BY_KEY) == datasets.SKIPPED
     assert files_below(tmp_path) == before
 
 
@@ -120,7 +122,7 @@ def test_a_folder_with_other_files_is_left_alone(spark, tmp_path):
 def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(200_000, numPartitions=8).selectExpr("xxhash64(id) AS n", "2002 AS year")
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        datasets.publish(rows, tmp_path, ["year"], value_only=True)
+        datasets.publish(rows, tmp_path, datasets.Folders(["year"], value_only=True))
     assert len(list(tmp_path.glob("2002/*.parquet"))) > 3
 
 

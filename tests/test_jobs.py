@@ -14,7 +14,7 @@ from tradepanel.plans import outputs, queries, tariff_job
 from tradepanel.plans.conversion import convert_panel_folders
 from tradepanel.plans.full_build import build_all
 from tradepanel.plans.treaty_job import run_treaty_job
-from tradepanel.schema import PROVENANCE, SCHEDULE, TARIFF_FIELDS
+from tradepanel.schema import PROVENANCE, TARIFF_FIELDS
 from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.datasets import write_folders
 from tradepanel.tables import Tables
@@ -82,7 +82,7 @@ def test_a_treaty_rerun_replaces_the_panel(spark, tiny_dir, tmp_path):
 
 def test_a_stopped_tariff_build_is_completed_and_never_converted(spark, tiny_dir, tmp_path):
     tables, path = Tables(spark, tiny_dir), outputs.TARIFFS.path(tmp_path)
-    write_folders(tables.tariff_panel.where("year = 2002"), path, SCHEDULE, value_only=True)
+    write_folders(tables.tariff_panel.where("year = 2002"), path, outputs.TARIFFS.folders)
     with pytest.raises(FileNotFoundError):
         convert_panel_folders(spark, path, f"{tmp_path}/converted")
     assert tariff_job.run_tariff_job(tables, tmp_path, audit=False) == {"tariffs": "built"}

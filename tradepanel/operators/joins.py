@@ -31,12 +31,21 @@ def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return _null_safe_join(left, right.select(*on), on, "left_anti")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Keep a stored table that grows with the data from being broadcast in its next join.
+
+    Spark sizes up a scan by the size of its files, and Parquet can hold millions of keys in a few
+    megabytes.
+    """
+    return df.hint("merge")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = 256
 ) -> DataFrame:
     """An inner many-to-many join that spreads the output of a hot key over many tasks.
 
-    Adaptive execution judges skew by the size of a join's input, and so misses a key that is small
+    Adaptive execution detects skew by the size of a join's input, and so misses a key that is small
     on both sides but large as their product. Here each key's right rows are dealt into lanes of
     about ``lane_rows``, and its left rows are copied to every lane.
     """

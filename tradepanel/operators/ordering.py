@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradepanel.storage.scratch import materialize, small_table
+from tradepanel.storage.scratch import materialize
 
 Order = Sequence[str | Column]
 
@@ -50,13 +50,13 @@ def number_rows(df: DataFrame, order: Order) -> DataFrame:
         "sorted",
     )
     sizes = ranges.groupBy("_range").agg(F.count("*"), F.max("_serial"))
-    offsets, rows_so_far = [], 0
+    offsets, rows_so_far = {}, 0
     for number, size, last_serial in sorted(sizes.collect()):
         rows_so_far += size
-        offsets.append((number, rows_so_far - last_serial))
-    lookup = small_table(df.sparkSession, "_range int, _offset long", offsets)
-    position = F.col("_serial") + F.col("_offset")
-    return ranges.join(lookup, "_range").select(position.alias("position"), *df.columns)
+        offsets[number] = rows_so_far - last_serial
+    by_range = F.lit([offsets.get(number, 0) for number in range(max(offsets, default=0) + 1)])
+    position = F.col("_serial") + F.get(by_range, F.col("_range"))
+    return ranges.select(position.alias("position"), *df.columns)
 
 
 def _sort_keys(order: Order) -> list[Column]:

@@ -47,17 +47,15 @@ def compare_pairs(
         .select(*scope, "side", slices.alias("slices"))
     )
     cell = _deal("src", "side") * F.col("side") + _deal("dst", "side")
-    placed = pairs.join(grids, scope).withColumn("cell", cell)
+    placed = pairs.join(materialize(grids, "grids"), scope).withColumn("cell", cell)
     either_owner = F.explode(F.array("src", "dst"))
     needed = placed.select(*scope, "cell", "slices", either_owner.alias("owner")).distinct()
 
     task = [*scope, "cell", "slice"]
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     task_pairs = placed.withColumn("slice", every_slice).select(*task, "src", "dst")
-    # Both sides descend from ``placed``, and a cogroup needs their columns to be distinct.
-    task_pairs = task_pairs.toDF(*task_pairs.columns)
     task_entries = (
-        entries.join(needed, [*scope, "owner"])
+        entries.join(materialize(needed, "cells"), [*scope, "owner"])
         .withColumn("slice", _deal("item", "slices"))
         .select(*task, "owner", "item", "value")
     )

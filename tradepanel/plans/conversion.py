@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tradepanel.schema import SCHEDULE, STUDY_YEARS
-from tradepanel.storage.datasets import is_managed, publish, read_dataset
+from tradepanel.storage.datasets import Folders, is_managed, publish, read_dataset
 from tradepanel.storage.value_folders import read_value_folders
 
 
@@ -19,4 +19,4 @@ def convert_panel_folders(
         rows = read_dataset(spark, source_path, only=wanted)
     else:
         rows = read_value_folders(spark, source_path, "year int, reporter_iso string", only=wanted)
-    publish(rows, target_path, SCHEDULE)
+    publish(rows, target_path, Folders(SCHEDULE))

@@ -39,7 +39,7 @@ def build_all(
 
 
 def _folder_sizes(spark: SparkSession, root: str, output: Output) -> DataFrame:
-    keys = output.partition_by
+    keys = output.folders.by
     sizes = output.read(spark, root).groupBy(*keys).agg(F.count("*").alias("n_rows"))
     names = [F.coalesce(F.col(key).cast("string"), F.lit(NULL_FOLDER)) for key in keys]
     return sizes.select(

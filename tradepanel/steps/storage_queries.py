@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradepanel.functions.text import base_name
 from tradepanel.sources.inputs import INPUT_TABLES, Inputs
 from tradepanel.sources.queries import scan_tariff_csv_files
-from tradepanel.storage.datasets import publish, publish_if_absent, read_dataset
+from tradepanel.storage.datasets import Folders, publish, publish_if_absent, read_dataset
 from tradepanel.storage.scratch import scratch_path
 from tradepanel.storage.value_folders import read_value_folders
 from tradepanel.tables import Tables
@@ -26,28 +26,28 @@ def scan_dimension(spark: SparkSession, data_dir: str, name: str = "treaty_dyads
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty panel by way of ``year=2002/`` folders."""
     path = scratch_path(spark, "treaties")
-    publish(Tables(spark, data_dir).treaty_panel, path, ["year"])
+    publish(Tables(spark, data_dir).treaty_panel, path, Folders(["year"]))
     return read_dataset(spark, path)
 
 
 def write_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tariffs by way of ``2002/H1/`` folders, those without a revision included."""
-    path = scratch_path(spark, "cleaned")
-    publish(Tables(spark, data_dir).cleaned, path, ["year", "nomen_code"], value_only=True)
+    path, folders = scratch_path(spark, "cleaned"), Folders(["year", "nomen_code"], value_only=True)
+    publish(Tables(spark, data_dir).cleaned, path, folders)
     return read_dataset(spark, path)
 
 
 def scan_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty panel in ``2002/`` folders, opened by naming the folder level."""
     path, panel = scratch_path(spark, "treaties"), Tables(spark, data_dir).treaty_panel
-    publish(panel, path, ["year"], value_only=True)
+    publish(panel, path, Folders(["year"], value_only=True))
     return read_value_folders(spark, path, "year int", file_schema=panel.drop("year").schema)
 
 
 def write_if_absent(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The treaty panel at ``path``, which is built only if it is not complete already."""
     path = path or scratch_path(spark, "treaties")
-    publish_if_absent(spark, lambda: Tables(spark, data_dir).treaty_panel, path, ["year"])
+    publish_if_absent(spark, lambda: Tables(spark, data_dir).treaty_panel, path, Folders(["year"]))
     return read_dataset(spark, path)
 
 

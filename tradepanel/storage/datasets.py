@@ -20,7 +20,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -41,40 +41,45 @@ _SPARK_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_MOVES = 16
 
 
+@dataclass(frozen=True)
+class Folders:
+    """How rows are divided into folders: one level for each column in ``by``.
+
+    A folder is named ``year=2002``, or ``2002`` with ``value_only``. ``rebalance`` first brings
+    each folder's rows together, so that it gets few files; adaptive execution still splits a hot
+    folder over several tasks. For a handful of folders that shuffle can be saved.
+    """
+
+    by: Sequence[str] = ()
+    value_only: bool = False
+    rebalance: bool = True
+
+
 @dataclass(frozen=True)
 class _Layout:
     schema: StructType
-    partition_by: Sequence[str]
-    value_only: bool
+    folders: Folders
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+        return json.dumps({"schema": self.schema.jsonValue(), "folders": asdict(self.folders)})
 
     @classmethod
     def from_json(cls, text: str) -> _Layout:
         stored = json.loads(text)
-        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        return cls(StructType.fromJson(stored["schema"]), Folders(**stored["folders"]))
 
 
-def publish(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), *, value_only: bool = False
-) -> None:
+def publish(df: DataFrame, path: str, folders: Folders = Folders()) -> None:
     """Make ``df`` the contents of the dataset at ``path`` and mark it complete.
 
-    Partition folders are named ``year=2002``, or ``2002`` with ``value_only``. An earlier edition
-    stays readable until all new rows are written.
+    An earlier edition stays readable until all new rows are written.
     """
-    write_folders(df, path, partition_by, value_only=value_only)
+    write_folders(df, path, folders)
     (Location(df.sparkSession, path) / _SUCCESS).write_text("")
 
 
 def publish_if_absent(
-    spark: SparkSession,
-    build: Callable[[], DataFrame],
-    path: str,
-    partition_by: Sequence[str] = (),
-    *,
-    value_only: bool = False,
+    spark: SparkSession, build: Callable[[], DataFrame], path: str, folders: Folders = Folders()
 ) -> str:
     """Publish ``build()`` unless the dataset is complete; returns ``BUILT`` or ``SKIPPED``.
 
@@ -82,25 +87,22 @@ def publish_if_absent(
     """
     if is_complete(spark, path):
         return SKIPPED
-    publish(build(), path, partition_by, value_only=value_only)
+    publish(build(), path, folders)
     return BUILT
 
 
-def write_folders(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), *, value_only: bool = False
-) -> None:
+def write_folders(df: DataFrame, path: str, folders: Folders) -> None:
     """All of :func:`publish` but the completion mark."""
     root = Location(df.sparkSession, path)
     _refuse_foreign_folder(root)
     run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     staging = root / f"_staging-{run}"
-    write_parquet(df, str(staging), partition_by)
+    write_parquet(df, str(staging), folders)
 
     _set_aside(root, root / "_replaced" / run)
-    layout = _Layout(df.schema.toNullable(), list(partition_by), value_only)
-    (root / _LAYOUT).write_text(layout.to_json())
-    if value_only and partition_by:
-        leaves = staging.glob("/".join(["*=*"] * len(partition_by)))
+    (root / _LAYOUT).write_text(_Layout(df.schema.toNullable(), folders).to_json())
+    if folders.value_only and folders.by:
+        leaves = staging.glob("/".join(["*=*"] * len(folders.by)))
         targets = {leaf: "/".join(map(_value_only_name, leaf.split("/"))) for leaf in leaves}
     else:
         targets = {name: name for name in staging.glob(VISIBLE)}
@@ -108,20 +110,16 @@ def write_folders(
     staging.remove()
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder, with few files per partition and no oversized task.
-
-    Rebalancing brings each partition's rows together, and adaptive execution then splits a hot
-    partition over several tasks, which a plain repartition by the same keys would not allow.
-    """
+def write_parquet(df: DataFrame, path: str, folders: Folders) -> None:
+    """One Spark write into a new folder, always with ``key=value`` names."""
     settings = dict(SPLIT_SKEWED_JOINS)
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
+    if folders.by and folders.rebalance:
+        df = df.hint("rebalance", *folders.by)
         # Opening a file costs more than a few rows, so even little data is spread over all cores.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     with default_settings(df.sparkSession, settings):
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*folders.by).parquet(path)
 
 
 def is_managed(spark: SparkSession, path: str) -> bool:
@@ -144,10 +142,10 @@ def read_dataset(spark: SparkSession, path: str, *, only: Iterable | None = None
         raise FileNotFoundError(f"{path} holds no complete dataset")
     root = Location(spark, path)
     layout = _Layout.from_json((root / _LAYOUT).read_text())
-    schema, keys = layout.schema, layout.partition_by
+    schema, keys = layout.schema, layout.folders.by
     if only is not None and not keys:
         raise ValueError(f"{path} is not partitioned")
-    if layout.value_only and keys:
+    if layout.folders.value_only and keys:
         levels = StructType([schema[key] for key in keys])
         in_files = StructType([field for field in schema if field.name not in keys])
         rows = read_value_folders(spark, path, levels, only=only, file_schema=in_files)
@@ -161,13 +159,13 @@ def read_dataset(spark: SparkSession, path: str, *, only: Iterable | None = None
 def _read_key_value_folders(
     spark: SparkSession, root: Location, layout: _Layout, only: Iterable | None
 ) -> DataFrame:
-    tops = root.glob(f"{layout.partition_by[0]}=*")
+    tops = root.glob(f"{layout.folders.by[0]}=*")
     if only is not None:
         wanted = set(map(folder_name, only))
         tops = [top for top in tops if _value_only_name(top) in wanted]
     if not tops:
         return empty_table(spark, layout.schema)
-    below = [f"{key}=*" for key in layout.partition_by[1:]]
+    below = [f"{key}=*" for key in layout.folders.by[1:]]
     reader = spark.read.schema(layout.schema).option("basePath", str(root))
     return scan_folders(spark, reader, ["/".join([str(root), top, *below]) for top in tops])
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradepanel.operators.joins import anti_join
-from tradepanel.storage.datasets import write_parquet
+from tradepanel.operators.joins import anti_join, shuffled
+from tradepanel.storage.datasets import Folders, write_parquet
 from tradepanel.storage.locations import Location
 from tradepanel.storage.scratch import empty_table, materialize
 from tradepanel.storage.value_folders import scan_folders
 
 _SCHEMA = "_schema.json"
+_MAX_BROADCAST_KEYS = 200_000
 
 
 def years_of(df: DataFrame) -> list[int]:
@@ -72,7 +73,7 @@ class StoredTable:
             incoming, stored = (
                 side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, self._rows_near(rows))
             )
-            rows = anti_join(incoming, stored, ["_hash", *key]).drop("_hash")
+            rows = anti_join(incoming, shuffled(stored), ["_hash", *key]).drop("_hash")
         self.append(rows)
 
     def newer_versions(
@@ -88,7 +89,8 @@ class StoredTable:
 
         offered = materialize(greatest(rows, "offered"), "offered")
         if not self.is_empty():
-            both = offered.join(greatest(self._rows_near(offered), "stored"), list(key), "left")
+            stored = greatest(self._rows_near(offered), "stored")
+            both = offered.join(shuffled(stored), list(key), "left")
             wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
             offered = materialize(both.where(wins), "newer")
         return offered.select(*key, "offered.*")
@@ -101,8 +103,9 @@ class StoredTable:
         """
         if self.is_empty():
             self.append(rows)
-        elif not keys.isEmpty():
-            self.replace(anti_join(self._rows_near(keys), keys, keys.columns).unionByName(rows))
+        elif count := keys.count():
+            replaced = keys if count <= _MAX_BROADCAST_KEYS else shuffled(keys)
+            self.replace(anti_join(self._rows_near(keys), replaced, keys.columns).unionByName(rows))
 
     def compact(self) -> None:
         """Gather the current rows into one load, after many small ones."""
@@ -151,7 +154,7 @@ class StoredTable:
             )
         number = max(map(_load_number, self._root.glob("load=*")), default=0) + 1
         folder = self._root / f"load={number:06d}-{kind}"
-        write_parquet(rows, str(folder), ["year"] if self._by_year else [])
+        write_parquet(rows, str(folder), Folders(["year"] if self._by_year else []))
 
     def _schema(self) -> StructType | None:
         file = self._root / _SCHEMA
