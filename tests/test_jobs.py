@@ -80,6 +80,17 @@ def test_a_treaty_rerun_replaces_the_panel(spark, tiny_dir, tmp_path):
     assert bag(outputs.TREATIES.read(spark, tmp_path)) == bag(rows)
 
 
+def test_a_complete_panel_is_reused_only_for_the_same_parameters(spark, odd_dir, tmp_path):
+    def run(**options) -> list[str]:
+        inputs = Inputs(spark, odd_dir)
+        return list(tariff_job.run_tariff_job(inputs, tmp_path, source="files", **options).values())
+
+    assert run() == ["built", "built"]
+    assert run(target="H3") == ["skipped", "built"]
+    assert run(target="H3") == ["skipped", "skipped"]
+    assert run(target="H3", first_year=2010) == ["built", "built"]
+
+
 def test_a_stopped_tariff_build_is_completed_and_never_converted(spark, tiny_dir, tmp_path):
     tables, path = Tables(spark, tiny_dir), outputs.TARIFFS.path(tmp_path)
     write_folders(tables.tariff_panel.where("year = 2002"), path, outputs.TARIFFS.folders)

@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tradepanel.catalog import available_queries
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         actions = args.run(args)
-    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
+    except (AnalysisException, MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         print(f"tradepanel: {error}", file=sys.stderr)
         return 1
     for output, action in (actions or {}).items():
@@ -158,7 +159,9 @@ def _parser() -> ArgumentParser:
     job.add_argument("--output", required=True, help="folder to write under")
     job.add_argument("--first-year", type=int, default=FIRST_YEAR, help="earliest year to keep")
     source = ArgumentParser(add_help=False)
-    source.add_argument("--source", choices=tariff_job.SOURCES, default="lines")
+    source.add_argument(
+        "--source", choices=tariff_job.SOURCES, default="lines", help="which tariff input to read"
+    )
     rebuild = ArgumentParser(add_help=False)
     rebuild.add_argument("--rebuild", action="store_true", help="replace complete outputs too")
 
@@ -172,8 +175,12 @@ def _parser() -> ArgumentParser:
 
     command("treaties", _treaties, job)
     tariffs = command("tariffs", _tariffs, job, source, rebuild)
-    tariffs.add_argument("--target", choices=REVISIONS, default=PANEL_REVISION)
-    tariffs.add_argument("--audit", action=BooleanOptionalAction, default=True)
+    tariffs.add_argument(
+        "--target", choices=REVISIONS, default=PANEL_REVISION, help="revision of the product codes"
+    )
+    tariffs.add_argument(
+        "--audit", action=BooleanOptionalAction, default=True, help="audit the reporter codes too"
+    )
     tariffs.add_argument("--all-columns", action="store_true", help="keep every extra CSV column")
     command("audit", _audit, job, source)
     command("validate", _validate, job, source)

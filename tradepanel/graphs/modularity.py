@@ -14,6 +14,9 @@ from tradepanel.graphs.components import connected_components
 from tradepanel.graphs.edges import both_directions, relabel
 from tradepanel.storage.scratch import materialize, materialize_counted, materialize_measured
 
+# Moves stop when all of them together would add less than this to modularity, which is at most 1.
+_LEAST_GAIN = 1e-4
+
 
 def communities(edges: DataFrame, scope: Sequence[str], sweeps_per_level: int = 6) -> DataFrame:
     """Each linked ``node`` with the least node of its ``community`` and the community's ``size``.
@@ -61,12 +64,13 @@ def _singletons(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _settle(
     links: DataFrame, units: DataFrame, scope: Sequence[str], sweeps: int
 ) -> tuple[DataFrame, bool]:
-    """Move nodes until none wants to, or the sweeps run out; also tell whether any wanted to."""
+    """Move nodes until it no longer pays, or the sweeps run out; also tell if it ever paid."""
+    gain = 2 * F.col("advantage") / F.col("volume") ** 2
     for sweep in range(sweeps):
         chosen = _move(_best_labels(links, units, scope), scope, upward=sweep % 2 == 0)
-        chosen, totals = materialize_measured(chosen, "units", restless=F.count_if("restless"))
+        chosen, totals = materialize_measured(chosen, "units", gain=F.sum(gain))
         units = chosen.select(units.columns)
-        if not totals["restless"]:
+        if (totals["gain"] or 0) < _LEAST_GAIN:
             return units, sweep > 0
     return units, True
 
@@ -78,13 +82,11 @@ def _move(choices: DataFrame, scope: Sequence[str], upward: bool) -> DataFrame:
     never swap. Nodes that head for the same community queue by their advantage, and each moves
     only if that still pays once all before it have arrived.
     """
-    restless = F.col("best") != F.col("label")
-    has_turn = restless & ((F.xxhash64("best") > F.xxhash64("label")) == upward)
+    has_turn = (F.col("advantage") > 0) & ((F.xxhash64("best") > F.xxhash64("label")) == upward)
     queue = Window.partitionBy(*scope, "best").orderBy(F.desc("advantage"), "node")
     ahead = F.sum(F.when(has_turn, F.col("degree"))).over(queue) - F.col("degree")
     moves = has_turn & (F.col("advantage") > F.col("degree") * ahead)
-    label = F.when(moves, F.col("best")).otherwise(F.col("label"))
-    return choices.withColumns({"restless": restless, "label": label})
+    return choices.withColumn("label", F.when(moves, F.col("best")).otherwise(F.col("label")))
 
 
 def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> DataFrame:

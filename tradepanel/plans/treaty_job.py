@@ -17,4 +17,4 @@ def run_treaty_job(
     def panel() -> DataFrame:
         return treaty_panel(inputs.table("treaty_dyads"), CountryLookup.load(inputs), first_year)
 
-    return TREATIES.build(inputs.spark, output_root, panel, rebuild=rebuild)
+    return TREATIES.build(inputs.spark, output_root, panel, rebuild=rebuild, first_year=first_year)

@@ -5,7 +5,8 @@ Besides its data, a dataset's folder holds:
 ``_layout.json``
     The columns and the partitioning. It also marks the folder as one that this module manages.
 ``_SUCCESS``
-    Written last. Without it the dataset counts as unfinished, whatever folders it has.
+    Written last, with the parameters of the build. Without it the dataset counts as unfinished,
+    whatever folders it has.
 ``_replaced/<run>/``
     What a later run replaced. Published data is set aside here, out of readers' sight, and is
     never deleted; how long to keep it is the owner's decision.
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -69,25 +70,33 @@ class _Layout:
         return cls(StructType.fromJson(stored["schema"]), Folders(**stored["folders"]))
 
 
-def publish(df: DataFrame, path: str, folders: Folders = Folders()) -> None:
+def publish(
+    df: DataFrame, path: str, folders: Folders = Folders(), parameters: Mapping | None = None
+) -> None:
     """Make ``df`` the contents of the dataset at ``path`` and mark it complete.
 
     An earlier edition stays readable until all new rows are written.
     """
     write_folders(df, path, folders)
-    (Location(df.sparkSession, path) / _SUCCESS).write_text("")
+    (Location(df.sparkSession, path) / _SUCCESS).write_text(_stamp(parameters))
 
 
 def publish_if_absent(
-    spark: SparkSession, build: Callable[[], DataFrame], path: str, folders: Folders = Folders()
+    spark: SparkSession,
+    build: Callable[[], DataFrame],
+    path: str,
+    folders: Folders = Folders(),
+    parameters: Mapping | None = None,
 ) -> str:
-    """Publish ``build()`` unless the dataset is complete; returns ``BUILT`` or ``SKIPPED``.
+    """Publish ``build()`` unless a build with the same ``parameters`` is complete already.
 
-    A skipped dataset's inputs are never opened, because ``build`` is not called.
+    Returns ``BUILT`` or ``SKIPPED``. A skipped dataset's inputs are never opened, because ``build``
+    is not called.
     """
-    if is_complete(spark, path):
+    mark = Location(spark, path) / _SUCCESS
+    if is_complete(spark, path) and mark.read_text() == _stamp(parameters):
         return SKIPPED
-    publish(build(), path, folders)
+    publish(build(), path, folders, parameters)
     return BUILT
 
 
@@ -170,6 +179,10 @@ def _read_key_value_folders(
     return scan_folders(spark, reader, ["/".join([str(root), top, *below]) for top in tops])
 
 
+def _stamp(parameters: Mapping | None) -> str:
+    return json.dumps(dict(parameters), sort_keys=True) if parameters else ""
+
+
 def _refuse_foreign_folder(root: Location) -> None:
     if (root / _LAYOUT).exists() or not root.exists():
         return

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradepanel.graphs.components import connected_components
+from tradepanel.graphs.edges import degrees
 from tradepanel.operators.pair_comparison import compare_pairs
 from tradepanel.operators.set_similarity import similar_sets
 from tradepanel.schema import RATE_TOLERANCE
 from tradepanel.storage.scratch import materialize
 from tradepanel.tariffs.panel import PANEL_KEY
 from tradepanel.treaties.network import treaty_links
+from tradepanel.treaties.pairs import PAIR
 
 
 def similar_schedules(panel: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -38,3 +41,15 @@ def partner_gaps(rates: DataFrame, pairs: DataFrame) -> DataFrame:
         (F.col("total_gap") / F.col("n_shared")).alias("mean_gap"),
         (F.col("n_equal") / F.col("n_shared")).alias("equal_share"),
     )
+
+
+def customs_unions(gaps: DataFrame, min_equal_share: float = 0.8) -> DataFrame:
+    """Each year's groups of treaty partners with a common external tariff.
+
+    Two partners belong together if at least ``min_equal_share`` of their rates agree. A union is
+    named after its least member.
+    """
+    alike = gaps.where(F.col("equal_share") >= min_equal_share).select("year", *PAIR)
+    links = materialize(alike.toDF("year", "src", "dst"), "links")
+    unions = connected_components(degrees(links, ["year"]), links, ["year"])
+    return unions.toDF("year", "country_iso", "union_id", "union_size")

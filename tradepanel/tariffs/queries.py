@@ -178,6 +178,11 @@ def partner_tariff_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.partner_gaps(tables.rates, tables.pairs)
 
 
+def customs_unions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's groups of treaty partners that share an external tariff."""
+    return comparison.customs_unions(partner_tariff_gaps(spark, data_dir))
+
+
 def _stored_nested_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "nested-schedules")
     publish(summaries.nested_schedules(Tables(spark, data_dir).rates), path)

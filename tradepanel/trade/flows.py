@@ -66,6 +66,25 @@ def bilateral_totals(trade: DataFrame, years: tuple[int, int] = STUDY_YEARS) ->
     )
 
 
+def mirror_gaps(totals: DataFrame) -> DataFrame:
+    """Each importer's yearly reports against its partners', over the flows that both sides report.
+
+    ``gap_share`` adds up the absolute differences, so that they cannot cancel, and relates them to
+    the sum of both reports: 0 means full agreement and 1 none.
+    """
+    ours, theirs = F.col("reported_imports"), F.col("reported_exports")
+    return (
+        totals.where(ours.isNotNull() & theirs.isNotNull())
+        .groupBy("year", "importer")
+        .agg(
+            F.count("*").alias("n_flows"),
+            F.sum(ours).alias("reported_imports"),
+            F.sum(theirs).alias("reported_exports"),
+            F.try_divide(F.sum(F.abs(ours - theirs)), F.sum(ours + theirs)).alias("gap_share"),
+        )
+    )
+
+
 def _reports(trade: DataFrame, level: int, flows: list[str], years: tuple[int, int]) -> DataFrame:
     """The distinct, non-negative reports of trade between two different countries."""
     require_columns(trade, ("partner_iso", "commodity_code", "trade_value_usd"), "trade_flows")

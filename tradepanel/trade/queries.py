@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.tables import Tables
-from tradepanel.trade import policy
+from tradepanel.trade import flows, policy
 
 
 def imports_hs12(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +26,11 @@ def bilateral_trade_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).bilateral
 
 
+def mirror_trade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each importer's reports differ from those of its partners."""
+    return flows.mirror_gaps(Tables(spark, data_dir).totals)
+
+
 def treaty_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trade moves in the five years before and after an agreement starts."""
     tables = Tables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.countries.names import CountryLookup
+from tradepanel.countries.reporters import failed_checks
 from tradepanel.operators.joins import natural_left_join
 from tradepanel.schema import FIRST_YEAR
 
@@ -67,3 +68,13 @@ def row_accounting(
         .groupBy("year", "outcome")
         .agg(F.count("*").alias("n_input_rows"), F.sum(panel_rows).alias("n_panel_rows"))
     )
+
+
+def audit_countries(panel: DataFrame, known: DataFrame) -> DataFrame:
+    """The panel's codes that fail a check of the reporter audit, with their ``n_mentions``.
+
+    Such a code, often from a wrong alias, matches no trade, which then looks free of agreements.
+    """
+    mentions = panel.select(F.explode(F.array(*SIDES)).alias("reporter_iso3"))
+    codes = mentions.groupBy("reporter_iso3").agg(F.count("*").alias("n_mentions"))
+    return failed_checks(codes, known).withColumnRenamed("reporter_iso3", "country_iso")

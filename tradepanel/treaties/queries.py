@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradepanel.countries.reporters import known_reporters
 from tradepanel.tables import Tables
 from tradepanel.treaties import communities, network, pairs, panel
 
@@ -12,6 +13,12 @@ def treaty_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.row_accounting(tables.dyads, tables.lookup)
 
 
+def audit_treaty_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treaty panel's country codes that the code list or the trade data does not know."""
+    tables = Tables(spark, data_dir)
+    return panel.audit_countries(tables.treaty_panel, known_reporters(tables))
+
+
 def treaty_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One treaty status per year and unordered pair of countries."""
     return Tables(spark, data_dir).pairs
