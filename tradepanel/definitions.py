@@ -15,7 +15,6 @@ _USES = "-- uses:"
 _SAME_ROWS = {
     "treaty_panel_checkpoint": "treaty_panel",
     "write_partitioned": "treaty_panel",
-    "scan_value_dirs": "treaty_panel",
     "write_if_absent": "treaty_panel",
     "stream_tariff_panel": "tariff_panel",
     "parquet_checkpoint": "tariff_panel",

@@ -41,11 +41,15 @@ def _simplified(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, scope: Sequence[str], step: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the least hash."""
+    """Label each node with whichever of itself and its neighbours has the least hash.
+
+    That would only halve a star, so in every other step a leaf takes its neighbour's name whatever
+    the hashes. Doing so in all steps would let two linked leaves swap names for ever.
+    """
     own, other = F.xxhash64(F.lit(step), "src"), F.xxhash64(F.lit(step), "dst")
     lesser = F.when(own <= other, F.col("src")).otherwise(F.col("dst"))
-    return (
-        both_directions(edges, scope)
-        .groupBy(*scope, F.col("src").alias("node"))
-        .agg(F.min_by(lesser, F.least(own, other)).alias("label"))
-    )
+    label = F.min_by(lesser, F.least(own, other))
+    if step % 2 == 0:
+        label = F.when(F.count("*") == 1, F.min("dst")).otherwise(label)
+    by_node = both_directions(edges, scope).groupBy(*scope, F.col("src").alias("node"))
+    return by_node.agg(label.alias("label"))

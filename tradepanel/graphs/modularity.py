@@ -11,29 +11,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.components import connected_components
-from tradepanel.graphs.edges import both_directions, relabel
+from tradepanel.graphs.edges import both_directions, degrees, relabel
 from tradepanel.storage.scratch import materialize, materialize_counted, materialize_measured
 
+_BOLD_SWEEPS = 4
+_CAREFUL_SWEEPS = 2
+
 # Moves stop when all of them together would add less than this to modularity, which is at most 1.
 _LEAST_GAIN = 1e-4
 
 
-def communities(edges: DataFrame, scope: Sequence[str], sweeps_per_level: int = 6) -> DataFrame:
+def communities(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each linked ``node`` with the least node of its ``community`` and the community's ``size``.
 
     Levels are added until no merger of two communities pays. The result is deterministic, and
     every community is connected.
     """
-    links = both_directions(edges, scope).withColumn("weight", F.lit(1.0))
-    members = links.select(*scope, F.col("src").alias("node")).distinct()
-    members = members.withColumn("label", F.col("node"))
+    # Hashes put the labels in a pseudo-random order, which decides ties and who may move when.
+    links = both_directions(edges, scope).withColumns(
+        {"src": F.xxhash64("src"), "dst": F.xxhash64("dst"), "weight": F.lit(1.0)}
+    )
+    members = degrees(edges, scope).select(*scope, "node", F.xxhash64("node").alias("label"))
     previous_size = None
     while True:
         units, size = materialize_counted(_singletons(links, scope), "units")
         if size == previous_size:
             break
         previous_size = size
-        units, moved = _settle(links, units, scope, sweeps_per_level)
+        units, moved = _settle(links, units, scope)
         if not moved:
             break
         members = relabel(members, "label", units, scope)
@@ -49,9 +54,12 @@ def communities(edges: DataFrame, scope: Sequence[str], sweeps_per_level: int =
 
 def inside_edges(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The edges whose two nodes have the same ``label``."""
-    ends = edges.withColumns({"_one": F.col("src"), "_other": F.col("dst")})
-    labelled = relabel(relabel(ends, "_one", labels, scope), "_other", labels, scope)
-    return labelled.where(F.col("_one") == F.col("_other")).select(edges.columns)
+    labels = labels.select(*scope, "node", "label")
+    return (
+        edges.join(labels.toDF(*scope, "src", "label"), [*scope, "src"])
+        .join(labels.toDF(*scope, "dst", "label"), [*scope, "dst", "label"], "left_semi")
+        .select(edges.columns)
+    )
 
 
 def _singletons(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -61,36 +69,45 @@ def _singletons(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return nodes.join(volumes, list(scope)).withColumn("label", F.col("node"))
 
 
-def _settle(
-    links: DataFrame, units: DataFrame, scope: Sequence[str], sweeps: int
-) -> tuple[DataFrame, bool]:
+def _settle(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, bool]:
     """Move nodes until it no longer pays, or the sweeps run out; also tell if it ever paid."""
     gain = 2 * F.col("advantage") / F.col("volume") ** 2
-    for sweep in range(sweeps):
-        chosen = _move(_best_labels(links, units, scope), scope, upward=sweep % 2 == 0)
-        chosen, totals = materialize_measured(chosen, "units", gain=F.sum(gain))
-        units = chosen.select(units.columns)
+    for sweep in range(_BOLD_SWEEPS + _CAREFUL_SWEEPS):
+        moved = _move(_best_labels(links, units, scope), scope, sweep)
+        moved, totals = materialize_measured(moved, "units", gain=F.sum(gain))
+        units = moved.select(units.columns)
         if (totals["gain"] or 0) < _LEAST_GAIN:
             return units, sweep > 0
     return units, True
 
 
-def _move(choices: DataFrame, scope: Sequence[str], upward: bool) -> DataFrame:
-    """Make those of the wanted moves that can safely happen at the same time.
+def _move(choices: DataFrame, scope: Sequence[str], sweep: int) -> DataFrame:
+    """Make some of the wanted moves, all at the same time.
 
-    Labels have a pseudo-random order, and a sweep moves only up or only down it, so two nodes
-    never swap. Nodes that head for the same community queue by their advantage, and each moves
-    only if that still pays once all before it have arrived.
+    Sweeps move to greater and to lesser labels in turn, so two nodes never swap. A bold sweep lets
+    any number of nodes join one community, which gathers a dense bloc at once but can overshoot.
+    In the careful sweeps at the end they queue, and each moves only if that still pays once all
+    before it have arrived. A node that is better off alone may always leave.
     """
-    has_turn = (F.col("advantage") > 0) & ((F.xxhash64("best") > F.xxhash64("label")) == upward)
-    queue = Window.partitionBy(*scope, "best").orderBy(F.desc("advantage"), "node")
-    ahead = F.sum(F.when(has_turn, F.col("degree"))).over(queue) - F.col("degree")
-    moves = has_turn & (F.col("advantage") > F.col("degree") * ahead)
-    return choices.withColumn("label", F.when(moves, F.col("best")).otherwise(F.col("label")))
+    advantage, degree = F.col("advantage"), F.col("degree")
+    joins = (advantage > 0) & ((F.col("best") > F.col("label")) == (sweep % 2 == 0))
+    if sweep >= _BOLD_SWEEPS:
+        queue = Window.partitionBy(*scope, "best").orderBy(advantage.desc(), "node")
+        ahead = F.sum(F.when(joins, degree)).over(queue) - degree
+        joins &= advantage > degree * ahead
+    label = (
+        F.when(F.col("best").isNull(), F.xxhash64("node", "label"))
+        .when(joins, F.col("best"))
+        .otherwise(F.col("label"))
+    )
+    return choices.withColumn("label", label)
 
 
 def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add a node's ``best`` community, its own if tied, and the ``advantage`` of moving there."""
+    """Add a node's ``best`` community and the ``advantage`` of moving there.
+
+    A tie goes to its own community, and ``best`` is null if the node would be better off alone.
+    """
     to_others = relabel(links.where(F.col("src") != F.col("dst")), "dst", units, scope)
     staying = units.select(*scope, "node", "label", F.lit(0.0))
     options = (
@@ -104,13 +121,13 @@ def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> Da
     is_own = F.col("option") == F.col("label")
     mass_of_others = F.col("mass") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") * F.col("volume") - F.col("degree") * mass_of_others
-    preference = F.struct(gain, is_own, F.xxhash64("option"), "option")
+    favourite = F.max(F.struct(gain, is_own, "option"))["option"]
     return (
         options.join(masses, [*scope, "option"])
         .join(units, [*scope, "node"])
         .groupBy(*units.columns)
         .agg(
-            F.max(preference)["option"].alias("best"),
-            (F.max(gain) - F.max(F.when(is_own, gain))).alias("advantage"),
+            F.when(F.max(gain) >= 0, favourite).alias("best"),
+            (F.greatest(F.max(gain), F.lit(0)) - F.max(F.when(is_own, gain))).alias("advantage"),
         )
     )

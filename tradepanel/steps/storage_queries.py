@@ -8,7 +8,6 @@ from tradepanel.sources.inputs import INPUT_TABLES, Inputs
 from tradepanel.sources.queries import scan_tariff_csv_files
 from tradepanel.storage.datasets import Folders, publish, publish_if_absent, read_dataset
 from tradepanel.storage.scratch import scratch_path
-from tradepanel.storage.value_folders import read_value_folders
 from tradepanel.tables import Tables
 
 
@@ -37,13 +36,6 @@ def write_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, path)
 
 
-def scan_value_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The treaty panel in ``2002/`` folders, opened by naming the folder level."""
-    path, panel = scratch_path(spark, "treaties"), Tables(spark, data_dir).treaty_panel
-    publish(panel, path, Folders(["year"], value_only=True))
-    return read_value_folders(spark, path, "year int", file_schema=panel.drop("year").schema)
-
-
 def write_if_absent(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The treaty panel at ``path``, which is built only if it is not complete already."""
     path = path or scratch_path(spark, "treaties")
