@@ -43,6 +43,21 @@ def test_current_tariff_panel(spark, tables, odd_dir, tmp_path, monkeypatch):
     assert bag(panel.unattributed.read()) == bag(without_reporter)
 
 
+def test_only_schedules_with_a_newer_delivery_are_written(spark, tables, tmp_path):
+    def line(reporter: str, year: int, product: str) -> dict:
+        path = f"{year}/MFN_H4_{reporter}_2012.CSV"
+        return {"file_path": path, "received_at": datetime(year, 1, 1), "product_code": product}
+
+    panel = CurrentPanel(spark, tmp_path, tables.concordance)
+    first = [line("USA", 2014, "01"), line("USA", 2014, "02"), line("CHL", 2014, "01")]
+    second = [line("USA", 2015, "03"), line("CHL", 2013, "04")]
+    for batch in (first, second):
+        panel.load(clean_tariffs(tariff_lines(spark, *batch)))
+    products = panel.read().select("reporter_iso", "commodity_code")
+    assert bag(products) == bag([("usa", "03"), ("chl", "01")])
+    assert panel.table.superseded_folders() == ["load=000001-replace/year=2012/reporter_iso=usa"]
+
+
 def test_current_treaty_panel(spark, tables, odd_dir, tmp_path, monkeypatch):
     panel = CurrentTreatyPanel(spark, tmp_path, tables.lookup)
     load_unevenly(panel.load, tables.dyads, "recorded_at", monkeypatch)

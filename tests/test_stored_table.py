@@ -8,9 +8,10 @@ KEY = ["year", "k"]
 FIRST = [(2002, "a", 1), (2002, None, 1), (2003, "a", 1)]
 
 
-@pytest.fixture
-def stored(spark, tmp_path):
-    stored = StoredTable(spark, tmp_path, by_year=True)
+@pytest.fixture(params=[1000, 0], ids=["small batches", "large batches"])
+def stored(spark, tmp_path, monkeypatch, request):
+    monkeypatch.setattr("tradepanel.storage.stored_table.MAX_BROADCAST_KEYS", request.param)
+    stored = StoredTable(spark, tmp_path, ["year"])
     stored.append(table(spark, SCHEMA, FIRST))
     return stored
 
@@ -23,12 +24,19 @@ def test_insert_missing_adds_only_new_keys(spark, stored):
 
 def test_upsert_writes_only_changed_years_and_changes_no_file(spark, stored, tmp_path):
     before = files_below(tmp_path)
-    changes = table(spark, SCHEMA, [(2002, "a", 2), (2002, "a", 3)])
-    stored.upsert(changes, changes.select(KEY).distinct())
+    stored.upsert(table(spark, SCHEMA, [(2002, "a", 2), (2002, "a", 3)]), KEY)
     assert bag(stored.read()) == bag([(2002, "a", 2), (2002, "a", 3), *FIRST[1:]])
     assert before.items() <= files_below(tmp_path).items()
     assert stored.superseded_folders() == ["load=000001-append/year=2002"]
-    assert bag(stored.read(years=[2003, 2010])) == bag(FIRST[2:])
+
+
+def test_only_the_partitions_near_a_batch_are_read(spark, tmp_path):
+    rows = [(2002, key, 1) for key in ("a", None, "007", "a b/c=%41", "{*[?]}\\")]
+    stored = StoredTable(spark, tmp_path, KEY)
+    stored.append(table(spark, SCHEMA, rows))
+    assert bag(stored.read()) == bag(rows)
+    batch = table(spark, SCHEMA, [*rows[1:], (2003, "a", 1)])
+    assert bag(stored.read(near=batch)) == bag(rows[1:])
 
 
 def test_newer_versions_must_beat_the_stored_ones(spark, stored):
@@ -56,7 +64,7 @@ def test_a_batch_is_stored_once_even_after_compaction(spark, tmp_path):
 
 
 def test_columns_are_fixed_by_the_first_load_even_without_rows(spark, tmp_path):
-    stored = StoredTable(spark, tmp_path, by_year=True)
+    stored = StoredTable(spark, tmp_path, ["year"])
     with pytest.raises(FileNotFoundError):
         stored.read()
     stored.append(table(spark, SCHEMA, []))

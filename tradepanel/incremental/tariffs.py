@@ -7,7 +7,7 @@ from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
 from tradepanel.storage.scratch import materialize
-from tradepanel.storage.stored_table import StoredTable, years_of
+from tradepanel.storage.stored_table import StoredTable
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
     DELIVERY,
@@ -24,7 +24,7 @@ class CumulativePanel:
     """The tariff panel of everything delivered so far. Loads only ever add rows."""
 
     def __init__(self, spark: SparkSession, path: str, concordance: DataFrame):
-        self.table = StoredTable(spark, path, by_year=True)
+        self.table = StoredTable(spark, path, ["year"])
         self._concordance = concordance
 
     def load(self, cleaned: DataFrame, batch: int) -> None:
@@ -44,12 +44,12 @@ class CurrentPanel:
     """
 
     def __init__(self, spark: SparkSession, path: str, concordance: DataFrame):
-        self.table = StoredTable(spark, f"{path}/panel", by_year=True)
+        self.table = StoredTable(spark, f"{path}/panel", SCHEDULE)
         self.unattributed = StoredTable(spark, f"{path}/unattributed")
         self._concordance = concordance
 
     def load(self, cleaned: DataFrame) -> None:
-        """Replace the schedules for which the batch has a newer delivery."""
+        """Replace the schedules for which the batch has a newer delivery, and write no other."""
         has_reporter = F.col("reporter_iso3").isNotNull()
         self.unattributed.insert_missing(cleaned.where(~has_reporter).distinct(), key=_LINE)
         usable = cleaned.where(has_reporter & F.col("nomen_code").isin(*REVISIONS))
@@ -57,7 +57,7 @@ class CurrentPanel:
         rows = restated_rows(cleaned, self._concordance)
         columns = other_columns(rows, (*PROVENANCE, *PRODUCT))
         winning = rows.join(winners, winners.columns, "left_semi").select(*columns, *DELIVERY)
-        self.table.upsert(winning.distinct(), winners.select(*SCHEDULE))
+        self.table.replace(winning.distinct())
 
     def read(self) -> DataFrame:
         """The panel, with the ``received_at`` and ``file_path`` of each row's delivery."""
@@ -72,16 +72,16 @@ class RateHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.observations = StoredTable(spark, f"{path}/observations", by_year=True)
-        self.versions = StoredTable(spark, f"{path}/versions", by_year=True)
+        self.observations = StoredTable(spark, f"{path}/observations", ["year"])
+        self.versions = StoredTable(spark, f"{path}/versions", SCHEDULE)
 
     def load(self, cleaned: DataFrame) -> None:
         """Record the batch, and merge it into the versions of the schedules that it touches."""
         self.observations.insert_missing(rate_observations(delivered_rates(cleaned)), key=_LINE)
         schedules = with_current_reporter(cleaned).select(*SCHEDULE).distinct()
         touched = materialize(schedules, "schedules")
-        known = self.observations.read(years_of(touched)).join(touched, list(SCHEDULE), "left_semi")
-        self.versions.upsert(rate_versions(known), touched)
+        known = self.observations.read(near=touched).join(touched, list(SCHEDULE), "left_semi")
+        self.versions.replace(rate_versions(known))
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -16,7 +16,7 @@ class CurrentTreatyPanel:
     def __init__(
         self, spark: SparkSession, path: str, lookup: CountryLookup, first_year: int = FIRST_YEAR
     ):
-        self.table = StoredTable(spark, path, by_year=True)
+        self.table = StoredTable(spark, path, ["year"])
         self._lookup = lookup
         self._first_year = first_year
 
@@ -24,7 +24,7 @@ class CurrentTreatyPanel:
         """Insert new keys, and update those for which the batch has a winning record."""
         records = dated_panel(dyads, self._lookup, self._first_year)
         winners = self.table.newer_versions(records, _KEY, version=("recorded_at", "rta"))
-        self.table.upsert(winners.select(*PANEL_COLUMNS, "recorded_at"), winners.select(*_KEY))
+        self.table.upsert(winners.select(*PANEL_COLUMNS, "recorded_at"), _KEY)
 
     def read(self) -> DataFrame:
         return self.table.read()

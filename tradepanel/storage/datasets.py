@@ -131,6 +131,12 @@ def write_parquet(df: DataFrame, path: str, folders: Folders) -> None:
         writer.partitionBy(*folders.by).parquet(path)
 
 
+def partition_value(key_value_name: str) -> str | None:
+    """The value in a folder name that Spark has written, like ``2002`` in ``year=2002``."""
+    escaped = key_value_name.partition("=")[2]
+    return None if escaped == _SPARK_NULL_FOLDER else unquote(escaped)
+
+
 def is_managed(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds a dataset of this module, finished or not."""
     return (Location(spark, path) / _LAYOUT).exists()
@@ -161,7 +167,7 @@ def read_dataset(spark: SparkSession, path: str, *, only: Iterable | None = None
     elif keys:
         rows = _read_key_value_folders(spark, root, layout, only)
     else:
-        rows = spark.read.schema(schema).parquet(str(root))
+        rows = spark.read.schema(schema).parquet(root.as_pattern())
     return rows.select(*schema.names)
 
 
@@ -176,7 +182,7 @@ def _read_key_value_folders(
         return empty_table(spark, layout.schema)
     below = [f"{key}=*" for key in layout.folders.by[1:]]
     reader = spark.read.schema(layout.schema).option("basePath", str(root))
-    return scan_folders(spark, reader, ["/".join([str(root), top, *below]) for top in tops])
+    return scan_folders(spark, reader, ["/".join([(root / t).as_pattern(), *below]) for t in tops])
 
 
 def _stamp(parameters: Mapping | None) -> str:
@@ -206,5 +212,4 @@ def _move_all(source: Location, target: Location, names: dict[str, str]) -> None
 
 
 def _value_only_name(key_value_name: str) -> str:
-    escaped = key_value_name.partition("=")[2]
-    return folder_name(None if escaped == _SPARK_NULL_FOLDER else unquote(escaped))
+    return folder_name(partition_value(key_value_name))

@@ -26,6 +26,10 @@ class Location:
         child._path = f"{self._path}/{name}"
         return child
 
+    def as_pattern(self) -> str:
+        """The path for Spark's readers, which would take some characters in it as wildcards."""
+        return re.sub(r"([*?\[\]{}\\])", r"\\\1", self._path)
+
     def exists(self) -> bool:
         return self._fs.exists(self._native())
 
@@ -34,8 +38,7 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
-        escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", self._path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{escaped}/{pattern}"))
+        matches = self._fs.globStatus(self._hadoop_path(f"{self.as_pattern()}/{pattern}"))
         paths = (match.getPath().toString() for match in matches or ())
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)

@@ -7,73 +7,71 @@ is simply run again. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradepanel.operators.joins import anti_join, shuffled
-from tradepanel.storage.datasets import Folders, write_parquet
+from tradepanel.storage.datasets import Folders, partition_value, write_parquet
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import empty_table, materialize
+from tradepanel.storage.scratch import empty_table, materialize, materialize_counted
 from tradepanel.storage.value_folders import scan_folders
 
-_SCHEMA = "_schema.json"
-_MAX_BROADCAST_KEYS = 200_000
-
+# Up to this many keys of a batch may be sent to the stored rows, which then need no shuffle.
+MAX_BROADCAST_KEYS = 200_000
 
-def years_of(df: DataFrame) -> list[int]:
-    """The years that ``df`` touches: one value per partition folder."""
-    return [row.year for row in df.select("year").distinct().collect()]
+_SCHEMA = "_schema.json"
 
 
 class StoredTable:
-    """A table at ``path``, split into folders by its non-null ``year`` column if ``by_year``."""
+    """A table at ``path``. The key of a merge must include the ``partition_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, *, by_year: bool = False):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._root = Location(spark, path)
-        self._by_year = by_year
+        self._partition_by = partition_by
+        self._folders_of_load: dict[str, list[str]] = {}
 
-    def is_empty(self) -> bool:
-        """Whether no load has stored a folder yet."""
-        return not self.current_folders()
-
-    def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """The current rows. With ``years``, the folders of other years are not opened."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only the partitions in which that table has a row."""
         folders = self.current_folders()
-        if years is not None:
-            if not self._by_year:
-                raise ValueError(f"{self._root} is not split by year")
-            wanted = {f"year={year}" for year in years}
-            folders = [folder for folder in folders if folder.partition("/")[2] in wanted]
+        if near is not None and self._partition_by:
+            values = near.select(*(F.col(key).cast("string") for key in self._partition_by))
+            touched = set(map(tuple, values.distinct().collect()))
+            folders = [folder for folder in folders if _partition_of(folder) in touched]
         return self._scan(folders)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that were appended under ``batch_id``."""
-        ending = f"-batch{batch_id}"
-        return self._scan([f for f in self._finished_folders() if _load_of(f).endswith(ending)])
+        return self._scan(self._finished_folders(f"batch{batch_id}"))
+
+    def is_empty(self) -> bool:
+        """Whether no load has stored a folder yet."""
+        return not self._finished_folders()
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Add rows. A ``batch_id`` that has been stored before is not stored again."""
         kind = "append" if batch_id is None else f"batch{batch_id}"
-        if batch_id is None or not self._root.glob(f"load=*-{kind}/_SUCCESS"):
+        if batch_id is None or not self._finished_loads(kind):
             self._load(rows, kind)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the years that ``rows`` holds, or the whole of a table that is not split."""
+        """Replace the partitions that ``rows`` holds, or the whole of an unpartitioned table."""
         self._load(rows, "replace")
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet; null equals null. Nothing is written again."""
         if not self.is_empty():
-            rows = materialize(rows, "incoming")
+            rows, count = materialize_counted(rows, "incoming")
             # With a hash in front, sorting for the join rarely has to compare a wide key itself.
-            incoming, stored = (
-                side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, self._rows_near(rows))
+            rows, stored = (
+                side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, self.read(near=rows))
             )
-            rows = anti_join(incoming, shuffled(stored), ["_hash", *key]).drop("_hash")
+            if count <= MAX_BROADCAST_KEYS:
+                stored = stored.join(rows.select("_hash"), "_hash", "left_semi")
+            rows = anti_join(rows, shuffled(stored), ["_hash", *key]).drop("_hash")
         self.append(rows)
 
     def newer_versions(
@@ -81,7 +79,7 @@ class StoredTable:
     ) -> DataFrame:
         """Each key of ``rows`` with its greatest ``version``, if that beats the stored one.
 
-        The version columns compare in the order given. The result is a stored table.
+        The version columns compare in the order given. The result is a scratch table.
         """
 
         def greatest(df: DataFrame, name: str) -> DataFrame:
@@ -89,23 +87,23 @@ class StoredTable:
 
         offered = materialize(greatest(rows, "offered"), "offered")
         if not self.is_empty():
-            stored = greatest(self._rows_near(offered), "stored")
+            stored = greatest(self.read(near=offered), "stored")
             both = offered.join(shuffled(stored), list(key), "left")
             wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
             offered = materialize(both.where(wins), "newer")
         return offered.select(*key, "offered.*")
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that have one of the distinct ``keys``.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put ``rows`` in place of the stored rows with the same key.
 
-        Only the years of those keys are written again. ``keys`` is read more than once, so it
-        should be a stored table.
+        Only their partitions are written again. ``rows`` is read several times, so it should be a
+        scratch table.
         """
         if self.is_empty():
             self.append(rows)
-        elif count := keys.count():
-            replaced = keys if count <= _MAX_BROADCAST_KEYS else shuffled(keys)
-            self.replace(anti_join(self._rows_near(keys), replaced, keys.columns).unionByName(rows))
+        elif count := rows.count():
+            changed = rows if count <= MAX_BROADCAST_KEYS else shuffled(rows)
+            self.replace(anti_join(self.read(near=rows), changed, key).unionByName(rows))
 
     def compact(self) -> None:
         """Gather the current rows into one load, after many small ones."""
@@ -125,14 +123,16 @@ class StoredTable:
         """The folders that later loads have replaced, for the owner's retention policy."""
         return sorted(set(self._finished_folders()) - set(self.current_folders()))
 
-    def _finished_folders(self) -> list[str]:
-        finished = set(map(_load_of, self._root.glob("load=*/_SUCCESS")))
-        folders = self._root.glob("load=*/year=*") if self._by_year else finished
-        return sorted((f for f in folders if _load_of(f) in finished), key=_load_number)
+    def _finished_loads(self, kind: str) -> list[str]:
+        marks = self._root.glob(f"load=*-{kind}/_SUCCESS")
+        return sorted((mark.partition("/")[0] for mark in marks), key=_load_number)
 
-    def _rows_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that can share a key with ``rows``: a key never spans two years."""
-        return self.read(years_of(rows) if self._by_year else None)
+    def _finished_folders(self, kind: str = "*") -> list[str]:
+        """The folders of all finished loads, oldest first. Each load is listed only once."""
+        loads = self._finished_loads(kind)
+        for load in set(loads) - set(self._folders_of_load):
+            self._folders_of_load[load] = self._root.glob(load + "/*=*" * len(self._partition_by))
+        return [folder for load in loads for folder in self._folders_of_load[load]]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = self._schema()
@@ -141,7 +141,7 @@ class StoredTable:
         if not folders:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", str(self._root))
-        paths = [str(self._root / folder) for folder in folders]
+        paths = [(self._root / folder).as_pattern() for folder in folders]
         return scan_folders(self._spark, reader, paths).select(*schema.names)
 
     def _load(self, rows: DataFrame, kind: str) -> None:
@@ -154,19 +154,19 @@ class StoredTable:
             )
         number = max(map(_load_number, self._root.glob("load=*")), default=0) + 1
         folder = self._root / f"load={number:06d}-{kind}"
-        write_parquet(rows, str(folder), Folders(["year"] if self._by_year else []))
+        write_parquet(rows, str(folder), Folders(self._partition_by))
 
     def _schema(self) -> StructType | None:
         file = self._root / _SCHEMA
         return StructType.fromJson(json.loads(file.read_text())) if file.exists() else None
 
 
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _load_number(load: str) -> int:
+    return int(load.removeprefix("load=").partition("-")[0])
 
 
-def _load_number(folder: str) -> int:
-    return int(folder.removeprefix("load=").partition("-")[0])
+def _partition_of(folder: str) -> tuple[str | None, ...]:
+    return tuple(map(partition_value, folder.split("/")[1:]))
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -52,11 +52,12 @@ def read_value_folders(
     below = [VISIBLE] * (len(levels) - 1)
     reader = spark.read.option("recursiveFileLookup", True)
     if not tops:
-        columns = reader.parquet(str(root)).schema if file_schema is None else file_schema
+        columns = reader.parquet(root.as_pattern()).schema if file_schema is None else file_schema
         return empty_table(spark, StructType([*levels, *columns]))
     if file_schema is not None:
         reader = reader.schema(file_schema)
-    files = scan_folders(spark, reader, ["/".join([str(root), top, *below]) for top in tops])
+    leaves = ["/".join([(root / top).as_pattern(), *below]) for top in tops]
+    files = scan_folders(spark, reader, leaves)
     keys = [
         _folder_value(height=len(levels) - depth).cast(level.dataType).alias(level.name)
         for depth, level in enumerate(levels)
