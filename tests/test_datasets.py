@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pyarrow.dataset as ds
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, files_below, overridden, table
 from tradepanel.storage import datasets
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import materialize
+from tradepanel.storage.scratch import materialize, scratch_path
 from tradepanel.storage.value_folders import read_value_folders
 
 SCHEMA = "n int, year int, reporter string"
@@ -126,6 +128,12 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("2002/*.parquet"))) > 3
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(Mock(sparkContext=context, conf={}), "table")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

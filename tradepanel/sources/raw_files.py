@@ -1,34 +1,37 @@
-"""Loose files as tables with one row per file, for both batch and streaming readers."""
+"""Loose files as tables with one row per file."""
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tradepanel.sources.volumes import split_into_volumes
+
 Reader = DataFrameReader | DataStreamReader
 
+# Spark cannot hold a file of 2 GB in one value, and one task should not read nearly that much.
+LARGEST_WHOLE_ARCHIVE = 1024**3
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_csv_folder(reader: Reader, path: str) -> DataFrame:
     """The files below ``path`` that end in upper-case ``CSV``, shaped like ``tariff_files``."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return _read_files(reader, path, "*CSV", "file_path").withColumn("content", text)
+    return _read_files(reader, path, "*CSV").select("path", text).toDF("file_path", "content")
 
 
 def read_archive_folder(reader: Reader, path: str) -> DataFrame:
-    """The ZIP file at ``path``, or all those below it, shaped like ``tariff_archives``."""
-    return _read_files(reader, path, "*.{zip,ZIP}", "archive_path")
-
-
-def _read_files(reader: Reader, path: str, names: str, path_column: str) -> DataFrame:
-    files = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=names, recursiveFileLookup=True)
-        .load(path)
-    )
-    return files.select(
-        F.col("path").alias(path_column),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
-    )
+    """The ZIP file at ``path``, or all those below it, shaped like ``tariff_archives``.
+
+    A very large archive comes as several rows, each a smaller ZIP with some of its members.
+    """
+    files = _read_files(reader, path, "*.{zip,ZIP}")
+    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_ARCHIVE
+    whole = files.where(~is_large).select("path", "content").toDF("archive_path", "content")
+    large = files.where(is_large).select("path", "_metadata.file_path").toDF("archive_path", "uri")
+    return whole.unionByName(split_into_volumes(large))
+
+
+def _read_files(reader: Reader, path: str, names: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return files.options(pathGlobFilter=names, recursiveFileLookup=True).load(path)

@@ -1,0 +1,81 @@
+"""Reading one very large ZIP file with many tasks.
+
+A ZIP's directory tells where each member lies, so a task can fetch just its share of the members.
+It hands them on as a small ZIP of their own, a volume. The tasks reach the file through Arrow's
+file systems. A damaged member makes its volume unreadable, and not the whole archive.
+"""
+
+import io
+import shutil
+import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from tradepanel.session import ship_with_tasks
+from tradepanel.sources.unzip import DAMAGE
+
+ship_with_tasks(__name__)
+
+VOLUME_SIZE = 64 * 1024 * 1024
+
+
+def split_into_volumes(archives: DataFrame) -> DataFrame:
+    """From rows (``archive_path``, ``uri``) to one row (``archive_path``, ``content``) per volume.
+
+    The content is null for a volume, or a whole file, that cannot be unpacked.
+    """
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = "archive_path string, uri string, volume long"
+    fetched = "archive_path string, content binary"
+    return (
+        archives.mapInArrow(partial(_list_volumes, size=VOLUME_SIZE), listed)
+        # These rows are tiny but stand for much work, so adaptive execution must not merge them.
+        .repartition(tasks, "uri", "volume")
+        .mapInArrow(partial(_fetch_volumes, size=VOLUME_SIZE), fetched)
+    )
+
+
+def _list_volumes(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        volumes = {0}
+        with _unless_damaged(file["uri"]) as stream:
+            volumes |= {member.header_offset // size for member in zipfile.ZipFile(stream).filelist}
+        yield pa.RecordBatch.from_pylist([{**file, "volume": volume} for volume in sorted(volumes)])
+
+
+def _fetch_volumes(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        content = None
+        with _unless_damaged(wanted["uri"]) as stream:
+            archive = zipfile.ZipFile(stream)
+            members = [m for m in archive.filelist if m.header_offset // size == wanted["volume"]]
+            content = _repack(archive, members)
+        yield pa.record_batch(
+            {"archive_path": [wanted["archive_path"]], "content": pa.array([content], pa.binary())}
+        )
+
+
+def _repack(archive: zipfile.ZipFile, members: list[zipfile.ZipInfo]) -> bytes:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as volume:
+        for member in members:
+            with volume.open(member.filename, "w", force_zip64=True) as copy:
+                shutil.copyfileobj(archive.open(member), copy)
+    return buffer.getvalue()
+
+
+@contextmanager
+def _unless_damaged(uri: str) -> Iterator[pa.NativeFile]:
+    """Open a file for a block that ends early on a damaged ZIP. A failed read fails the task."""
+    filesystem, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    with filesystem.open_input_file(path) as stream:
+        try:
+            yield stream
+        except DAMAGE as error:
+            if isinstance(error, OSError):
+                raise
