@@ -61,9 +61,8 @@ def fit_least_squares(
     counts, sums = levels[["n"]].to_numpy(float), levels[variables].to_numpy(float)
     product = _dense_product if len(levels) <= max_dense_levels else _distributed_product
     off_diagonal = product(_co_occurrences(cells, effects), levels.index)
-    projections = _solve(lambda v: counts * v + off_diagonal(v), sums, diagonal=counts)
 
-    residual = moments - sums.T @ projections
+    residual = moments - _explained(lambda v: counts * v + off_diagonal(v), sums, counts)
     scale = np.sqrt(np.diag(moments)[:-1])
     gram = residual[:-1, :-1]
     if not scale.all() or np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < _RANK_TOLERANCE:
@@ -129,6 +128,17 @@ def _distributed_product(co_occurrences: DataFrame, levels: pd.Index) -> Product
     return multiply
 
 
+def _explained(multiply: Product, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The cross-products of the variables' fits on the effects alone.
+
+    ``cross`` would do for an exact solution. In this form the solver's error enters only squared,
+    which keeps it well apart from the tolerance that decides on collinearity.
+    """
+    effects = _solve(multiply, sums, diagonal=counts)
+    cross = sums.T @ effects
+    return cross + cross.T - effects.T @ multiply(effects)
+
+
 def _solve(multiply: Product, targets: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """Preconditioned conjugate gradients, for each column of a consistent semi-definite system."""
     solution, residual = np.zeros_like(targets), targets.copy()
