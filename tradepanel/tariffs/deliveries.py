@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradepanel.operators.columns import move_to_front
 from tradepanel.operators.ordering import first_row_per_key, top_rows_per_key
 from tradepanel.operators.periods import value_periods
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import SCHEDULE
+from tradepanel.storage.scratch import materialize
 from tradepanel.tariffs.cleaning import with_current_reporter
 
 # These columns identify a delivery of a schedule, and order deliveries from old to new.
@@ -18,8 +20,7 @@ RATE_KEY = (*SCHEDULE, *PRODUCT)
 def first_delivered(cleaned: DataFrame) -> DataFrame:
     """The row that arrived first for each year, reporter and product, with codes as delivered."""
     key = ["year", "reporter_iso3", *PRODUCT]
-    first = first_row_per_key(cleaned, key, ARRIVAL_ORDER)
-    return first.select(*key, *(name for name in cleaned.columns if name not in key))
+    return move_to_front(first_row_per_key(cleaned, key, ARRIVAL_ORDER), *key)
 
 
 def latest_delivery_diff(cleaned: DataFrame) -> DataFrame:
@@ -34,6 +35,8 @@ def latest_delivery_diff(cleaned: DataFrame) -> DataFrame:
         .unpivot(list(SCHEDULE), ["old", "new"], "side", "delivery")
         .select(*SCHEDULE, "side", "delivery.*")
     )
+    # Once stored, these few rows have a known size, and the lines need no shuffle to meet them.
+    last_two = materialize(last_two, "deliveries")
     old_line = F.when(F.col("side") == "old", F.col("line_no"))
     new_line = F.when(F.col("side") == "new", F.col("line_no"))
     products = (
