@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,9 +11,10 @@ import pytest
 from tests import plain_python
 from tests.support import assert_same_table, bag, defined_rows, files_below, run_sql
 from tradepanel.definitions import definition
-from tradepanel.plans import outputs, queries, tariff_job
+from tradepanel.plans import outputs, queries
 from tradepanel.plans.conversion import convert_panel_folders
 from tradepanel.plans.full_build import build_all
+from tradepanel.plans.tariff_job import SOURCES, TariffJob
 from tradepanel.plans.treaty_job import run_treaty_job
 from tradepanel.schema import PROVENANCE, TARIFF_FIELDS
 from tradepanel.sources.inputs import Inputs
@@ -51,20 +53,20 @@ def test_raw_downloads_give_the_panel_of_their_records(spark, any_dir, tmp_path,
 
 def test_the_archive_job_saves_its_reports(spark, data_dir, tmp_path, caplog):
     root, loaded = tmp_path / "out", as_loaded_lines(data_dir, "archives", tmp_path / "loaded")
-    actions = tariff_job.run_tariff_job(Inputs(spark, data_dir), root, source="archives")
+    actions = TariffJob(Inputs(spark, data_dir), "archives").run(root)
     assert actions == dict.fromkeys(["unreadable_zips", "audits", "tariffs"], "built")
     expected = run_sql(definition("audit_reporters"), loaded)
     assert_same_table(outputs.AUDITS.read(spark, root), expected)
     assert f"{outputs.UNREADABLE_ZIPS.read(spark, root).count()} ZIPs are unreadable" in caplog.text
 
     before = files_below(root)
-    again = tariff_job.run_tariff_job(Inputs(spark), root, source="archives")
+    again = TariffJob(Inputs(spark), "archives").run(root)
     assert set(again.values()) == {"skipped"} and files_below(root) == before
 
 
 def test_the_union_counts_each_sources_records(spark, any_dir, tmp_path):
     counts = []
-    for source in tariff_job.SOURCES:
+    for source in SOURCES:
         rows = defined_rows("clean_tariffs", as_loaded_lines(any_dir, source, tmp_path / source))
         counts.append(Counter(tuple(row[c] for c in row if c not in PROVENANCE) for row in rows))
     expected = [(*row, *(count[row] for count in counts)) for row in set().union(*counts)]
@@ -82,8 +84,7 @@ def test_a_treaty_rerun_replaces_the_panel(spark, tiny_dir, tmp_path):
 
 def test_a_complete_panel_is_reused_only_for_the_same_parameters(spark, odd_dir, tmp_path):
     def run(**options) -> list[str]:
-        inputs = Inputs(spark, odd_dir)
-        return list(tariff_job.run_tariff_job(inputs, tmp_path, source="files", **options).values())
+        return list(TariffJob(Inputs(spark, odd_dir), "files", **options).run(tmp_path).values())
 
     assert run() == ["built", "built"]
     assert run(target="H3") == ["skipped", "built"]
@@ -96,15 +97,22 @@ def test_a_stopped_tariff_build_is_completed_and_never_converted(spark, tiny_dir
     write_folders(tables.tariff_panel.where("year = 2002"), path, outputs.TARIFFS.folders)
     with pytest.raises(FileNotFoundError):
         convert_panel_folders(spark, path, f"{tmp_path}/converted")
-    assert tariff_job.run_tariff_job(tables, tmp_path, audit=False) == {"tariffs": "built"}
+    assert TariffJob(tables).run(tmp_path, audit=False) == {"tariffs": "built"}
     expected = run_sql(definition("tariff_panel"), tiny_dir)
     assert_same_table(outputs.TARIFFS.read(spark, tmp_path), expected)
 
 
-def test_a_full_build_keeps_what_was_finished_before_a_stop(spark, odd_dir, tmp_path):
+def test_a_full_build_checks_all_inputs_before_it_writes(spark, odd_dir, tmp_path):
     (tmp_path / "wrong.csv").write_text("hs92\n010110\n")
     with pytest.raises(ValueError, match="hs12"):
-        build_all(Inputs(spark, odd_dir, hs_concordance=tmp_path / "wrong.csv"), tmp_path)
+        build_all(Inputs(spark, odd_dir, hs_concordance=tmp_path / "wrong.csv"), tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_full_build_keeps_what_was_finished_before_a_stop(spark, odd_dir, tmp_path):
+    stop = patch("tradepanel.plans.tariff_job.tariff_panel", side_effect=OSError("stopped"))
+    with stop, pytest.raises(OSError, match="stopped"):
+        build_all(Inputs(spark, odd_dir), tmp_path)
     finished = files_below(tmp_path)
     assert build_all(Inputs(spark, odd_dir), tmp_path) == {
         "treaties": "skipped",
@@ -119,7 +127,7 @@ def test_a_full_build_keeps_what_was_finished_before_a_stop(spark, odd_dir, tmp_
 
 def test_validation_puts_every_row_in_one_of_two_tables(spark, tiny_dir, tmp_path):
     tables = Tables(spark, tiny_dir)
-    tariff_job.run_validation(tables, tmp_path)
+    TariffJob(tables).validate(tmp_path)
     accepted = spark.read.parquet(f"{tmp_path}/validated/accepted")
     quarantine = spark.read.parquet(f"{tmp_path}/validated/quarantine")
     assert bag(accepted.union(quarantine).drop("failed_rules")) == bag(tables.cleaned)

@@ -14,8 +14,11 @@ from tradepanel.countries.names import CountryLookup
 from tradepanel.incremental.tariffs import CumulativePanel, CurrentPanel, RateHistory
 from tradepanel.incremental.treaties import CurrentTreatyPanel
 from tradepanel.operators.columns import MissingColumnsError
-from tradepanel.plans import conversion, full_build, tariff_job, treaty_job
+from tradepanel.plans.conversion import convert_panel_folders
+from tradepanel.plans.full_build import build_all
 from tradepanel.plans.outputs import Actions
+from tradepanel.plans.tariff_job import SOURCES, TariffJob
+from tradepanel.plans.treaty_job import run_treaty_job
 from tradepanel.schema import FIRST_YEAR, PANEL_REVISION, REVISIONS, STUDY_YEARS
 from tradepanel.session import local_session
 from tradepanel.sources.inputs import INPUT_TABLES, Inputs
@@ -48,38 +51,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _treaties(args: Namespace) -> Actions:
     """Publish the treaty panel."""
-    return treaty_job.run_treaty_job(_inputs(args), args.output, args.first_year)
+    return run_treaty_job(_inputs(args), args.output, args.first_year)
 
 
 def _tariffs(args: Namespace) -> Actions:
     """Publish the tariff panel and its audits."""
-    return tariff_job.run_tariff_job(
-        _inputs(args),
-        args.output,
-        args.first_year,
-        source=args.source,
-        target=args.target,
-        audit=args.audit,
-        all_columns=args.all_columns,
-        rebuild=args.rebuild,
-    )
+    job = TariffJob(_inputs(args), args.source, args.first_year, args.target, args.all_columns)
+    return job.run(args.output, audit=args.audit, rebuild=args.rebuild)
 
 
 def _audit(args: Namespace) -> Actions:
     """Publish the audit of reporter codes."""
-    inputs = _inputs(args)
-    return tariff_job.run_reporter_audit(inputs, args.output, args.first_year, source=args.source)
+    return TariffJob(_inputs(args), args.source, args.first_year).audit(args.output)
 
 
 def _validate(args: Namespace) -> Actions:
     """Split tariff records into accepted and quarantined ones."""
-    inputs = _inputs(args)
-    return tariff_job.run_validation(inputs, args.output, args.first_year, source=args.source)
+    return TariffJob(_inputs(args), args.source, args.first_year).validate(args.output)
 
 
 def _all(args: Namespace) -> Actions:
     """Publish both panels, the audits and a manifest."""
-    return full_build.build_all(
+    return build_all(
         _inputs(args), args.output, args.first_year, source=args.source, rebuild=args.rebuild
     )
 
@@ -109,7 +102,7 @@ def _stream(args: Namespace) -> None:
 
 def _convert(args: Namespace) -> None:
     """Copy a tariff panel from value-only folders to key=value folders."""
-    conversion.convert_panel_folders(_session(), args.panel, args.output, tuple(args.years))
+    convert_panel_folders(_session(), args.panel, args.output, tuple(args.years))
 
 
 def _query(args: Namespace) -> None:
@@ -159,9 +152,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--output", required=True, help="folder to write under")
     job.add_argument("--first-year", type=int, default=FIRST_YEAR, help="earliest year to keep")
     source = ArgumentParser(add_help=False)
-    source.add_argument(
-        "--source", choices=tariff_job.SOURCES, default="lines", help="which tariff input to read"
-    )
+    source.add_argument("--source", choices=SOURCES, default="lines", help="tariff input to read")
     rebuild = ArgumentParser(add_help=False)
     rebuild.add_argument("--rebuild", action="store_true", help="replace complete outputs too")
 

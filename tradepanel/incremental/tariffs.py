@@ -53,7 +53,8 @@ class CurrentPanel:
         has_reporter = F.col("reporter_iso3").isNotNull()
         self.unattributed.insert_missing(cleaned.where(~has_reporter).distinct(), key=_LINE)
         usable = cleaned.where(has_reporter & F.col("nomen_code").isin(*REVISIONS))
-        winners = self.table.newer_versions(with_current_reporter(usable), SCHEDULE, DELIVERY)
+        deliveries = with_current_reporter(usable).select(*SCHEDULE, *DELIVERY).distinct()
+        winners = self.table.newer_versions(deliveries, SCHEDULE, DELIVERY)
         rows = restated_rows(cleaned, self._concordance)
         columns = other_columns(rows, (*PROVENANCE, *PRODUCT))
         winning = rows.join(winners, winners.columns, "left_semi").select(*columns, *DELIVERY)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.operators.reshape import union_by_name
-from tradepanel.plans.outputs import AUDITS, MANIFEST, TARIFFS, TREATIES, Actions, Output
-from tradepanel.plans.tariff_job import run_tariff_job
-from tradepanel.plans.treaty_job import run_treaty_job
+from tradepanel.plans import outputs
+from tradepanel.plans.outputs import Actions, Output, Recipe, build
+from tradepanel.plans.tariff_job import TariffJob
+from tradepanel.plans.treaty_job import treaty_recipe
 from tradepanel.schema import FIRST_YEAR
 from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.value_folders import NULL_FOLDER
@@ -25,17 +26,16 @@ def build_all(
     After a stop, finished outputs are kept and the rest is built. The manifest is always counted
     afresh from what is stored.
     """
-    spark = inputs.spark
+    recipes = [treaty_recipe(inputs, first_year), *TariffJob(inputs, source, first_year).recipes()]
+    actions = build(inputs, output_root, recipes, rebuild=rebuild)
+    summary = Recipe(outputs.MANIFEST, lambda: manifest(inputs.spark, output_root))
+    return actions | build(inputs, output_root, [summary], rebuild=True)
 
-    def manifest() -> DataFrame:
-        outputs = (TREATIES, TARIFFS, AUDITS)
-        return union_by_name(_folder_sizes(spark, output_root, output) for output in outputs)
 
-    return (
-        run_treaty_job(inputs, output_root, first_year, rebuild=rebuild)
-        | run_tariff_job(inputs, output_root, first_year, source=source, rebuild=rebuild)
-        | MANIFEST.build(spark, output_root, manifest, rebuild=True)
-    )
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The number of rows in each folder of the two panels and the audit."""
+    published = (outputs.TREATIES, outputs.TARIFFS, outputs.AUDITS)
+    return union_by_name(_folder_sizes(spark, root, output) for output in published)
 
 
 def _folder_sizes(spark: SparkSession, root: str, output: Output) -> DataFrame:

@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from tradepanel.plans import conversion
 from tradepanel.plans.full_build import build_all
-from tradepanel.plans.outputs import AUDITS, MANIFEST, TARIFFS, TREATIES, VALIDATED
-from tradepanel.plans.tariff_job import (
-    QUARANTINE,
-    SOURCES,
-    report_unreadable_zips,
-    run_reporter_audit,
-    run_tariff_job,
-    run_validation,
-    tariff_records,
-)
+from tradepanel.plans.outputs import AUDITS, MANIFEST, TARIFFS, TREATIES, VALIDATED, build
+from tradepanel.plans.tariff_job import QUARANTINE, SOURCES, TariffJob, unreadable_zips_recipe
 from tradepanel.plans.treaty_job import run_treaty_job
 from tradepanel.schema import SCHEDULE
 from tradepanel.sources.archives import scan_archives
@@ -58,28 +50,28 @@ def tariff_panel_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_tariff_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records inside the bulk downloads, as text. Unreadable ZIPs are reported first."""
-    inputs = Inputs(spark, data_dir)
-    report_unreadable_zips(inputs, scratch_path(spark, "archive-scan"))
+    inputs, root = Inputs(spark, data_dir), scratch_path(spark, "archive-scan")
+    build(inputs, root, [unreadable_zips_recipe(inputs)], rebuild=True)
     return scan_archives(inputs.table("tariff_archives"))
 
 
 def union_tariff_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cleaned records of lines, files and archives, with their count in each."""
     inputs = Inputs(spark, data_dir)
-    return union_sources({source: tariff_records(inputs, source) for source in SOURCES})
+    return union_sources({source: TariffJob(inputs, source).records() for source in SOURCES})
 
 
 def audit_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list of reporter codes that the code list or the trade data does not know."""
     root = scratch_path(spark, "audit")
-    run_reporter_audit(Inputs(spark, data_dir), root)
+    TariffJob(Inputs(spark, data_dir)).audit(root)
     return AUDITS.read(spark, root)
 
 
 def validate_tariff_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined tariff lines, once for each consistency rule that they break."""
     root = scratch_path(spark, "validation")
-    run_validation(Inputs(spark, data_dir), root)
+    TariffJob(Inputs(spark, data_dir)).validate(root)
     return rule_failures(VALIDATED.read(spark, root, only=[QUARANTINE]))
 
 
@@ -93,7 +85,7 @@ def build_all_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_panel_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each schedule after the published panel is converted to key=value folders."""
     root = scratch_path(spark, "conversion")
-    run_tariff_job(Inputs(spark, data_dir), root, audit=False)
+    TariffJob(Inputs(spark, data_dir)).run(root, audit=False)
     conversion.convert_panel_folders(spark, TARIFFS.path(root), f"{root}/converted")
     schedules = read_dataset(spark, f"{root}/converted").groupBy(*SCHEDULE)
     return schedules.agg(
@@ -103,5 +95,5 @@ def convert_panel_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_tariffs(spark: SparkSession, data_dir: str, source: str, audit: bool) -> DataFrame:
     root = scratch_path(spark, "tariff-job")
-    run_tariff_job(Inputs(spark, data_dir), root, source=source, audit=audit)
+    TariffJob(Inputs(spark, data_dir), source).run(root, audit=audit)
     return TARIFFS.read(spark, root)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tradepanel.countries.names import CountryLookup
-from tradepanel.plans.outputs import TREATIES, Actions
+from tradepanel.plans.outputs import TREATIES, Actions, Recipe, build
 from tradepanel.schema import FIRST_YEAR
 from tradepanel.sources.inputs import Inputs
 from tradepanel.treaties.panel import treaty_panel
@@ -13,8 +13,11 @@ def run_treaty_job(
     inputs: Inputs, output_root: str, first_year: int = FIRST_YEAR, *, rebuild: bool = True
 ) -> Actions:
     """Publish the treaty panel as ``treaties/<year>/``; by default a rerun replaces it."""
+    return build(inputs, output_root, [treaty_recipe(inputs, first_year)], rebuild=rebuild)
 
+
+def treaty_recipe(inputs: Inputs, first_year: int) -> Recipe:
     def panel() -> DataFrame:
         return treaty_panel(inputs.table("treaty_dyads"), CountryLookup.load(inputs), first_year)
 
-    return TREATIES.build(inputs.spark, output_root, panel, rebuild=rebuild, first_year=first_year)
+    return Recipe(TREATIES, panel, ["treaty_dyads", "country_names"], {"first_year": first_year})

@@ -1,5 +1,7 @@
 """Where the input tables are, and which columns each of them has."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -85,15 +87,21 @@ class Inputs:
             raise FileNotFoundError(f"input table {name} has no path and is not in {self._root}")
         return path
 
+    def check(self, names: Iterable[str]) -> None:
+        """Fail if one of the tables is absent or lacks a required column.
+
+        Of a partitioned table only one folder is looked at.
+        """
+        for name in dict.fromkeys(names):
+            self._open_checked(name, _first_partition(Location(self.spark, self.path(name))))
+
     def table(self, name: str, **fixed: object) -> DataFrame:
         """Open a table, check its columns and give them their types; further ones pass through.
 
         ``fixed`` keeps the rows with these column values. Where they name the table's top
         ``key=value`` folders, the other folders are not even listed.
         """
-        df, types = clean_names(self._open(name, fixed)), INPUT_TABLES[name]
-        required = [column for column in types if column not in OPTIONAL_COLUMNS]
-        require_columns(df, required, f"{name} at {self.path(name)}")
+        df, types = self._open_checked(name, fixed), INPUT_TABLES[name]
         if mistyped := _mistyped(df, types):
             df = df.withColumns({column: F.col(column).cast(types[column]) for column in mistyped})
         for column, value in fixed.items():
@@ -115,7 +123,7 @@ class Inputs:
         source = Location(self.spark, path)
         if not source.is_folder() or source.glob(VISIBLE):
             # A declared column that the files lack would be read as null, so they are checked.
-            self.table(name)
+            self.check([name])
         if not source.is_folder():
             # A file stream takes a single file only in the form of a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
@@ -133,6 +141,11 @@ class Inputs:
     def _is_raw_files(self, name: str) -> bool:
         return name in _RAW_FILE_READERS and not self.path(name).endswith(".parquet")
 
+    def _open_checked(self, name: str, fixed: dict) -> DataFrame:
+        required = [column for column in INPUT_TABLES[name] if column not in OPTIONAL_COLUMNS]
+        df = clean_names(self._open(name, fixed))
+        return require_columns(df, required, f"{name} at {self.path(name)}")
+
     def _open(self, name: str, fixed: dict) -> DataFrame:
         path = self.path(name)
         if self._is_raw_files(name):
@@ -140,7 +153,7 @@ class Inputs:
         if path.lower().endswith(".csv"):
             return self.spark.read.csv(path, **_CSV)
         root = Location(self.spark, path)
-        if keys := _partition_columns(root):
+        if keys := list(_first_partition(root)):
             return self._open_partitioned(root, keys, INPUT_TABLES[name], fixed)
         if (root / "_SUCCESS").exists() and not root.glob(VISIBLE):
             return empty_table(self.spark, _declared_schema(name))
@@ -175,10 +188,10 @@ def _mistyped(df: DataFrame, types: dict[str, str]) -> list[str]:
     return [column for column, kind in df.dtypes if types.get(column, kind) != kind]
 
 
-def _partition_columns(root: Location) -> list[str]:
-    """The keys of a dataset's ``key=value`` folders, found by following one branch down."""
-    keys = []
+def _first_partition(root: Location) -> dict[str, str]:
+    """The keys and values along one branch of a dataset's ``key=value`` folders."""
+    partition = {}
     while root.is_folder() and (children := root.glob(f"{VISIBLE}=*")):
-        keys.append(children[0].partition("=")[0])
-        root = root / children[0]
-    return keys
+        key, _, value = children[0].partition("=")
+        partition[key], root = value, root / children[0]
+    return partition

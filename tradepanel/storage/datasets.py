@@ -93,8 +93,7 @@ def publish_if_absent(
     Returns ``BUILT`` or ``SKIPPED``. A skipped dataset's inputs are never opened, because ``build``
     is not called.
     """
-    mark = Location(spark, path) / _SUCCESS
-    if is_complete(spark, path) and mark.read_text() == _stamp(parameters):
+    if is_built(spark, path, parameters):
         return SKIPPED
     publish(build(), path, folders, parameters)
     return BUILT
@@ -147,6 +146,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return is_managed(spark, path) and (Location(spark, path) / _SUCCESS).exists()
 
 
+def is_built(spark: SparkSession, path: str, parameters: Mapping | None = None) -> bool:
+    """Whether the dataset is complete, and was published with these parameters."""
+    mark = Location(spark, path) / _SUCCESS
+    return is_complete(spark, path) and mark.read_text() == _stamp(parameters)
+
+
 def read_dataset(spark: SparkSession, path: str, *, only: Iterable | None = None) -> DataFrame:
     """Read a complete dataset with the columns and types that it was published with.
 
