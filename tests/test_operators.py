@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from tests.support import bag, overridden, table
 from tradepanel.operators import columns, joins, ordering, reshape, yearly
+from tradepanel.operators.median import clamp_to_middle
 from tradepanel.operators.periods import value_periods
 
 
@@ -96,6 +97,16 @@ def test_first_rows_take_whole_rows_with_nulls_last(spark):
     assert bag(ordering.first_n_rows(df, ["n"], 2)) == bag([(1, *rows[2]), (2, *rows[1])])
 
 
+def test_clamping_keeps_each_median_and_few_values_of_a_large_group(spark):
+    sizes = table(spark, "size int", zip([1, 2, 3, 4, 999, 1000, 200_000, 200_001]))
+    rows = sizes.withColumn("n", F.explode(F.sequence(F.lit(0), "size"))).repartition(7)
+    df = rows.withColumn("v", F.when(F.col("n") > 0, F.hash("n", "size") / 7))
+    groups = clamp_to_middle(df, ["size"], "v", "middle", large=1).groupBy("size")
+    found = groups.agg(F.median("v"), F.median("middle"), F.count_distinct("middle"))
+    for _, exact, after_clamping, n_values in found.collect():
+        assert after_clamping == exact and n_values < 500
+
+
 def test_carry_forward(spark):
     df = table(spark, "k string, year int", [("a", 2003), ("a", 2005), ("b", 2009)])
     later = [("a", 2003, 2003), ("a", 2004, 2003), ("a", 2005, 2005), ("a", 2006, 2005)]

@@ -51,6 +51,21 @@ def test_lookups_above_the_size_limit_are_not_broadcast(spark, data_dir, plan_of
         assert_same_table(panel, run_sql(definition(name), data_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["sorted_tariff_panel", "tariff_rate_history", "treaty_blocs", "stream_delivery_windows"],
+)
+def test_results_do_not_depend_on_partitioning_or_session_settings(spark, odd_dir, name):
+    settings = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    with overridden(spark, settings, no_broadcast=True):
+        assert_same_table(QUERIES[name](spark, odd_dir), run_sql(definition(name), odd_dir))
+
+
 def test_filters_and_column_choices_reach_the_scans(plan_of):
     lookup = plan_of("tariff_point_lookup")
     assert "EqualTo(reporter_iso_n,784), EqualTo(product_code,010310)" in lookup

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradepanel.operators.median import clamp_to_middle
 from tradepanel.operators.ordering import top_rows_per_key
 from tradepanel.operators.reshape import nest
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import RATE_TOLERANCE, SCHEDULE
+from tradepanel.storage.scratch import materialize
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.panel import PANEL_KEY
 
@@ -44,15 +46,13 @@ def rollup(rates: DataFrame) -> DataFrame:
 
 
 def reporter_profile(rates: DataFrame) -> DataFrame:
-    """Each schedule's mean and exact median rate, and its shares of free and of peak products.
-
-    The median keeps a count per distinct rate, so its state is bounded by the number of products.
-    """
-    rate = F.col("rate")
-    return rates.groupBy(*SCHEDULE).agg(
+    """Each schedule's mean and exact median rate, and its shares of free and of peak products."""
+    stored, rate = materialize(rates.select(*SCHEDULE, "rate"), "rates"), F.col("rate")
+    schedules = clamp_to_middle(stored, SCHEDULE, "rate", into="middle_rate").groupBy(*SCHEDULE)
+    return schedules.agg(
         F.count("*").alias("n_products"),
         F.avg(rate).alias("mean_rate"),
-        F.median(rate).alias("median_rate"),
+        F.median("middle_rate").alias("median_rate"),
         F.avg((F.abs(rate) <= RATE_TOLERANCE).cast("int")).alias("duty_free_share"),
         F.avg((rate - PEAK_RATE > RATE_TOLERANCE).cast("int")).alias("peak_share"),
     )
