@@ -17,8 +17,8 @@ def stored(spark, tmp_path, monkeypatch, request):
 
 
 def test_insert_missing_adds_only_new_keys(spark, stored):
-    for _ in range(2):
-        stored.insert_missing(table(spark, SCHEMA, [(2002, None, 2), (2004, "a", 2)]), KEY)
+    for within in (KEY, [], KEY):
+        stored.insert_missing(table(spark, SCHEMA, [(2002, None, 2), (2004, "a", 2)]), KEY, within)
         assert bag(stored.read()) == bag([*FIRST, (2004, "a", 2)])
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
-from tradepanel.storage.scratch import materialize
 from tradepanel.storage.stored_table import StoredTable
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
@@ -30,7 +29,8 @@ class CumulativePanel:
     def load(self, cleaned: DataFrame, batch: int) -> None:
         """Add the batch's panel rows that are not stored yet, with ``batch`` as ``first_batch``."""
         rows = tariff_panel(cleaned, self._concordance)
-        self.table.insert_missing(rows.withColumn("first_batch", F.lit(batch)), key=rows.columns)
+        numbered = rows.withColumn("first_batch", F.lit(batch))
+        self.table.insert_missing(numbered, key=rows.columns, within=SCHEDULE)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -78,10 +78,9 @@ class RateHistory:
 
     def load(self, cleaned: DataFrame) -> None:
         """Record the batch, and merge it into the versions of the schedules that it touches."""
-        self.observations.insert_missing(rate_observations(delivered_rates(cleaned)), key=_LINE)
-        schedules = with_current_reporter(cleaned).select(*SCHEDULE).distinct()
-        touched = materialize(schedules, "schedules")
-        known = self.observations.read(near=touched).join(touched, list(SCHEDULE), "left_semi")
+        delivered = delivered_rates(cleaned)
+        self.observations.insert_missing(rate_observations(delivered), key=_LINE, within=SCHEDULE)
+        known = self.observations.read_groups(with_current_reporter(cleaned), SCHEDULE)
         self.versions.replace(rate_versions(known))
 
     def read(self) -> DataFrame:

@@ -22,6 +22,11 @@ def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return _null_safe_join(left, right, shared, "left")
 
 
+def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The left rows whose key occurs in ``right``; a null key matches a null key."""
+    return _null_safe_join(left, right.select(*on), on, "left_semi")
+
+
 def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The left rows whose key is absent from ``right``.
 

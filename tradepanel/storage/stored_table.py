@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradepanel.operators.joins import anti_join, shuffled
+from tradepanel.operators.joins import anti_join, semi_join, shuffled
 from tradepanel.storage.datasets import Folders, partition_value, write_parquet
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import empty_table, materialize, materialize_counted
+from tradepanel.storage.scratch import empty_table, materialize
 from tradepanel.storage.value_folders import scan_folders
 
 # Up to this many keys of a batch may be sent to the stored rows, which then need no shuffle.
@@ -26,7 +26,7 @@ _SCHEMA = "_schema.json"
 
 
 class StoredTable:
-    """A table at ``path``. The key of a merge must include the ``partition_by`` columns."""
+    """A table at ``path``. Rows that share a key must lie in the same partition."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark = spark
@@ -43,6 +43,11 @@ class StoredTable:
             folders = [folder for folder in folders if _partition_of(folder) in touched]
         return self._scan(folders)
 
+    def read_groups(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The current rows that agree in the columns ``by`` with one of ``rows``."""
+        groups = materialize(rows.select(*by).distinct(), "groups")
+        return semi_join(self.read(near=groups), groups, by)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that were appended under ``batch_id``."""
         return self._scan(self._finished_folders(f"batch{batch_id}"))
@@ -61,16 +66,19 @@ class StoredTable:
         """Replace the partitions that ``rows`` holds, or the whole of an unpartitioned table."""
         self._load(rows, "replace")
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet; null equals null. Nothing is written again."""
+    def insert_missing(
+        self, rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()
+    ) -> None:
+        """Add the rows whose key is not stored yet; null equals null. Nothing is written again.
+
+        ``within`` names columns with few combinations, in which rows with the same key agree. Only
+        the stored rows with one of the batch's combinations are then shuffled for the comparison.
+        """
         if not self.is_empty():
-            rows, count = materialize_counted(rows, "incoming")
+            rows = materialize(rows, "incoming")
+            stored = self.read_groups(rows, within) if within else self.read(near=rows)
             # With a hash in front, sorting for the join rarely has to compare a wide key itself.
-            rows, stored = (
-                side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, self.read(near=rows))
-            )
-            if count <= MAX_BROADCAST_KEYS:
-                stored = stored.join(rows.select("_hash"), "_hash", "left_semi")
+            rows, stored = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, stored))
             rows = anti_join(rows, shuffled(stored), ["_hash", *key]).drop("_hash")
         self.append(rows)
 

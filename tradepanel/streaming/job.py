@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading an input as a stream, checkpointing and resuming."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ class RunningAggregate(StreamingJob):
     key: tuple[str, ...]
     output_mode = "update"
 
-    @property
+    @cached_property
     def log(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_path}/log")
 

@@ -1,5 +1,7 @@
 """Streams that load tariff rows into stored tables."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ class TariffPanelStream(StreamingJob):
 
     source = "tariff_lines"
 
-    @property
+    @cached_property
     def panel(self) -> CumulativePanel:
         concordance = self.inputs.table("hs_concordance")
         return CumulativePanel(self.spark, f"{self.output_path}/panel", concordance)
@@ -43,11 +45,11 @@ class CsvIngestStream(StreamingJob):
 
     source = "tariff_files"
 
-    @property
+    @cached_property
     def rows(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_path}/rows")
 
-    @property
+    @cached_property
     def ledger(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_path}/ledger")
 

@@ -1,10 +1,13 @@
 """Running aggregates over arriving records. None depends on arrival order or batch boundaries."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.countries.names import CountryLookup
 from tradepanel.countries.reporters import failed_checks, known_reporters
+from tradepanel.storage.scratch import materialize
 from tradepanel.streaming.job import RunningAggregate
 from tradepanel.tariffs.cleaning import clean_tariffs, parse_tariffs
 from tradepanel.tariffs.deliveries import ARRIVAL_ORDER, RATE_KEY, delivered_rates
@@ -46,7 +49,12 @@ class ReporterAuditStream(RunningAggregate):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(failed_checks(batch, known_reporters(self.inputs)), batch_id)
+        super().store(failed_checks(batch, self._known), batch_id)
+
+    @cached_property
+    def _known(self) -> DataFrame:
+        """The trade data is scanned once, not for every batch."""
+        return materialize(known_reporters(self.inputs), "known-reporters")
 
 
 class DeliveryMonitorStream(RunningAggregate):
