@@ -40,8 +40,7 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def _folder_sizes(spark: SparkSession, root: str, output: Output) -> DataFrame:
     keys = output.folders.by
-    sizes = output.read(spark, root).groupBy(*keys).agg(F.count("*").alias("n_rows"))
     names = [F.coalesce(F.col(key).cast("string"), F.lit(NULL_FOLDER)) for key in keys]
-    return sizes.select(
+    return output.sizes(spark, root).select(
         F.lit(output.name).alias("dataset"), F.concat_ws("/", *names).alias("folder"), "n_rows"
     )

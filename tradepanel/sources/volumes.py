@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from tradepanel.session import ship_with_tasks
-from tradepanel.sources.unzip import DAMAGE
+from tradepanel.sources.unzip import DAMAGE, read_directory
 
 ship_with_tasks(__name__)
 
@@ -44,7 +44,7 @@ def _list_volumes(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
     for file in (row for batch in batches for row in batch.to_pylist()):
         volumes = {0}
         with _unless_damaged(file["uri"]) as stream:
-            volumes |= {member.header_offset // size for member in zipfile.ZipFile(stream).filelist}
+            volumes |= {m.header_offset // size for m in read_directory(stream).infolist()}
         yield pa.RecordBatch.from_pylist([{**file, "volume": volume} for volume in sorted(volumes)])
 
 
@@ -52,8 +52,8 @@ def _fetch_volumes(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.
     for wanted in (row for batch in batches for row in batch.to_pylist()):
         content = None
         with _unless_damaged(wanted["uri"]) as stream:
-            archive = zipfile.ZipFile(stream)
-            members = [m for m in archive.filelist if m.header_offset // size == wanted["volume"]]
+            archive = read_directory(stream)
+            members = [m for m in archive.infolist() if m.header_offset // size == wanted["volume"]]
             content = _repack(archive, members)
         yield pa.record_batch(
             {"archive_path": [wanted["archive_path"]], "content": pa.array([content], pa.binary())}
