@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, files_below, overridden, table
 from tradepanel.storage import datasets
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import materialize, scratch_path
+from tradepanel.storage.scratch import materialize, scratch_path, temporary_scratch
 from tradepanel.storage.value_folders import read_value_folders
 
 SCHEMA = "n int, year int, reporter string"
@@ -135,6 +135,15 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+    files = materialize(spark.range(3), "numbers").inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(folder.removeprefix("file:") in file for file in files)
+
+
+def test_only_the_scratch_tables_of_a_temporary_block_are_removed(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with temporary_scratch():
+        inner, path = materialize(earlier, "inner"), scratch_path(spark, "result")
+        datasets.publish(inner, path)
+    assert not any(Location(spark, file).exists() for file in inner.inputFiles())
+    assert bag(earlier) == bag(datasets.read_dataset(spark, path)) == bag(zip(range(3)))

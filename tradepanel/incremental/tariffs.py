@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
+from tradepanel.storage.scratch import temporary_scratch
 from tradepanel.storage.stored_table import StoredTable
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
@@ -26,6 +27,7 @@ class CumulativePanel:
         self.table = StoredTable(spark, path, ["year"])
         self._concordance = concordance
 
+    @temporary_scratch()
     def load(self, cleaned: DataFrame, batch: int) -> None:
         """Add the batch's panel rows that are not stored yet, with ``batch`` as ``first_batch``."""
         rows = tariff_panel(cleaned, self._concordance)
@@ -33,6 +35,7 @@ class CumulativePanel:
         self.table.insert_missing(numbered, key=rows.columns, within=SCHEDULE)
 
     def read(self) -> DataFrame:
+        """The panel, with the batch that first gave each row."""
         return self.table.read()
 
 
@@ -48,6 +51,7 @@ class CurrentPanel:
         self.unattributed = StoredTable(spark, f"{path}/unattributed")
         self._concordance = concordance
 
+    @temporary_scratch()
     def load(self, cleaned: DataFrame) -> None:
         """Replace the schedules for which the batch has a newer delivery, and write no other."""
         has_reporter = F.col("reporter_iso3").isNotNull()
@@ -76,6 +80,7 @@ class RateHistory:
         self.observations = StoredTable(spark, f"{path}/observations", ["year"])
         self.versions = StoredTable(spark, f"{path}/versions", SCHEDULE)
 
+    @temporary_scratch()
     def load(self, cleaned: DataFrame) -> None:
         """Record the batch, and merge it into the versions of the schedules that it touches."""
         delivered = delivered_rates(cleaned)
@@ -84,6 +89,7 @@ class RateHistory:
         self.versions.replace(rate_versions(known))
 
     def read(self) -> DataFrame:
+        """All versions; ``valid_to`` is null for the current ones."""
         return self.versions.read()
 
     def as_of(self, moment: str) -> DataFrame:

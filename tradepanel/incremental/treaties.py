@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.countries.names import CountryLookup
 from tradepanel.schema import FIRST_YEAR
+from tradepanel.storage.scratch import temporary_scratch
 from tradepanel.storage.stored_table import StoredTable
 from tradepanel.treaties.panel import PANEL_COLUMNS, SIDES, dated_panel
 
@@ -20,6 +21,7 @@ class CurrentTreatyPanel:
         self._lookup = lookup
         self._first_year = first_year
 
+    @temporary_scratch()
     def load(self, dyads: DataFrame) -> None:
         """Insert new keys, and update those for which the batch has a winning record."""
         records = dated_panel(dyads, self._lookup, self._first_year)
@@ -27,4 +29,5 @@ class CurrentTreatyPanel:
         self.table.upsert(winners.select(*PANEL_COLUMNS, "recorded_at"), _KEY)
 
     def read(self) -> DataFrame:
+        """The panel, with the ``recorded_at`` of each row."""
         return self.table.read()

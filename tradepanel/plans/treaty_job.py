@@ -17,6 +17,8 @@ def run_treaty_job(
 
 
 def treaty_recipe(inputs: Inputs, first_year: int) -> Recipe:
+    """What the treaty job builds."""
+
     def panel() -> DataFrame:
         return treaty_panel(inputs.table("treaty_dyads"), CountryLookup.load(inputs), first_year)
 

@@ -52,7 +52,7 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
     def remove(self) -> None:
-        """Delete a folder with its contents. Meant only for staging folders of the current run."""
+        """Delete a folder with its contents. Only for folders that the current run has made."""
         self._fs.delete(self._native(), True)
 
     def read_text(self) -> str:

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings
+from tradepanel.storage.locations import Location
+
+_TEMPORARY_TABLES: ContextVar[list[Location] | None] = ContextVar("temporary_tables", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -19,7 +24,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/tradepanel-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     The table outlives lost executors and cuts the lineage. It also gives the planner a true size,
@@ -28,6 +33,8 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     with default_settings(df.sparkSession, SPLIT_SKEWED_JOINS):
         df.write.parquet(path)
+    if (temporary := _TEMPORARY_TABLES.get()) is not None:
+        temporary.append(Location(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -44,6 +51,23 @@ def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, metrics["rows"]
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside a block, when the block ends.
+
+    This suits work that stores its own results, and keeps a long-running stream from filling the
+    shared folder. Other scratch tables must stay, because a returned DataFrame may read them.
+    """
+    written: list[Location] = []
+    token = _TEMPORARY_TABLES.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY_TABLES.reset(token)
+        for table in written:
+            table.remove()
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows as a table whose size the planner knows, and whose scan needs no Python."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -52,6 +76,7 @@ def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tu
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with these columns and no rows."""
     return small_table(spark, schema, [])
 
 
