@@ -127,3 +127,6 @@ def test_value_periods_match_a_sequential_scan(spark):
         rows += observed
     df = table(spark, "series int, seen timestamp_ntz, rate double", rows)
     assert bag(value_periods(df, ["series"], "seen", "rate")) == bag(expected)
+    overruled = df.withColumns({"rate": F.lit(9.0), "line": F.lit(1)})
+    both = df.withColumn("line", F.lit(2)).union(overruled)
+    assert bag(value_periods(both, ["series"], "seen", "rate", ties=["line"])) == bag(expected)

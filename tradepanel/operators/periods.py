@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_periods(observations: DataFrame, series: Sequence[str], at: str, value: str) -> DataFrame:
+def value_periods(
+    observations: DataFrame, series: Sequence[str], at: str, value: str, ties: Sequence[str] = ()
+) -> DataFrame:
     """One row per stretch of time in which a series kept its value.
 
-    ``observations`` has one non-null ``value`` per series and timestamp ``at``. A period runs
-    from ``valid_from`` to the start of the next one, ``valid_to``, which is null for the last.
+    ``observations`` has a non-null ``value`` and timestamp ``at``. Of several at the same time, the
+    last in the order of ``ties`` counts. A period runs from ``valid_from`` to the start of the next
+    one, ``valid_to``, which is null for the last.
 
     No task sorts a whole series, however long it is. Periods are first found day by day. Only a
     day's first and last period can continue across midnight, so only these two meet the other
     days of their series.
     """
-    in_day = Window.partitionBy(*series, "_day").orderBy("valid_from")
+    in_day = Window.partitionBy(*series, "_day").orderBy("valid_from", *ties)
     daily = (
         observations.select(
-            *series, value, F.col(at).alias("valid_from"), F.to_date(at).alias("_day")
+            *series, *ties, value, F.col(at).alias("valid_from"), F.to_date(at).alias("_day")
         )
         .repartition(*series, "_day")
+        .withColumn("_next_time", F.lead("valid_from").over(in_day))
+        .where(~F.col("valid_from").eqNullSafe(F.col("_next_time")))
         .withColumn("_before", F.lag(value).over(in_day))
         .where(~F.col(value).eqNullSafe(F.col("_before")))
         .withColumn("valid_to", F.lead("valid_from").over(in_day))

@@ -70,6 +70,7 @@ def rate_observations(delivered: DataFrame) -> DataFrame:
     return first_row_per_key(delivered, [*RATE_KEY, "received_at"], last_first)
 
 
-def rate_versions(delivered: DataFrame) -> DataFrame:
+def rate_versions(observations: DataFrame) -> DataFrame:
     """Every version of each rate, with the period in which it was the latest one received."""
-    return value_periods(rate_observations(delivered), RATE_KEY, "received_at", "simple_average")
+    received_at, *ties = ARRIVAL_ORDER
+    return value_periods(observations, RATE_KEY, received_at, "simple_average", ties)
