@@ -117,7 +117,8 @@ def _query(args: Namespace) -> None:
 def _queries(args: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in available_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        purpose = inspect.getdoc(query).splitlines()[0].replace("``", "")
+        print(f"{name:30} {purpose}")
 
 
 def _session() -> SparkSession:

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradepanel.session import task_count
+
 
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left join on every column name that both sides share; a null key matches a null key.
@@ -39,8 +41,8 @@ def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 def shuffled(df: DataFrame) -> DataFrame:
     """Keep a stored table that grows with the data from being broadcast in its next join.
 
-    Spark sizes up a scan by the size of its files, and Parquet can hold millions of keys in a few
-    megabytes.
+    Spark estimates a scan from the size of its files, and Parquet can hold millions of keys in a
+    few megabytes.
     """
     return df.hint("merge")
 
@@ -59,7 +61,10 @@ def salted_join(
     dealt = right.join(lanes, on).withColumn("_lane", F.pmod(F.xxhash64(*right.columns), "_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     copied = left.join(lanes, on).withColumn("_lane", every_lane)
-    return copied.drop("_lanes").join(dealt.drop("_lanes"), [*on, "_lane"]).drop("_lane")
+    # A fixed number of partitions keeps adaptive execution from merging the lanes again.
+    lane, tasks = [*on, "_lane"], task_count(left.sparkSession)
+    copied, dealt = (side.drop("_lanes").repartition(tasks, *lane) for side in (copied, dealt))
+    return copied.join(dealt, lane).drop("_lane")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

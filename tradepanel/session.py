@@ -32,6 +32,23 @@ def local_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for work that adaptive execution cannot size.
+
+    This is the session's number of shuffle partitions, or one per core on a single machine that
+    has left it at Spark's default.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the session sets itself."""

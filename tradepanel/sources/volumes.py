@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from tradepanel.session import ship_with_tasks
+from tradepanel.session import ship_with_tasks, task_count
 from tradepanel.sources.unzip import DAMAGE, read_directory
 
 ship_with_tasks(__name__)
@@ -29,13 +29,12 @@ def split_into_volumes(archives: DataFrame) -> DataFrame:
 
     The content is null for a volume, or a whole file, that cannot be unpacked.
     """
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     listed = "archive_path string, uri string, volume long"
     fetched = "archive_path string, content binary"
     return (
         archives.mapInArrow(partial(_list_volumes, size=VOLUME_SIZE), listed)
         # These rows are tiny but stand for much work, so adaptive execution must not merge them.
-        .repartition(tasks, "uri", "volume")
+        .repartition(task_count(archives.sparkSession), "uri", "volume")
         .mapInArrow(partial(_fetch_volumes, size=VOLUME_SIZE), fetched)
     )
 

@@ -96,7 +96,7 @@ def harmonize_hs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`harmonize_hs` with one branch per revision, for rules that differ between them."""
+    """The tariffs in HS 2012 codes by one branch per revision, each with a rule of its own."""
     concordance = Tables(spark, data_dir).concordance
 
     def restate(revision: str, rows: DataFrame) -> DataFrame:

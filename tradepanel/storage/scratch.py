@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings
+from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings, is_local
 from tradepanel.storage.locations import Location
 
 _TEMPORARY_TABLES: ContextVar[list[Location] | None] = ContextVar("temporary_tables", default=None)
@@ -85,7 +85,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tradepanel-"))
     return context.getCheckpointDir()

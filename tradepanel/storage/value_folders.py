@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradepanel.session import default_settings
+from tradepanel.session import default_settings, task_count
 from tradepanel.storage.locations import Location
 from tradepanel.storage.scratch import empty_table
 
@@ -66,9 +66,8 @@ def read_value_folders(
 
 
 def scan_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-    """Scan many Parquet folders, listed by one task per core instead of one task per folder."""
-    tasks = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    """Scan many Parquet folders, listed by the usual number of tasks instead of one each."""
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
     with default_settings(spark, listing):
         return reader.parquet(*folders)
 

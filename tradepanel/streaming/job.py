@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradepanel.operators.ordering import first_row_per_key
 from tradepanel.schema import FIRST_YEAR
-from tradepanel.session import default_settings
+from tradepanel.session import default_settings, task_count
 from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.stored_table import StoredTable
 
@@ -67,8 +67,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.output_path}/_checkpoint")
             .trigger(**trigger)
         )
-        # Every state partition is a store that commits in each batch, so there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        partitions = {"spark.sql.shuffle.partitions": task_count(self.spark)}
         with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
