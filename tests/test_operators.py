@@ -79,14 +79,18 @@ def test_apply_by_key_drops_unlisted_keys(spark):
     assert bag(tagged) == bag([("a", 1, "a"), (None, 4, "None")])
 
 
-def test_number_rows_is_gapless_across_ranges(spark):
-    values = [None] * 30 + [5] * 300 + list(range(600))
+@pytest.mark.parametrize("has_copies", [False, True])
+def test_number_rows_is_gapless_across_ranges(spark, has_copies):
+    values = [None] * 30 + [5] * 3000 + list(range(600))
     random.Random(1).shuffle(values)
+    df = table(spark, "v int", zip(values)).repartition(5)
     with overridden(spark, no_coalescing=True):
-        numbered = ordering.number_rows(table(spark, "v int", zip(values)).repartition(5), ["v"])
+        numbered = ordering.number_rows(df, ["v"], has_copies=has_copies)
     in_order = sorted(values, key=lambda value: (value is None, value))
     assert bag(numbered) == bag(enumerate(in_order, 1))
     assert len(numbered.inputFiles()) > 1
+    ranges_of_copies = numbered.where("v = 5").select(F.input_file_name()).distinct().count()
+    assert (ranges_of_copies > 2) == has_copies
 
 
 def test_first_rows_take_whole_rows_with_nulls_last(spark):

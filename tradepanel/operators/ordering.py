@@ -36,19 +36,21 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_rows_per_key(df, keys, order, 1).drop("position")
 
 
-def number_rows(df: DataFrame, order: Order) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, *, has_copies: bool = False) -> DataFrame:
     """Add a gapless ``position`` from 1 over the whole table.
 
     The table is sorted by range, each range numbers its own rows, and the sizes of the earlier
-    ranges give its offset. Only those sizes are collected, one row per range.
+    ranges give its offset. Only those sizes are collected, one row per range. Equal rows would all
+    fall into one range, so a table that may repeat a row very often needs ``has_copies``.
     """
+    rows = df
+    if has_copies:
+        # The tie-breaker is stored, so that a repeated task sends each copy to the same range.
+        rows = materialize(df.withColumn("_copy", F.monotonically_increasing_id()), "copies")
+        order = [*order, "_copy"]
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # Range boundaries come from a sample, so the sort is stored before it is used twice.
-    ranges = materialize(
-        sort_rows(df, order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "sorted",
-    )
+    ranges = materialize(sort_rows(rows, order).withColumns(places), "sorted")
     sizes = ranges.groupBy("_range").agg(F.count("*"), F.max("_serial"))
     offsets, rows_so_far = {}, 0
     for number, size, last_serial in sorted(sizes.collect()):

@@ -168,7 +168,7 @@ def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty records numbered in order of year and names, with nulls last."""
-    return ordering.number_rows(select_alias(spark, data_dir), PANEL_COLUMNS)
+    return ordering.number_rows(select_alias(spark, data_dir), PANEL_COLUMNS, has_copies=True)
 
 
 def first_n_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
