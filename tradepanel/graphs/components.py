@@ -28,11 +28,13 @@ def connected_components(
         edges, remaining = materialize_counted(_simplified(merged, scope), "edges")
         step += 1
 
-    labels = materialize(labels, "components")
+    labels = materialize(labels, "roots")
     components = labels.groupBy(*scope, "root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(components, [*scope, "root"]).select(*scope, "node", "component", "size")
+    named = labels.join(components, [*scope, "root"]).select(*scope, "node", "component", "size")
+    # Left as a join, this would look larger to the planner than the tables that it is joined to.
+    return materialize(named, "components")
 
 
 def _simplified(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

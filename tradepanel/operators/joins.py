@@ -57,10 +57,12 @@ def salted_join(
     about ``lane_rows``, and its left rows are copied to every lane.
     """
     on = list(on)
-    lanes = right.groupBy(*on).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
-    dealt = right.join(lanes, on).withColumn("_lane", F.pmod(F.xxhash64(*right.columns), "_lanes"))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
-    copied = left.join(lanes, on).withColumn("_lane", every_lane)
+    sizes = right.groupBy(*on).agg(F.ceil(F.count("*") / lane_rows).alias("_lanes"))
+    hot_keys, lanes = sizes.where(F.col("_lanes") > 1), F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(*right.columns), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt = right.join(hot_keys, on, "left").withColumn("_lane", own_lane)
+    copied = left.join(hot_keys, on, "left").withColumn("_lane", every_lane)
     # A fixed number of partitions keeps adaptive execution from merging the lanes again.
     lane, tasks = [*on, "_lane"], task_count(left.sparkSession)
     copied, dealt = (side.drop("_lanes").repartition(tasks, *lane) for side in (copied, dealt))
