@@ -2,23 +2,35 @@
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tradepanel
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_QUERY_MODULES = (
+    "tradepanel.countries.queries",
+    "tradepanel.incremental.queries",
+    "tradepanel.models.queries",
+    "tradepanel.plans.queries",
+    "tradepanel.products.queries",
+    "tradepanel.sources.queries",
+    "tradepanel.steps.column_queries",
+    "tradepanel.steps.storage_queries",
+    "tradepanel.steps.table_queries",
+    "tradepanel.streaming.queries",
+    "tradepanel.tariffs.queries",
+    "tradepanel.trade.queries",
+    "tradepanel.treaties.queries",
+)
+
 
 def available_queries() -> dict[str, Query]:
     """Every ready-made query by name, in the order of its module and its place there."""
     found = {}
-    for module in pkgutil.walk_packages(tradepanel.__path__, "tradepanel."):
-        if module.name.endswith("queries"):
-            members = vars(importlib.import_module(module.name)).items()
-            found |= {name: member for name, member in members if _is_query(member, module.name)}
+    for module in _QUERY_MODULES:
+        members = vars(importlib.import_module(module)).items()
+        found |= {name: member for name, member in members if _is_query(member, module)}
     return found
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.edges import both_directions, relabel
-from tradepanel.storage.scratch import materialize, materialize_counted
+from tradepanel.storage.scratch import materialize, materialize_counted, release
 
 
 def connected_components(
@@ -20,13 +20,15 @@ def connected_components(
     """
     labels = nodes.select(*scope, "node", F.col("node").alias("root"))
     edges, remaining = materialize_counted(_simplified(edges, scope), "edges")
-    step = 0
+    steps: list[DataFrame] = []
     while remaining:
-        leaders = materialize(_leaders(edges, scope, step), "leaders")
+        leaders = materialize(_leaders(edges, scope, len(steps)), "leaders")
         labels = relabel(labels, "root", leaders, scope)
         merged = relabel(relabel(edges, "src", leaders, scope), "dst", leaders, scope)
-        edges, remaining = materialize_counted(_simplified(merged, scope), "edges")
-        step += 1
+        merged, remaining = materialize_counted(_simplified(merged, scope), "edges")
+        release(edges)
+        edges = merged
+        steps.append(leaders)
 
     labels = materialize(labels, "roots")
     components = labels.groupBy(*scope, "root").agg(
@@ -34,7 +36,9 @@ def connected_components(
     )
     named = labels.join(components, [*scope, "root"]).select(*scope, "node", "component", "size")
     # Left as a join, this would look larger to the planner than the tables that it is joined to.
-    return materialize(named, "components")
+    named = materialize(named, "components")
+    release(edges, labels, *steps)
+    return named
 
 
 def _simplified(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

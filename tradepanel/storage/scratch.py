@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,13 @@ from pyspark.sql.types import StructType
 from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings, is_local
 from tradepanel.storage.locations import Location
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_WRITE_SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_LOCATIONS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 _TEMPORARY_TABLES: ContextVar[list[Location] | None] = ContextVar("temporary_tables", default=None)
 
 
@@ -31,11 +39,23 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     whereas a checkpoint inherits an estimate that compounds with every join of an iteration.
     """
     path = scratch_path(df.sparkSession, label)
-    with default_settings(df.sparkSession, SPLIT_SKEWED_JOINS):
+    with default_settings(df.sparkSession, _WRITE_SETTINGS):
         df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _LOCATIONS[table] = Location(df.sparkSession, path)
     if (temporary := _TEMPORARY_TABLES.get()) is not None:
-        temporary.append(Location(df.sparkSession, path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        temporary.append(_LOCATIONS[table])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so a loop need not treat its starting table apart.
+    """
+    for table in tables:
+        if (location := _LOCATIONS.pop(table, None)) is not None:
+            location.remove()
 
 
 def materialize_measured(df: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
