@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 # Spark would leave a skewed join whole wherever the next step can reuse its partitioning.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Spark would keep a finished job's shuffle files until its plan happens to be garbage-collected.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def local_session(

@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tradepanel.session import SPLIT_SKEWED_JOINS, default_settings, is_local
+from tradepanel.session import FREE_SHUFFLE_FILES, SPLIT_SKEWED_JOINS, default_settings, is_local
 from tradepanel.storage.locations import Location
 
-# Once a table is written, nothing reads the shuffle files that led to it.
-_WRITE_SETTINGS = {
-    **SPLIT_SKEWED_JOINS,
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
 _LOCATIONS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
-_TEMPORARY_TABLES: ContextVar[list[Location] | None] = ContextVar("temporary_tables", default=None)
+# The tables written in each open temporary_scratch block, from the outermost block inwards.
+_TEMPORARY_TABLES: ContextVar[tuple[list[Location], ...]] = ContextVar("temporary", default=())
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,12 +34,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     whereas a checkpoint inherits an estimate that compounds with every join of an iteration.
     """
     path = scratch_path(df.sparkSession, label)
-    with default_settings(df.sparkSession, _WRITE_SETTINGS):
+    with default_settings(df.sparkSession, SPLIT_SKEWED_JOINS | FREE_SHUFFLE_FILES):
         df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _LOCATIONS[table] = Location(df.sparkSession, path)
-    if (temporary := _TEMPORARY_TABLES.get()) is not None:
-        temporary.append(_LOCATIONS[table])
+    if blocks := _TEMPORARY_TABLES.get():
+        blocks[-1].append(_LOCATIONS[table])
     return table
 
 
@@ -79,7 +74,7 @@ def temporary_scratch() -> Iterator[None]:
     shared folder. Other scratch tables must stay, because a returned DataFrame may read them.
     """
     written: list[Location] = []
-    token = _TEMPORARY_TABLES.set(written)
+    token = _TEMPORARY_TABLES.set((*_TEMPORARY_TABLES.get(), written))
     try:
         yield
     finally:
@@ -88,6 +83,15 @@ def temporary_scratch() -> Iterator[None]:
             table.remove()
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table outlive its :func:`temporary_scratch` block, as if written just outside it."""
+    *outer, innermost = _TEMPORARY_TABLES.get()
+    innermost.remove(_LOCATIONS[table])
+    if outer:
+        outer[-1].append(_LOCATIONS[table])
+    return table
+
+
 def small_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows as a table whose size the planner knows, and whose scan needs no Python."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
