@@ -7,14 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from tokenizers import Tokenizer
 
 from tradepanel.llm.common.arrays import Ragged, binary_array, bytes_of, list_array
 
-# The cache has this many slots of 49 bytes, each for one fragment of up to so many tokens.
-_CACHE_SLOTS, _SLOT_TOKENS = 1 << 21, 8
-_FRAGMENTS_PER_CALL = 2048
+# A worker's cache takes 16 bytes for each slot and 4 for each id, about 100 MB in all.
+_CACHE_SLOTS, _CACHE_IDS = 1 << 22, 1 << 23
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
 
 _SPACE, _LETTER, _STOP, _PRINTABLE, _TWO_BYTE_LEAD = 1, 2, 4, 8, 16
 _TRAITS = np.zeros(256, np.uint8)
@@ -25,6 +27,9 @@ _TRAITS[0x21:0x7F] |= _PRINTABLE
 # Of the characters with two bytes, only some that start with C2 are white space.
 _TRAITS[0xC3:0xE0] |= _TWO_BYTE_LEAD
 
+# How a byte-level vocabulary spells a space.
+_BYTE_SPACE = "Ġ"
+
 # A text with every kind of cut, by which a tokenizer shows whether it may be given fragments.
 _PROBE = "  One, two.\n\nIt's  ÉTÉ  été\t3.14 (x)!\r\n Straße?! 你好 end.\n\nso: of the \n"
 
@@ -55,6 +60,10 @@ class Encoder:
         whole, cut = (_encoded(tokenizer, texts) for texts in (pa.array([probe]), fragments))
         self.cuts_texts = np.array_equal(whole.values, cut.values)
 
+    def __getstate__(self) -> dict:
+        """Everything but what a worker builds for itself."""
+        return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each text."""
         fragments, text_offsets = _fragments(texts.fill_null(""), self.cuts_texts)
@@ -65,33 +74,46 @@ class Encoder:
         return Ragged(ended, np.diff(offsets).astype(np.int64) + 1)
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
-        tags, sizes, cached = self._cache
         digests = b"".join(map(xxhash.xxh3_128_digest, fragments.to_numpy(zero_copy_only=False)))
-        own_tags, slots = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        slots = slots % _CACHE_SLOTS
-        is_hit = tags[slots] == own_tags
-        hits, misses = np.flatnonzero(is_hit), np.flatnonzero(~is_hit)
-        known_sizes = sizes[slots[hits]]
-        known = cached[slots[hits]][np.arange(_SLOT_TOKENS) < known_sizes[:, None]]
-        fresh = _encoded(self._tokenizer, fragments.take(misses))
-
-        # A slot stays with the first fragment that claims it, as frequent ones tend to come first.
-        claims = np.zeros(len(misses), bool)
-        claims[np.unique(slots[misses], return_index=True)[1]] = True
-        claims &= (tags[slots[misses]] == 0) & (fresh.lengths <= _SLOT_TOKENS)
-        claimed = slots[misses[claims]]
-        tags[claimed], sizes[claimed] = own_tags[misses[claims]], fresh.lengths[claims]
-        stored = fresh.where(np.repeat(claims, fresh.lengths))
-        cached[slots[misses][stored.owners()], stored.positions()] = stored.values
-
-        values = pa.array(np.concatenate([known, fresh.values]))
-        both = list_array(values, np.concatenate([known_sizes, fresh.lengths]))
-        return both.take(np.argsort(np.concatenate([hits, misses]), kind="stable"))
+        digests = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        is_known, known = self._cache.get(digests)
+        fresh = self._encode_fragments(fragments.filter(~is_known))
+        self._cache.put(digests[~is_known], fresh)
+        return _interleaved(is_known, known, fresh)
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so plain words are encoded many in a row.
+
+        One token of each word marks its start or its end. If the marks do not add up, or the
+        tokenizer has none, each fragment is encoded by itself.
+        """
+        texts = fragments.view(pa.string())
+        is_word = pc.match_substring_regex(texts, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_word &= self.cuts_texts
+        words = bytes_of(fragments.filter(is_word))
+        cuts = np.append(words.offsets()[:-1:_WORDS_PER_TEXT], len(words.values))
+        ids = _encoded(self._tokenizer, binary_array(words.values, cuts)).values
+        is_mark, marks_end = self._word_marks
+        marks = np.flatnonzero(is_mark[ids.to_numpy()])
+        offsets = np.append(0, marks + 1) if marks_end else np.append(marks, len(ids))
+        if len(marks) != len(words.lengths) or offsets[-1] - offsets[0] != len(ids):
+            return _encoded(self._tokenizer, fragments)
+        others = _encoded(self._tokenizer, fragments.filter(~is_word))
+        return _interleaved(is_word, list_array(ids, np.diff(offsets)), others)
+
+    @cached_property
+    def _word_marks(self) -> tuple[np.ndarray, bool]:
+        """A mask of the ids at an edge of a word, and whether that edge is its end."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        is_mark = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            is_mark[number] = token.endswith(suffix) if suffix else token.startswith(_BYTE_SPACE)
+        return is_mark, bool(suffix)
 
     @cached_property
-    def _cache(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = np.zeros((_CACHE_SLOTS, _SLOT_TOKENS), np.int32)
-        return np.zeros(_CACHE_SLOTS, np.int64), np.zeros(_CACHE_SLOTS, np.uint8), ids
+    def _cache(self) -> "_Cache":
+        return _Cache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -107,6 +129,31 @@ class Encoder:
         return tokenizer
 
 
+class _Cache:
+    """Lists of ids by 128-bit digest. A newcomer takes its slot, and a full cache starts afresh."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(_CACHE_SLOTS, [("tag", "i8"), ("start", "i4"), ("length", "i4")])
+        self._ids, self._used = np.empty(_CACHE_IDS, np.int32), 0
+
+    def get(self, digests: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """A mask of the digests that are known, and their lists."""
+        slots = self._slots.take(digests[:, 0] % _CACHE_SLOTS)
+        is_known = slots["tag"] == digests[:, 1]
+        lengths = slots["length"][is_known]
+        starts = Ragged(np.repeat(slots["start"][is_known], lengths), lengths)
+        return is_known, Ragged(self._ids[starts.values + starts.positions()], lengths).to_arrow()
+
+    def put(self, digests: np.ndarray, lists: pa.ListArray) -> None:
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy() + self._used
+        if offsets[-1] > _CACHE_IDS:
+            self._slots["tag"], self._used = 0, 0
+            return
+        slots = np.rec.fromarrays([digests[:, 1], offsets[:-1], np.diff(offsets)], self._slots.dtype)
+        self._slots.put(digests[:, 0] % _CACHE_SLOTS, slots)
+        self._ids[self._used : offsets[-1]], self._used = ids, offsets[-1]
+
+
 def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     """All fragments, and where each text's start among them.
 
@@ -125,11 +172,16 @@ def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data.values, cuts), np.searchsorted(cuts, data.offsets())
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     values = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
     ids: list[list[int]] = []
-    for start in range(0, len(values), _FRAGMENTS_PER_CALL):
-        some = [text.decode(errors="replace") for text in values[start:][:_FRAGMENTS_PER_CALL]]
+    for start in range(0, len(values), _TEXTS_PER_CALL):
+        some = [text.decode(errors="replace") for text in values[start:][:_TEXTS_PER_CALL]]
         ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), lengths)
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), lengths).to_arrow()
+
+
+def _interleaved(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    places = np.where(mask, np.cumsum(mask), len(where_true) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
