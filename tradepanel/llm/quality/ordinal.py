@@ -8,7 +8,9 @@ import numpy as np
 from tradepanel.llm.common.arrays import Ragged
 
 _MEMORY = 10
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-4
+# A guess at p (1 - p) of a fitted rating. It affects only how fast the fit converges.
+_TYPICAL_VARIANCE = 0.01
 
 
 def linear_scores(features: Ragged, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -57,18 +59,21 @@ def fit(
         by_gap = np.cumsum(by_cut[::-1])[::-1] * [1, *np.exp(point[width + 1 :])]
         return loss + penalty / 2 * weights @ weights, np.concatenate([by_weight, by_gap])
 
-    best = _minimise(loss_and_gradient, np.zeros(width + count))
+    # Frequent features bend the loss far more than rare ones, and so get shorter first steps.
+    squares = np.append(np.bincount(features.values, values**2, width), [len(levels)] * count)
+    best = _minimise(loss_and_gradient, scales=1 / (penalty + _TYPICAL_VARIANCE * squares))
     return best[:width], thresholds_of(best)
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], scales: np.ndarray
 ) -> np.ndarray:
-    """L-BFGS with backtracking, until a step no longer lowers a loss that is never negative."""
+    """L-BFGS from the origin, until a step no longer lowers a loss that is never negative."""
+    point = np.zeros_like(scales)
     loss, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     while True:
-        step = _direction(gradient, history)
+        step = _direction(gradient, history, scales)
         while not (trial := objective(point + step))[0] <= loss + 1e-4 * gradient @ step:
             step /= 2
         gain, change = loss - trial[0], trial[1] - gradient
@@ -79,15 +84,17 @@ def _minimise(
             history.append((step, change))
 
 
-def _direction(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _direction(
+    gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], scales: np.ndarray
+) -> np.ndarray:
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1)
+        return -gradient * scales / max(np.sqrt(gradient**2 @ scales), 1)
     direction, shares = -gradient, []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= scales * (step @ change / (change**2 @ scales))
     for step, change in history:
         direction += (shares.pop() - change @ direction / (step @ change)) * step
     return direction
