@@ -61,7 +61,8 @@ def test_folding_combines_early_and_loses_nothing(monkeypatch):
 
 def test_slices_hold_every_row_once():
     texts = ["a" * 4, None, "b" * 50, "", "c" * 4, "d" * 9, "e"]
-    slices = [part["text"].to_pylist() for part in in_slices([pa.record_batch({"text": texts})], limit=10)]
+    batch = pa.record_batch({"text": texts})
+    slices = [part["text"].to_pylist() for part in in_slices([batch], limit=10)]
     assert sum(slices, []) == texts and len(slices) == 3
 
 

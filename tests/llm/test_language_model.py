@@ -109,12 +109,13 @@ def test_trigrams_are_counted_however_large_their_ids(trigrams):
 def test_odd_rows_score_as_the_definition_says(spark):
     docs = corpora.with_clashing_columns(documents(spark, ODD_ROWS))
     docs = docs.withColumn("test", F.col("doc_id").isin(6, 8))
-    result = TrigramModel.train_and_score(docs, "test", settings=Settings(resolution=10**6)).collect()
+    fine = Settings(resolution=10**6)
+    result = TrigramModel.train_and_score(docs, "test", settings=fine).collect()
     plain = PlainModel(text for doc_id, text, _ in ODD_ROWS if doc_id not in (6, 8))
     assert bag(row[:3] for row in result) == bag(ODD_ROWS)
     corpora.assert_extras_survive(result, replaced="Score")
     for row in result:
-        plain.assert_agrees(row, 10**6)
+        plain.assert_agrees(row, fine.resolution)
 
 
 def test_scores_do_not_depend_on_shards_even_with_a_hot_pair(spark, tmp_path):

@@ -41,7 +41,8 @@ def assert_sound_plan(rows) -> None:
     ],
 )
 def test_the_excess_of_small_sources_is_shared_until_none_is_above(spark, sources, share, targets):
-    numbered = table(spark, "n int, source_size long, weight double", [(n, *s) for n, s in enumerate(sources)])
+    rows = [(n, *source) for n, source in enumerate(sources)]
+    numbered = table(spark, "n int, source_size long, weight double", rows)
     found = [row.target for row in sorted(source_targets(numbered, share, 3).collect())]
     assert found == pytest.approx(targets)
 

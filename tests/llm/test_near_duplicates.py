@@ -36,7 +36,8 @@ def test_every_boundary_finds_exactly_the_similar_pairs(spark, monkeypatch, simi
     monkeypatch.setattr("tradepanel.llm.similarity.prefix_index.LANE_ENTRIES", 4)
     texts = tangled_texts()
     sets = [shingle_set(text, 2) for text in texts]
-    pairs, members = near_duplicate_pairs(documents(spark, enumerate(texts)), 2, similarity, boundary)
+    docs = documents(spark, enumerate(texts))
+    pairs, members = near_duplicate_pairs(docs, 2, similarity, boundary)
     classes = [sets.index(one) for one in sets]
     assert bag(members) == bag(enumerate(classes))
     links = corpora.similar_places(sets, similarity).items()

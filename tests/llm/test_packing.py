@@ -61,7 +61,8 @@ def test_it_fills_bins_that_first_fit_decreasing_leaves_open():
 
 def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     rows = [*ODD_ROWS, *((100 + n, " a" * n, "web") for n in (62, 63, 64, 127, *range(40)))]
-    pieces = cut_pieces(corpora.with_clashing_columns(documents(spark, rows)), encoder(BYTE_BPE), 64)
+    docs = corpora.with_clashing_columns(documents(spark, rows))
+    pieces = cut_pieces(docs, encoder(BYTE_BPE), 64)
     packed = pack_pieces(pieces, 64, pool_size=16)
     places = packed.drop("ids").collect()
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
@@ -69,7 +70,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     for row in places:
         sequence = sequences[row.sequence_id]
         assert sequence.doc_ids[sequence.offsets.index(row.offset)] == row.doc_id
-        found.append((*row[:4], checksum(np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length])))
+        ids = np.frombuffer(sequence.ids, "<u4")[row.offset :][: row.length]
+        found.append((*row[:4], checksum(ids)))
     expected = [p for n, text, _ in rows for p in plain_pieces(n, plain_ids(BYTE_BPE, text), 64)]
     assert bag(found) == bag(expected)
     filled = fills(((row.sequence_id, row.offset, row.length) for row in places), 64)
@@ -94,6 +96,7 @@ def test_no_rows_give_none_and_a_bad_capacity_is_refused(spark):
 def test_the_query_packs_all_tokens_into_nearly_the_fewest_sequences(spark, data_dir):
     rows = packed_pieces(spark, data_dir).collect()
     ids = {d["doc_id"]: plain_ids(BYTE_BPE, d["text"], 2) for d in corpora.sample_rows(data_dir)}
-    assert bag(row[:5] for row in rows) == bag(p for n in ids for p in plain_pieces(n, ids[n], 1024))
+    expected = [piece for n in ids for piece in plain_pieces(n, ids[n], 1024)]
+    assert bag(row[:5] for row in rows) == bag(expected)
     filled = fills(((row.sequence_id, row.offset, row.length) for row in rows), 1024)
     assert sum(filled) > 0.99 * 1024 * len(filled)

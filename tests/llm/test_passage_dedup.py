@@ -46,7 +46,8 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
     rows = []
     for n in range(200):
         passage = prose(("passage", n), 55)
-        rows += [(3 * n + k, f"{prose((n, k), 20 + k)} {passage} {prose((k, n, 0), 30)}") for k in (0, 1)]
+        for k in (0, 1):
+            rows.append((3 * n + k, f"{prose((n, k), 20 + k)} {passage} {prose((k, n, 0), 30)}"))
         rows.append((3 * n + 2, f"{prose(('clean', n), 100)} all rights reserved by the authors"))
     result = sorted(remove_repeated_passages(documents(spark, rows)).collect())
     for row, (doc_id, text) in zip(result, rows, strict=True):
@@ -54,7 +55,8 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
         assert row.text == without_spans(text, row.removed_spans)
         assert row.removed_bytes == len(text.encode()) - len(row.text.encode())
         before, after = text.split(), row.text.split()
-        assert (after[:20], after[-29:]) == (before[:20], before[-29:]) and set(after) <= set(before)
+        assert (after[:20], after[-29:]) == (before[:20], before[-29:])
+        assert set(after) <= set(before)
 
 
 def test_text_without_spaces_is_cut_between_characters(spark):

@@ -29,7 +29,8 @@ def assert_gapless_slots(rows) -> None:
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    shards = Shard(5, "eu", "a"), Shard(1, "eu", "a", 2), Shard(9, "eu", "b", 3), Shard(0, "us", "a", 4)
+    places = [(5, "eu", "a"), (1, "eu", "a"), (9, "eu", "b"), (0, "us", "a")]
+    shards = [Shard(*place, weight) for weight, place in enumerate(places, 1)]
     tree = ShardTree((*shards, Shard(2, "asia", "a", 0)))
     counts = bag(spark.range(KEYS).select(tree.shard_of(F.col("id"))))
     assert counts == pytest.approx({(s.number,): KEYS * s.weight / 10 for s in shards}, rel=0.05)
@@ -54,8 +55,9 @@ def test_pinned_weights_keep_movement_inside_the_rack(spark):
 
 def test_odd_rows_and_a_hot_key_get_gapless_slots(spark):
     rows = ODD_ROWS + [(7, "same", "a")] * 500 + [(n, "other", "a") for n in range(100, 400)]
+    docs = corpora.with_clashing_columns(documents(spark, rows))
     with overridden(spark, no_coalescing=True):
-        result = assign_shards(corpora.with_clashing_columns(documents(spark, rows)), TREE).collect()
+        result = assign_shards(docs, TREE).collect()
     assert bag(row[:3] for row in result) == bag(rows)
     assert len({(row.doc_id, row.shard) for row in result}) == len({row[0] for row in rows})
     assert_gapless_slots(result)

@@ -46,7 +46,8 @@ def test_likeness_is_exact_or_pruned_to_zero(spark):
     pairs = [([], []), ([1], []), ([1, 2, 3], [2, 3, 4]), ([1], [1, 2, 3]), ([-1, 2], [2, 3])]
     rows = table(spark, "a array<long>, b array<long>", pairs)
     a, b = F.col("a"), F.col("b")
-    exact, pruned, spelled = zip(*rows.select(likeness(a, b), likeness(a, b, 0.5), as_text(a)).collect())
+    found = rows.select(likeness(a, b), likeness(a, b, 0.5), as_text(a)).collect()
+    exact, pruned, spelled = zip(*found, strict=True)
     assert exact == pytest.approx((1, 0, 1 / 2, 1 / 3, 1 / 3))
     assert pruned == (1, 0, 0.5, 0, 0)
     assert (spelled[0], spelled[-1]) == ("", "F" * 16 + "0" * 15 + "2")
@@ -60,7 +61,8 @@ def test_groups_match_a_comparison_of_all_pairs_across_length_partitions(spark,
     result = SpotSigs().groups(docs, similarity).collect()
     ids, sets = [row[0] for row in rows], [plain_signatures(row[1], SpotSigs()) for row in rows]
     least, count = corpora.components(ids, sets, similarity)
-    assert bag((row.doc_id, row.component_id) for row in result) == bag(zip(ids, least, strict=True))
+    found = bag((row.doc_id, row.component_id) for row in result)
+    assert found == bag(zip(ids, least, strict=True))
     assert sum(row.kept for row in result) == count
     corpora.assert_extras_survive(result, replaced="kept")
 

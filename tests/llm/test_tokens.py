@@ -90,7 +90,9 @@ def test_odd_rows_read_back_in_id_order(spark, tmp_path):
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_files_follow_the_layout_and_can_be_read_in_part(spark, tmp_path, capsys, encoding, stored_as):
+def test_files_follow_the_layout_and_can_be_read_in_part(
+    spark, tmp_path, capsys, encoding, stored_as
+):
     docs = documents(spark, [(n, prose(n, 100)) for n in range(2000)])
     layout = Layout(encoding, row_group_bytes=16_000, page_bytes=2000)
     with overridden(spark, no_coalescing=True):

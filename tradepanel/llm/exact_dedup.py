@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.llm.common.rows import id_and_text, stored_with_ids, unwrap, wrap
@@ -93,7 +93,7 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa
 
 
 def _digested(docs: DataFrame, columns: Sequence[str] | None) -> DataFrame:
-    own: dict[str, Column] = id_and_text()
+    own = id_and_text()
     return wrap(docs, columns, doc_id=own["doc_id"], digest=F.unhex(F.sha2(own["text"], 256)))
 
 

@@ -11,7 +11,7 @@ weight or without words gives nothing. Repeated rows are separate documents. Rer
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.llm.common.rows import stored_with_ids, unwrap, with_total_before, wrap
@@ -36,8 +36,8 @@ def plan_mix(
 ) -> DataFrame:
     """The ``columns`` of every document (default: all) with what the mix takes of it.
 
-    That is its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` in its
-    ``copies``. ``weights`` is a mapping, or a table of ``source`` and ``weight``; see
+    That is its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` in
+    its ``copies``. ``weights`` is a mapping, or a table of ``source`` and ``weight``; see
     :func:`source_targets` for the other parameters.
     """
     plan = _plan(docs, weights, total_share, max_repeats, seed, columns)
@@ -106,7 +106,7 @@ def _plan(
     if not isinstance(weights, DataFrame):
         weights = small_table(docs.sparkSession, "source string, weight double", weights.items())
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    own: dict[str, Column] = {
+    own = {
         "source": F.col("source"),
         "size": word_count(F.col("text")),
         "draw": F.xxhash64(F.lit(seed), "doc_id", "text"),

@@ -1,8 +1,8 @@
 """Inverted lists over the rarest elements of sets, for exact joins on Jaccard similarity.
 
 With all elements ordered from rare to frequent, two sets that must share k elements share two among
-their first ``size - k + 2`` (Wang, Li and Feng, SIGMOD 2012). Only those prefixes are indexed, which
-keeps frequent elements out of the lists and loses no pair.
+their first ``size - k + 2`` (Wang, Li and Feng, SIGMOD 2012). Only those prefixes are indexed,
+which keeps frequent elements out of the lists and loses no pair.
 """
 
 from dataclasses import dataclass
@@ -143,7 +143,7 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFra
 def _prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Each set's ``prefix`` without the elements that it alone has, which would come first."""
     size = F.size("elements").cast("long").alias("size")
-    postings = sets.select("set_id", size, "elements").select("*", F.explode("elements").alias("key"))
+    postings = sets.select("set_id", size, "elements").withColumn("key", F.explode("elements"))
     frequencies = postings.groupBy("key").agg(F.count("*").alias("frequency"))
     shared = shuffled(postings).join(frequencies.where(F.col("frequency") > 1), "key")
     by_set = shared.groupBy("set_id", "size").agg(

@@ -89,8 +89,8 @@ def likeness(one: Column, other: Column, at_least: float | None = None) -> Colum
     if at_least is None:
         return similarity
     threshold = Threshold.of(at_least)
-    is_met = threshold.is_met(F.least(*sizes), F.greatest(*sizes)) & threshold.is_met(overlap, union)
-    return F.when(is_met, similarity).otherwise(0.0)
+    lengths_allow = threshold.is_met(F.least(*sizes), F.greatest(*sizes))
+    return F.when(lengths_allow & threshold.is_met(overlap, union), similarity).otherwise(0.0)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -99,7 +99,11 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def _signatures(
-    texts: pa.Array, chain: int, distance: int, anchors: Sequence[str], function_words: Sequence[str]
+    texts: pa.Array,
+    chain: int,
+    distance: int,
+    anchors: Sequence[str],
+    function_words: Sequence[str],
 ) -> pa.Array:
     words = split_words(texts)
     stems = hashes_of(stems_of(words.distinct))

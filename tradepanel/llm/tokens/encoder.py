@@ -149,8 +149,8 @@ class _Cache:
         if offsets[-1] > _CACHE_IDS:
             self._slots["tag"], self._used = 0, 0
             return
-        slots = np.rec.fromarrays([digests[:, 1], offsets[:-1], np.diff(offsets)], self._slots.dtype)
-        self._slots.put(digests[:, 0] % _CACHE_SLOTS, slots)
+        fields = [digests[:, 1], offsets[:-1], np.diff(offsets)]
+        self._slots.put(digests[:, 0] % _CACHE_SLOTS, np.rec.fromarrays(fields, self._slots.dtype))
         self._ids[self._used : offsets[-1]], self._used = ids, offsets[-1]
 
 

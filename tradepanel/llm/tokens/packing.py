@@ -78,7 +78,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 32_768) -> Da
 
     pool = F.pmod(F.xxhash64("row_id"), F.lit(pools)).alias("pool")
     # A pool is few bytes but much work, so adaptive execution must not merge them by size.
-    dealt = short.select(pool, "row_id", "length").repartition(task_count(rows.sparkSession), "pool")
+    tasks = task_count(rows.sparkSession)
+    dealt = short.select(pool, "row_id", "length").repartition(tasks, "pool")
     places = dealt.groupBy("pool").applyInArrow(pack, "row_id long, sequence_id long, offset long")
     is_full = F.col("length") == capacity
     alone = {"sequence_id": F.when(is_full, F.col("row_id")), "offset": F.when(is_full, 0)}

@@ -122,8 +122,9 @@ class TokenStore:
 
     def between(self, start: int, stop: int) -> DataFrame:
         """The documents that have a token at a position from ``start`` up to ``stop``."""
-        begins, ends = F.col("part_start"), F.col("part_start") + F.col("part_tokens")
-        touched = self._part_table().where(F.greatest(begins, F.lit(start)) < F.least(ends, F.lit(stop)))
+        begins = F.greatest("part_start", F.lit(start))
+        ends = F.least(F.col("part_start") + F.col("part_tokens"), F.lit(stop))
+        touched = self._part_table().where(begins < ends)
         part = F.struct("part", "part_start")
         low, high = touched.agg(F.min(part), F.max(part)).first()
         if low is None:
