@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, overridden, run_sql
 from tradepanel.catalog import available_queries
 from tradepanel.definitions import definition
+from tradepanel.operators.joins import splittable
 from tradepanel.tables import Tables
 
 QUERIES = available_queries()
@@ -95,3 +97,21 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, plan_of, name):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(name, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_treaty_pairs_are_aggregated_without_a_sort(plan_of):
+    assert "Sort" not in plan_of("pairs")
+
+
+def test_a_hot_key_is_split_when_it_meets_its_own_totals(spark, capsys):
+    rows = spark.range(60_000).withColumn("key", F.col("id") * (F.col("id") % 3))
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with overridden(spark, tiny, no_broadcast=True):
+        assert joined.toArrow().num_rows == 60_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out

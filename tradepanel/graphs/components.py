@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.edges import both_directions, relabel
+from tradepanel.operators.joins import splittable
 from tradepanel.storage.scratch import materialize, materialize_counted, release
 
 
@@ -34,9 +35,9 @@ def connected_components(
     components = labels.groupBy(*scope, "root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    named = labels.join(components, [*scope, "root"]).select(*scope, "node", "component", "size")
+    named = labels.join(splittable(components), [*scope, "root"])
     # Left as a join, this would look larger to the planner than the tables that it is joined to.
-    named = materialize(named, "components")
+    named = materialize(named.select(*scope, "node", "component", "size"), "components")
     release(edges, labels, *steps)
     return named
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.edges import both_directions, degrees
-from tradepanel.storage.scratch import materialize, materialize_measured
+from tradepanel.storage.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_WRITE = 5
 _MAX_WRITES = 200
@@ -28,10 +28,13 @@ def pagerank(
     state = nodes.select(*scope, "node", "score", F.col("score").alias("previous"))
     factors = _chebyshev_factors(damping)
     for _ in range(_MAX_WRITES):
+        earlier = state
         for factor in islice(factors, _STEPS_PER_WRITE):
             state = _step(links, state, scope, factor)
         state, worst = materialize_measured(state, "scores", residual=F.max("residual"))
+        release(earlier)
         if (worst["residual"] or 0) <= tolerance:
+            release(links)
             scores = state.select(*scope, "node", F.col("plain").alias("score"))
             return nodes.select(*scope, "node", "degree").join(scores, [*scope, "node"])
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")

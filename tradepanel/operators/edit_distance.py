@@ -9,6 +9,8 @@ PVLDB 2011).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradepanel.operators.joins import salted_join
+
 _JOIN_KEY = ["_length", "_segment", "_text"]
 
 
@@ -43,7 +45,7 @@ def join_within_distance(
 
     distance = F.levenshtein(left_text, right_text, max_distance)
     return (
-        probes.join(index, _JOIN_KEY)
+        salted_join(probes, index, _JOIN_KEY)
         .select(*left.columns, *right.columns, distance.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

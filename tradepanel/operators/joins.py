@@ -47,6 +47,15 @@ def shuffled(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Let Spark split the hot keys of a join back to ``totals``, an aggregate by the join's key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, but would join to an
+    aggregate where it lies. This step moves no row, and makes the planner forget where they lie.
+    """
+    return totals.coalesce(task_count(totals.sparkSession))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], lane_rows: int = 256
 ) -> DataFrame:

@@ -68,7 +68,8 @@ def top_peaks(panel: DataFrame, n: int = 10) -> DataFrame:
 def nested_schedules(rates: DataFrame) -> DataFrame:
     """One row per schedule, whose list ``data`` has one (commodity_code, rate) per product.
 
-    The list is as long as the nomenclature at most, however many lines were delivered.
+    The list has one entry per distinct code, however many lines were delivered. Codes of the target
+    revision pass unchecked, so a schedule full of invalid ones can exceed the nomenclature.
     """
     return nest(rates.select(*PANEL_KEY, "rate"), SCHEDULE)
 

@@ -20,15 +20,18 @@ def treaty_pairs(dated_panel: DataFrame) -> DataFrame:
     Each direction keeps its latest record, with ties going to the greater flag. The pair has an
     agreement if either direction says so.
     """
-    record = F.struct("recorded_at", "rta")
+    # Time and flag as one number keep their order, and let Spark aggregate without sorting.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    moment = F.coalesce(F.timestamp_diff("MICROSECOND", epoch, "recorded_at"), F.lit(-(2**63)))
+    recency = moment.cast("decimal(19, 0)") * 2**32 + F.col("rta")
     is_forward = F.col("country1") < F.col("country2")
     directions = (
         dated_panel.where(F.col("country1") != F.col("country2"))
         .withColumns(unordered_pair("country1", "country2"))
         .groupBy(*PAIR, "year")
         .agg(
-            F.max(F.when(is_forward, record))["rta"].alias("forward"),
-            F.max(F.when(~is_forward, record))["rta"].alias("backward"),
+            F.max_by("rta", F.when(is_forward, recency)).alias("forward"),
+            F.max_by("rta", F.when(~is_forward, recency)).alias("backward"),
         )
     )
     forward, backward = F.col("forward"), F.col("backward")
