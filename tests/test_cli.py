@@ -6,6 +6,7 @@ from tests.plain_python import make_zip
 from tests.support import bag
 from tradepanel.cli import STORED_TABLES, main
 from tradepanel.storage.datasets import read_dataset
+from tradepanel.storage.stored_table import StoredTable
 
 
 def run(*arguments) -> int:
@@ -18,7 +19,7 @@ def test_from_one_download_to_a_panel_with_extra_columns(spark, tmp_path, capsys
     download.write_bytes(make_zip({"MFN/a.zip": make_zip({"MFN_H0_ZAR_2001.CSV": csv})}))
     concordance.write_text("hs92,hs96,hs02,hs07,hs12,hs17\n010111,,,010110,010121,\n")
     inputs = [f"--table=tariff_archives={download}", f"--table=hs_concordance={concordance}"]
-    options = ["--source=archives", "--first-year=2000", "--target=H3", "--all-columns"]
+    options = ["--source=archives", "--first-year=2000", "--target=H3"]
     assert run("tariffs", *inputs, *options, "--no-audit", "--output", tmp_path / "out") == 0
     assert "tariffs: built" in capsys.readouterr().out
     panel = read_dataset(spark, tmp_path / "out/tariffs")
@@ -52,6 +53,47 @@ def test_converting_a_panel_from_another_tool(spark, tmp_path):
     assert bag(read_dataset(spark, tmp_path / "out")) == bag([(2002, "007", 1.5)])
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["tariffs", "--source=files"],
+        ["all", "--source=files"],
+        ["stream", "csv-ingest", "--extra-columns=unit"],
+    ],
+    ids=" ".join,
+)
+def test_lines_that_differ_only_in_an_extra_column_stay_apart(spark, odd_dir, tmp_path, command):
+    lines = ["kg,7", "kg,7.0", "t,7", "NA,seven"]
+    csv = "NomenCode,Year,ProductCode,Unit,Quota\n" + "".join(f"H4,2012,01,{x}\n" for x in lines)
+    (tmp_path / "MFN_H4_USA_2012.CSV").write_text(csv)
+    options = [f"--table=tariff_files={tmp_path}", "--type=quota=int"]
+    assert run(*command, *options, "--input", odd_dir, "--output", tmp_path / "out") == 0
+    if command[0] == "stream":
+        stored = StoredTable(spark, tmp_path / "out/rows").read().distinct()
+    else:
+        stored = read_dataset(spark, tmp_path / "out/tariffs")
+    assert bag(stored.select("unit", "quota")) == bag([("kg", 7), ("t", 7), (None, None)])
+
+
+def test_an_inspection_takes_parameters(spark, tiny_dir, tmp_path, capsys):
+    def inspect(name: str, **parameters: str):
+        options = [f"--set={key}={value}" for key, value in parameters.items()]
+        assert run("query", name, *options, "--input", tiny_dir, "--output", tmp_path / name) == 0
+        return read_dataset(spark, tmp_path / name)
+
+    key = ["reporter_iso_n", "product_code"]
+    lines = spark.read.parquet(f"{tiny_dir}/tariff_lines.parquet").select(key)
+    reporter, product = lines.where("reporter_iso_n > '784' AND product_code > '02'").first()
+    found = inspect("tariff_point_lookup", reporter=reporter, product=product)
+    assert set(bag(found.select(key))) == {(reporter, product)}
+
+    link = spark.read.parquet(f"{tiny_dir}/hs_concordance.parquet").dropna().first()
+    (row,) = inspect("crosswalk_sources", revision="H3", target_code=link.hs12).collect()
+    assert row[:2] == ("H3", link.hs12) and link.hs07 in row.source_codes.split(",")
+    assert run("query", "hs_crosswalk", "--set=a=b", "--input", tiny_dir) == 1
+    assert "no parameters" in capsys.readouterr().err
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert run("treaties", "--input", tmp_path, "--output", tmp_path / "out") == 1
     assert "treaty_dyads" in capsys.readouterr().err

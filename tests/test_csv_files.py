@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_python
 from tests.support import bag, overridden, table
-from tradepanel.schema import REQUIRED_FIELDS
+from tradepanel.schema import TARIFF_FIELDS
 from tradepanel.sources import csv_files
 from tradepanel.sources.inputs import Inputs
 
@@ -85,7 +85,7 @@ def test_a_folder_is_read_like_a_table_of_files(spark, tmp_path):
     (tmp_path / "late drop/b.CSV").write_bytes(b"ProductCode,Year,Unit\n\xff1,2003,kg\n")
     (tmp_path / "ignored.csv").write_text("Year\n2004\n")
     folder = Inputs(spark, tariff_files=tmp_path).table("tariff_files")
-    assert csv_files.discover_fields(folder) == [*REQUIRED_FIELDS, "unit"]
+    assert csv_files.discover_fields(folder) == [*TARIFF_FIELDS, "unit"]
     assert bag(csv_files.scan_csv_files(folder, ["year", "product_code", "unit"])) == bag(
         [
             (f"file:{tmp_path}/a.CSV", "2002", "010310", None),
@@ -98,3 +98,18 @@ def test_header_layouts_list_missing_and_extra_columns(spark):
     drifted = plain_python.CSV_HEADER.replace("Year", '"Unit Name"').replace("Min_Rate", "UnitName")
     layouts = csv_files.header_layouts(files(spark, [drifted, f"{BOM}{drifted}\r\n1", "", None]))
     assert bag(layouts.drop("layout")) == bag([(2, "min_rate,year", "rate_note,unit_name")])
+
+
+def test_a_folder_shows_every_matching_file_at_any_depth(spark, tmp_path):
+    names = ["_ARG_2012.CSV", ".a.CSV", "_drop/b.CSV", "a/b/c/d e/%41?#.CSV", "x.CSV/inner.CSV"]
+    contents = {**dict.fromkeys(names, "Year\n2012\n"), "empty.CSV": ""}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    found = Inputs(spark, tariff_files=tmp_path).table("tariff_files")
+    assert bag(found) == bag((f"file:{tmp_path}/{name}", text) for name, text in contents.items())
+
+
+def test_an_extra_column_may_not_take_the_name_of_a_made_one(spark):
+    with pytest.raises(ValueError, match="commodity_code"):
+        csv_files.discover_fields(files(spark, ["Year,CommodityCode\n"]))

@@ -53,14 +53,26 @@ def test_a_load_that_stopped_is_ignored(spark, stored, tmp_path):
     assert bag(stored.read()) == bag([*FIRST, (2002, "b", 1)])
 
 
-def test_a_batch_is_stored_once_even_after_compaction(spark, tmp_path):
+def test_tags_and_the_count_of_appends_outlast_compaction(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
-    for batch_id in (1, 11, 1):
-        stored.append(table(spark, SCHEMA, [(2002, "a", batch_id)]), batch_id=batch_id)
+    for version, tag in enumerate((1, 11, 1)):
+        stored.append(table(spark, SCHEMA, [(2002, "a", version)]), tag=tag)
         stored.compact()
-    assert bag(stored.read()) == bag([(2002, "a", 1), (2002, "a", 11)])
-    assert bag(stored.read_batch(1)) == bag([(2002, "a", 1)])
-    assert len(stored.current_folders()) == 1
+    assert bag(stored.read()) == bag((2002, "a", version) for version in range(3))
+    assert bag(stored.read_tagged(1)) == bag([(2002, "a", 0), (2002, "a", 2)])
+    assert stored.read_tagged(2) is None
+    assert (len(stored.current_folders()), stored.append_count()) == (1, 3)
+
+
+def test_a_batch_reads_only_its_own_bucket(spark, tmp_path):
+    rows = [(year, key, 1) for year in (2002, 2003) for key in [None, *map(str, range(40))]]
+    stored = StoredTable(spark, tmp_path, ["year"], "k", buckets=8)
+    stored.append(table(spark, SCHEMA, rows))
+    near = stored.read(near=table(spark, SCHEMA, rows[:1]))
+    assert len(near.inputFiles()) == 1 and rows[0] in bag(near) and near.count() < 12
+    assert bag(stored.read()) == bag(rows)
+    with pytest.raises(ValueError, match="not divided"):
+        StoredTable(spark, tmp_path, ["year"], "k", buckets=4).read()
 
 
 def test_columns_are_fixed_by_the_first_load_even_without_rows(spark, tmp_path):

@@ -68,6 +68,20 @@ def test_loose_csv_files_are_each_loaded_once(spark, tmp_path, monkeypatch):
     assert bag(rows) == bag([("usa", 5), ("usa", 5), ("chl", 6)])
 
 
+def test_no_file_is_missed_or_repeated_even_if_the_checkpoint_is_lost(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = loading.CsvIngestStream(Inputs(spark, tariff_files=inbox), f"{tmp_path}/out")
+    (inbox / "_ARG_2012.CSV").write_text("Year\n2012\n")
+    job.catch_up()
+    (tmp_path / "out/_checkpoint").rename(tmp_path / "lost")
+    (inbox / "MFN_H4_CHL_2012.CSV").write_text("Year\n2012\n")
+    (inbox / "MFN_H4_USA_2012.CSV").touch()
+    ledger = job.catch_up(files_per_batch=1).drop("file_path")
+    assert bag(ledger) == bag([("arg", 1, 1), ("chl", 1, 1), ("usa", 0, 0)])
+    assert bag(job.rows.read().select("reporter_iso3")) == bag([("arg",), ("chl",)])
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -76,7 +90,10 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     try:
         (inbox / "upload").write_text("Year\n2012\n")
         (inbox / "upload").rename(inbox / "MFN_H4_USA_2012.CSV")
-        query.processAllAvailable()
+        # The batch under way may have listed the folder already, but the one after it has not.
+        awaited = len(query.recentProgress) + 2
+        while len(query.recentProgress) < awaited:
+            assert not query.awaitTermination(0.1)
     finally:
         query.stop()
     assert bag(job.result().drop("file_path")) == bag([("usa", 1, 1)])

@@ -36,12 +36,20 @@ STREAMS = {
 }
 STORED_TABLES = ("all-tariffs", "current-tariffs", "rate-history", "current-treaties")
 
+_USER_ERRORS = (
+    AnalysisException,
+    ArgumentTypeError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnsError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         actions = args.run(args)
-    except (AnalysisException, MissingColumnsError, FileNotFoundError, FileExistsError) as error:
+    except _USER_ERRORS as error:
         print(f"tradepanel: {error}", file=sys.stderr)
         return 1
     for output, action in (actions or {}).items():
@@ -56,7 +64,7 @@ def _treaties(args: Namespace) -> Actions:
 
 def _tariffs(args: Namespace) -> Actions:
     """Publish the tariff panel and its audits."""
-    job = TariffJob(_inputs(args), args.source, args.first_year, args.target, args.all_columns)
+    job = TariffJob(_inputs(args), args.source, args.first_year, args.target, **_columns(args))
     return job.run(args.output, audit=args.audit, rebuild=args.rebuild)
 
 
@@ -72,9 +80,8 @@ def _validate(args: Namespace) -> Actions:
 
 def _all(args: Namespace) -> Actions:
     """Publish both panels, the audits and a manifest."""
-    return build_all(
-        _inputs(args), args.output, args.first_year, source=args.source, rebuild=args.rebuild
-    )
+    options = {"source": args.source, "rebuild": args.rebuild, **_columns(args)}
+    return build_all(_inputs(args), args.output, args.first_year, **options)
 
 
 def _load(args: Namespace) -> None:
@@ -96,7 +103,10 @@ def _load(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Follow an input as files arrive, resuming where the last run stopped."""
-    job = STREAMS[args.job](_inputs(args), args.output, args.first_year)
+    columns = {option: value for option, value in _columns(args).items() if value}
+    if columns and args.job != "csv-ingest":
+        raise ArgumentTypeError("only csv-ingest takes extra columns and types")
+    job = STREAMS[args.job](_inputs(args), args.output, args.first_year, **columns)
     job.start(args.interval, args.files_per_batch).awaitTermination()
 
 
@@ -107,7 +117,13 @@ def _convert(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query, and show or save its result."""
-    result = available_queries()[args.name](_session(), args.input)
+    query, options = available_queries()[args.name], {}
+    accepted = dict(list(inspect.signature(query).parameters.items())[2:])
+    for name, text in args.set:
+        if name not in accepted:
+            raise ArgumentTypeError(f"{args.name} takes {', '.join(accepted) or 'no parameters'}")
+        options[name] = int(text) if accepted[name].annotation is int else text
+    result = query(_session(), args.input, **options)
     if args.output:
         publish(result, args.output)
     else:
@@ -132,6 +148,17 @@ def _inputs(args: Namespace) -> Inputs:
     return Inputs(_session(), args.input, **dict(args.table))
 
 
+def _columns(args: Namespace) -> dict:
+    return {"extra_columns": args.extra_columns, "types": dict(args.type)}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in INPUT_TABLES or not path:
@@ -156,6 +183,12 @@ def _parser() -> ArgumentParser:
     source.add_argument("--source", choices=SOURCES, default="lines", help="tariff input to read")
     rebuild = ArgumentParser(add_help=False)
     rebuild.add_argument("--rebuild", action="store_true", help="replace complete outputs too")
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    columns = ArgumentParser(add_help=False)
+    columns.add_argument(
+        "--extra-columns", nargs="*", metavar="NAME", help="the only extra columns to keep"
+    )
+    columns.add_argument("--type", **assignments, help="SQL type of an extra column")
 
     parser = ArgumentParser(prog="tradepanel", description="Build treaty and tariff panels.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,22 +199,21 @@ def _parser() -> ArgumentParser:
         return added
 
     command("treaties", _treaties, job)
-    tariffs = command("tariffs", _tariffs, job, source, rebuild)
+    tariffs = command("tariffs", _tariffs, job, source, rebuild, columns)
     tariffs.add_argument(
         "--target", choices=REVISIONS, default=PANEL_REVISION, help="revision of the product codes"
     )
     tariffs.add_argument(
         "--audit", action=BooleanOptionalAction, default=True, help="audit the reporter codes too"
     )
-    tariffs.add_argument("--all-columns", action="store_true", help="keep every extra CSV column")
     command("audit", _audit, job, source)
     command("validate", _validate, job, source)
-    command("all", _all, job, source, rebuild)
+    command("all", _all, job, source, rebuild, columns)
 
     load = command("load", _load, job)
     load.add_argument("into", choices=STORED_TABLES)
     load.add_argument("--batch", type=int, default=1, help="number that all-tariffs notes per row")
-    stream = command("stream", _stream, job)
+    stream = command("stream", _stream, job, columns)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="like '5 minutes'; without it, stop when up to date")
     stream.add_argument("--files-per-batch", type=int)
@@ -194,5 +226,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("--input", required=True)
     query.add_argument("--output", help="save the result here instead of showing its first rows")
+    query.add_argument("--set", **assignments, help="a parameter of the query; may be repeated")
     command("queries", _queries)
     return parser

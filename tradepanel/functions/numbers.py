@@ -4,6 +4,7 @@ import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NumericType
 
 from tradepanel.functions.text import trim
 
@@ -25,6 +26,18 @@ def to_int(text: Column) -> Column:
     return _parse(text).try_cast("int")
 
 
+def to_type(text: Column, sql_type: str) -> Column:
+    """Parse text as a SQL type such as ``double`` or ``date``, numbers as strictly as above."""
+    kind = DataType.fromDDL(sql_type)
+    if isinstance(kind, DoubleType):
+        return to_double(text)
+    if isinstance(kind, NumericType):
+        # Going by the text keeps all digits of a long number, and by the double drops a fraction.
+        number = to_double(text)
+        return F.when(number.isNotNull(), F.coalesce(text.try_cast(kind), number.try_cast(kind)))
+    return text.try_cast(kind)
+
+
 def _parse(text: Column) -> Column:
     # Nearly all values are plain digits, which are spared the full pattern and the trimming.
     digits = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_PADDED_NUMBER), trim(text))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tradepanel.operators.columns import other_columns
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE, REVISIONS, SCHEDULE
-from tradepanel.storage.scratch import temporary_scratch
-from tradepanel.storage.stored_table import StoredTable
+from tradepanel.storage.edition_table import EditionTable
+from tradepanel.storage.scratch import materialize, materialize_counted, temporary_scratch
+from tradepanel.storage.stored_table import DEFAULT_BUCKETS, StoredTable
 from tradepanel.tariffs.cleaning import with_current_reporter
 from tradepanel.tariffs.deliveries import (
     DELIVERY,
@@ -21,10 +22,15 @@ _LINE = ("file_path", "line_no")
 
 
 class CumulativePanel:
-    """The tariff panel of everything delivered so far. Loads only ever add rows."""
+    """The tariff panel of everything delivered so far. Loads only ever add rows.
 
-    def __init__(self, spark: SparkSession, path: str, concordance: DataFrame):
-        self.table = StoredTable(spark, path, ["year"])
+    Each year is stored in ``buckets`` of reporters, and a load reads only those that it touches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, concordance: DataFrame, buckets: int = DEFAULT_BUCKETS
+    ):
+        self.table = StoredTable(spark, path, ["year"], "reporter_iso", buckets)
         self._concordance = concordance
 
     @temporary_scratch()
@@ -47,7 +53,7 @@ class CurrentPanel:
     """
 
     def __init__(self, spark: SparkSession, path: str, concordance: DataFrame):
-        self.table = StoredTable(spark, f"{path}/panel", SCHEDULE)
+        self.table = EditionTable(spark, f"{path}/panel", SCHEDULE)
         self.unattributed = StoredTable(spark, f"{path}/unattributed")
         self._concordance = concordance
 
@@ -58,11 +64,11 @@ class CurrentPanel:
         self.unattributed.insert_missing(cleaned.where(~has_reporter).distinct(), key=_LINE)
         usable = cleaned.where(has_reporter & F.col("nomen_code").isin(*REVISIONS))
         deliveries = with_current_reporter(usable).select(*SCHEDULE, *DELIVERY).distinct()
-        winners = self.table.newer_versions(deliveries, SCHEDULE, DELIVERY)
+        winners = self.table.index.newer_versions(deliveries, SCHEDULE, DELIVERY)
         rows = restated_rows(cleaned, self._concordance)
         columns = other_columns(rows, (*PROVENANCE, *PRODUCT))
         winning = rows.join(winners, winners.columns, "left_semi").select(*columns, *DELIVERY)
-        self.table.replace(winning.distinct())
+        self.table.replace(winners, winning.distinct())
 
     def read(self) -> DataFrame:
         """The panel, with the ``received_at`` and ``file_path`` of each row's delivery."""
@@ -76,17 +82,26 @@ class RateHistory:
     that agreed. So batches may come in any order, and the history always equals a single load.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.observations = StoredTable(spark, f"{path}/observations", ["year"])
-        self.versions = StoredTable(spark, f"{path}/versions", SCHEDULE)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        observed = f"{path}/observations"
+        self.observations = StoredTable(spark, observed, ["year"], "reporter_iso", buckets)
+        self.versions = EditionTable(spark, f"{path}/versions", SCHEDULE)
 
     @temporary_scratch()
     def load(self, cleaned: DataFrame) -> None:
-        """Record the batch, and merge it into the versions of the schedules that it touches."""
-        delivered = delivered_rates(cleaned)
-        self.observations.insert_missing(rate_observations(delivered), key=_LINE, within=SCHEDULE)
-        known = self.observations.read_groups(with_current_reporter(cleaned), SCHEDULE)
-        self.versions.replace(rate_versions(known))
+        """Rebuild the versions of the schedules for which the batch has a new observation."""
+        offered = rate_observations(delivered_rates(cleaned))
+        new, count = materialize_counted(self.observations.missing(offered, _LINE, SCHEDULE), "new")
+        if self.observations.is_empty():
+            known = new
+        elif count:
+            known = new.unionByName(self.observations.read_groups(new, SCHEDULE))
+        else:
+            return
+        schedules = materialize(new.select(*SCHEDULE).distinct(), "schedules")
+        self.versions.replace(schedules, rate_versions(known))
+        # Recorded last, the observations still count as new if the load is stopped and run again.
+        self.observations.append(new)
 
     def read(self) -> DataFrame:
         """All versions; ``valid_to`` is null for the current ones."""

@@ -1,6 +1,6 @@
 """Choosing, ordering and renaming columns by looking at a table's schema."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -59,3 +59,11 @@ def map_columns_by_type(
     """Apply ``function`` in place to every column of a type, except those in ``skip``."""
     chosen = [f.name for f in df.schema if isinstance(f.dataType, data_type) and f.name not in skip]
     return df.withColumns({name: function(F.col(name)) for name in chosen})
+
+
+def where_given(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """The rows whose columns have these values. A value of None leaves its column free."""
+    for name, value in values.items():
+        if value is not None:
+            df = df.where(F.col(name) == value)
+    return df

@@ -1,5 +1,7 @@
 """Both panels and the audit in one run, with a manifest of what was published."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,17 @@ def build_all(
     first_year: int = FIRST_YEAR,
     *,
     source: str = "lines",
+    extra_columns: Sequence[str] | None = None,
+    types: Mapping[str, str] | None = None,
     rebuild: bool = False,
 ) -> Actions:
     """Publish ``treaties``, ``audits``, ``tariffs`` and ``manifest`` under ``output_root``.
 
     After a stop, finished outputs are kept and the rest is built. The manifest is always counted
-    afresh from what is stored.
+    afresh from what is stored. ``source``, ``extra_columns`` and ``types`` go to the tariff job.
     """
-    recipes = [treaty_recipe(inputs, first_year), *TariffJob(inputs, source, first_year).recipes()]
+    tariffs = TariffJob(inputs, source, first_year, extra_columns=extra_columns, types=types or {})
+    recipes = [treaty_recipe(inputs, first_year), *tariffs.recipes()]
     actions = build(inputs, output_root, recipes, rebuild=rebuild)
     summary = Recipe(outputs.MANIFEST, lambda: manifest(inputs.spark, output_root))
     return actions | build(inputs, output_root, [summary], rebuild=True)

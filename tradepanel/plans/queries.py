@@ -9,7 +9,7 @@ from tradepanel.plans.outputs import AUDITS, MANIFEST, TARIFFS, TREATIES, VALIDA
 from tradepanel.plans.tariff_job import QUARANTINE, SOURCES, TariffJob, unreadable_zips_recipe
 from tradepanel.plans.treaty_job import run_treaty_job
 from tradepanel.schema import SCHEDULE
-from tradepanel.sources.archives import scan_archives
+from tradepanel.sources.archives import csv_records, unpack
 from tradepanel.sources.inputs import Inputs
 from tradepanel.storage.datasets import publish, read_dataset
 from tradepanel.storage.scratch import scratch_path
@@ -51,14 +51,15 @@ def tariff_panel_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_tariff_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records inside the bulk downloads, as text. Unreadable ZIPs are reported first."""
     inputs, root = Inputs(spark, data_dir), scratch_path(spark, "archive-scan")
-    build(inputs, root, [unreadable_zips_recipe(inputs)], rebuild=True)
-    return scan_archives(inputs.table("tariff_archives"))
+    entries = unpack(inputs.table("tariff_archives"))
+    build(inputs, root, [unreadable_zips_recipe(lambda: entries)], rebuild=True)
+    return csv_records(entries)
 
 
 def union_tariff_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cleaned records of lines, files and archives, with their count in each."""
-    inputs = Inputs(spark, data_dir)
-    return union_sources({source: TariffJob(inputs, source).records() for source in SOURCES})
+    jobs = [TariffJob(Inputs(spark, data_dir), source, extra_columns=()) for source in SOURCES]
+    return union_sources({job.source: job.records() for job in jobs})
 
 
 def audit_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +96,5 @@ def convert_panel_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published_tariffs(spark: SparkSession, data_dir: str, source: str, audit: bool) -> DataFrame:
     root = scratch_path(spark, "tariff-job")
-    TariffJob(Inputs(spark, data_dir), source).run(root, audit=audit)
+    TariffJob(Inputs(spark, data_dir), source, extra_columns=()).run(root, audit=audit)
     return TARIFFS.read(spark, root)

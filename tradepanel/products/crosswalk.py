@@ -50,8 +50,10 @@ def restate_products(
     return linked.withColumn("commodity_code", code).drop(target_code)
 
 
-def merged_codes(concordance: DataFrame, target: str = PANEL_REVISION) -> DataFrame:
-    """The target codes into which several codes of one revision merge, with those codes."""
+def merged_codes(
+    concordance: DataFrame, target: str = PANEL_REVISION, min_sources: int = 2
+) -> DataFrame:
+    """The target codes into which at least so many codes of one revision go, with those codes."""
     return (
         hs_crosswalk(concordance, target)
         .dropna()
@@ -60,7 +62,7 @@ def merged_codes(concordance: DataFrame, target: str = PANEL_REVISION) -> DataFr
             F.count("*").alias("n_sources"),
             F.array_join(F.sort_array(F.collect_list("product_code")), ",").alias("source_codes"),
         )
-        .where(F.col("n_sources") > 1)
+        .where(F.col("n_sources") >= min_sources)
     )
 
 

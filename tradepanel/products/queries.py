@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradepanel.operators.columns import where_given
 from tradepanel.products import crosswalk, families
 from tradepanel.sources.inputs import Inputs
 
@@ -11,9 +12,16 @@ def hs_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.hs_crosswalk(_concordance(spark, data_dir))
 
 
-def crosswalk_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes of each revision that merge into one HS 2012 code."""
-    return crosswalk.merged_codes(_concordance(spark, data_dir))
+def crosswalk_sources(
+    spark: SparkSession, data_dir: str, revision: str | None = None, target_code: str | None = None
+) -> DataFrame:
+    """The codes of each revision that merge into one HS 2012 code.
+
+    A ``target_code`` that is asked for is shown even if only one code goes into it.
+    """
+    concordance = _concordance(spark, data_dir)
+    merges = crosswalk.merged_codes(concordance, min_sources=1 if target_code else 2)
+    return where_given(merges, {"nomen_code": revision, crosswalk.target_column(): target_code})
 
 
 def crosswalk_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ TARIFF_FIELDS = (*REQUIRED_FIELDS, "rate_note")
 
 # Columns that tell where a tariff record came from. They are never cleaned or published.
 PROVENANCE = ("archive_path", "file_path", "line_no", "received_at")
+# Columns that the jobs add to a tariff record.
+DERIVED_COLUMNS = ("file_name", "reporter_iso3", "reporter_iso", "commodity_code")
 
 # A schedule is one reporter's tariffs for one year.
 SCHEDULE = ("year", "reporter_iso")

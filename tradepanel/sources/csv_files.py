@@ -5,14 +5,14 @@ a file that orders them differently. So a file arrives here as one row with its
 built-in string functions cut it up and align it by name, all inside the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.functions.text import first_capture, snake_case, text_or_null
 from tradepanel.operators.columns import other_columns
-from tradepanel.schema import REQUIRED_FIELDS, TARIFF_FIELDS
+from tradepanel.schema import DERIVED_COLUMNS, PROVENANCE, REQUIRED_FIELDS, TARIFF_FIELDS
 
 BLOCK_RECORDS = 5000
 MAX_FIELDS = 1000
@@ -81,12 +81,20 @@ def count_records(content: Column) -> Column:
 
 
 def discover_fields(files: DataFrame) -> list[str]:
-    """The required tariff fields, followed by every other name that some file's header has."""
+    """The usual tariff fields, followed by every other name that some file's header has."""
     names = files.select(F.explode(header_names(F.col("content"))).alias("name")).distinct()
     found = {row.name for row in names.take(MAX_FIELDS + 1)}
     if len(found) > MAX_FIELDS:
         raise ValueError(f"the headers have over {MAX_FIELDS} names; do some files lack a header?")
-    return [*REQUIRED_FIELDS, *sorted(found - {"", *REQUIRED_FIELDS})]
+    return with_usual_fields(sorted(found - {""}))
+
+
+def with_usual_fields(extra: Iterable[str]) -> list[str]:
+    """The usual tariff fields and then the ``extra`` ones, none of which the jobs may overwrite."""
+    fields = list(dict.fromkeys([*TARIFF_FIELDS, *extra]))
+    if taken := sorted(set(fields) & {*PROVENANCE, *DERIVED_COLUMNS}):
+        raise ValueError(f"the jobs make columns named {', '.join(taken)} themselves")
+    return fields
 
 
 def header_layouts(files: DataFrame) -> DataFrame:

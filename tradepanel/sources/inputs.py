@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tradepanel.operators.columns import clean_names, require_columns
 from tradepanel.schema import REVISION_COLUMNS, TARIFF_FIELDS
-from tradepanel.sources.raw_files import read_archive_folder, read_csv_folder
+from tradepanel.sources.raw_files import list_archives, read_csv_folder
 from tradepanel.storage.locations import Location
 from tradepanel.storage.scratch import empty_table
 from tradepanel.storage.value_folders import VISIBLE, scan_folders
@@ -57,7 +57,7 @@ OPTIONAL_COLUMNS = {
 }
 
 _CSV = {"header": True, "multiLine": True, "escape": '"', "nullValue": "NA", "enforceSchema": False}
-_RAW_FILE_READERS = {"tariff_files": read_csv_folder, "tariff_archives": read_archive_folder}
+_RAW_FILE_READERS = {"tariff_files": read_csv_folder, "tariff_archives": list_archives}
 
 
 class Inputs:
@@ -87,6 +87,10 @@ class Inputs:
             raise FileNotFoundError(f"input table {name} has no path and is not in {self._root}")
         return path
 
+    def is_raw_files(self, name: str) -> bool:
+        """Whether the table is given as the loose files themselves."""
+        return name in _RAW_FILE_READERS and not self.path(name).endswith(".parquet")
+
     def check(self, names: Iterable[str]) -> None:
         """Fail if one of the tables is absent or lacks a required column.
 
@@ -109,7 +113,7 @@ class Inputs:
         return df
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a Parquet table, or raw files, as files are added to the folder.
+        """Follow a Parquet table as files are added to the folder.
 
         The stream has the table's declared columns, so the folder may still be empty.
         """
@@ -118,8 +122,6 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark ignores files that look a week older than the newest, as copies of old ones may.
         reader = reader.option("maxFileAge", "36500d")
-        if self._is_raw_files(name):
-            return _RAW_FILE_READERS[name](reader, path)
         source = Location(self.spark, path)
         if not source.is_folder() or source.glob(VISIBLE):
             # A declared column that the files lack would be read as null, so they are checked.
@@ -138,18 +140,15 @@ class Inputs:
                 self._paths[name] = str(found)
         return self._paths.get(name)
 
-    def _is_raw_files(self, name: str) -> bool:
-        return name in _RAW_FILE_READERS and not self.path(name).endswith(".parquet")
-
     def _open_checked(self, name: str, fixed: dict) -> DataFrame:
+        if self.is_raw_files(name):
+            return _RAW_FILE_READERS[name](self.spark, self.path(name))
         required = [column for column in INPUT_TABLES[name] if column not in OPTIONAL_COLUMNS]
         df = clean_names(self._open(name, fixed))
         return require_columns(df, required, f"{name} at {self.path(name)}")
 
     def _open(self, name: str, fixed: dict) -> DataFrame:
         path = self.path(name)
-        if self._is_raw_files(name):
-            return _RAW_FILE_READERS[name](self.spark.read, path)
         if path.lower().endswith(".csv"):
             return self.spark.read.csv(path, **_CSV)
         root = Location(self.spark, path)

@@ -18,9 +18,13 @@ def csv_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bulk downloads open, and how many tariff files they hold."""
-    return archives.inventory(Inputs(spark, data_dir).table("tariff_archives"))
+    return archives.inventory(_zip_entries(spark, data_dir))
 
 
 def unreadable_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outer and inner ZIPs that must be downloaded again, with what is wrong with each."""
-    return archives.unreadable_zips(Inputs(spark, data_dir).table("tariff_archives"))
+    return archives.unreadable_zips(_zip_entries(spark, data_dir))
+
+
+def _zip_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.unpack(Inputs(spark, data_dir).table("tariff_archives"), with_text=False)

@@ -1,37 +1,93 @@
-"""Loose files as tables with one row per file."""
+"""Loose files as tables with one row per file.
 
-from pyspark.sql import DataFrame, DataFrameReader
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, which are
+deliveries like any others here. So the executors list and read the folder themselves.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tradepanel.sources.volumes import split_into_volumes
+from tradepanel.session import ship_with_tasks, task_count
+from tradepanel.storage.locations import Location
+from tradepanel.storage.scratch import small_table
+from tradepanel.storage.task_files import file_system
+
+ship_with_tasks(__name__)
+
+# A folder that is still to be listed has no size.
+_LISTING = "path string, size long"
+# The levels of folders that are dealt over tasks. Below them, a task lists all that it finds.
+_DEALT_LEVELS = 2
+_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of every file below ``path`` that ends in upper-case ``CSV``."""
+    return _list_files(spark, path, ("CSV",)).select(F.col("path").alias("file_path"))
+
+
+def read_csv_files(listed: DataFrame) -> DataFrame:
+    """The listed files with their text, shaped like ``tariff_files``."""
+    dealt = listed.select("file_path").repartition(task_count(listed.sparkSession), "file_path")
+    files = dealt.mapInArrow(_read, "file_path string, content binary")
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
-Reader = DataFrameReader | DataStreamReader
 
-# Spark cannot hold a file of 2 GB in one value, and one task should not read nearly that much.
-LARGEST_WHOLE_ARCHIVE = 1024**3
+def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files below ``path``, shaped like ``tariff_files``."""
+    return read_csv_files(list_csv_files(spark, path))
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+def list_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The ``archive_path`` and ``size`` of the ZIP file at ``path``, or of all those below it."""
+    return _list_files(spark, path, (".zip", ".ZIP")).withColumnRenamed("path", "archive_path")
 
-def read_csv_folder(reader: Reader, path: str) -> DataFrame:
-    """The files below ``path`` that end in upper-case ``CSV``, shaped like ``tariff_files``."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return _read_files(reader, path, "*CSV").select("path", text).toDF("file_path", "content")
 
+def _list_files(spark: SparkSession, path: str, endings: tuple[str, ...]) -> DataFrame:
+    root = Location(spark, path)
+    if not root.exists():
+        raise FileNotFoundError(f"{root} does not exist")
+    found = small_table(spark, _LISTING, [(str(root), None)])
+    for _ in range(_DEALT_LEVELS):
+        found = found.mapInArrow(partial(_list, endings=endings, recursive=False), _LISTING)
+        # These rows are tiny but stand for much work, so adaptive execution must not merge them.
+        found = found.repartition(task_count(spark), "path")
+    return found.mapInArrow(partial(_list, endings=endings, recursive=True), _LISTING)
 
-def read_archive_folder(reader: Reader, path: str) -> DataFrame:
-    """The ZIP file at ``path``, or all those below it, shaped like ``tariff_archives``.
 
-    A very large archive comes as several rows, each a smaller ZIP with some of its members.
-    """
-    files = _read_files(reader, path, "*.{zip,ZIP}")
-    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_ARCHIVE
-    whole = files.where(~is_large).select("path", "content").toDF("archive_path", "content")
-    large = files.where(is_large).select("path", "_metadata.file_path").toDF("archive_path", "uri")
-    return whole.unionByName(split_into_volumes(large))
+def _list(
+    batches: Iterable[pa.RecordBatch], endings: tuple[str, ...], recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pass the files on, and replace each folder by what it holds."""
+    for batch in batches:
+        yield batch.drop_null()
+        for location in batch["path"].filter(batch["size"].is_null()).to_pylist():
+            system, folder = file_system(location)
+            entries = [system.get_file_info(folder)]
+            if not entries[0].is_file:
+                entries = system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+            rows = [
+                {"path": location + entry.path.removeprefix(folder), "size": entry.size}
+                for entry in entries
+                if (entry.path.endswith(endings) if entry.is_file else not recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
-def _read_files(reader: Reader, path: str, names: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return files.options(pathGlobFilter=names, recursiveFileLookup=True).load(path)
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, pending_bytes = [], 0
+    for location in (one for batch in batches for one in batch["file_path"].to_pylist()):
+        system, path = file_system(location)
+        with system.open_input_file(path) as file:
+            pending.append({"file_path": location, "content": file.read()})
+        pending_bytes += len(location) + len(pending[-1]["content"])
+        if pending_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending)
+            pending, pending_bytes = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending)

@@ -21,23 +21,39 @@ from tradepanel.storage.value_folders import scan_folders
 
 # Up to this many keys of a batch may be sent to the stored rows, which then need no shuffle.
 MAX_BROADCAST_KEYS = 200_000
+DEFAULT_BUCKETS = 16
 
 _SCHEMA = "_schema.json"
 
 
 class StoredTable:
-    """A table at ``path``. Rows that share a key must lie in the same partition."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    """A table at ``path``. Rows that share a key must lie in the same partition.
+
+    A partition is a folder for each value of ``partition_by``, which should have few. Below those,
+    ``bucket_by`` deals a column with many values into a fixed number of folders by its hash.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._partition_by = partition_by
+        # The count is part of the column's name, so that a table cannot be opened with another.
+        bucket = F.pmod(F.hash(bucket_by), F.lit(buckets)) if bucket_by else None
+        self._bucket = {f"bucket_of_{buckets}": bucket} if bucket_by else {}
+        self._partition_by = [*partition_by, *self._bucket]
         self._folders_of_load: dict[str, list[str]] = {}
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``near``, only the partitions in which that table has a row."""
         folders = self.current_folders()
         if near is not None and self._partition_by:
+            near = near.withColumns(self._bucket)
             values = near.select(*(F.col(key).cast("string") for key in self._partition_by))
             touched = set(map(tuple, values.distinct().collect()))
             folders = [folder for folder in folders if _partition_of(folder) in touched]
@@ -48,39 +64,46 @@ class StoredTable:
         groups = materialize(rows.select(*by).distinct(), "groups")
         return semi_join(self.read(near=groups), groups, by)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that were appended under ``batch_id``."""
-        return self._scan(self._finished_folders(f"batch{batch_id}"))
+    def read_tagged(self, tag: int) -> DataFrame | None:
+        """The rows that were appended under ``tag``, or None if nothing was."""
+        loads = self._finished_loads(f"append{tag}")
+        return self._scan(self._folders_of(loads)) if loads else None
 
     def is_empty(self) -> bool:
         """Whether no load has stored a folder yet."""
-        return not self._finished_folders()
+        return not self.current_folders()
+
+    def append_count(self) -> int:
+        """How often rows have been appended."""
+        return len(self._finished_loads("append*"))
 
-    def append(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
-        """Add rows. A ``batch_id`` that has been stored before is not stored again."""
-        kind = "append" if batch_id is None else f"batch{batch_id}"
-        if batch_id is None or not self._finished_loads(kind):
-            self._load(rows, kind)
+    def append(self, rows: DataFrame, *, tag: int | None = None) -> None:
+        """Add rows. Any number of loads may have the same ``tag``."""
+        self._load(rows, "append" if tag is None else f"append{tag}")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` holds, or the whole of an unpartitioned table."""
         self._load(rows, "replace")
 
-    def insert_missing(
-        self, rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()
-    ) -> None:
-        """Add the rows whose key is not stored yet; null equals null. Nothing is written again.
+    def missing(self, rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key is not stored yet; null equals null.
 
         ``within`` names columns with few combinations, in which rows with the same key agree. Only
         the stored rows with one of the batch's combinations are then shuffled for the comparison.
         """
-        if not self.is_empty():
-            rows = materialize(rows, "incoming")
-            stored = self.read_groups(rows, within) if within else self.read(near=rows)
-            # With a hash in front, sorting for the join rarely has to compare a wide key itself.
-            rows, stored = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, stored))
-            rows = anti_join(rows, shuffled(stored), ["_hash", *key]).drop("_hash")
-        self.append(rows)
+        if self.is_empty():
+            return rows
+        rows = materialize(rows, "incoming")
+        stored = self.read_groups(rows, within) if within else self.read(near=rows)
+        # With a hash in front, sorting for the join rarely has to compare a wide key itself.
+        rows, stored = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, stored))
+        return anti_join(rows, shuffled(stored), ["_hash", *key]).drop("_hash")
+
+    def insert_missing(
+        self, rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()
+    ) -> None:
+        """Add the :meth:`missing` rows. Nothing is written again."""
+        self.append(self.missing(rows, key, within))
 
     def newer_versions(
         self, rows: DataFrame, key: Sequence[str], version: Sequence[str]
@@ -113,14 +136,16 @@ class StoredTable:
             changed = rows if count <= MAX_BROADCAST_KEYS else shuffled(rows)
             self.replace(anti_join(self.read(near=rows), changed, key).unionByName(rows))
 
-    def compact(self) -> None:
-        """Gather the current rows into one load, after many small ones."""
-        self.replace(self.read())
+    def compact(self, rows: DataFrame | None = None) -> None:
+        """Make one load of the current rows, or of ``rows``. Earlier ones are not listed again."""
+        self._load(self.read() if rows is None else rows, "whole")
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table, relative to its path."""
+        loads = self._finished_loads()
+        start = max((n for n, load in enumerate(loads) if load.endswith("-whole")), default=0)
         by_partition: dict[str, list[str]] = {}
-        for folder in self._finished_folders():
+        for folder in self._folders_of(loads[start:]):
             load, _, partition = folder.partition("/")
             if load.endswith("-replace"):
                 by_partition[partition] = []
@@ -129,15 +154,14 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that later loads have replaced, for the owner's retention policy."""
-        return sorted(set(self._finished_folders()) - set(self.current_folders()))
+        return sorted(set(self._folders_of(self._finished_loads())) - set(self.current_folders()))
 
-    def _finished_loads(self, kind: str) -> list[str]:
+    def _finished_loads(self, kind: str = "*") -> list[str]:
         marks = self._root.glob(f"load=*-{kind}/_SUCCESS")
         return sorted((mark.partition("/")[0] for mark in marks), key=_load_number)
 
-    def _finished_folders(self, kind: str = "*") -> list[str]:
-        """The folders of all finished loads, oldest first. Each load is listed only once."""
-        loads = self._finished_loads(kind)
+    def _folders_of(self, loads: list[str]) -> list[str]:
+        """The folders of these loads, in their order. Each load is listed only once."""
         for load in set(loads) - set(self._folders_of_load):
             self._folders_of_load[load] = self._root.glob(load + "/*=*" * len(self._partition_by))
         return [folder for load in loads for folder in self._folders_of_load[load]]
@@ -146,14 +170,16 @@ class StoredTable:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"nothing has been loaded into {self._root}")
+        if not set(self._partition_by) <= set(schema.names):
+            raise ValueError(f"{self._root} is not divided by {', '.join(self._partition_by)}")
         if not folders:
-            return empty_table(self._spark, schema)
+            return empty_table(self._spark, schema).drop(*self._bucket)
         reader = self._spark.read.schema(schema).option("basePath", str(self._root))
         paths = [(self._root / folder).as_pattern() for folder in folders]
-        return scan_folders(self._spark, reader, paths).select(*schema.names)
+        return scan_folders(self._spark, reader, paths).select(*schema.names).drop(*self._bucket)
 
     def _load(self, rows: DataFrame, kind: str) -> None:
-        stored = self._schema()
+        rows, stored = rows.withColumns(self._bucket), self._schema()
         if stored is None:
             (self._root / _SCHEMA).write_text(rows.schema.toNullable().json())
         elif _column_types(stored) != _column_types(rows.schema):

@@ -54,14 +54,17 @@ class StreamingJob(ABC):
     def compact(self) -> None:
         """Gather the folders of many small batches into one. The job must not be running."""
 
+    def stream(self, files_per_batch: int | None) -> DataFrame:
+        """The stream whose batches go to :meth:`store`."""
+        return self.transform(self.inputs.stream(self.source, files_per_batch))
+
     def start(
         self, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Check for files at an ``interval`` like ``"5 minutes"``, or else stop when up to date."""
-        arriving = self.inputs.stream(self.source, files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(arriving)
+            self.stream(files_per_batch)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output_path}/_checkpoint")
@@ -92,13 +95,14 @@ class RunningAggregate(StreamingJob):
         return StoredTable(self.spark, f"{self.output_path}/log")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        # Unlike Spark's batch ids, this number goes on rising if the checkpoint is lost.
+        self.log.append(batch.withColumn("entry_no", F.lit(self.log.append_count())))
 
     def result(self) -> DataFrame:
-        return self._latest_entries().drop("batch_id")
+        return self._latest_entries().drop("entry_no")
 
     def compact(self) -> None:
-        self.log.replace(self._latest_entries())
+        self.log.compact(self._latest_entries())
 
     def _latest_entries(self) -> DataFrame:
-        return first_row_per_key(self.log.read(), self.key, [F.desc("batch_id")])
+        return first_row_per_key(self.log.read(), self.key, [F.desc("entry_no")])

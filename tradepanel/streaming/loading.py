@@ -1,5 +1,7 @@
 """Streams that load tariff rows into stored tables."""
 
+import math
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,17 +9,27 @@ from pyspark.sql import functions as F
 
 from tradepanel.functions.codes import reporter_from_filename
 from tradepanel.incremental.tariffs import CumulativePanel
-from tradepanel.sources.csv_files import count_records, scan_csv_files, tariff_csv_files
+from tradepanel.operators.joins import shuffled
+from tradepanel.schema import FIRST_YEAR
+from tradepanel.sources.csv_files import (
+    count_records,
+    scan_csv_files,
+    tariff_csv_files,
+    with_usual_fields,
+)
+from tradepanel.sources.inputs import Inputs
+from tradepanel.sources.raw_files import list_csv_files, read_csv_files
+from tradepanel.storage.scratch import materialize_counted, temporary_scratch
 from tradepanel.storage.stored_table import StoredTable
 from tradepanel.streaming.job import StreamingJob
-from tradepanel.tariffs.cleaning import clean_tariffs
+from tradepanel.tariffs.cleaning import clean_tariffs, type_extra_columns
 
 
 class TariffPanelStream(StreamingJob):
     """Keeps the tariff panel growing as lines arrive.
 
-    Repeats are recognised in the stored panel itself, in the years that a batch touches. Streaming
-    deduplication would have to keep a second copy of the whole panel as state.
+    Repeats are recognised in the stored panel itself, in the buckets that a batch touches.
+    Streaming deduplication would have to keep a second copy of the whole panel as state.
     """
 
     source = "tariff_lines"
@@ -41,10 +53,27 @@ class TariffPanelStream(StreamingJob):
 
 
 class CsvIngestStream(StreamingJob):
-    """Loads the cleaned records of each CSV file into ``rows`` once, and notes it in ``ledger``."""
+    """Loads the cleaned records of each CSV file into ``rows`` once, and notes it in ``ledger``.
+
+    The ledger alone decides which files are new, so a lost checkpoint neither loses nor repeats
+    one. A stored table has fixed columns, so ``extra_columns`` and their ``types`` are declared.
+    """
 
     source = "tariff_files"
 
+    def __init__(
+        self,
+        inputs: Inputs,
+        output_path: str,
+        first_year: int = FIRST_YEAR,
+        extra_columns: Sequence[str] | None = None,
+        types: Mapping[str, str] | None = None,
+    ):
+        super().__init__(inputs, output_path, first_year)
+        self._types = types or {}
+        self._fields = with_usual_fields([*(extra_columns or ()), *self._types])
+        self._files_per_load: int | None = None
+
     @cached_property
     def rows(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_path}/rows")
@@ -56,21 +85,24 @@ class CsvIngestStream(StreamingJob):
     def transform(self, arriving: DataFrame) -> DataFrame:
         return tariff_csv_files(arriving)
 
+    def stream(self, files_per_batch: int | None) -> DataFrame:
+        """Spark's file stream misses some loose files, so for those it only gives the beat."""
+        if not self.inputs.is_raw_files(self.source):
+            return super().stream(files_per_batch)
+        self._files_per_load = files_per_batch
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+
+    @temporary_scratch()
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # The ledger is written last. After a stop between the two writes, the same files come again
-        # under the same batch id, and the table of rows ignores them.
-        if not self.ledger.is_empty():
-            batch = batch.join(self.ledger.read(), "file_path", "left_anti")
-        self.rows.append(clean_tariffs(scan_csv_files(batch), self.first_year), batch_id=batch_id)
-        stored = self.rows.read_batch(batch_id)
-        loaded = stored.groupBy("file_path").agg(F.count("*").alias("n_loaded"))
-        files = batch.select(
-            "file_path",
-            reporter_from_filename(F.col("file_path")).alias("reporter_iso3"),
-            count_records(F.col("content")).alias("n_records"),
-        )
-        entries = files.join(loaded, "file_path", "left").fillna(0, "n_loaded")
-        self.ledger.append(entries, batch_id=batch_id)
+        if not self.inputs.is_raw_files(self.source):
+            self._load(self._unseen(batch))
+            return
+        listed = list_csv_files(self.spark, self.inputs.path(self.source))
+        new, count = materialize_counted(self._unseen(listed), "new-files")
+        if count or self.ledger.is_empty():
+            loads = max(math.ceil(count / (self._files_per_load or math.inf)), 1)
+            for load in range(loads):
+                self._load(read_csv_files(new.where(F.pmod(F.hash("file_path"), loads) == load)))
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -78,3 +110,26 @@ class CsvIngestStream(StreamingJob):
     def compact(self) -> None:
         self.rows.compact()
         self.ledger.compact()
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        if self.ledger.is_empty():
+            return files
+        return files.join(shuffled(self.ledger.read()), "file_path", "left_anti")
+
+    def _load(self, files: DataFrame) -> None:
+        # The ledger is written last. Rows that a stopped attempt stored have the same tag as ours.
+        tag = self.ledger.append_count()
+        earlier = self.rows.read_tagged(tag)
+        unread = files
+        if earlier is not None:
+            unread = files.join(earlier.select("file_path").distinct(), "file_path", "left_anti")
+        cleaned = clean_tariffs(scan_csv_files(unread, self._fields), self.first_year)
+        self.rows.append(type_extra_columns(cleaned, self._types), tag=tag)
+
+        loaded = self.rows.read_tagged(tag).groupBy("file_path").agg(F.count("*").alias("n_loaded"))
+        entries = files.select(
+            "file_path",
+            reporter_from_filename(F.col("file_path")).alias("reporter_iso3"),
+            count_records(F.col("content")).alias("n_records"),
+        )
+        self.ledger.append(entries.join(loaded, "file_path", "left").fillna(0, "n_loaded"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tradepanel.functions.codes import fix_legacy_iso, reporter_from_filename
-from tradepanel.functions.numbers import to_double, to_int
+from tradepanel.functions.numbers import to_double, to_int, to_type
 from tradepanel.functions.text import text_or_null
 from tradepanel.operators.columns import (
     clean_names,
@@ -50,6 +50,15 @@ def clean_tariffs(raw: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
     return parse_tariffs(raw).where(F.col("year") >= first_year)
 
 
+def type_extra_columns(cleaned: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give extra columns a SQL type each. Bad text gives null, as does an absent column."""
+    if fixed := sorted(set(types) & {*PROVENANCE, *_COLUMN_ORDER}):
+        raise ValueError(f"{', '.join(fixed)} cannot be given another type")
+    texts = {name: F.col(name) if name in cleaned.columns else F.lit(None) for name in types}
+    typed = {name: to_type(text.cast("string"), types[name]) for name, text in texts.items()}
+    return cleaned.withColumns(typed)
+
+
 def with_current_reporter(cleaned: DataFrame) -> DataFrame:
     """Replace ``reporter_iso3`` by ``reporter_iso``, with legacy codes brought up to date."""
     current = fix_legacy_iso(F.col("reporter_iso3"))
