@@ -20,6 +20,7 @@ _SAME_ROWS = {
     "parquet_checkpoint": "tariff_panel",
     "write_value_dirs": "clean_tariffs",
     "apply_by_key": "harmonize_hs",
+    "country_code_dimension": "lower_case_country_codes",
     "derive_columns": "parsed_tariffs",
     "map_columns_by_type": "trimmed_tariff_lines",
 }

@@ -1,2 +1,3 @@
--- uses: clean_tariffs
-SELECT * RENAME (reporter_iso3 AS reporter_iso, product_code AS commodity_code) FROM clean_tariffs
+-- uses: restated_tariffs
+SELECT reporter_iso, year, COLUMNS('_rates?$|_average$|_lines$'), rate_note, commodity_code
+FROM restated_tariffs

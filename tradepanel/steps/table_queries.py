@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tradepanel.countries import reporters
+from tradepanel.functions.codes import fix_legacy_iso
 from tradepanel.functions.text import text_or_null
 from tradepanel.operators import columns, joins, ordering, reshape
 from tradepanel.products.crosswalk import PRODUCT, hs_crosswalk, restate_products
@@ -26,9 +27,10 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned tariffs under the panel's column names."""
-    names = {"reporter_iso3": "reporter_iso", "product_code": "commodity_code"}
-    return Tables(spark, data_dir).cleaned.withColumnsRenamed(names)
+    """The restated tariffs with current reporter codes, under the panel's column names."""
+    restated = restate_products(drop_columns(spark, data_dir), Tables(spark, data_dir).concordance)
+    current = restated.withColumn("reporter_iso3", fix_legacy_iso(F.col("reporter_iso3")))
+    return current.drop(*PRODUCT).withColumnsRenamed({"reporter_iso3": "reporter_iso"})
 
 
 def move_to_front(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +113,8 @@ def apply_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code list in lower case, with the number of trade flows reported under each number."""
-    tables = Tables(spark, data_dir)
-    flows = tables.trade.groupBy(F.col("reporter_code").alias("country_code"))
-    codes = reporters.country_code_dimension(tables.table("country_codes"))
-    used = codes.join(flows.agg(F.count("*").alias("n_flows")), "country_code", "left")
-    return used.fillna(0, "n_flows")
+    """The numeric codes of the code list, with their three-letter codes in lower case."""
+    return reporters.country_code_dimension(Tables(spark, data_dir).table("country_codes"))
 
 
 def anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
