@@ -1,24 +1,18 @@
 """Least squares with several sets of fixed effects, none of which is expanded into columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, permutations
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.storage.scratch import materialize, materialize_measured
+from tradepanel.models.conjugate_gradients import inner_products, inverse_form, multiply
+from tradepanel.storage.scratch import materialize, materialize_measured, temporary_scratch
 
-# Up to this many effects, their square matrix of co-occurrences (8 MB) is multiplied locally.
-MAX_DENSE_LEVELS = 1024
-
-_SOLVER_TOLERANCE = 1e-10
-_RANK_TOLERANCE = 1e-10
-
-Product = Callable[[np.ndarray], np.ndarray]
+# Shares of a variable's sum of squares: what collinearity leaves at most, and what rounding does.
+_RANK_TOLERANCE, _NOISE = 1e-10, 1e-22
 
 
 @dataclass(frozen=True)
@@ -29,18 +23,16 @@ class LinearFit:
     n_observations: int
 
 
+@temporary_scratch()
 def fit_least_squares(
-    observations: DataFrame,
-    outcome: str,
-    regressors: Sequence[str],
-    effects: Sequence[str],
-    max_dense_levels: int = MAX_DENSE_LEVELS,
+    observations: DataFrame, outcome: str, regressors: Sequence[str], effects: Sequence[str]
 ) -> LinearFit:
     """Regress ``outcome`` on ``regressors`` and one free effect per value of each of ``effects``.
 
     One pass reduces the observations, which must have no nulls, to sums per combination of
     effects. The part of the variables' cross-products that the effects explain is then taken out,
-    which leaves the normal equations of the regressors alone (Frisch, Waugh and Lovell).
+    which leaves the normal equations of the regressors alone (Frisch, Waugh and Lovell). The
+    effects stay in tables; only sums over them, a few per pair of variables, are collected.
     """
     if len(effects) < 2:
         raise ValueError("at least two sets of effects are needed")
@@ -49,20 +41,7 @@ def fit_least_squares(
     if not n_observations:
         return LinearFit(None, 0)
 
-    levels = (
-        cells.withColumn("level", F.explode(F.array(*effects)))
-        .groupBy("level")
-        .agg(*(F.sum(name).alias(name) for name in ("n", *variables)))
-        .toArrow()
-        .to_pandas()
-        .set_index("level")
-        .sort_index()
-    )
-    counts, sums = levels[["n"]].to_numpy(float), levels[variables].to_numpy(float)
-    product = _dense_product if len(levels) <= max_dense_levels else _distributed_product
-    off_diagonal = product(_co_occurrences(cells, effects), levels.index)
-
-    residual = moments - _explained(lambda v: counts * v + off_diagonal(v), sums, counts)
+    residual = moments - _explained(cells, variables, effects, _NOISE * np.diag(moments))
     scale = np.sqrt(np.diag(moments)[:-1])
     gram = residual[:-1, :-1]
     if not scale.all() or np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < _RANK_TOLERANCE:
@@ -94,67 +73,37 @@ def _cell_sums(
     return cells, moments, totals["n"] or 0
 
 
-def _co_occurrences(cells: DataFrame, effects: Sequence[str]) -> DataFrame:
-    """The number ``n`` of observations that have both ``level`` and ``other``."""
-    both = [
-        F.struct(F.col(one).alias("level"), F.col(other).alias("other"))
-        for one, other in permutations(effects, 2)
-    ]
-    together = cells.select(F.inline(F.array(*both)), "n")
-    return together.groupBy("level", "other").agg(F.sum("n").alias("n"))
-
-
-def _dense_product(co_occurrences: DataFrame, levels: pd.Index) -> Product:
-    entries = co_occurrences.toArrow().to_pandas()
-    rows, columns = levels.get_indexer(entries["level"]), levels.get_indexer(entries["other"])
-    matrix = np.zeros((len(levels), len(levels)))
-    matrix[rows, columns] = entries["n"]
-    return matrix.dot
-
-
-def _distributed_product(co_occurrences: DataFrame, levels: pd.Index) -> Product:
-    matrix = materialize(co_occurrences, "co-occurrences")
-
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        names = [f"v{index}" for index in range(vectors.shape[1])]
-        given = pa.table([levels.to_list(), *vectors.T], names=["other", *names])
-        sums = (
-            matrix.join(matrix.sparkSession.createDataFrame(given), "other")
-            .groupBy("level")
-            .agg(*(F.sum(F.col("n") * F.col(name)).alias(name) for name in names))
-        )
-        return sums.toArrow().to_pandas().set_index("level").loc[levels].to_numpy()
-
-    return multiply
-
-
-def _explained(multiply: Product, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _explained(
+    cells: DataFrame, variables: list[str], effects: Sequence[str], noise: np.ndarray
+) -> np.ndarray:
     """The cross-products of the variables' fits on the effects alone.
 
-    ``cross`` would do for an exact solution. In this form the solver's error enters only squared,
-    which keeps it well apart from the tolerance that decides on collinearity.
+    The set with the most levels is absorbed exactly, by its group means. What is left to solve is a
+    smaller and better conditioned system in the other levels.
     """
-    effects = _solve(multiply, sums, diagonal=counts)
-    cross = sums.T @ effects
-    return cross + cross.T - effects.T @ multiply(effects)
-
-
-def _solve(multiply: Product, targets: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-    """Preconditioned conjugate gradients, for each column of a consistent semi-definite system."""
-    solution, residual = np.zeros_like(targets), targets.copy()
-    direction = residual / diagonal
-    error = (residual * direction).sum(axis=0)
-    goal = error * _SOLVER_TOLERANCE**2
-    for _ in range(10 * len(targets) + 100):
-        active = error > goal
-        if not active.any():
-            return solution
-        image = multiply(direction)
-        curvature = (direction * image).sum(axis=0)
-        step = np.divide(error, curvature, out=np.zeros_like(error), where=active)
-        solution += step * direction
-        residual -= step * image
-        previous, error = error, (residual**2 / diagonal).sum(axis=0)
-        momentum = np.divide(error, previous, out=np.zeros_like(error), where=active)
-        direction = residual / diagonal + momentum * direction
-    raise ArithmeticError("the fixed effects did not converge")
+    levels = cells.select(F.posexplode(F.array(*effects)).alias("set", "level"), "n", *variables)
+    sizes = {name: F.count_if(F.col("set") == number) for number, name in enumerate(effects)}
+    levels = _sums(levels, ["set", "level"], ["n", *variables])
+    levels, sizes = materialize_measured(levels, "levels", **sizes)
+    largest = max(effects, key=sizes.get)
+    is_absorbed = F.col("set") == effects.index(largest)
+    absorbed, others = levels.where(is_absorbed), levels.where(~is_absorbed)
+    totals = [F.col(name) for name in variables]
+    by_means = inner_products(absorbed, totals, [total / F.col("n") for total in totals])
+
+    # This takes effects of the other levels to what they add up to in the rows of every level.
+    ends = [(one, other) for one, other in product(effects, effects) if one != largest]
+    links = (F.struct(F.col(one).alias("level"), F.col(other).alias("to")) for one, other in ends)
+    links = cells.select(F.inline(F.array(*links)), F.col("n").alias("weight"))
+    gather = materialize(_sums(links, ["level", "to"], ["weight"]), "gather")
+    # This takes sums for every level to those of the other levels, less the absorbed means.
+    shares = gather.toDF("to", "level", "weight").join(absorbed, "level")
+    shares = shares.select("level", "to", (-F.col("weight") / F.col("n")).alias("weight"))
+    demean = materialize(shares.union(others.select("level", "level", F.lit(1.0))), "demean")
+
+    targets = multiply(demean, levels, variables).join(others.select("level", "n"), "level")
+    return by_means + inverse_form((gather, demean), targets, variables, noise)
+
+
+def _sums(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))

@@ -13,6 +13,7 @@ from tradepanel.treaties.pairs import PAIR
 
 _COUNTS = ("common_partners", "total_partners")
 _LABEL = "signed_next_year"
+_MAX_ITERATIONS = 500
 
 
 def formation_probabilities(pairs: DataFrame) -> DataFrame:
@@ -58,8 +59,10 @@ def _fitted_probability(candidates: DataFrame) -> Column:
         regParam=1 / totals["rows"],
         standardization=False,
         tol=1e-12,
-        maxIter=500,
+        maxIter=_MAX_ITERATIONS,
     ).fit(cases.withColumn("features", array_to_vector(F.array(*features))))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the logistic fit did not converge in {_MAX_ITERATIONS} iterations")
     slopes = model.coefficients.toArray().tolist()
     log_odds = sum((s * x for s, x in zip(slopes, features, strict=True)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -14,6 +14,7 @@ BAND_LIMITS = (0, 5, 10, 15, 25)
 SHARES = [f"band_{band}" for band in range(len(BAND_LIMITS) + 1)]
 
 _MAX_STARTS = 20
+_MAX_ITERATIONS = 300
 
 
 def band_shares(rates: DataFrame) -> DataFrame:
@@ -50,10 +51,14 @@ def regime_clusters(rates: DataFrame, k: int = 5, starts: int = 2) -> DataFrame:
 def _k_means(points: DataFrame, k: int, starts: int) -> DataFrame:
     """Label the weighted points. A run that leaves a cluster empty does not count as a start."""
     points = points.withColumn("features", array_to_vector(F.array(*SHARES)))
-    estimator = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=300, tol=2e-3)
+    estimator = KMeans(
+        k=k, weightCol="count", predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=2e-3
+    )
     models = []
     for seed in range(_MAX_STARTS):
         model = estimator.setSeed(seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"k-means did not converge in {_MAX_ITERATIONS} iterations")
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes):
             models.append(model)
