@@ -3,12 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.support import PAIR_SCHEMA, bag, defined_rows, overridden, table
+from tradepanel.graphs import distances as search
+from tradepanel.graphs.components import connected_components
+from tradepanel.graphs.modularity import communities as find_communities
 from tradepanel.graphs.neighbours import common_neighbours
+from tradepanel.graphs.pagerank import pagerank
+from tradepanel.storage.scratch import materialize, scratch_path
 from tradepanel.treaties import communities, network, queries
 
 
@@ -149,8 +155,54 @@ def test_communities_are_as_modular_as_a_sequential_search(spark, data_dir):
     tracked = queries.treaty_communities(spark, data_dir)
     rows = tracked.collect()
     reported = communities.community_history(tracked).groupBy("year").sum("modularity")
-    for year, total in reported.collect():
+    totals = dict(reported.collect())
+    assert totals.keys() == years.keys()
+    for year, total in totals.items():
         group = {row.country_iso: row.community_id for row in rows if row.year == year}
         assert group.keys() == years[year].keys()
         assert total == pytest.approx(modularity(years[year], group))
         assert total >= 0.97 * greedy_modularity(years[year])
+
+
+def test_planted_groups_are_found(spark):
+    chance, nodes = random.Random(5), names("n", 1000)
+    planted = {node: number % 20 for number, node in enumerate(nodes)}
+    links = [
+        (a, b)
+        for a, b in combinations(nodes, 2)
+        if chance.random() < (0.2 if planted[a] == planted[b] else 0.006)
+    ]
+    edges = network.treaty_links(table(spark, PAIR_SCHEMA, linked(0, links)))
+    found = find_communities(edges, ["year"])
+    group = {row.node: row.community for row in found.collect()}
+    neighbours = neighbours_by_year(linked(0, links))[0]
+    assert modularity(neighbours, group) >= 0.99 * modularity(neighbours, planted)
+
+
+def test_a_long_chain_takes_few_writes_and_leaves_finished_years_behind(spark, monkeypatch):
+    stored_years = []
+
+    def noting(links, label):
+        stored = materialize(links, label)
+        stored_years.append({row.year for row in stored.collect()})
+        return stored
+
+    monkeypatch.setattr(search, "materialize", noting)
+    links = [(2002, n, n + 1) for n in range(200)] + [(2003, 0, 1), (2003, 8, 9)]
+    edges = table(spark, "year int, src int, dst int", links)
+    sources = table(spark, "year int, node int", [(2002, 0), (2003, 0)])
+    found = search.hop_distances(edges, sources, ["year"])
+    assert bag(found) == bag([(2002, n, n) for n in range(201)] + [(2003, 0, 0), (2003, 1, 1)])
+    assert len(stored_years) < 20 and set().union(*stored_years) == {2002}
+
+
+@pytest.mark.parametrize(
+    "measure",
+    [pagerank, lambda e, scope: connected_components(e.toDF("year", "node", "other"), e, scope)],
+)
+def test_a_loop_leaves_only_the_tables_that_its_result_reads(spark, shapes, measure):
+    folder = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*"))
+    result = measure(network.treaty_links(shapes), ["year"])
+    read = {Path(file).parent.name for file in result.inputFiles()}
+    assert {path.name for path in set(folder.glob("*")) - before} == read

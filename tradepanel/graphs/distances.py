@@ -1,33 +1,58 @@
 """Breadth-first search."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradepanel.graphs.edges import both_directions
-from tradepanel.storage.scratch import scratch_path
+from tradepanel.operators.joins import shuffled
+from tradepanel.operators.reshape import union_by_name
+from tradepanel.storage.scratch import materialize, materialize_measured, release
+
+# A job takes this many hops at first, and twice as many each time up to the second number.
+_FIRST_STRIDE, _LONGEST_STRIDE = 4, 16
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each node that a source can reach, with the least number of ``hops``, however many.
 
-    Each level is stored as one folder of the result. In an undirected graph a level only touches
-    the levels next to it, so a step checks the last two, and not everything found so far.
+    One job takes several hops, which share a single shuffle of the links. Between jobs the links
+    lose the nodes that have been reached, and all graphs in which the search has ended.
     """
-    spark, key = edges.sparkSession, [*scope, "node"]
-    links = both_directions(edges, scope).withColumnRenamed("src", "node")
-    frontier = sources.select(*key).distinct()
-    schema, root = frontier.schema, scratch_path(spark, "levels")
-    previous = None
-    for hops in count():
-        frontier.write.parquet(f"{root}/hops={hops}")
-        level = spark.read.schema(schema).parquet(f"{root}/hops={hops}")
-        if level.isEmpty():
-            break
-        seen = level if previous is None else level.unionByName(previous)
-        neighbours = links.join(level, key, "left_semi").select(*scope, F.col("dst").alias("node"))
-        frontier, previous = neighbours.distinct().join(seen, key, "left_anti"), level
-    return spark.read.schema(StructType(list(schema)).add("hops", "integer")).parquet(root)
+    links = both_directions(edges, scope)
+    frontier = sources.select(*scope, "node").distinct()
+    found, start, stride, hops = [], 0, _FIRST_STRIDE, F.col("hops")
+    while True:
+        reached = _within(frontier, links, scope, stride)
+        reached, farthest = materialize_measured(reached, "reached", hops=F.max(hops))
+        # The nodes at the full stride are the next frontier, and are reported with the next job.
+        found.append(reached.where(hops < stride).withColumn("hops", hops + start))
+        if farthest["hops"] != stride:
+            release(links)
+            return union_by_name(found)
+
+        frontier, remaining = reached.where(hops == stride), links
+        if scope:
+            remaining = links.join(frontier.select(*scope).distinct(), list(scope), "left_semi")
+        visited = reached.withColumnRenamed("node", "dst")
+        remaining = materialize(remaining.join(visited, [*scope, "dst"], "left_anti"), "links")
+        release(links)
+        links, start, stride = remaining, start + stride, min(2 * stride, _LONGEST_STRIDE)
+
+
+def _within(frontier: DataFrame, links: DataFrame, scope: Sequence[str], stride: int) -> DataFrame:
+    """The nodes up to ``stride`` hops away. All hops are alike, so Spark compiles them once."""
+    node, key = F.struct(*scope, "node"), [F.col(name) for name in (*scope, "node")]
+    leaving = shuffled(links.withColumnRenamed("src", "node").select(node.alias("origin"), "dst"))
+    is_out = (F.col("origin") == node) & F.col("is_new")
+    itself = F.struct("node", "hops", F.lit(False).alias("is_new"))
+    onward = (F.col("hops") + 1).alias("hops"), F.lit(True).alias("is_new")
+    both = F.inline(F.array(itself, F.struct(F.col("dst").alias("node"), *onward)))
+    least = F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new")
+
+    reached = frontier.withColumns({"hops": F.lit(0), "is_new": F.lit(True)})
+    for _ in range(stride):
+        stepped = reached.join(leaving, is_out, "left").select(*scope, both)
+        reached = stepped.where("node IS NOT NULL").groupBy(*key).agg(*least)
+    return reached.drop("is_new")

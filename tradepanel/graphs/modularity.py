@@ -6,42 +6,47 @@ Lambiotte and Lefebvre, 2008).
 """
 
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.graphs.components import connected_components
 from tradepanel.graphs.edges import both_directions, degrees, relabel
-from tradepanel.storage.scratch import materialize, materialize_counted, materialize_measured
-
-_BOLD_SWEEPS = 4
-_CAREFUL_SWEEPS = 2
-
-# Moves stop when all of them together would add less than this to modularity, which is at most 1.
+from tradepanel.operators.joins import splittable
+from tradepanel.storage.scratch import (
+    keep,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    temporary_scratch,
+)
+
+# A gain in modularity, which is at most 1, counts only if it is greater than this.
 _LEAST_GAIN = 1e-4
+# After so many sweeps in a row without a gain, a graph's sweeps turn careful, and then they end.
+_IDLE_WHILE_BOLD, _IDLE_AT_MOST = 2, 4
 
 
+@temporary_scratch()
 def communities(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each linked ``node`` with the least node of its ``community`` and the community's ``size``.
 
-    Levels are added until no merger of two communities pays. The result is deterministic, and
-    every community is connected.
+    Levels are added to a graph until they no longer pay. The result is deterministic, and every
+    community is connected.
     """
     # Hashes put the labels in a pseudo-random order, which decides ties and who may move when.
     links = both_directions(edges, scope).withColumns(
         {"src": F.xxhash64("src"), "dst": F.xxhash64("dst"), "weight": F.lit(1.0)}
     )
     members = degrees(edges, scope).select(*scope, "node", F.xxhash64("node").alias("label"))
-    previous_size = None
     while True:
-        units, size = materialize_counted(_singletons(links, scope), "units")
-        if size == previous_size:
-            break
-        previous_size = size
-        units, moved = _settle(links, units, scope)
-        if not moved:
+        units, n_units = materialize_counted(_settled(links, scope), "labels")
+        if not n_units:
             break
         members = relabel(members, "label", units, scope)
+        links = links.join(units.select(*scope).distinct(), list(scope), "left_semi")
         merged = relabel(relabel(links, "src", units, scope), "dst", units, scope)
         merged = merged.groupBy(*scope, "src", "dst").agg(F.sum("weight").alias("weight"))
         links = materialize(merged, "links")
@@ -49,7 +54,7 @@ def communities(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     # A community falls apart when the node that held it together moves on.
     members = materialize(members, "members")
     parts = connected_components(members, inside_edges(edges, members, scope), scope)
-    return parts.withColumnRenamed("component", "community")
+    return keep(parts).withColumnRenamed("component", "community")
 
 
 def inside_edges(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -63,55 +68,90 @@ def inside_edges(edges: DataFrame, labels: DataFrame, scope: Sequence[str]) -> D
 
 
 def _singletons(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each node alone in its community, with its weighted degree and its graph's ``volume``."""
+    """Each node alone in its community, with its weighted degree and the state of its graph."""
     nodes = links.groupBy(*scope, F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     volumes = nodes.groupBy(*scope).agg(F.sum("degree").alias("volume"))
-    return nodes.join(volumes, list(scope)).withColumn("label", F.col("node"))
+    labels = {"label": F.col("node"), "record_label": F.col("node")}
+    state = {"record": F.lit(0.0), "idle": F.lit(-1), "careful": F.lit(False), "done": F.lit(False)}
+    return nodes.join(splittable(volumes), list(scope)).withColumns(labels | state)
+
 
+def _settled(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The best ``label`` found for each ``node``, in the graphs that gain from having communities.
 
-def _settle(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Move nodes until it no longer pays, or the sweeps run out; also tell if it ever paid."""
-    gain = 2 * F.col("advantage") / F.col("volume") ** 2
-    for sweep in range(_BOLD_SWEEPS + _CAREFUL_SWEEPS):
-        moved = _move(_best_labels(links, units, scope), scope, sweep)
-        moved, totals = materialize_measured(moved, "units", gain=F.sum(gain))
-        units = moved.select(units.columns)
-        if (totals["gain"] or 0) < _LEAST_GAIN:
-            return units, sweep > 0
-    return units, True
+    A graph is swept until no move pays, or until its sweeps stop setting records. Each record adds
+    to a modularity that cannot pass 1, so this ends. Finished graphs take no further part.
+    """
+    units = stored = materialize(_singletons(links, scope), "units")
+    for sweep in count():
+        choices = _best_labels(links, units.where(~F.col("done")), scope)
+        choices = choices.unionByName(units.where("done"), allowMissingColumns=True)
+        choices, found = materialize_measured(choices, "units", gain=F.sum(_as_gain("advantage")))
+        release(stored)
+        stored, judged = choices, _judged(choices, scope)
+        if (found["gain"] or 0) <= _LEAST_GAIN:
+            improved = judged.where(F.col("record") > _LEAST_GAIN)
+            return improved.select(*scope, "node", F.col("record_label").alias("label"))
+        units = _moved(judged, scope, sweep).select(units.columns)
+
+
+def _as_gain(column: str) -> Column:
+    return 2 * F.col(column) / F.col("volume") ** 2
+
+
+def _judged(choices: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Update each graph's ``record`` gain over singletons, the labels that set it and its state."""
+    graphs = choices.groupBy(*scope).agg(
+        F.sum(_as_gain("worth") / 2).alias("gain"), F.sum(_as_gain("advantage")).alias("pending")
+    )
+    gain, record = F.col("gain"), F.col("record")
+    idle = F.when(gain > record + _LEAST_GAIN, 0).otherwise(F.col("idle") + 1)
+    # Sums of doubles may differ in their last digits, which must not decide between equal results.
+    is_record = gain > record + 1e-12
+    return choices.join(splittable(graphs), list(scope)).withColumns(
+        {
+            "record": F.when(is_record, gain).otherwise(record),
+            "record_label": F.when(is_record, F.col("label")).otherwise(F.col("record_label")),
+            "idle": idle,
+            "careful": F.col("careful") | (idle >= _IDLE_WHILE_BOLD),
+            "done": F.col("done") | (idle >= _IDLE_AT_MOST) | (F.col("pending") <= _LEAST_GAIN),
+        }
+    )
 
 
-def _move(choices: DataFrame, scope: Sequence[str], sweep: int) -> DataFrame:
+def _moved(choices: DataFrame, scope: Sequence[str], sweep: int) -> DataFrame:
     """Make some of the wanted moves, all at the same time.
 
-    Sweeps move to greater and to lesser labels in turn, so two nodes never swap. A bold sweep lets
-    any number of nodes join one community, which gathers a dense bloc at once but can overshoot.
-    In the careful sweeps at the end they queue, and each moves only if that still pays once all
-    before it have arrived. A node that is better off alone may always leave.
+    Sweeps move to greater and to lesser labels in turn, so that two nodes do not keep swapping. A
+    bold sweep also allows any move to a heavier community, and lets any number of nodes join one,
+    which gathers a dense bloc at once but can overshoot. In a careful sweep a node moves for sure
+    only if that still pays once all the others have arrived too, and else with a chance in
+    proportion. One that is better off alone may always go.
     """
     advantage, degree = F.col("advantage"), F.col("degree")
-    joins = (advantage > 0) & ((F.col("best") > F.col("label")) == (sweep % 2 == 0))
-    if sweep >= _BOLD_SWEEPS:
-        queue = Window.partitionBy(*scope, "best").orderBy(advantage.desc(), "node")
-        ahead = F.sum(F.when(joins, degree)).over(queue) - degree
-        joins &= advantage > degree * ahead
+    has_turn = (F.col("best") > F.col("label")) == (sweep % 2 == 0)
+    joins = (advantage > 0) & (has_turn | F.col("is_heavier") & ~F.col("careful"))
+    crowds = choices.where(joins).groupBy(*scope, "best").agg(F.sum(degree).alias("crowd"))
+    draw = F.xxhash64("node", F.lit(sweep)) / 2.0**64 + 0.5
+    admitted = ~F.col("careful") | (advantage > draw * degree * (F.col("crowd") - degree))
     label = (
         F.when(F.col("best").isNull(), F.xxhash64("node", "label"))
-        .when(joins, F.col("best"))
+        .when(joins & admitted, F.col("best"))
         .otherwise(F.col("label"))
     )
-    return choices.withColumn("label", label)
+    return choices.join(splittable(crowds), [*scope, "best"], "left").withColumn("label", label)
 
 
 def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add a node's ``best`` community and the ``advantage`` of moving there.
+    """Add the ``worth`` of a node's community, its ``best`` one and the ``advantage`` of moving.
 
     A tie goes to its own community, and ``best`` is null if the node would be better off alone.
     """
-    to_others = relabel(links.where(F.col("src") != F.col("dst")), "dst", units, scope)
+    labels = units.select(*scope, F.col("node").alias("dst"), F.col("label").alias("option"))
+    to_others = links.where(F.col("src") != F.col("dst")).join(labels, [*scope, "dst"])
     staying = units.select(*scope, "node", "label", F.lit(0.0))
     options = (
-        to_others.select(*scope, F.col("src").alias("node"), F.col("dst").alias("option"), "weight")
+        to_others.select(*scope, F.col("src").alias("node"), "option", "weight")
         .union(staying)
         .groupBy(*scope, "node", "option")
         .agg(F.sum("weight").alias("weight"))
@@ -121,13 +161,16 @@ def _best_labels(links: DataFrame, units: DataFrame, scope: Sequence[str]) -> Da
     is_own = F.col("option") == F.col("label")
     mass_of_others = F.col("mass") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("weight") * F.col("volume") - F.col("degree") * mass_of_others
-    favourite = F.max(F.struct(gain, is_own, "option"))["option"]
+    favourite = F.max(F.struct(gain, is_own, "option", "mass"))
+    worth = F.max(F.when(is_own, gain))
     return (
-        options.join(masses, [*scope, "option"])
+        options.join(splittable(masses), [*scope, "option"])
         .join(units, [*scope, "node"])
         .groupBy(*units.columns)
         .agg(
-            F.when(F.max(gain) >= 0, favourite).alias("best"),
-            (F.greatest(F.max(gain), F.lit(0)) - F.max(F.when(is_own, gain))).alias("advantage"),
+            worth.alias("worth"),
+            F.when(F.max(gain) >= 0, favourite["option"]).alias("best"),
+            (favourite["mass"] > F.max(F.when(is_own, F.col("mass")))).alias("is_heavier"),
+            (F.greatest(F.max(gain), F.lit(0)) - worth).alias("advantage"),
         )
     )
