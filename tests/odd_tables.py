@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ CODES = ["abc", "rou", "usa", "chl", "per", "007", "x y", None]
 REGISTERED = ["Chile", "Peru", "Sudan", "Łøn", "USA", None]
 NAMES = [*REGISTERED, "CHILE", "Peru ", "Pero", "Côte d’Ivoire", ""]
 TOKENS = ["ABC", "abc", "ROM", "ROU", "USA", "CHL", "PER", "007", ".hid", "a+b%41 c=d", "NULL"]
+TITLES = ["Pact", " Pact\xa0;pact;;Pact", "Accord; Pact", "", None]
 TIMES = [datetime(2003, 1, 1), datetime(2003, 1, 1, 9), datetime(2015, 1, 1), datetime(2024, 2, 29)]
 
 
@@ -49,7 +51,9 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
             ("a.ZIP", TIMES[0], make_zip({"MFN/a.zip": inner, "MFN/b.zip": inner[:50]})),
             ("b.ZIP", TIMES[0], None),
         ],
-        "treaty_dyads": rows(700, years, NAMES, NAMES, [0, 0, 0, 1, 1, 2, None], [None], TIMES),
+        "treaty_dyads": _titled(
+            rows(700, years, NAMES, NAMES, [0, 0, 0, 1, 1, 2, None], [None], TIMES)
+        ),
         "trade_flows": rows(
             2500,
             [0, 0, 6, 6, 2, None],
@@ -68,6 +72,10 @@ def _tables(chance: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _titled(dyads: list[tuple]) -> list[tuple]:
+    return [(*dyad[:4], titles, dyad[5]) for dyad, titles in zip(dyads, cycle(TITLES))]
+
+
 def _tariff_lines(chance: random.Random) -> list[tuple]:
     lines = []
     years = [*map(str, range(2001, 2009)), " 2020.9", "2021", "2147483647", "3e9", "x", None]

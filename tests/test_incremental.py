@@ -4,9 +4,20 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_table, bag, files_below, run_sql, tariff_lines
+from tests.support import (
+    DYAD_SCHEMA,
+    REGISTER_SCHEMA,
+    assert_same_table,
+    bag,
+    files_below,
+    run_sql,
+    table,
+    tariff_lines,
+)
+from tradepanel.countries.names import CountryLookup
 from tradepanel.definitions import definition
 from tradepanel.incremental.queries import batches
+from tradepanel.incremental.repair import RepairableTreatyPanel
 from tradepanel.incremental.tariffs import CumulativePanel, CurrentPanel, RateHistory
 from tradepanel.incremental.treaties import CurrentTreatyPanel
 from tradepanel.storage.stored_table import StoredTable
@@ -28,7 +39,7 @@ def load_unevenly(load, rows, time: str, monkeypatch) -> None:
     early, middle, late = batches(rows, time, ["2003-01-01 05:00:00", "2020-01-01"])
     load(middle)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(StoredTable, "replace", stop)
+        patch.setattr(StoredTable, "upsert", stop)
         load(late)
     for batch in (late, early, middle):
         load(batch)
@@ -55,7 +66,11 @@ def test_only_schedules_with_a_newer_delivery_are_written(spark, tables, tmp_pat
         panel.load(clean_tariffs(tariff_lines(spark, *batch)))
     products = panel.read().select("reporter_iso", "commodity_code")
     assert bag(products) == bag([("usa", "03"), ("chl", "01")])
-    assert panel.table.superseded_folders() == ["load=000001-replace/year=2012/reporter_iso=usa"]
+    second_edition = panel.table.rows.read().where("edition = 1")
+    assert bag(second_edition.select(products.columns)) == bag([("usa", "03")])
+    panel.table.compact()
+    assert bag(panel.table.rows.read().drop("edition")) == bag(panel.read())
+    assert bag(panel.read().select(products.columns)) == bag(products)
 
 
 def test_current_treaty_panel(spark, tables, odd_dir, tmp_path, monkeypatch):
@@ -71,6 +86,9 @@ def test_rate_history(spark, tables, odd_dir, tmp_path, monkeypatch):
     history = RateHistory(spark, tmp_path)
     load_unevenly(history.load, tables.cleaned, "received_at", monkeypatch)
     assert_same_table(history.read(), run_sql(definition("tariff_rate_history"), odd_dir))
+    before = files_below(tmp_path)
+    history.load(batches(tables.cleaned, "received_at")[-1])
+    assert files_below(tmp_path) == before
 
 
 def test_a_late_delivery_splits_a_version_and_the_past_can_be_read(spark, tmp_path):
@@ -97,3 +115,18 @@ def test_appending_adds_each_row_once_and_leaves_other_years_alone(spark, tables
     assert bag(rows) == bag([(2012, 5, 1), (2013, 5, 1), (2012, None, 2)])
     assert before.items() <= files_below(tmp_path).items()
     assert len(list(tmp_path.glob("*/year=2013"))) == 1
+
+
+def test_a_callers_alias_recovers_and_recodes_rows_once(spark, tmp_path):
+    register = table(spark, REGISTER_SCHEMA, [("old", "Avalon"), ("bre", "Bree"), (None, "Bree")])
+    records = [(2002, "Avalon", "Bree"), (2002, "AVALON", "Bree"), (2003, "Bree", "Nowhere")]
+    panel = RepairableTreatyPanel(spark, tmp_path, CountryLookup(register))
+    panel.build(table(spark, DYAD_SCHEMA, [(*record, 1) for record in records]))
+    assert bag(panel.read()) == bag([(2002, "old", "bre", 1, False)])
+    spellings = table(spark, "country_name string, country_iso string", [("ÁVALON", "new")])
+    for _ in range(2):
+        panel.repair(spellings)
+        assert bag(panel.read()) == bag((2002, "new", "bre", 1, lost) for lost in (False, True))
+    assert panel.rows.superseded_folders() == ["load=000001-whole/year=2002"]
+    assert bag(panel.aliases.read()) == bag([("avalon", "new")])
+    assert {row.name2 for row in panel.unresolved().collect()} == {"Nowhere"}

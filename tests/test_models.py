@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.support import PAIR_SCHEMA, RATE_SCHEMA, bag, defined_rows, table
-from tradepanel.models import formation, gravity, imputation, queries, regimes
+from tradepanel.models import counterfactual, formation, gravity, imputation, queries, regimes
 from tradepanel.models.fixed_effects import fit_least_squares
 
 OBSERVATION_SCHEMA = "importer string, exporter string, year int, x double, z double, y double"
@@ -52,10 +52,23 @@ def observations(z_of) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("max_dense_levels", [1024, 0])
-def test_least_squares_locally_and_distributed(spark, max_dense_levels):
-    df = table(spark, OBSERVATION_SCHEMA, observations(lambda x, *_: math.sin(40 * x)))
-    fit = fit_least_squares(df, "y", ["x", "z"], EFFECTS, max_dense_levels)
+def many_effects() -> list[tuple]:
+    """Sparse trade among 1,100 importers and 1,000 exporters."""
+    chance, rows = random.Random(3), []
+    for number in range(9000):
+        importer, exporter, year = number % 1100, chance.randrange(1000), chance.randrange(5)
+        x, z = chance.random() + importer % 3, chance.random() + exporter % 4
+        y = 2 * x - z + math.sin(importer) + math.cos(exporter) + chance.gauss(year, 1)
+        rows.append((str(importer), str(exporter), year, x, z, y))
+    return rows
+
+
+@pytest.mark.parametrize(
+    "rows", [observations(lambda x, *_: math.sin(40 * x)), many_effects()], ids=["few", "many"]
+)
+def test_least_squares_matches_a_dense_solution(spark, rows):
+    df = table(spark, OBSERVATION_SCHEMA, rows)
+    fit = fit_least_squares(df, "y", ["x", "z"], EFFECTS)
     expected = dense_least_squares(df.toPandas(), "y", ["x", "z"])
     assert list(fit.coefficients.values()) == pytest.approx(expected, rel=1e-8)
 
@@ -236,3 +249,29 @@ def test_unseen_keys_get_a_typical_rate_that_is_never_negative(spark):
     assert bag(predicted) == bag(expected)
     from_nothing = imputation.predict_rates(table(spark, RATE_SCHEMA, unknown))
     assert bag(from_nothing) == bag((*row[:3], 0.0) for row in expected)
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [(regimes, queries.tariff_regime_clusters), (formation, queries.treaty_formation_model)],
+)
+def test_a_fit_that_does_not_converge_is_an_error(spark, tiny_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        query(spark, tiny_dir)
+
+
+def test_trade_without_agreements_keeps_every_countrys_totals(spark, data_dir):
+    rows = queries.treaty_counterfactual_trade(spark, data_dir).toPandas()
+    expected = (rows.trade_value * np.exp(-dense_poisson(rows)[0] * rows.rta)).to_numpy()
+    np.testing.assert_allclose(rows.direct_value, expected, 1e-6)
+    sides = [rows.groupby(["year", side]).ngroup().to_numpy() for side in ("importer", "exporter")]
+    totals = [np.bincount(side, rows.trade_value) for side in sides]
+    for side, total in list(zip(sides, totals, strict=True)) * 20_000:
+        expected = expected * (total / np.maximum(np.bincount(side, expected), 1e-300))[side]
+    np.testing.assert_allclose(rows.counterfactual_value, expected, 2e-4)
+
+
+def test_without_an_estimate_there_is_no_counterfactual(spark):
+    simulated = counterfactual.trade_without_agreements(bilateral(spark, [(5, 1), (0, 1)]))
+    assert bag(simulated.select("direct_value", "counterfactual_value")) == bag([(None, None)] * 2)

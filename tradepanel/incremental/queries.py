@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradepanel.incremental.repair import RepairableTreatyPanel
 from tradepanel.incremental.tariffs import CurrentPanel, RateHistory
 from tradepanel.incremental.treaties import CurrentTreatyPanel
 from tradepanel.storage.scratch import scratch_path
@@ -47,3 +48,12 @@ def tariff_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in batches(Tables(spark, data_dir).cleaned, "received_at"):
         history.load(batch)
     return history.read()
+
+
+def treaty_panel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored treaty panel after misspelt country names have been given aliases."""
+    tables = Tables(spark, data_dir)
+    panel = RepairableTreatyPanel(spark, scratch_path(spark, "repaired-treaties"), tables.lookup)
+    panel.build(tables.dyads)
+    panel.repair_misspellings(tables.dyads)
+    return panel.read()

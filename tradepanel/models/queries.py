@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradepanel.models import formation, gravity, imputation, regimes
+from tradepanel.models import counterfactual, formation, gravity, imputation, regimes
 from tradepanel.tables import Tables
 
 
@@ -16,6 +16,11 @@ def gravity_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     return gravity.gravity_poisson(Tables(spark, data_dir).bilateral)
 
 
+def treaty_counterfactual_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trade would shift between partners if there were no agreements."""
+    return counterfactual.trade_without_agreements(Tables(spark, data_dir).bilateral)
+
+
 def impute_tariff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for missing rates, and for held-out ones that show their accuracy."""
     return imputation.impute_rates(Tables(spark, data_dir).tariff_panel)

@@ -11,7 +11,16 @@ from tradepanel.schema import STUDY_YEARS
 from tradepanel.storage.datasets import publish, read_dataset
 from tradepanel.storage.scratch import scratch_path
 from tradepanel.tables import Tables
-from tradepanel.tariffs import comparison, deliveries, panel, quality, series, sketches, summaries
+from tradepanel.tariffs import (
+    comparison,
+    deliveries,
+    duplicates,
+    panel,
+    quality,
+    series,
+    sketches,
+    summaries,
+)
 
 
 def clean_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +105,26 @@ def duplicate_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_keys(in_period, panel.PANEL_KEY)
 
 
+def explain_duplicate_keys(
+    spark: SparkSession,
+    data_dir: str,
+    reporter: str | None = None,
+    revision: str | None = None,
+    source_code: str | None = None,
+    target_code: str | None = None,
+    lines_path: str | None = None,
+) -> DataFrame:
+    """Whether each repeated key stems from merged codes, a new delivery or a contradiction.
+
+    The raw lines behind the keys are published at ``lines_path``, or else in scratch space.
+    """
+    tables = Tables(spark, data_dir)
+    in_period = tables.restated.where(F.col("year").between(*STUDY_YEARS))
+    lines = duplicates.lines_of_duplicates(in_period, reporter, revision, source_code, target_code)
+    publish(duplicates.raw_lines(lines, tables.lines), lines_path or scratch_path(spark, "lines"))
+    return duplicates.explain(lines)
+
+
 def tariff_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per year, reporter and HS 2012 product."""
     return Tables(spark, data_dir).rates

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.tables import Tables
-from tradepanel.trade import flows, policy
+from tradepanel.trade import deflection, flows, margins, policy
 
 
 def imports_hs12(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,15 @@ def treaty_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trade moves in the five years before and after an agreement starts."""
     tables = Tables(spark, data_dir)
     return policy.event_study(tables.totals, tables.pairs)
+
+
+def trade_growth_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's yearly import growth, split into new, dropped and continuing products."""
+    tables = Tables(spark, data_dir)
+    return margins.growth_margins(tables.imports, tables.pairs)
+
+
+def trade_deflection_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariffs that goods could avoid by entering through a cheaper treaty partner."""
+    tables = Tables(spark, data_dir)
+    return deflection.deflection_routes(tables.rates, tables.pairs, tables.imports)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradepanel.countries.reporters import known_reporters
 from tradepanel.tables import Tables
-from tradepanel.treaties import communities, network, pairs, panel
+from tradepanel.treaties import communities, memberships, network, pairs, panel
 
 
 def treaty_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,10 @@ def treaty_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def treaty_community_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each regional group grew and how closed it was, year by year."""
     return communities.community_history(treaty_communities(spark, data_dir))
+
+
+def agreement_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of each named agreement, with when they joined, left and returned."""
+    tables = Tables(spark, data_dir)
+    titled = panel.treaty_panel(tables.dyads, tables.lookup, keep=[memberships.TITLES])
+    return memberships.memberships(titled, tables.pairs)
