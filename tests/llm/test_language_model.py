@@ -118,7 +118,8 @@ def test_odd_rows_score_as_the_definition_says(spark):
         plain.assert_agrees(row, fine.resolution)
 
 
-def test_scores_do_not_depend_on_shards_even_with_a_hot_pair(spark, tmp_path):
+def test_scores_do_not_depend_on_shards_even_with_a_hot_pair(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tradepanel.llm.common.parcels._FAN_OUT", 4)
     texts = [prose(n, 30).replace(" ", " hot pair ", 12) for n in range(60)]
     train, docs = (documents(spark, enumerate(some)) for some in (texts[:50], texts))
     whole = TrigramModel.train(train).score(docs).collect()

@@ -47,6 +47,7 @@ def test_every_boundary_finds_exactly_the_similar_pairs(spark, monkeypatch, simi
 @pytest.mark.parametrize(("width", "similarity"), [(2, 0.7), (4, 0.85)])
 def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, width, similarity):
     monkeypatch.setattr(near_duplicates, "_BUCKET_BYTES", 100_000)
+    monkeypatch.setattr("tradepanel.llm.common.parcels._FAN_OUT", 4)
     rows = [*ODD_ROWS, *((n, text, "web") for n, text in enumerate(tangled_texts(), 100))]
     docs = corpora.with_clashing_columns(documents(spark, rows))
     result = near_duplicate_groups(docs, width, similarity).collect()

@@ -69,6 +69,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def spans_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive spans of items whose sizes exceed ``limit`` by one item at most."""
+    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     """The values of the ``wanted`` ones among ascending ``keys``."""
     if not len(keys):
@@ -132,6 +138,4 @@ def sliced_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[
 
 
 def _spans(values: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit))
-    return pairwise([*starts.tolist(), len(values)])
+    return spans_within(pc.binary_length(values).fill_null(0).to_numpy(), limit)

@@ -6,6 +6,8 @@ Which records reach a route never depends on how they were batched, so tasks can
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -13,21 +15,69 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tradepanel.llm.common.arrays import in_slices, run_starts
+from tradepanel.llm.common.arrays import bytes_of, mixed, run_starts, spans_within
 
 PARCEL_SCHEMA = "route long, parcel binary"
 
 # Sums for this many consecutive keys share a route.
-_KEYS_PER_ROUTE = 1024
-# Records that a task holds back before it combines them.
-_PENDING_RECORDS = 1 << 20
+_NEIGHBOURING_KEYS = 1024
+# A task deals its records into this many parcels at most.
+_FAN_OUT = 1024
+# Records that a task unpacks at a time, and that it holds back before it combines them.
+_PORTION_RECORDS, _PENDING_RECORDS = 1 << 19, 1 << 20
+
+
+@dataclass(frozen=True)
+class Post:
+    """Delivery to routes that are numbered from 0 up to ``routes``.
+
+    Dealt over millions of routes at once, a task's records would each need a parcel of their own.
+    So they are dealt into a thousand runs of routes at most, and each run is shuffled together and
+    dealt on. That takes one shuffle for a thousand routes and three for a billion.
+    """
+
+    routes: int
+
+    def send(self, routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Inside a task, the parcels that :meth:`deliver` takes."""
+        return _towards(routes, columns, self._spans()[0])
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """Parcels of one route each, ready for the last shuffle."""
+        for span in self._spans()[1:]:
+            sent = in_runs(sent).mapInArrow(partial(_pass_on, span=span), PARCEL_SCHEMA)
+        return sent
+
+    def send_sums(self, keys: np.ndarray, addends: np.ndarray) -> pa.RecordBatch:
+        """Inside a task, the parcels that :meth:`totals` takes, already summed by key."""
+        keys, sums = _summed(np.stack([keys, addends]))
+        return self.send(mixed(keys // _NEIGHBOURING_KEYS) % self.routes, keys, sums)
+
+    def totals(self, sent: DataFrame, key: str, total: str) -> DataFrame:
+        """Each ``key`` with the ``total`` of the sums that were sent for it."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(list(fold(batches, 2, _summed)), [key, total])
+
+        return self.deliver(sent).groupBy("route").applyInArrow(add_up, f"{key} long, {total} long")
+
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while spans[0] * _FAN_OUT < self.routes:
+            spans.insert(0, spans[0] * _FAN_OUT)
+        return spans
+
+
+def in_runs(parcels: DataFrame) -> DataFrame:
+    """The parcels shuffled into runs of one route. Spark may split a popular one over tasks."""
+    return parcels.hint("rebalance", "route").sortWithinPartitions("route")
 
 
 def pack(routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel per distinct route, with that route's records in their given order.
 
-    A parcel holds one sample record, a mask of the byte positions where records differ from it,
-    and those bytes position by position, so that each position gets an entropy code of its own.
+    A parcel holds its number of records, a sample record, a mask of the byte positions where others
+    differ from it, and those bytes position by position, each with an entropy code of its own.
     """
     order = np.argsort(routes, kind="stable")
     routes = routes[order]
@@ -66,12 +116,24 @@ def unpack(parcels: pa.Array) -> np.ndarray:
     return np.concatenate(tables, axis=1, out=np.empty(shape, np.int64))
 
 
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parcels that are not null, in batches of a bounded number of records.
+
+    Their bytes would be no measure, since a parcel of equal records has almost none.
+    """
+    for batch in map(pa.RecordBatch.drop_null, batches):
+        data = bytes_of(batch["parcel"])
+        counts = data.values[data.offsets()[:-1, None] + np.arange(4)].view(">u4").ravel()
+        for start, stop in spans_within(counts, _PORTION_RECORDS):
+            yield batch[start:stop]
+
+
 def fold(
     batches: Iterable[pa.RecordBatch], width: int, combine: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
     """Reduce a route's records with ``combine``, holding little more than the result in memory."""
     held, pending = [np.empty((width, 0), np.int64)], 0
-    for batch in in_slices((batch.drop_null() for batch in batches), "parcel"):
+    for batch in in_portions(batches):
         if pending > max(_PENDING_RECORDS, held[0].shape[1]):
             held, pending = [combine(_drained(held))], 0
         held.append(unpack(batch["parcel"]))
@@ -79,19 +141,15 @@ def fold(
     return combine(_drained(held))
 
 
-def partial_sums(keys: np.ndarray, addends: np.ndarray) -> pa.RecordBatch:
-    """Parcels for :func:`total_sums`, with the addends of each key already summed."""
-    keys, sums = _summed(np.stack([keys, addends]))
-    return pack(keys // _KEYS_PER_ROUTE, keys, sums)
-
-
-def total_sums(parcels: DataFrame, key: str, total: str) -> DataFrame:
-    """Each ``key`` with the ``total`` of what :func:`partial_sums` sent for it."""
+def _towards(routes: np.ndarray, columns: Iterable[np.ndarray], span: int) -> pa.RecordBatch:
+    """Parcels for runs of ``span`` routes. Until the last hop, each record carries its own."""
+    return pack(routes, *columns) if span == 1 else pack(routes // span, routes, *columns)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(fold(batches, 2, _summed)), [key, total])
 
-    return parcels.groupBy("route").applyInArrow(add_up, f"{key} long, {total} long")
+def _pass_on(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches):
+        routes, *columns = unpack(batch["parcel"])
+        yield _towards(routes, columns, span)
 
 
 def _summed(records: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradepanel.llm.common import parcels
 from tradepanel.llm.common.arrays import in_slices, mixed, run_starts
-from tradepanel.llm.common.parcels import PARCEL_SCHEMA
+from tradepanel.llm.common.parcels import PARCEL_SCHEMA, Post
 from tradepanel.llm.common.rows import unwrap
 from tradepanel.llm.common.shared import share
 from tradepanel.llm.ngrams.shards import Settings, Shards, counted, trigrams_of
@@ -155,13 +155,14 @@ def _with_hot_pairs(shards: Shards, hot_pairs: DataFrame) -> Shards:
 
 def _build_shards(encoded: DataFrame, shards: Shards) -> dict[str, int]:
     spark = encoded.sparkSession
-    shared, sizes = share(spark, shards), ["bigrams", "trigrams", "bytes"]
+    shared, post = share(spark, shards), Post(shards.count)
+    sizes = ["bigrams", "trigrams", "bytes"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "ids", _ID_BYTES):
             ids = from_varints(batch["ids"]).values
             records = counted(np.stack([*trigrams_of(ids), np.ones_like(ids)]))
-            yield parcels.pack(shared.value.route(*records[:3]), *records)
+            yield post.send(shared.value.route(*records[:3]), *records)
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -171,7 +172,7 @@ def _build_shards(encoded: DataFrame, shards: Shards) -> dict[str, int]:
 
     # Even a shard without n-grams gets a file, so that a missing file is always an error.
     every_shard = spark.range(shards.count).select("id", F.lit(None).cast("binary"))
-    dealt = encoded.select("ids").mapInArrow(deal, PARCEL_SCHEMA).union(every_shard)
+    dealt = post.deliver(encoded.select("ids").mapInArrow(deal, PARCEL_SCHEMA)).union(every_shard)
     built = dealt.groupBy("route").applyInArrow(build, ", ".join(f"{one} long" for one in sizes))
     with default_settings(spark, FREE_SHUFFLE_FILES):
         return built.agg(*(F.sum(one).alias(one) for one in sizes)).first().asDict()
@@ -179,27 +180,27 @@ def _build_shards(encoded: DataFrame, shards: Shards) -> dict[str, int]:
 
 def _score_steps(encoded: DataFrame, shards: Shards) -> DataFrame:
     """The score of each ``row_id`` as a whole number of ``steps``, so that sums are exact."""
-    shared = share(encoded.sparkSession, shards)
+    shared, post = share(encoded.sparkSession, shards), Post(shards.count)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "ids", _ID_BYTES):
             ids = from_varints(batch["ids"])
             trigrams = trigrams_of(ids.values)
             askers = np.repeat(batch["row_id"].to_numpy(), ids.lengths)
-            yield parcels.pack(shared.value.route(*trigrams), *trigrams, askers)
+            yield post.send(shared.value.route(*trigrams), *trigrams, askers)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "parcel"):
+        for batch in parcels.in_portions(batches):
             routes = batch["route"].to_numpy()
             for start, stop in pairwise([*np.flatnonzero(run_starts(routes)), len(routes)]):
                 records = parcels.unpack(batch["parcel"][start:stop])
                 steps = shared.value.score(routes[start], records[:3])
-                yield parcels.partial_sums(records[3], steps)
+                yield post.send_sums(records[3], steps)
 
     questions = encoded.select("row_id", "ids").mapInArrow(ask, PARCEL_SCHEMA)
-    # Shards are only read here, so Spark may split the questions to a popular one over many tasks.
-    questions = questions.hint("rebalance", "route").sortWithinPartitions("route")
-    return parcels.total_sums(questions.mapInArrow(answer, PARCEL_SCHEMA), "row_id", "steps")
+    # Shards are only read here, so any number of tasks may answer for the same one.
+    answers = parcels.in_runs(post.deliver(questions)).mapInArrow(answer, PARCEL_SCHEMA)
+    return post.totals(answers, "row_id", "steps")
 
 
 def _is_not(flag: Column) -> Column:

@@ -23,8 +23,8 @@ from tradepanel.llm.similarity.set_join import SetJoin
 from tradepanel.operators.joins import shuffled
 from tradepanel.storage.scratch import materialize, release
 
-# The shingles of so much text, about a million, are counted together.
-_BUCKET_BYTES = 8 << 20
+# The shingles of so much text, about a million, are counted together by hashes of so many bits.
+_BUCKET_BYTES, _SHORT_HASH_BITS = 8 << 20, 28
 
 
 def near_duplicate_groups(
@@ -99,24 +99,26 @@ def _unshared_counts(docs: DataFrame, width: int) -> DataFrame:
     bytes per shingle, since a short hash can only make a shingle look shared, which is harmless.
     """
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
+    post = parcels.Post(buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets, ids = _shingle_sets(batch["text"], width), batch["doc_id"]
             owners = np.repeat(ids.fill_null(0).to_numpy(), sets.lengths)
             has_id = np.repeat(ids.is_valid().to_numpy(zero_copy_only=False), sets.lengths)
-            records = _sole_owners(np.stack([sets.values % (buckets << 28), owners, has_id]))
-            yield parcels.pack(records[0] >> 28, *records)
+            hashes = sets.values % (buckets << _SHORT_HASH_BITS)
+            records = _sole_owners(np.stack([hashes, owners, has_id]))
+            yield post.send(records[0] >> _SHORT_HASH_BITS, *records)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, owners, is_sole = parcels.fold(batches, 3, _sole_owners)
         owners = owners[is_sole > 0]
-        yield parcels.partial_sums(owners, np.ones_like(owners))
+        yield post.send_sums(owners, np.ones_like(owners))
 
-    dealt = docs.mapInArrow(deal, parcels.PARCEL_SCHEMA)
+    dealt = post.deliver(docs.mapInArrow(deal, parcels.PARCEL_SCHEMA))
     counted = dealt.groupBy("route").applyInArrow(count, parcels.PARCEL_SCHEMA)
     repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
-    counts = parcels.total_sums(counted, "doc_id", "unshared")
+    counts = post.totals(counted, "doc_id", "unshared")
     return materialize(counts.join(repeated_ids, "doc_id", "left_anti"), "unshared")
 
 
