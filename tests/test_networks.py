@@ -193,7 +193,16 @@ def test_a_long_chain_takes_few_writes_and_leaves_finished_years_behind(spark, m
     sources = table(spark, "year int, node int", [(2002, 0), (2003, 0)])
     found = search.hop_distances(edges, sources, ["year"])
     assert bag(found) == bag([(2002, n, n) for n in range(201)] + [(2003, 0, 0), (2003, 1, 1)])
-    assert len(stored_years) < 20 and set().union(*stored_years) == {2002}
+    assert len(stored_years) < 10 and set().union(*stored_years) == {2002}
+
+
+def test_shortcuts_keep_distances_exact_on_a_ring_with_chords(spark):
+    chance, nodes = random.Random(6), names("n", 300)
+    chords = {(nodes[n], nodes[n + chance.randint(2, 9)]) for n in chance.sample(range(290), 40)}
+    links = [*pairwise(nodes), (nodes[0], nodes[-1]), *chords]
+    edges, source = table(spark, "src string, dst string", links), [(nodes[7],)]
+    found = search.hop_distances(edges, table(spark, "node string", source))
+    assert bag(found) == bag(hops_from(nodes[7], neighbours_by_year(linked(0, links))[0]).items())
 
 
 @pytest.mark.parametrize(

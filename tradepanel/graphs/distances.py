@@ -5,54 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.graphs.edges import both_directions
+from tradepanel.graphs.edges import both_directions, degrees
 from tradepanel.operators.joins import shuffled
 from tradepanel.operators.reshape import union_by_name
 from tradepanel.storage.scratch import materialize, materialize_measured, release
 
-# A job takes this many hops at first, and twice as many each time up to the second number.
-_FIRST_STRIDE, _LONGEST_STRIDE = 4, 16
+_STEPS_PER_WRITE = 5
+# Links are doubled in length while that joins each to no more than so many others on average.
+_SPARSE_DEGREE = 16
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each node that a source can reach, with the least number of ``hops``, however many.
 
-    One job takes several hops, which share a single shuffle of the links. Between jobs the links
-    lose the nodes that have been reached, and all graphs in which the search has ended.
+    One job takes several steps, which share a single shuffle of the links. Between jobs the links
+    lose the nodes that have been reached, and all graphs in which the search has ended. While the
+    rest is sparse, as a long chain is, shortcuts also double the hops that a step covers.
     """
-    links = both_directions(edges, scope)
+    links = both_directions(edges, scope).withColumn("length", F.lit(1))
     frontier = sources.select(*scope, "node").distinct()
-    found, start, stride, hops = [], 0, _FIRST_STRIDE, F.col("hops")
+    found, start, reach, hops = [], 0, 1, F.col("hops")
     while True:
-        reached = _within(frontier, links, scope, stride)
+        reached, rim = _around(frontier, links, scope, reach), reach * _STEPS_PER_WRITE
         reached, farthest = materialize_measured(reached, "reached", hops=F.max(hops))
-        # The nodes at the full stride are the next frontier, and are reported with the next job.
-        found.append(reached.where(hops < stride).withColumn("hops", hops + start))
-        if farthest["hops"] != stride:
+        # The nodes on the rim are the next frontier, and are reported with the next job.
+        found.append(reached.where(hops < rim).withColumn("hops", hops + start))
+        if farthest["hops"] != rim:
             release(links)
             return union_by_name(found)
 
-        frontier, remaining = reached.where(hops == stride), links
+        frontier, start, rest = reached.where(hops == rim), start + rim, links
         if scope:
-            remaining = links.join(frontier.select(*scope).distinct(), list(scope), "left_semi")
-        visited = reached.withColumnRenamed("node", "dst")
-        remaining = materialize(remaining.join(visited, [*scope, "dst"], "left_anti"), "links")
+            rest = rest.join(frontier.select(*scope).distinct(), list(scope), "left_semi")
+        rest = rest.join(reached.withColumnRenamed("node", "dst"), [*scope, "dst"], "left_anti")
+        if _is_sparse(rest, scope):
+            rest, reach = _with_shortcuts(rest, scope), 2 * reach
+        rest = materialize(rest, "links")
         release(links)
-        links, start, stride = remaining, start + stride, min(2 * stride, _LONGEST_STRIDE)
-
-
-def _within(frontier: DataFrame, links: DataFrame, scope: Sequence[str], stride: int) -> DataFrame:
-    """The nodes up to ``stride`` hops away. All hops are alike, so Spark compiles them once."""
-    node, key = F.struct(*scope, "node"), [F.col(name) for name in (*scope, "node")]
-    leaving = shuffled(links.withColumnRenamed("src", "node").select(node.alias("origin"), "dst"))
-    is_out = (F.col("origin") == node) & F.col("is_new")
-    itself = F.struct("node", "hops", F.lit(False).alias("is_new"))
-    onward = (F.col("hops") + 1).alias("hops"), F.lit(True).alias("is_new")
-    both = F.inline(F.array(itself, F.struct(F.col("dst").alias("node"), *onward)))
-    least = F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new")
-
-    reached = frontier.withColumns({"hops": F.lit(0), "is_new": F.lit(True)})
-    for _ in range(stride):
-        stepped = reached.join(leaving, is_out, "left").select(*scope, both)
-        reached = stepped.where("node IS NOT NULL").groupBy(*key).agg(*least)
-    return reached.drop("is_new")
+        links = rest
+
+
+def _around(frontier: DataFrame, links: DataFrame, scope: Sequence[str], reach: int) -> DataFrame:
+    """The nodes within one job's steps, where links join all nodes up to ``reach`` hops apart."""
+    node = F.struct(*scope, "node")
+    leaving = links.withColumnRenamed("src", "node").select(node.alias("origin"), "dst", "length")
+    sets_out = (F.col("origin") == node) & F.col("on_rim")
+    stays = F.struct("node", "hops", F.lit(False).alias("on_rim"))
+    arrives = F.struct(
+        F.col("dst").alias("node"),
+        (F.col("hops") + F.col("length")).alias("hops"),
+        (F.col("length") == reach).alias("on_rim"),
+    )
+    nearest = F.min("hops").alias("hops"), F.bool_and("on_rim").alias("on_rim")
+
+    reached = frontier.withColumns({"hops": F.lit(0), "on_rim": F.lit(True)})
+    for _ in range(_STEPS_PER_WRITE):
+        moved = reached.join(shuffled(leaving), sets_out, "left")
+        moved = moved.select(*scope, F.inline(F.array(stays, arrives))).dropna(subset="node")
+        reached = moved.groupBy(*scope, "node").agg(*nearest)
+    return reached.drop("on_rim")
+
+
+def _is_sparse(links: DataFrame, scope: Sequence[str]) -> bool:
+    one_way = F.col("degree") / 2
+    paths, count = degrees(links, scope).agg(F.sum(one_way**2), F.sum(one_way)).first()
+    return bool(count) and paths <= _SPARSE_DEGREE * count
+
+
+def _with_shortcuts(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The links, and one more for every two that follow each other."""
+    first = links.withColumnsRenamed({"dst": "via", "length": "before"})
+    paths = first.join(links.withColumnRenamed("src", "via"), [*scope, "via"])
+    paths = paths.withColumn("length", F.col("before") + F.col("length")).select(links.columns)
+    both = links.union(paths).where(F.col("src") != F.col("dst"))
+    return both.groupBy(*scope, "src", "dst").agg(F.min("length").alias("length"))
