@@ -22,8 +22,8 @@ from tradepanel.storage.scratch import materialize, small_table
 
 Weights = DataFrame | Mapping[str | None, float]
 
-# Sums of decimals are exact, so they do not depend on how the rows are partitioned.
-_COPIES = "decimal(20, 12)"
+# A copy counts as so many whole units, whose sums do not depend on how the rows are partitioned.
+_UNITS = 10**12
 
 
 def plan_mix(
@@ -87,12 +87,12 @@ def source_targets(sources: DataFrame, total_share: float, max_repeats: int) ->
 
 def systematic_copies(line: DataFrame, order: Sequence[str], seed: int) -> DataFrame:
     """Add ``copies`` to rows with a ``stratum`` that is not null and their ``expected`` copies."""
-    line = line.withColumn("expected", F.col("expected").cast(_COPIES))
-    offset = (F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(10**12)) / 10**12).cast(_COPIES)
-    start = F.col("total_before") + offset
-    copies = F.floor(start + F.col("expected")) - F.floor(start)
-    placed = with_total_before(line, "expected", "stratum", order)
-    return placed.select(*line.columns, copies.cast("long").alias("copies"))
+    units = (F.col("expected") * _UNITS).cast("decimal(20, 0)")
+    placed = with_total_before(line.withColumn("units", units), "units", "stratum", order)
+    start = F.col("total_before") + F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_UNITS))
+    ends = start, start + F.col("units")
+    before, through = (F.call_function("div", end, F.lit(_UNITS)) for end in ends)
+    return placed.select(*line.columns, (through - before).alias("copies"))
 
 
 def _plan(
