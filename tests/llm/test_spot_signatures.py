@@ -1,4 +1,5 @@
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from tradepanel.llm.similarity.spot_signatures import SpotSigs, as_text, likenes
 def plain_signatures(text: str | None, method: SpotSigs) -> set:
     stems = [word.strip(string.punctuation) for word in words(text)]
     skipped = {*method.anchors, *method.function_words}
-    has_anchor = not set(method.anchors).isdisjoint(stems)
+    starts = [place for place, stem in enumerate(stems) if stem in method.anchors]
+    stretches = [range(*ends) for ends in pairwise([0, *starts, len(stems)])]
+    barren = next((stretch for stretch in stretches if 2 * len(stretch) > len(stems)), ())
     signatures, following = set(), []
-    for stem in reversed(stems):
-        if stem in method.anchors or not has_anchor:
+    for place, stem in reversed(list(enumerate(stems))):
+        if stem in method.anchors or place in barren:
             signatures.add((stem, *following[method.distance - 1 :: method.distance]))
         if stem not in skipped:
             following = [stem, *following][: method.chain * method.distance]
@@ -35,6 +38,12 @@ def test_a_signature_is_an_anchor_and_the_content_words_after_it(spark):
     assert len(own) == 3 and own == framed
 
 
+def test_a_list_without_anchors_keeps_its_signatures_when_prose_is_added(spark):
+    listing = " ".join(f"item{n}" for n in range(100))
+    own, extended = fingerprints(spark, [listing, f"{listing} {prose(0, 30)}"], SpotSigs())
+    assert len(own) == 100 and len(own & extended) == 98
+
+
 @pytest.mark.parametrize("method", [SpotSigs(), SpotSigs(3, 2, ["the"], [])])
 def test_fingerprints_overlap_as_the_signatures_do(spark, method):
     texts = [row[1] for row in ODD_ROWS] + [edited(prose(1, 90), n, n) for n in range(6)]

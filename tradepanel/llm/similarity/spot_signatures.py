@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.llm.common.arrays import Ragged, mixed, sliced_udf
+from tradepanel.llm.common.arrays import Ragged, mixed, run_starts, sliced_udf
 from tradepanel.llm.common.rows import stored_with_ids, unwrap, wrap
 from tradepanel.llm.common.words import hashes_of, split_words, stems_of
 from tradepanel.llm.similarity.prefix_index import Threshold, contested, meetings
@@ -46,8 +46,9 @@ class SpotSigs:
     """How signatures are formed: ``chain`` content words, each ``distance`` after the one before.
 
     Words are compared with A-Z in lower case and without punctuation at their ends. A chain that
-    reaches the end of the text stays shorter. In a text without any anchor every word is one, so
-    only a null or blank text has an empty fingerprint.
+    reaches the end of the text stays shorter. Where more than half of a text passes without a new
+    anchor, as in a list or another language, every word of that stretch is one. So only a null or
+    blank text has an empty fingerprint.
     """
 
     chain: int = 2
@@ -114,7 +115,8 @@ def _signatures(
     tokens = words.spread(stems)
     is_content = words.spread(~anchoring & ~skipped).values
     is_anchor = words.spread(anchoring).values
-    is_anchor |= np.repeat(tokens.sums(is_anchor) == 0, tokens.lengths)
+    stretches = np.cumsum(is_anchor | run_starts(tokens.owners()))
+    is_anchor |= 2 * np.bincount(stretches)[stretches] > np.repeat(tokens.lengths, tokens.lengths)
 
     spots, content = tokens.where(is_anchor), tokens.where(is_content)
     text_ends = np.repeat(content.offsets()[1:], spots.lengths)
