@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradepanel.operators.joins import shuffled
+from tradepanel.operators.joins import shuffled, splittable
 from tradepanel.session import task_count
 from tradepanel.storage.scratch import materialize, release
 
@@ -59,7 +59,7 @@ def prefix_entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
         F.max("centrality").alias("centrality"),
     )
     entries = entries.select("key", "set_id", "size", reach.alias("reach"))
-    entries = shuffled(entries).join(lists.where(F.col("length") > 1), "key")
+    entries = shuffled(entries).join(splittable(lists.where(F.col("length") > 1)), "key")
     hopeful = _could_match(threshold, F.col("reach"), F.col("size"), F.col("least_size"))
     entries = materialize(entries.where(hopeful).drop("length", "least_size"), "entries")
     release(prefixes)
@@ -91,7 +91,7 @@ def contested(entries: DataFrame) -> DataFrame:
     inside = F.col("group") == F.col("largest.group")
     rivals = F.col("length") - F.when(inside, F.col("largest.members")).otherwise(1)
     added = "length", inside.alias("inside"), rivals.alias("rivals")
-    return shuffled(entries).join(lists, "key").select(*entries.columns, *added)
+    return shuffled(entries).join(splittable(lists), "key").select(*entries.columns, *added)
 
 
 def meetings(entries: DataFrame, threshold: Threshold) -> DataFrame:
@@ -145,7 +145,7 @@ def _prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
     size = F.size("elements").cast("long").alias("size")
     postings = sets.select("set_id", size, "elements").withColumn("key", F.explode("elements"))
     frequencies = postings.groupBy("key").agg(F.count("*").alias("frequency"))
-    shared = shuffled(postings).join(frequencies.where(F.col("frequency") > 1), "key")
+    shared = shuffled(postings).join(splittable(frequencies.where(F.col("frequency") > 1)), "key")
     by_set = shared.groupBy("set_id", "size").agg(
         F.count("*").alias("shared"),
         F.sum("frequency").alias("sightings"),

@@ -12,7 +12,7 @@ from tradepanel.llm.similarity.prefix_index import (
     prefix_entries,
     verified,
 )
-from tradepanel.operators.joins import shuffled
+from tradepanel.operators.joins import shuffled, splittable
 from tradepanel.operators.ordering import first_row_per_key
 from tradepanel.storage.scratch import keep, materialize, temporary_scratch
 
@@ -69,7 +69,7 @@ class SetJoin:
             nodes = sets.select(F.col("set_id").alias("node"), "set_id", "doc_id", "digest")
             nodes = nodes.join(shuffled(connected_components(nodes, links)), "node")
             head = F.min(F.struct(F.isnull("doc_id"), "doc_id", "set_id")).alias("head")
-            heads = nodes.join(nodes.groupBy("component").agg(head), "component")
+            heads = nodes.join(splittable(nodes.groupBy("component").agg(head)), "component")
             heads = keep(materialize(heads.select("digest", "head"), "heads"))
         return self._labelled(heads, "component_id")
 
