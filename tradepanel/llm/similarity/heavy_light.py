@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.llm.similarity.prefix_index import Threshold, contested, meetings
-from tradepanel.operators.joins import shuffled
 from tradepanel.storage.scratch import materialize
 
 # A subset is counted, joined and shuffled, which takes as long as scanning so many list entries.
@@ -26,8 +25,9 @@ def heavy_light_pairs(
     entries = materialize(contested(entries), "contested")
     # A set that one shared element can make similar would be missed by subsets of two.
     needs_two = threshold.least_overlap(F.max("size")) > 1
+    rivals = F.when(F.col("inside"), F.col("outsiders")).otherwise(F.col("length") - 1)
     loads = entries.groupBy("set_id").agg(
-        F.when(needs_two, F.count("*")).alias("load"), F.sum("rivals").alias("scan_cost")
+        F.when(needs_two, F.count("*")).alias("load"), F.sum(rivals).alias("scan_cost")
     )
     if boundary is None:
         boundary = cheapest_boundary(loads)

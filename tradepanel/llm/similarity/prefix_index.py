@@ -15,8 +15,8 @@ from tradepanel.operators.joins import shuffled, splittable
 from tradepanel.session import task_count
 from tradepanel.storage.scratch import materialize, release
 
-# A longer list is dealt into lanes of about this many entries, which different tasks scan.
-LANE_ENTRIES = 512
+# The entries of a list, and the sets that scan them, are dealt into lanes of about this many.
+LANE_ENTRIES = 128
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def contested(entries: DataFrame) -> DataFrame:
     """The entries of the lists that hold more than one ``group``.
 
     Each gets its list's ``length``, whether it is ``inside`` the list's largest group, and the
-    number of ``rivals`` that a scan for it would read.
+    number of ``outsiders`` that are not.
     """
     groups = entries.groupBy("key", "group").agg(F.count("*").alias("members"))
     lists = groups.groupBy("key").agg(
@@ -89,8 +89,8 @@ def contested(entries: DataFrame) -> DataFrame:
     )
     lists = lists.where(F.col("largest.members") < F.col("length"))
     inside = F.col("group") == F.col("largest.group")
-    rivals = F.col("length") - F.when(inside, F.col("largest.members")).otherwise(1)
-    added = "length", inside.alias("inside"), rivals.alias("rivals")
+    outsiders = F.col("length") - F.col("largest.members")
+    added = "length", inside.alias("inside"), outsiders.alias("outsiders")
     return shuffled(entries).join(splittable(lists), "key").select(*entries.columns, *added)
 
 
@@ -99,22 +99,30 @@ def meetings(entries: DataFrame, threshold: Threshold) -> DataFrame:
 
     ``entries`` are :func:`contested` ones that also say whether they ``scan`` their list, and how
     many elements their key stands for (``weight``). Sets inside a list's largest group read only
-    the entries outside it, so a large group costs no work per pair of its members.
+    the entries outside it, so a large group costs no work per pair of its members. Each lane of
+    readers meets each lane of entries in a cell of its own, so no list falls to one task.
     """
-    lanes = F.ceil(F.col("length") / LANE_ENTRIES)
-    facts = F.struct("set_id", "size", "reach", "group", "scan")
-    own_lane = F.pmod(F.xxhash64("set_id"), lanes).alias("lane")
-    listed = entries.select("key", "inside", own_lane, facts.alias("b"))
-    halves = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
-    scanning = (
+    length, outsiders, inside = F.col("length"), F.col("outsiders"), F.col("inside")
+    entry_lanes = F.ceil(F.when(inside, length - outsiders).otherwise(outsiders) / LANE_ENTRIES)
+    reader_lanes = F.ceil(F.when(inside, outsiders).otherwise(length) / LANE_ENTRIES)
+    facts, draw = F.struct("set_id", "size", "reach", "group", "scan"), F.xxhash64("set_id")
+    cell, tasks = ["key", "inside", "entry_lane", "reader_lane"], task_count(entries.sparkSession)
+    listed = (
+        entries.withColumn("entry_lane", F.pmod(draw, entry_lanes))
+        .withColumn("reader_lane", F.explode(F.sequence(F.lit(0), reader_lanes - 1)))
+        .select(*cell, facts.alias("b"))
+    )
+    # For a reader, ``inside`` comes to name the half of the list that it reads.
+    halves = F.when(inside, F.lit([False])).otherwise(F.lit([False, True]))
+    readers = (
         entries.where("scan")
         .withColumn("inside", F.explode(halves))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .select("key", "inside", "lane", "weight", facts.alias("a"))
+        .withColumn("reader_lane", F.pmod(draw, reader_lanes))
+        .withColumn("entry_lane", F.explode(F.sequence(F.lit(0), entry_lanes - 1)))
+        .select(*cell, "weight", facts.alias("a"))
     )
-    # A fixed number of partitions keeps adaptive execution from merging the lanes again.
-    lane, tasks = ["key", "inside", "lane"], task_count(entries.sparkSession)
-    met = shuffled(scanning.repartition(tasks, *lane)).join(listed.repartition(tasks, *lane), lane)
+    # A fixed number of partitions keeps adaptive execution from merging the cells again.
+    met = shuffled(readers.repartition(tasks, *cell)).join(listed.repartition(tasks, *cell), cell)
 
     a, b = F.col("a"), F.col("b")
     once = (a["set_id"] < b["set_id"]) | ~b["scan"]
