@@ -23,7 +23,8 @@ def test_each_stage_does_its_job_on_what_the_one_before_kept(spark, tiny_dir):
 
     kept_ids = {row.doc_id for row in good}
     labels = corpora.sample_rows(tiny_dir, "labels")
-    assert all((row["doc_id"] + 100 in kept_ids) == row["quality"] for row in labels)
+    for row in labels:
+        assert (row["doc_id"] + 100 in kept_ids) == (row["quality"] == 1 and row["toxic"] == 0)
     assert all(corpora.words(row.text) for row in good)
 
     assert sorted(row.text for row in distinct) == sorted({row.text for row in good})

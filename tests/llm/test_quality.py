@@ -11,6 +11,7 @@ from tradepanel.llm import recipe
 from tradepanel.llm.common.arrays import Ragged
 from tradepanel.llm.quality import ordinal
 from tradepanel.llm.quality.classifier import QualityModel
+from tradepanel.llm.quality.red_flags import find_red_flags, has_red_flag
 from tradepanel.llm.queries import quality_grades
 
 RATING_SCHEMA = "doc_id long, grade int"
@@ -49,6 +50,33 @@ def test_held_out_texts_get_their_grades(spark, model):
     assert bag(model.select(docs, min_grade=4)) == bag(row[:3] for row in rows if row.kept)
 
 
+def test_red_flags_need_evidence_from_several_texts():
+    common, slur, chance, mislabelled, copied = 1, 2, 3, 4, range(100, 150)
+    best = [[common]] * 2000 + [[common, mislabelled]]
+    worse = [[common, slur]] * 20 + [[common, chance]] * 2 + [[common, mislabelled]] * 80
+    texts = best + worse + [[common, *copied]] * 30
+    features = Ragged(np.concatenate(texts, dtype=np.int32), np.array(list(map(len, texts))))
+    red_flags = find_red_flags(features, np.arange(len(texts)) < len(best))
+    assert red_flags.tolist() == [slur, mislabelled]
+    flagged = [slur in text or mislabelled in text for text in texts]
+    assert has_red_flag(features, red_flags).tolist() == flagged
+    assert not len(find_red_flags(features, np.ones(len(texts), bool)))
+
+
+def test_one_bad_word_in_a_long_text_lowers_its_grade(spark, tmp_path):
+    def text(number: int, length: int) -> str:
+        # The slurs are made up for the test.
+        return prose(number, length) + (f" Grobnak{number % 3}!" if number % 4 == 0 else "")
+
+    ratings = table(spark, RATING_SCHEMA, [(n, int(n % 4 > 0)) for n in range(400)])
+    fitted = QualityModel.fit(documents(spark, [(n, text(n, 100)) for n in range(400)]), ratings)
+    fitted.save(spark, f"{tmp_path}/model")
+    held_out = documents(spark, [(n, text(n, 5000)) for n in range(1000, 1024)])
+    for model in (fitted, QualityModel.load(spark, f"{tmp_path}/model")):
+        kept = sorted(row.doc_id for row in model.select(held_out, min_grade=1).collect())
+        assert kept == [n for n in range(1000, 1024) if n % 4]
+
+
 def test_odd_rows_are_graded_and_blank_ones_rejected(spark, model):
     docs = corpora.with_clashing_columns(documents(spark, ODD_ROWS))
     rows = model.grade(docs, min_grade=2).collect()
@@ -78,11 +106,24 @@ def test_held_out_sample_labels_are_predicted(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("documents", "labels"))
     is_even = F.col("doc_id") % 2 == 0
     fitted = QualityModel.fit(docs, recipe.graded_ratings(labels.where(is_even)))
-    rows = fitted.grade(docs.join(labels.where(~is_even), "doc_id"), recipe.LEAST_GRADE).collect()
+    held_out = docs.join(labels.where(~is_even), "doc_id")
+    rows = fitted.grade(held_out, recipe.TOXIC_PROSE).collect()
     for quality, least in ((1, 0.99), (0, 0.9)):
         assert np.mean([row.kept == quality for row in rows if row.quality == quality]) >= least
 
 
+def test_held_out_toxic_texts_go_and_clean_ones_stay(spark, data_root):
+    folder = data_root / "sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    is_held_out = F.col("doc_id") % 4 == 0
+    fitted = QualityModel.fit(docs, recipe.graded_ratings(labels.where(~is_held_out)))
+    held_out = docs.join(labels.where(is_held_out), "doc_id")
+    rows = fitted.grade(held_out, recipe.LEAST_GRADE).collect()
+    assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.99
+    assert np.mean([row.kept for row in rows if row.toxic]) <= 0.1
+    assert np.mean([row.kept for row in rows if not row.quality]) <= 0.02
+
+
 def test_the_query_grades_every_document(spark, tiny_dir):
     ids = [row.doc_id for row in quality_grades(spark, tiny_dir).dropna().collect()]
     assert sorted(ids) == sorted(row["doc_id"] for row in corpora.sample_rows(tiny_dir))

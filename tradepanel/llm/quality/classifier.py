@@ -11,18 +11,22 @@ from tradepanel.llm.common.arrays import Ragged, list_array, sliced_udf, struct_
 from tradepanel.llm.common.rows import bare, unwrap, wrap
 from tradepanel.llm.common.shared import share
 from tradepanel.llm.quality import ordinal
-from tradepanel.llm.quality.features import hashed_features
+from tradepanel.llm.quality.features import hashed_features, model_inputs, words_among
+from tradepanel.llm.quality.red_flags import find_red_flags
 from tradepanel.operators.ordering import first_row_per_key
 from tradepanel.storage.scratch import small_table
 
 _GRADE_SCHEMA = "grade int, expected_grade double, tail_probability double"
-_MODEL_SCHEMA = "grades array<int>, thresholds array<double>, weights array<double>"
+_MODEL_SCHEMA = (
+    "grades array<int>, thresholds array<double>, weights array<double>, red_flags array<int>"
+)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """The ascending ``grades`` that were rated, the ``thresholds`` between them, and ``weights``.
 
+    The last weight is that of having any of the ``red_flags``, which are learnt from the ratings.
     A null or blank text gets the lowest grade for certain. A model that saw one grade gives it to
     every text. One that saw no rating gives null grades and rejects nothing.
     """
@@ -30,6 +34,7 @@ class QualityModel:
     grades: np.ndarray
     thresholds: np.ndarray
     weights: np.ndarray
+    red_flags: np.ndarray
 
     @classmethod
     def fit(
@@ -40,7 +45,7 @@ class QualityModel:
         bits: int = 18,
         penalty: float = 0.01,
     ) -> "QualityModel":
-        """Learn from ``ratings`` of (``doc_id``, integer ``grade``), with ``2 ** bits`` weights.
+        """Learn from ``ratings`` of (``doc_id``, integer ``grade``), hashing into ``2 ** bits``.
 
         At most ``max_rated`` rated documents, chosen by a hash of their id, are turned into
         features on the executors and fitted in one place. Ratings with a null, without a document
@@ -54,7 +59,7 @@ class QualityModel:
         examples = first_row_per_key(docs.join(F.broadcast(sample), "doc_id"), ["doc_id"], ["text"])
 
         def describe(texts: pa.Array) -> pa.Array:
-            features, values = hashed_features(texts, bits)
+            features, values = hashed_features(texts)
             values = list_array(pa.array(values), features.lengths)
             return struct_array(features=features.to_arrow(), values=values)
 
@@ -64,15 +69,18 @@ class QualityModel:
         features, values = (table[name].combine_chunks() for name in ("features", "values"))
         lengths = features.value_lengths().to_numpy()
         grades, levels = np.unique(table["grade"].to_numpy()[lengths > 0], return_inverse=True)
-        features = Ragged(features.flatten().to_numpy().astype(np.intp), lengths[lengths > 0])
-        values = values.flatten().to_numpy()
-        weights, thresholds = ordinal.fit(features, values, levels, 1 << bits, penalty)
-        return cls(grades, thresholds, weights)
+        features = Ragged(features.flatten().to_numpy(), lengths[lengths > 0])
+        # Any long text has some odd shape or repeat, so those must not count by mere presence.
+        red_flags = words_among(find_red_flags(features, levels == len(grades) - 1))
+        width = (1 << bits) + 1
+        inputs = model_inputs(features, values.flatten().to_numpy(), red_flags, width)
+        weights, thresholds = ordinal.fit(*inputs, levels, width, penalty)
+        return cls(grades, thresholds, weights, red_flags)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
-        grades, thresholds, weights = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
-        return cls(np.array(grades, np.int32), np.array(thresholds), np.array(weights))
+        grades, *fitted, red_flags = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        return cls(np.int32(grades), *map(np.array, fitted), np.int32(red_flags))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new Parquet table of one row."""
@@ -103,9 +111,14 @@ class QualityModel:
 
 
 def _predict(
-    texts: pa.Array, min_grade: int, grades: np.ndarray, thresholds: np.ndarray, weights: np.ndarray
+    texts: pa.Array,
+    min_grade: int,
+    grades: np.ndarray,
+    thresholds: np.ndarray,
+    weights: np.ndarray,
+    red_flags: np.ndarray,
 ) -> pa.Array:
-    features, values = hashed_features(texts, len(weights).bit_length() - 1)
+    features, values = model_inputs(*hashed_features(texts), red_flags, len(weights))
     scores = ordinal.linear_scores(features, values, weights)
     tails = ordinal.tail_probabilities(scores, thresholds)
     tails[features.lengths == 0, 1:] = 0

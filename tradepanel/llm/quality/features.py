@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from tradepanel.llm.common.arrays import Ragged, bytes_of, mixed, run_starts
 from tradepanel.llm.common.words import hashes_of, shingles, split_words, stems_of
+from tradepanel.llm.quality.red_flags import has_red_flag
 
 # Letters and digits stand for their kind in a word's shape. Every other byte stands for itself.
 _KINDS = np.arange(256)
@@ -15,10 +16,13 @@ _KINDS[ord("0") : ord("9") + 1] = ord("0")
 # The features of a word that repeats the one before it, and of a phrase that came up before.
 _STUTTER, _ECHO = 0, 1
 _PHRASE_WORDS = 4
+_FEATURE_BITS = 31
+# Words have the top bit and count for less, as they are many and a fit would learn them by heart.
+_WORD_BIT, _WORD_SCALE = 1 << _FEATURE_BITS - 1, 0.5
 
 
-def hashed_features(texts: pa.Array, bits: int) -> tuple[Ragged, np.ndarray]:
-    """Each text's distinct features below ``2 ** bits``, and their values in the same order.
+def hashed_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct features as 31-bit hashes, and their values in the same order.
 
     A value is the square root of the feature's count per word. So a text's vector has about the
     same length whatever the text's, and a rare word still shows beside frequent ones.
@@ -27,18 +31,33 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[Ragged, np.ndarray]:
     stems = words.spread(hashes_of(stems_of(words.distinct)))
     shapes = words.spread(_shapes(words.distinct))
     phrases = shingles(stems, _PHRASE_WORDS).sorted()
-    word_owners, phrase_owners = stems.owners() << bits, phrases.owners() << bits
-    mask = (1 << bits) - 1
+    word_owners, phrase_owners = stems.owners() << _FEATURE_BITS, phrases.owners() << _FEATURE_BITS
+    mask = _WORD_BIT - 1
     found = [
-        word_owners | stems.values & mask,
+        word_owners | _WORD_BIT | stems.values & mask,
         word_owners | shapes.values & mask,
         word_owners[~run_starts(word_owners, stems.values)] | _STUTTER,
         phrase_owners[~run_starts(phrase_owners, phrases.values)] | _ECHO,
     ]
     keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    owners = keys >> bits
-    features = Ragged((keys & mask).astype(np.int32), np.bincount(owners, minlength=len(texts)))
-    return features, np.sqrt(counts / stems.lengths[owners]).astype(np.float32)
+    owners = keys >> _FEATURE_BITS
+    hashes = (keys & (_WORD_BIT | mask)).astype(np.int32)
+    values = np.sqrt(counts / stems.lengths[owners]) * np.where(hashes > mask, _WORD_SCALE, 1)
+    return Ragged(hashes, np.bincount(owners, minlength=len(texts))), values.astype(np.float32)
+
+
+def words_among(features: np.ndarray) -> np.ndarray:
+    return features[features >= _WORD_BIT]
+
+
+def model_inputs(
+    features: Ragged, values: np.ndarray, red_flags: np.ndarray, width: int
+) -> tuple[Ragged, np.ndarray]:
+    """The features folded into ``width`` places, the last of which is 1 for any red flag."""
+    is_flagged = has_red_flag(features, red_flags)
+    starts = features.offsets()[:-1][is_flagged]
+    places = np.insert(features.values % (width - 1), starts, width - 1).astype(np.intp)
+    return Ragged(places, features.lengths + is_flagged), np.insert(values, starts, 1)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

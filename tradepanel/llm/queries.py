@@ -55,7 +55,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's grade by a model of the labels, and whether it is likely to be prose."""
+    """Every document's grade by a model of the labels, and whether it is likely clean prose."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return recipe.quality_model(spark, data_dir).grade(docs, recipe.LEAST_GRADE).drop("text")
 

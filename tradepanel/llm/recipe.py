@@ -10,7 +10,7 @@ from tradepanel.llm.tokens.packing import cut_pieces
 
 # The grades that the two labels give, from worst to best.
 JUNK, TOXIC_PROSE, CLEAN_PROSE = range(3)
-LEAST_GRADE = TOXIC_PROSE
+LEAST_GRADE = CLEAN_PROSE
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 1024
 
