@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,3 +115,21 @@ def test_a_folder_shows_every_matching_file_at_any_depth(spark, tmp_path):
 def test_an_extra_column_may_not_take_the_name_of_a_made_one(spark):
     with pytest.raises(ValueError, match="commodity_code"):
         csv_files.discover_fields(files(spark, ["Year,CommodityCode\n"]))
+
+
+def test_only_quoted_commas_and_quotes_are_unquoted_field_by_field(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "_unquote", lambda field: F.lit("by field"))
+    content = 'A,B\n"1",""\r\n"x\ny",2\n"3,4",5\n"6""",7\n'
+    parsed = csv_files.parse_csv(files(spark, [content]), "ab").drop("file_path")
+    assert bag(parsed) == bag([("1", None), ("x\ny", "2"), *[("by field", "by field")] * 2])
+
+
+def test_every_short_text_parses_as_in_the_standard_library(spark):
+    # Made up for the test: every arrangement of the special characters, well-formed or not.
+    contents = ["A,B,C\n" + "".join(body) for body in product('",\nx', repeat=6)]
+    expected = [
+        (f"{n}.CSV", *record)
+        for n, content in enumerate(contents)
+        for record in plain_python.csv_records(content, "abc")
+    ]
+    assert bag(csv_files.parse_csv(files(spark, contents), "abc", 2)) == bag(expected)
