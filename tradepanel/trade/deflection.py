@@ -1,15 +1,22 @@
 """Trade deflection: avoiding a tariff by entering through a treaty partner with a lower one."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradepanel.graphs.edges import both_directions
-from tradepanel.operators.joins import salted_join, shuffled
+from tradepanel.operators.joins import shuffled
 from tradepanel.schema import RATE_TOLERANCE
+from tradepanel.session import ship_with_tasks, task_count
 from tradepanel.storage.scratch import materialize
 from tradepanel.tariffs.panel import PANEL_KEY
 from tradepanel.treaties.network import treaty_links
 
+ship_with_tasks(__name__)
+
 _KEY = ["year", "importer", "commodity_code"]
 
 
@@ -25,30 +32,8 @@ def deflection_routes(rates: DataFrame, pairs: DataFrame, imports: DataFrame) ->
     links = both_directions(treaty_links(pairs), ["year"]).toDF("year", "importer", "exporter")
     links = materialize(links, "links")
 
-    # A rate that nobody at all undercuts need not be shown to each partner.
-    floors = rates.groupBy("year", "commodity_code").agg(F.min("rate").alias("their_rate"))
+    routes = undercut_rates(own, links)
     is_cheaper = F.col("rate") - F.col("their_rate") > RATE_TOLERANCE
-    beatable = own.join(floors, ["year", "commodity_code"]).where(is_cheaper).select(own.columns)
-    offers = (
-        salted_join(links, beatable, ["year", "importer"])
-        .join(theirs, ["year", "exporter", "commodity_code"])
-        .where(is_cheaper)
-        .groupBy(*_KEY, "rate", "their_rate")
-        .agg(F.count("*").alias("n"), F.min("exporter").alias("exporter"))
-    )
-    offers = materialize(offers, "offers")
-    lowest = offers.groupBy(*_KEY).agg(F.min("their_rate").alias("lowest_rate"))
-    is_lowest = F.col("their_rate") - F.col("lowest_rate") <= RATE_TOLERANCE
-    routes = (
-        shuffled(offers)
-        .join(lowest, _KEY)
-        .groupBy(*_KEY, "rate")
-        .agg(
-            F.sum("n").alias("n_cheaper"),
-            F.min("lowest_rate").alias("lowest_rate"),
-            F.min(F.when(is_lowest, F.col("exporter"))).alias("via_iso"),
-        )
-    )
     exposed = (
         imports.join(links, links.columns, "left_semi")
         .join(theirs, ["year", "exporter", "commodity_code"])
@@ -58,3 +43,83 @@ def deflection_routes(rates: DataFrame, pairs: DataFrame, imports: DataFrame) ->
         .agg(F.sum("import_value").alias("exposed_imports"))
     )
     return routes.join(exposed, _KEY, "left").fillna(0.0, "exposed_imports")
+
+
+def undercut_rates(
+    rates: DataFrame, links: DataFrame, links_per_task: int = 100_000, rates_per_task: int = 250_000
+) -> DataFrame:
+    """The rates that a partner undercuts, with ``n_cheaper``, ``lowest_rate`` and ``via_iso``.
+
+    ``rates`` has one ``rate`` per year, importer and product, and ``links`` the distinct partners
+    (``exporter``) of each importer and year. Both should be stored tables.
+
+    Joining them would shuffle one row per link and product. Instead each year's importers are dealt
+    into cells and its products into slices, both sized from the data. A task gets one cell and one
+    slice, and receives a country's rates once, however many of the cell's links lead to it.
+    """
+    rates = rates.select(*_KEY, "rate").dropna()
+    sizes = materialize(rates.groupBy("year", "importer").count(), "schedules")
+    for side in ("importer", "exporter"):
+        links = links.join(sizes.toDF("year", side, "count"), ["year", side], "left_semi")
+    cells = links.groupBy("year").agg(F.ceil(F.count("*") / links_per_task).alias("cells"))
+    slices = sizes.groupBy("year").agg(F.ceil(F.sum("count") / rates_per_task).alias("slices"))
+    cell = F.pmod(F.xxhash64("importer"), F.col("cells"))
+    placed = links.join(cells.join(slices, "year"), "year").withColumn("cell", cell)
+    placed = materialize(placed, "placed")
+    either_side = F.explode(F.array("importer", "exporter")).alias("importer")
+    needed = materialize(placed.select("year", "cell", "slices", either_side).distinct(), "cells")
+
+    task = ["year", "cell", "slice"]
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    task_links = placed.withColumn("slice", every_slice).select(*task, "importer", "exporter")
+    task_rates = (
+        rates.join(needed, ["year", "importer"])
+        .withColumn("slice", F.pmod(F.xxhash64("commodity_code"), F.col("slices")))
+        .drop("slices")
+    )
+    found = StructType.fromDDL("n_cheaper long, lowest_rate double, via_iso string")
+    return (
+        task_rates.unionByName(task_links, allowMissingColumns=True)
+        # A fixed number of partitions keeps adaptive execution from merging the tasks again.
+        .repartition(task_count(rates.sparkSession), *task)
+        .groupBy(*task)
+        .applyInArrow(_undercut, StructType([*rates.schema, *found]))
+    )
+
+
+def _undercut(rows: pa.Table) -> pa.Table:
+    """One task's result. Its rows with an ``exporter`` are links, and the others are rates."""
+    rates, links = rows.filter(rows["exporter"].is_null()), rows.filter(rows["exporter"].is_valid())
+    # Countries are numbered in the order of their codes, so the least number is the least code.
+    countries, products = rates["importer"].unique().sort(), rates["commodity_code"].unique()
+    owners = pc.index_in(rates["importer"], countries).to_numpy().astype(np.int64)
+    items = pc.index_in(rates["commodity_code"], products).to_numpy()
+    values = rates["rate"].to_numpy()
+    ends = {side: pc.index_in(links[side], countries) for side in ("importer", "exporter")}
+    importers, exporters = (side.to_numpy() for side in pa.table(ends).drop_null().columns)
+    rates_of, links_of = _places(owners, len(countries)), _places(importers, len(countries))
+
+    n_cheaper = np.zeros(len(values), dtype=np.int64)
+    lowest, via = np.full(len(values), np.inf), np.full(len(values), len(countries))
+    own_row = np.full(len(products), -1)
+    for importer in np.unique(importers):
+        own = rates_of[importer]
+        theirs = np.concatenate([rates_of[partner] for partner in exporters[links_of[importer]]])
+        own_row[items[own]] = own
+        ours = own_row[items[theirs]]
+        own_row[items[own]] = -1
+        is_cheaper = (ours >= 0) & (values[ours] - values[theirs] > RATE_TOLERANCE)
+        ours, theirs = ours[is_cheaper], theirs[is_cheaper]
+        np.add.at(n_cheaper, ours, 1)
+        np.minimum.at(lowest, ours, values[theirs])
+        is_lowest = ~(values[theirs] - lowest[ours] > RATE_TOLERANCE)
+        np.minimum.at(via, ours[is_lowest], owners[theirs[is_lowest]])
+    at = np.flatnonzero(n_cheaper)
+    columns = {name: rates[name].take(at) for name in (*_KEY, "rate")}
+    columns.update(n_cheaper=n_cheaper[at], lowest_rate=lowest[at], via_iso=countries.take(via[at]))
+    return pa.table(columns)
+
+
+def _places(numbers: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each number below ``count``, the places at which it stands."""
+    return np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers, minlength=count))[:-1])
