@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.operators.columns import other_columns, where_given
-from tradepanel.operators.joins import natural_left_join, semi_join, splittable
+from tradepanel.operators.joins import natural_left_join, semi_join, shuffled, splittable
 from tradepanel.operators.reshape import duplicate_keys
 from tradepanel.products.crosswalk import PRODUCT
 from tradepanel.schema import PROVENANCE
@@ -31,13 +31,15 @@ def lines_of_duplicates(
     # The hash passes over nulls, so it is also told where they are.
     parts = [*names, *map(F.isnull, names)]
     values = F.struct(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2))).alias("values")
-    lines = materialize(rows.select(*PANEL_KEY, *PRODUCT, *_LINE, values).distinct(), "lines")
+    # Lines compress best in the order of their files. Copies go once the repeated keys are known.
+    lines = materialize(rows.select(*PANEL_KEY, *PRODUCT, *_LINE, values), "lines")
 
     keys = duplicate_keys(lines.select(*PANEL_KEY, "values").distinct(), PANEL_KEY)
     if revision or source_code:
         asked = where_given(lines, {"nomen_code": revision, "product_code": source_code})
         keys = semi_join(keys, asked, PANEL_KEY)
-    return materialize(natural_left_join(lines, splittable(keys)).dropna(subset="n"), "duplicates")
+    repeated = natural_left_join(shuffled(lines), splittable(keys)).dropna(subset="n")
+    return materialize(repeated.distinct(), "duplicates")
 
 
 def explain(lines: DataFrame) -> DataFrame:
@@ -76,5 +78,6 @@ def explain(lines: DataFrame) -> DataFrame:
 def raw_lines(lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Each key with the source code of each of its lines, and that line's text as ``raw``."""
     texts = raw.select(*_LINE, F.struct(*other_columns(raw, _LINE)).alias("raw"))
-    behind = semi_join(texts, lines, _LINE).distinct()
-    return lines.select(*PANEL_KEY, *PRODUCT, *_LINE).join(behind, _LINE)
+    # Both joins match by plain equality, so one shuffle of the texts serves all three steps.
+    behind = texts.join(shuffled(lines.select(*_LINE)), _LINE, "left_semi").distinct()
+    return shuffled(lines.select(*PANEL_KEY, *PRODUCT, *_LINE)).join(behind, _LINE)
