@@ -1,3 +1,4 @@
+import time
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -147,3 +148,19 @@ def test_only_the_scratch_tables_of_a_temporary_block_are_removed(spark):
         datasets.publish(inner, path)
     assert not any(Location(spark, file).exists() for file in inner.inputFiles())
     assert bag(earlier) == bag(datasets.read_dataset(spark, path)) == bag(zip(range(3)))
+
+
+def test_a_few_folders_are_written_while_their_rows_still_arrive(spark, tmp_path):
+    def then_count_open_files(batches):
+        yield (first := next(batches))
+        yield from batches
+        deadline = time.monotonic() + 30
+        while (files := len(list(tmp_path.rglob("*.parquet")))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"n": [-files], "side": [2]}, first.schema)
+
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id AS n", "id % 2 AS side")
+    folders = datasets.Folders(["side"], value_only=True, rebalance=False)
+    datasets.publish(rows.mapInArrow(then_count_open_files, "n long, side long"), tmp_path, folders)
+    assert bag(datasets.read_dataset(spark, tmp_path, only=[2])) == bag([(-2, 2)])
+    assert datasets.read_dataset(spark, tmp_path).count() == 50_001
