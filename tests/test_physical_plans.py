@@ -9,6 +9,7 @@ from tests.support import assert_same_table, overridden, run_sql
 from tradepanel.catalog import available_queries
 from tradepanel.definitions import definition
 from tradepanel.operators.joins import splittable
+from tradepanel.operators.ordering import first_row_per_key
 from tradepanel.tables import Tables
 
 QUERIES = available_queries()
@@ -115,3 +116,17 @@ def test_a_hot_key_is_split_when_it_meets_its_own_totals(spark, capsys):
         assert joined.toArrow().num_rows == 60_000
         joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_first_deliveries_sort_no_whole_partition_of_the_scan(plan_of):
+    above, rebalance, below = plan_of("first_row_per_tariff_key").partition("REBALANCE")
+    assert rebalance and "Sort" in above and "Sort" not in below
+
+
+def test_a_hot_key_is_split_before_its_first_row_is_chosen(spark, capsys):
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.col("id") % 2)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        firsts = first_row_per_key(rows, ["key"], ["id"], rebalance=True)
+        assert sorted(map(tuple, firsts.collect())) == [(0, 0), (1, 1)]
+        firsts.explain()
+    assert re.search("AQEShuffleRead .*skewed", capsys.readouterr().out)

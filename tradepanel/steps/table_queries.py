@@ -161,7 +161,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treaty status of each year and ordered pair as it was first recorded."""
     records = Tables(spark, data_dir).dated_treaty_panel
-    return ordering.first_row_per_key(records, ["year", *SIDES], ["recorded_at", "rta"])
+    order = ["recorded_at", "rta"]
+    return ordering.first_row_per_key(records, ["year", *SIDES], order, rebalance=True)
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

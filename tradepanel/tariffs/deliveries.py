@@ -20,7 +20,7 @@ RATE_KEY = (*SCHEDULE, *PRODUCT)
 def first_delivered(cleaned: DataFrame) -> DataFrame:
     """The row that arrived first for each year, reporter and product, with codes as delivered."""
     key = ["year", "reporter_iso3", *PRODUCT]
-    return move_to_front(first_row_per_key(cleaned, key, ARRIVAL_ORDER), *key)
+    return move_to_front(first_row_per_key(cleaned, key, ARRIVAL_ORDER, rebalance=True), *key)
 
 
 def latest_delivery_diff(cleaned: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def delivered_rates(cleaned: DataFrame) -> DataFrame:
 def rate_observations(delivered: DataFrame) -> DataFrame:
     """One line per rate and moment of receipt: the last line of the last file."""
     last_first = [F.desc("file_path"), F.desc("line_no")]
-    return first_row_per_key(delivered, [*RATE_KEY, "received_at"], last_first)
+    return first_row_per_key(delivered, [*RATE_KEY, "received_at"], last_first, rebalance=True)
 
 
 def rate_versions(observations: DataFrame) -> DataFrame:
