@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -71,6 +72,13 @@ def overridden(spark: SparkSession, settings=(), *, no_broadcast=False, no_coale
             spark.conf.set(key, value)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan of a DataFrame as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def files_below(folder) -> dict[str, int]:
     """Every file below a folder with its time of change."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

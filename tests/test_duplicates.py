@@ -1,8 +1,13 @@
 import re
 
-from tests.support import CONCORDANCE_SCHEMA, bag, overridden, table, tariff_lines
+import pytest
+
+from tests.support import CONCORDANCE_SCHEMA, bag, overridden, physical_plan, table, tariff_lines
+from tradepanel.schema import STUDY_YEARS
+from tradepanel.storage.datasets import read_dataset
 from tradepanel.storage.scratch import materialize
-from tradepanel.tariffs import duplicates
+from tradepanel.tables import Tables
+from tradepanel.tariffs import duplicates, queries
 from tradepanel.tariffs.cleaning import clean_tariffs
 from tradepanel.tariffs.panel import restated_rows
 
@@ -18,3 +23,57 @@ def test_the_raw_text_is_shuffled_once_and_copies_count_once(spark, capsys):
     # One shuffle of the text, and one of the lines for each of the two joins.
     assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 3
     assert bag(behind.select("line_no", "raw.simple_average")) == bag([(1, "5"), (2, "6")])
+
+
+def test_one_shuffle_of_the_lines_finds_the_repeated_keys(spark, data_dir, monkeypatch):
+    plans = {}
+
+    def record(df, label):
+        plans[label] = physical_plan(df)
+        return materialize(df, label)
+
+    monkeypatch.setattr(duplicates, "materialize", record)
+    with overridden(spark, no_broadcast=True):
+        queries.explain_duplicate_keys(spark, data_dir)
+    assert "SortMergeJoin" not in plans["lines"]
+    assert plans["duplicates"].count("Exchange ") == 1
+
+
+def test_only_the_raw_text_of_the_period_is_joined(spark, odd_dir, tmp_path, monkeypatch):
+    raw_lines, given = duplicates.raw_lines, []
+
+    def record(lines, raw):
+        given.extend([lines, raw])
+        return raw_lines(lines, raw)
+
+    monkeypatch.setattr(duplicates, "raw_lines", record)
+    queries.explain_duplicate_keys(spark, odd_dir, lines_path=str(tmp_path))
+    (lines, raw), tables = given, Tables(spark, odd_dir)
+    in_period = tables.parsed.where(tables.parsed.year.between(*STUDY_YEARS))
+    assert raw.count() == in_period.count() < tables.lines.count()
+    assert bag(read_dataset(spark, str(tmp_path))) == bag(raw_lines(lines, tables.lines)) != bag([])
+
+
+@pytest.mark.parametrize("n_unknown", [2, 600], ids=["usual", "hot"])
+def test_a_null_key_and_its_copies_count_alike_at_any_size(spark, n_unknown):
+    unknown = {"file_path": "in/unnamed.CSV", "nomen_code": "H3", "product_code": None}
+    raw = tariff_lines(
+        spark,
+        *({"product_code": str(code)} for code in range(2400)),
+        {"product_code": "7", "simple_average": None},
+        *[unknown] * (n_unknown - 1),
+        unknown | {"product_code": "unlisted", "rate_note": "estimated"},
+    )
+    restated = restated_rows(clean_tariffs(raw.union(raw)), table(spark, CONCORDANCE_SCHEMA, []))
+    null_key = (2012, None, None, 2, n_unknown, 1, 2, True, False, False)
+    conflict = (2012, "usa", "7", 2, 2, 1, 1, False, False, True)
+    explained = duplicates.explain(duplicates.lines_of_duplicates(restated))
+    assert bag(explained) == bag([null_key, conflict])
+    asked = duplicates.lines_of_duplicates(restated, source_code="unlisted")
+    assert bag(duplicates.explain(asked)) == bag([null_key])
+
+
+def test_no_lines_give_no_keys(spark):
+    cleaned = clean_tariffs(tariff_lines(spark))
+    restated = restated_rows(cleaned, table(spark, CONCORDANCE_SCHEMA, []))
+    assert duplicates.explain(duplicates.lines_of_duplicates(restated)).isEmpty()

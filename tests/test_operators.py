@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from tests.support import bag, overridden, table
 from tradepanel.operators import columns, joins, ordering, reshape, yearly
+from tradepanel.operators.hot_keys import split_hot_keys
 from tradepanel.operators.median import clamp_to_middle
 from tradepanel.operators.periods import value_periods
 
@@ -133,3 +134,13 @@ def test_value_periods_match_a_sequential_scan(spark):
     overruled = df.withColumns({"rate": F.lit(9.0), "line": F.lit(1)})
     both = df.withColumn("line", F.lit(2)).union(overruled)
     assert bag(value_periods(both, ["series"], "seen", "rate", ties=["line"])) == bag(expected)
+
+
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_a_hot_key_is_set_apart_whole_and_no_row_is_lost(spark, hot_key):
+    key = F.when(F.col("id") % 5 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    df = spark.range(10_000).withColumn("key", key)
+    usual, hot = split_hot_keys(df, ["key"])
+    assert bag(usual) + bag(hot) == bag(df)
+    assert hot.where(F.col("key").eqNullSafe(hot_key)).count() == 2000 and hot.count() < 2500
+    assert split_hot_keys(df, ["id"])[1].isEmpty()

explain_duplicate_keys: stop shuffling the same lines over and over

Symptom: Tracing repeated keys shuffled 669 MB for 32 MB of tariff lines (4.0 million rows).
Evidence: All lines moved for the crosswalk join (113 MB), twice to count their values (86 MB) and again to meet the counts (115 MB); the raw text of every year moved too (215 MB).
Fix: Compare and sum up a key's lines where one shuffle has put them, and keep the splittable plan for hot keys. Broadcast the fixed-size crosswalk, and drop raw text outside the study years before its join. The count n now comes from explain, not from lines_of_duplicates.
Effect: at 1 GB of input CPU 1366 -> 1215 s, shuffle 6.57 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.17 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 591 -> 600 MB; at 6 GB of input CPU 5984 -> 5141 s, shuffle 38.76 -> 23.30 GB, spill 2.17 -> 0.00 GB, read 9.96 -> 8.86 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 1409 -> 1040 MB; with hot keys, at 1 GB of input CPU 1619 -> 1350 s, shuffle 7.97 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.32 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 604 -> 747 MB.

@@ -1,6 +1,6 @@
 """Equi-joins with care for missing keys and for hot keys.
 
-No join in this library forces a broadcast. Spark broadcasts a side once it has found it smaller
+No join in this module forces a broadcast. Spark broadcasts a side once it has found it smaller
 than ``spark.sql.autoBroadcastJoinThreshold``, as it does for the lookup tables. Beyond that size it
 shuffles both sides, and adaptive execution splits the partitions of hot keys.
 """

@@ -1,9 +1,12 @@
 """Why a key of the tariff panel has several rows."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradepanel.operators.columns import other_columns, where_given
+from tradepanel.operators.hot_keys import split_hot_keys
 from tradepanel.operators.joins import natural_left_join, semi_join, shuffled, splittable
 from tradepanel.operators.reshape import duplicate_keys
 from tradepanel.products.crosswalk import PRODUCT
@@ -21,7 +24,7 @@ def lines_of_duplicates(
     source_code: str | None = None,
     target_code: str | None = None,
 ) -> DataFrame:
-    """A scratch table of the distinct lines of each repeated key, with the key's panel rows ``n``.
+    """A scratch table of the distinct lines of each key that has several panel rows.
 
     A line's measures and extra columns are reduced to a 128-bit digest, its ``values``. A
     ``revision`` or ``source_code`` picks the keys that such a line gives, each with all its lines.
@@ -33,13 +36,12 @@ def lines_of_duplicates(
     values = F.struct(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2))).alias("values")
     # Lines compress best in the order of their files. Copies go once the repeated keys are known.
     lines = materialize(rows.select(*PANEL_KEY, *PRODUCT, *_LINE, values), "lines")
-
-    keys = duplicate_keys(lines.select(*PANEL_KEY, "values").distinct(), PANEL_KEY)
+    repeated = materialize(_lines_of_varying_keys(lines), "duplicates")
     if revision or source_code:
-        asked = where_given(lines, {"nomen_code": revision, "product_code": source_code})
-        keys = semi_join(keys, asked, PANEL_KEY)
-    repeated = natural_left_join(shuffled(lines), splittable(keys)).dropna(subset="n")
-    return materialize(repeated.distinct(), "duplicates")
+        asked = where_given(repeated, {"nomen_code": revision, "product_code": source_code})
+        keys = splittable(asked.select(*PANEL_KEY).distinct())
+        return materialize(semi_join(shuffled(repeated), keys, PANEL_KEY), "asked")
+    return repeated
 
 
 def explain(lines: DataFrame) -> DataFrame:
@@ -49,19 +51,44 @@ def explain(lines: DataFrame) -> DataFrame:
     files, or ``from_conflict`` inside one file. No lines are paired: a set of lines has two that
     differ in both of two respects exactly when it varies in each.
     """
+    usual, hot = split_hot_keys(lines, PANEL_KEY)
+    # Lines dealt by key are summed up by file, source and key without moving again.
+    return _causes(usual.repartition(*PANEL_KEY)).unionByName(_causes(hot))
+
+
+def raw_lines(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each key with the source code of each of its lines, and that line's text as ``raw``."""
+    texts = raw.select(*_LINE, F.struct(*other_columns(raw, _LINE)).alias("raw"))
+    # Both joins match by plain equality, so one shuffle of the texts serves all three steps.
+    behind = texts.join(shuffled(lines.select(*_LINE)), _LINE, "left_semi").distinct()
+    return shuffled(lines.select(*PANEL_KEY, *PRODUCT, *_LINE)).join(behind, _LINE)
+
+
+def _lines_of_varying_keys(lines: DataFrame) -> DataFrame:
+    """One shuffle compares a key's lines and removes their copies, unless the key is hot."""
+    usual, hot = split_hot_keys(lines, PANEL_KEY)
+    in_key = Window.partitionBy(*PANEL_KEY)
+    varies = F.min("values").over(in_key) != F.max("values").over(in_key)
+    usual = usual.withColumn("_varies", varies).where("_varies").drop("_varies")
+    hot_keys = duplicate_keys(hot.select(*PANEL_KEY, "values").distinct(), PANEL_KEY)
+    hot = semi_join(shuffled(hot), splittable(hot_keys), PANEL_KEY)
+    return usual.distinct().unionByName(hot.distinct())
+
+
+def _causes(lines: DataFrame) -> DataFrame:
     extremes = F.min("low").alias("low"), F.max("high").alias("high")
     varies = F.min("low") != F.max("high")
     between_parts = varies & (F.count("*") > 1)
     files = (
         lines.withColumns({"low": F.col("values"), "high": F.col("values")})
-        .groupBy(*PANEL_KEY, "n", *PRODUCT, "file_path")
+        .groupBy(*PANEL_KEY, *PRODUCT, "file_path")
         .agg(*extremes, F.count("*").alias("n_lines"), varies.alias("from_conflict"))
     )
     carried = F.sum("n_lines").alias("n_lines"), F.bool_or("from_conflict").alias("from_conflict")
     keys = (
-        files.groupBy(*PANEL_KEY, "n", *PRODUCT)
+        files.groupBy(*PANEL_KEY, *PRODUCT)
         .agg(*extremes, *carried, between_parts.alias("from_redelivery"))
-        .groupBy(*PANEL_KEY, "n")
+        .groupBy(*PANEL_KEY)
         .agg(
             *carried,
             F.count("*").alias("n_sources"),
@@ -69,15 +96,8 @@ def explain(lines: DataFrame) -> DataFrame:
             F.bool_or("from_redelivery").alias("from_redelivery"),
         )
     )
+    n = duplicate_keys(lines.select(*PANEL_KEY, "values").distinct(), PANEL_KEY)
     n_files = lines.groupBy(*PANEL_KEY).agg(F.count_distinct("file_path").alias("n_files"))
     counts = "n", "n_lines", "n_files", "n_sources"
     causes = "from_merge", "from_redelivery", "from_conflict"
-    return natural_left_join(keys, n_files).select(*PANEL_KEY, *counts, *causes)
-
-
-def raw_lines(lines: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each key with the source code of each of its lines, and that line's text as ``raw``."""
-    texts = raw.select(*_LINE, F.struct(*other_columns(raw, _LINE)).alias("raw"))
-    # Both joins match by plain equality, so one shuffle of the texts serves all three steps.
-    behind = texts.join(shuffled(lines.select(*_LINE)), _LINE, "left_semi").distinct()
-    return shuffled(lines.select(*PANEL_KEY, *PRODUCT, *_LINE)).join(behind, _LINE)
+    return reduce(natural_left_join, (keys, n, n_files)).select(*PANEL_KEY, *counts, *causes)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepanel.countries.reporters import reporter_universe
+from tradepanel.functions.numbers import to_int
 from tradepanel.operators.ordering import first_n_rows, number_rows
 from tradepanel.operators.reshape import duplicate_keys, unnest
 from tradepanel.products.families import product_families
@@ -119,9 +120,12 @@ def explain_duplicate_keys(
     The raw lines behind the keys are published at ``lines_path``, or else in scratch space.
     """
     tables = Tables(spark, data_dir)
+    # The concordance lists the few thousand codes of each revision, however many lines there are.
+    tables.concordance = F.broadcast(tables.concordance)
     in_period = tables.restated.where(F.col("year").between(*STUDY_YEARS))
     lines = duplicates.lines_of_duplicates(in_period, reporter, revision, source_code, target_code)
-    publish(duplicates.raw_lines(lines, tables.lines), lines_path or scratch_path(spark, "lines"))
+    raw_in_period = tables.lines.where(to_int(F.col("year")).between(*STUDY_YEARS))
+    publish(duplicates.raw_lines(lines, raw_in_period), lines_path or scratch_path(spark, "lines"))
     return duplicates.explain(lines)
 
 
