@@ -1,6 +1,6 @@
 """Stored tables end up the same whatever the order of batches, repeats and stops."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -104,6 +104,26 @@ def test_a_late_delivery_splits_a_version_and_the_past_can_be_read(spark, tmp_pa
         assert [row.simple_average for row in history.as_of(moment).collect()] == rates
 
 
+@pytest.mark.parametrize("n_versions", [2, 100], ids=["usual", "hot"])
+def test_copies_ties_and_gaps_leave_a_history_of_any_length_alone(spark, tmp_path, n_versions):
+    times = [datetime(2013, 1, 1) + timedelta(hours=7 * n) for n in range(3 * n_versions)]
+    raw = tariff_lines(
+        spark,
+        *({"product_code": str(code)} for code in range(2000)),
+        *[{"simple_average": "-1"}] * len(times),
+        *({"received_at": at, "simple_average": str(n // 3)} for n, at in enumerate(times)),
+        *({name: None} for name in ("nomen_code", "year", "product_code", "simple_average")),
+    )
+    history = RateHistory(spark, tmp_path)
+    for batch in (raw.limit(0), raw.union(raw)):
+        history.load(clean_tariffs(batch))
+    starts = times[::3]
+    expected = zip(starts, [*starts[1:], None], range(n_versions), strict=True)
+    versions = history.read().where("product_code = '010121'")
+    assert bag(versions.select("valid_from", "valid_to", "simple_average")) == bag(expected)
+    assert history.read().count() == 2000 + n_versions
+
+
 def test_appending_adds_each_row_once_and_leaves_other_years_alone(spark, tables, tmp_path):
     panel = CumulativePanel(spark, tmp_path, tables.concordance)
     panel.load(clean_tariffs(tariff_lines(spark, {}, {"year": "2013"})), batch=1)

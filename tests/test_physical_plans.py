@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, overridden, run_sql
+from tests.support import assert_same_table, overridden, physical_plan, run_sql
 from tradepanel.catalog import available_queries
 from tradepanel.definitions import definition
 from tradepanel.operators.joins import splittable
 from tradepanel.operators.ordering import first_row_per_key
+from tradepanel.storage.scratch import materialize
 from tradepanel.tables import Tables
+from tradepanel.tariffs.deliveries import delivered_rates, rate_observations, rate_versions
 
 QUERIES = available_queries()
 
@@ -130,3 +132,10 @@ def test_a_hot_key_is_split_before_its_first_row_is_chosen(spark, capsys):
         assert sorted(map(tuple, firsts.collect())) == [(0, 0), (1, 1)]
         firsts.explain()
     assert re.search("AQEShuffleRead .*skewed", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("step", [rate_observations, rate_versions])
+def test_a_step_of_the_rate_history_sorts_only_after_its_one_shuffle(spark, data_dir, step):
+    delivered = materialize(delivered_rates(Tables(spark, data_dir).cleaned), "delivered")
+    plan = physical_plan(step(delivered))
+    assert shuffles(plan) == 1 and "Sort" not in plan.partition("Exchange")[2]

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import bag, files_below, table
+from tests.support import bag, files_below, physical_plan, table
 from tradepanel.storage.stored_table import StoredTable
 
 SCHEMA = "year int, k string, version int"
@@ -22,6 +22,18 @@ def test_insert_missing_adds_only_new_keys(spark, stored):
         assert bag(stored.read()) == bag([*FIRST, (2004, "a", 2)])
 
 
+def test_rows_with_a_narrow_key_move_only_if_some_are_stored(spark, tmp_path):
+    def wide(*keys):
+        return table(spark, SCHEMA, [(2002, key, 1) for key in keys])
+
+    stored = StoredTable(spark, tmp_path)
+    stored.append(wide("a", "a", None))
+    assert bag(stored.missing(wide("a", "a", None, "", "b", "b"), ["k"])) == bag(wide("", "b", "b"))
+    assert stored.missing(wide(), ["k"]).isEmpty()
+    all_new = stored.missing(wide("b", "b"), ["k"])
+    assert bag(all_new) == bag(wide("b", "b")) and "Exchange" not in physical_plan(all_new)
+
+
 def test_upsert_writes_only_changed_years_and_changes_no_file(spark, stored, tmp_path):
     before = files_below(tmp_path)
     stored.upsert(table(spark, SCHEMA, [(2002, "a", 2), (2002, "a", 3)]), KEY)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradepanel.operators.hot_keys import split_hot_keys
+
 
 def value_periods(
     observations: DataFrame, series: Sequence[str], at: str, value: str, ties: Sequence[str] = ()
@@ -15,23 +17,33 @@ def value_periods(
     last in the order of ``ties`` counts. A period runs from ``valid_from`` to the start of the next
     one, ``valid_to``, which is null for the last.
 
-    No task sorts a whole series, however long it is. Periods are first found day by day. Only a
-    day's first and last period can continue across midnight, so only these two meet the other
-    days of their series.
+    A series takes one shuffle and one sort, unless it is too long for one task. Its periods are
+    then first found day by day. Only a day's first and last period can continue across midnight, so
+    only these two meet the other days of their series. ``observations`` is read more than once.
     """
-    in_day = Window.partitionBy(*series, "_day").orderBy("valid_from", *ties)
-    daily = (
-        observations.select(
-            *series, *ties, value, F.col(at).alias("valid_from"), F.to_date(at).alias("_day")
-        )
-        .repartition(*series, "_day")
-        .withColumn("_next_time", F.lead("valid_from").over(in_day))
+    rows = observations.select(*series, *ties, value, F.col(at).alias("valid_from"))
+    usual, long = split_hot_keys(rows, series)
+    days = long.withColumn("_day", F.to_date("valid_from"))
+    stitched = _stitch_days(_periods_within(days, [*series, "_day"], value, ties), series, value)
+    return _periods_within(usual, series, value, ties).select(stitched.columns).union(stitched)
+
+
+def _periods_within(
+    rows: DataFrame, group: Sequence[str], value: str, ties: Sequence[str]
+) -> DataFrame:
+    """Each group's periods, with the value ``_before`` each of them in the group."""
+    in_group = Window.partitionBy(*group).orderBy("valid_from", *ties)
+    return (
+        rows.repartition(*group)
+        .withColumn("_next_time", F.lead("valid_from").over(in_group))
         .where(~F.col("valid_from").eqNullSafe(F.col("_next_time")))
-        .withColumn("_before", F.lag(value).over(in_day))
+        .withColumn("_before", F.lag(value).over(in_group))
         .where(~F.col(value).eqNullSafe(F.col("_before")))
-        .withColumn("valid_to", F.lead("valid_from").over(in_day))
+        .withColumn("valid_to", F.lead("valid_from").over(in_group))
     )
 
+
+def _stitch_days(daily: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     # A period inside a day is final and gets a lane of its own; the others share the null lane.
     is_final = F.col("_before").isNotNull() & F.col("valid_to").isNotNull()
     in_lane = Window.partitionBy(*series, "_lane").orderBy("valid_from")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tradepanel.operators.joins import anti_join, semi_join, shuffled
 from tradepanel.storage.datasets import Folders, partition_value, write_parquet
 from tradepanel.storage.locations import Location
-from tradepanel.storage.scratch import empty_table, materialize
+from tradepanel.storage.scratch import empty_table, materialize, materialize_counted
 from tradepanel.storage.value_folders import scan_folders
 
 # Up to this many keys of a batch may be sent to the stored rows, which then need no shuffle.
@@ -95,6 +95,11 @@ class StoredTable:
             return rows
         rows = materialize(rows, "incoming")
         stored = self.read_groups(rows, within) if within else self.read(near=rows)
+        if 2 * len(key) < len(rows.columns):
+            # A narrow key is compared on its own, and whole rows move only if some have to go.
+            both = semi_join(stored.select(*key), shuffled(rows), key)
+            repeated, count = materialize_counted(both, "repeated")
+            return anti_join(rows, shuffled(repeated), key) if count else rows
         # With a hash in front, sorting for the join rarely has to compare a wide key itself.
         rows, stored = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, stored))
         return anti_join(rows, shuffled(stored), ["_hash", *key]).drop("_hash")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradepanel.operators.columns import move_to_front
+from tradepanel.operators.hot_keys import split_hot_keys
 from tradepanel.operators.ordering import first_row_per_key, top_rows_per_key
 from tradepanel.operators.periods import value_periods
 from tradepanel.products.crosswalk import PRODUCT
@@ -65,9 +66,15 @@ def delivered_rates(cleaned: DataFrame) -> DataFrame:
 
 
 def rate_observations(delivered: DataFrame) -> DataFrame:
-    """One line per rate and moment of receipt: the last line of the last file."""
-    last_first = [F.desc("file_path"), F.desc("line_no")]
-    return first_row_per_key(delivered, [*RATE_KEY, "received_at"], last_first, rebalance=True)
+    """One line per rate and moment of receipt: the last line of the last file.
+
+    ``delivered`` is read more than once, so it should be a scratch table.
+    """
+    key, last_first = [*RATE_KEY, "received_at"], [F.desc("file_path"), F.desc("line_no")]
+    usual, hot = split_hot_keys(delivered, key)
+    # Dealt by key, the lines are sorted after their only shuffle, and never as a whole scan.
+    lasts = first_row_per_key(usual.repartition(*key), key, last_first)
+    return lasts.unionByName(first_row_per_key(hot, key, last_first, rebalance=True))
 
 
 def rate_versions(observations: DataFrame) -> DataFrame:
